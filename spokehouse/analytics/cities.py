@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.trips import city_trips
 from spokehouse.functions.temporal import date_of, month_of, time_slot
 from spokehouse.operators.cleaning import dedupe_by_key
-from spokehouse.operators.ordered import running
+from spokehouse.operators.ordered import balance_by_chunk
 from spokehouse.plans.silver import Source, open_silver
 from spokehouse.plans.star import weighted_minutes, weighted_trips
 
@@ -41,14 +41,22 @@ def city_peak_bikes_in_use(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("city_id", "time", "step")
         .agg(F.sum("step").alias("change"))
     )
-    hour = time_slot(F.col("time"), timedelta(hours=1))
-    counted = running(changes, F.sum, F.col("change"), "in_use", keys=["city_id"], order_by=["time", "step"], chunk=hour)
-    return (
-        counted.where(F.col("step") > 0)
-        .select("city_id", date_of("time").alias("rental_date"), F.col("in_use").alias("peak_trips"), "time")
-        .transform(dedupe_by_key, ["city_id", "rental_date"], [F.desc("peak_trips"), "time"])
-        .withColumnRenamed("time", "peak_time")
+    at_departure = F.when(F.col("step") > 0, F.struct((-F.col("balance")).alias("negated"), "time"))
+    hours = balance_by_chunk(
+        changes,
+        F.col("change"),
+        [F.min(at_departure).alias("peak")],
+        keys=["city_id"],
+        order_by=["time", "step"],
+        chunk=time_slot(F.col("time"), timedelta(hours=1)),
+    )
+    peaks = hours.where(F.col("peak").isNotNull()).select(
+        "city_id",
+        date_of("peak.time").alias("rental_date"),
+        (F.col("opening") - F.col("peak.negated")).alias("peak_trips"),
+        F.col("peak.time").alias("peak_time"),
     )
+    return dedupe_by_key(peaks, ["city_id", "rental_date"], [F.desc("peak_trips"), "peak_time"])
 
 
 def regional_activity_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,7 +73,7 @@ def regional_activity_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("month")
     )
     return (
-        weighted_trips(silver.trips, silver, ["region", "city_name"])
+        weighted_trips(silver, ["region", "city_name"])
         .withColumn("rental_month", month_of("start_time"))
         .groupBy(*levels, "user_id")
         .agg(F.sum("copies").alias("trips"), weighted_minutes().alias("minutes"))

@@ -34,7 +34,7 @@ def daily_rider_sketches(silver: Silver) -> DataFrame:
     Unlike a HyperLogLog sketch's, a Theta sketch's estimate does not depend on the order of the rows.
     """
     return (
-        weighted_trips(silver.trips, silver, ["city_name"])
+        weighted_trips(silver, ["city_name"])
         .groupBy("city_name", date_of("start_time").alias("rental_date"))
         .agg(F.sum("copies").alias("trips"), F.theta_sketch_agg("user_id", SKETCH_LG_ENTRIES).alias("riders"))
     )

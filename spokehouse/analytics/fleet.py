@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.temporal import date_of, minutes_between
+from spokehouse.functions.temporal import date_of, minutes_between, time_slot
 from spokehouse.operators.frames import count_by_group, union_all
 from spokehouse.operators.joins import lookup_join
-from spokehouse.operators.ordered import running
+from spokehouse.operators.ordered import earlier_maximum
 from spokehouse.plans.silver import Silver, Source, open_silver
 from spokehouse.sources.scratch import materialize
 
@@ -150,6 +152,8 @@ def _bike_types(silver: Silver) -> DataFrame:
 
 def _with_earlier_maximum(silver: Silver, order: list[str], value: Column, out: str) -> DataFrame:
     """Return each bike's distinct trips with the greatest ``value`` among the trips before them."""
-    trips = silver.trips.where(F.col("bike_id").isNotNull()).select("bike_id", *order).distinct()
-    day = date_of("start_time")
-    return running(trips, F.max, value, out, keys=["bike_id"], order_by=order, chunk=day, include_current=False)
+    has_bike = F.col("bike_id").isNotNull()
+    trips = silver.trips.where(has_bike).select("bike_id", *order).distinct()
+    hour = time_slot(F.col("start_time"), timedelta(hours=1))
+    profile = silver.trip_profile.where(has_bike)
+    return earlier_maximum(trips, value, out, keys=["bike_id"], order_by=order, chunk=hour, profile=profile)

@@ -29,16 +29,17 @@ def city_profitability(
 ) -> DataFrame:
     """Rank cities and regions, told apart by ``grain``, by their margin, and flag those to advertise in.
 
-    A trip counts once, in the city of its start station. A rider pays a month's worth of their plan
-    for each month in which they ride. That payment, each bike's repair costs, and the budgets of
-    the campaigns that start in a month are each split between cities in proportion to the trips
-    concerned; costs without any such trip fall to no city. A place needs advertising if its docks
-    see less than ``underuse`` times the network's trips per dock.
+    A trip counts once, in the city of its start station. A rider pays their plan's price once for
+    each calendar month or year of billing in which they ride. That payment, each bike's repair costs,
+    and the budgets of the campaigns that start in a month are each split between cities in proportion
+    to the trips concerned; costs without any such trip fall to no city. A place needs advertising if
+    its docks see less than ``underuse`` times the network's trips per dock.
     """
     silver = open_silver(spark, source)
     stations = dedupe_by_key(silver.stations.dropna(subset="station_id"), ["station_id"], ["city_id", "station_name"])
     origins = stations.select(F.col("station_id").alias("station_start_id"), "city_id")
-    by_rider, by_bike = _trip_counts(lookup_join(silver.trips, origins, ["station_start_id"]))
+    placed = lookup_join(silver.trips, origins, ["station_start_id"], profile=silver.trip_profile)
+    by_rider, by_bike = _trip_counts(placed)
     by_month = by_rider.groupBy("city_id", "month").agg(F.sum("trips").alias("trips"))
 
     repairs = silver.maintenance.groupBy("bike_id").agg(F.sum("cost_eur").alias("amount"))
@@ -82,8 +83,10 @@ def _revenue(by_rider: DataFrame, silver: Silver, months_per_payment: Mapping[st
     cheapest = dedupe_by_key(silver.subscriptions, ["sub_id"], [F.asc_nulls_last("price_eur"), "sub_type"])
     prices = cheapest.select("sub_id", F.col("price_eur").cast("double").alias("price"), months.alias("months"))
     accounts = lookup_join(silver.users.groupBy("user_id").agg(F.min("sub_id").alias("sub_id")), prices, ["sub_id"])
-    payments = F.when(F.col("months") == 0, F.col("trips")).otherwise(_trip_share("user_id", "month") / F.col("months"))
-    return by_rider.join(accounts, "user_id").select("city_id", (F.col("price") * payments).alias("revenue_eur"))
+    billing_period = F.floor(F.try_divide(F.year("month") * 12 + F.month("month") - 1, "months"))
+    payments = F.when(F.col("months") == 0, F.col("trips")).otherwise(_trip_share("user_id", "billing_period"))
+    billed = by_rider.join(accounts, "user_id").withColumn("billing_period", billing_period)
+    return billed.select("city_id", (F.col("price") * payments).alias("revenue_eur"))
 
 
 def _split(amounts: DataFrame, trip_counts: DataFrame, key: str, out: str) -> DataFrame:
@@ -91,7 +94,7 @@ def _split(amounts: DataFrame, trip_counts: DataFrame, key: str, out: str) -> Da
 
 
 def _trip_share(*keys: str) -> Column:
-    """Return a city's share of a key's trips. The window holds at most one row per city."""
+    """Return a row's share of a key's trips. The window holds at most one row per city and month."""
     return F.col("trips") / F.sum("trips").over(Window.partitionBy(*keys))
 
 

@@ -48,7 +48,7 @@ def rider_age_preferences(spark: SparkSession, source: Source) -> DataFrame:
     silver = open_silver(spark, source)
     age = completed_years(F.col("birthdate"), date_of("start_time"))
     return (
-        weighted_trips(silver.trips, silver, ["birthdate", "subscription_type", "bike_type"])
+        weighted_trips(silver, ["birthdate", "subscription_type", "bike_type"])
         .groupBy((F.floor(age / 10) * 10).cast("int").alias("age_band"), "subscription_type", "bike_type")
         .agg(
             F.sum("copies").alias("trips"),
@@ -104,4 +104,4 @@ def trip_device_attribution(spark: SparkSession, source: Source, within: timedel
     silver = open_silver(spark, source)
     trips = silver.trips.select("id", "user_id", "start_time")
     logins = silver.sessions.select("user_id", "session_id", "device_type", F.col("start_time").alias("login_time"))
-    return asof_join(trips, logins, ["user_id"], "start_time", "login_time", within)
+    return asof_join(trips, logins, ["user_id"], "start_time", "login_time", within, profile=silver.trip_profile)

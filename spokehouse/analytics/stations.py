@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.trips import ROUTE, with_distance_km
 from spokehouse.functions.temporal import date_of
-from spokehouse.operators.ordered import exact_median, running
+from spokehouse.operators.ordered import balance_by_chunk, exact_median
 from spokehouse.plans.silver import Silver, Source, open_silver
 
 
@@ -47,20 +47,19 @@ def station_daily_imbalance(spark: SparkSession, source: Source) -> DataFrame:
     """
     station_day = ["station_id", "activity_date"]
     instants = _count_movements(open_silver(spark, source), ["station_id", "time"])
-    balanced = running(
+    totals = [F.sum(name).alias(name) for name in ("departures", "arrivals")]
+    hours = balance_by_chunk(
         instants.withColumn("activity_date", date_of("time")),
-        F.sum,
         F.col("arrivals") - F.col("departures"),
-        "balance",
+        [*totals, F.min("balance").alias("lowest"), F.max("balance").alias("highest")],
         keys=station_day,
         order_by=["time"],
         chunk=F.hour("time"),
     )
-    return balanced.groupBy(*station_day).agg(
-        F.sum("departures").alias("departures"),
-        F.sum("arrivals").alias("arrivals"),
-        F.greatest(-F.min("balance"), F.lit(0)).alias("bikes_needed"),
-        F.greatest(F.max("balance"), F.lit(0)).alias("docks_needed"),
+    return hours.groupBy(*station_day).agg(
+        *totals,
+        F.greatest(-F.min(F.col("opening") + F.col("lowest")), F.lit(0)).alias("bikes_needed"),
+        F.greatest(F.max(F.col("opening") + F.col("highest")), F.lit(0)).alias("docks_needed"),
     )
 
 

@@ -18,7 +18,7 @@ ROUTE = ["station_start_id", "station_end_id"]
 def city_trips(silver: Silver) -> DataFrame:
     """Return each trip once for every distinct ``city_id`` of its start station; unmatched trips drop."""
     cities = silver.stations.select(F.col("station_id").alias("station_start_id"), "city_id").distinct()
-    return lookup_join(silver.trips, cities, ["station_start_id"])
+    return lookup_join(silver.trips, cities, ["station_start_id"], profile=silver.trip_profile)
 
 
 def trip_history(silver: Silver) -> DataFrame:

@@ -20,8 +20,14 @@ from spokehouse.sources.scratch import materialize
 # Longer rentals are forgotten bikes rather than rides. They are learnt from as if they took this long.
 LONGEST_RIDE_MINUTES = 240
 
-# Each correction to the regression, and the number of trips at which it is believed halfway.
-CORRECTIONS = ((["user_id"], 2), (ROUTE, 8))
+# Stations further apart than this have a wrong position, so their distance says nothing.
+LONGEST_RIDE_KM = 20
+
+CIRCUMSTANCES = ["is_electric", "is_weekend", "is_rush", "is_night"]
+
+# The numbers of trips at which a route's and a rider's usual error are believed halfway.
+ROUTE_HALFWAY_TRIPS = 10
+RIDER_HALFWAY_TRIPS = 2
 
 # Spellings of an electric bike that remain after Silver's harmonisation.
 ELECTRIC_LABEL = r"(?iu)[eé]lectrique|e-?bike"
@@ -30,43 +36,59 @@ ELECTRIC_LABEL = r"(?iu)[eé]lectrique|e-?bike"
 def trip_duration_model(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Predict the duration of every trip from ``cutoff`` on, knowing only its start and its two stations.
 
-    A regression of the log duration on distance, bike and time gives a first estimate. What each rider,
-    then each route, usually adds to it is a correction that fades out where there are few trips.
+    A regression of the log duration on distance, bike and time gives a first estimate. What each route,
+    then each rider, usually adds to it is a correction that fades out where there are few trips. The
+    regression runs on one weighted row per route and circumstances, not on the trips.
     """
-    trips = materialize(_described_trips(open_silver(spark, source)))
+    silver = open_silver(spark, source)
+    trips = _described_trips(silver)
     is_past = date_of("start_time") < F.lit(cutoff)
-    past = trips.where(is_past)
     bounds = math.log(MIN_TRIP_LENGTH.total_seconds() / 60), math.log(LONGEST_RIDE_MINUTES)
-    target = clamp(F.log("duration_minutes"), *bounds)
+    past = trips.where(is_past).withColumns({"target": clamp(F.log("duration_minutes"), *bounds), "trips": F.lit(1)})
+    cells = materialize(
+        past.groupBy(*ROUTE, "distance_km", *CIRCUMSTANCES).agg(
+            F.avg("target").alias("target"), F.count("*").alias("trips")
+        )
+    )
+    estimate = F.lit(sum(bounds) / 2)
+    if not cells.isEmpty():
+        estimate = fit_linear(cells, _features(), F.col("target"), F.col("trips"))
+
+    def look_up(df: DataFrame, errors: DataFrame) -> DataFrame:
+        return lookup_join(df, errors, errors.columns[:-1], "left", profile=silver.trip_profile)
+
+    by_route = _usual_error(cells, ROUTE, estimate, ROUTE_HALFWAY_TRIPS, "route_error")
+    estimate += F.zeroifnull("route_error")
+    by_rider = _usual_error(look_up(past, by_route), ["user_id"], estimate, RIDER_HALFWAY_TRIPS, "rider_error")
+    estimate += F.zeroifnull("rider_error")
+    return look_up(look_up(trips.where(~is_past), by_route), by_rider).select(
+        "id", "start_time", "duration_minutes", F.exp(clamp(estimate, *bounds)).alias("predicted_minutes")
+    )
 
-    estimate = F.lit(sum(bounds) / 2) if past.isEmpty() else fit_linear(past, _features(), target)
-    scored = trips.withColumn("estimate", estimate)
-    for keys, halfway in CORRECTIONS:
-        usual_error = F.sum(target - F.col("estimate")) / (F.count("*") + halfway)
-        corrections = materialize(scored.where(is_past).groupBy(*keys).agg(usual_error.alias("correction")))
-        scored = lookup_join(scored, corrections, keys, "left", profile=trips)
-        scored = scored.withColumn("estimate", F.col("estimate") + F.zeroifnull("correction")).drop("correction")
-    predicted = F.exp(clamp(F.col("estimate"), *bounds))
-    return scored.where(~is_past).select("id", "start_time", "duration_minutes", predicted.alias("predicted_minutes"))
+
+def _usual_error(df: DataFrame, keys: list[str], estimate: Column, halfway_trips: int, out: str) -> DataFrame:
+    error = F.sum((F.col("target") - estimate) * F.col("trips")) / (F.sum("trips") + halfway_trips)
+    return materialize(df.groupBy(*keys).agg(error.alias(out)))
 
 
 def _described_trips(silver: Silver) -> DataFrame:
-    electric = silver.bikes.groupBy("bike_id").agg(F.bool_or(F.col("bike_type").rlike(ELECTRIC_LABEL)).alias("electric"))
-    trips = lookup_join(with_distance_km(silver.trips, silver), electric, ["bike_id"], "left", profile=silver.trips)
-    return trips.select("id", "user_id", *ROUTE, "start_time", "duration_minutes", "distance_km", "electric")
+    is_electric = F.bool_or(F.col("bike_type").rlike(ELECTRIC_LABEL))
+    bikes = silver.bikes.groupBy("bike_id").agg(is_electric.alias("is_electric"))
+    trips = with_distance_km(silver.trips, silver)
+    hour = F.hour("start_time")
+    return lookup_join(trips, bikes, ["bike_id"], "left", profile=silver.trip_profile).withColumns(
+        {
+            "is_electric": F.col("is_electric").eqNullSafe(True),
+            "is_weekend": is_weekend("start_time"),
+            "is_rush": hour.isin(*RUSH_HOURS),
+            "is_night": hour.isin(*NIGHT_HOURS),
+        }
+    )
 
 
 def _features() -> list[Column]:
-    hour = F.hour("start_time")
-    reach = F.log1p(clamp(F.col("distance_km"), 0, 20))
-    return [
-        reach,
-        reach * reach,
-        F.col("distance_km").isNull(),
-        (F.col("distance_km") > 20).eqNullSafe(True),
-        (F.col(ROUTE[0]) == F.col(ROUTE[1])).eqNullSafe(True),
-        F.col("electric").eqNullSafe(True),
-        is_weekend("start_time"),
-        hour.isin(*RUSH_HOURS),
-        hour.isin(*NIGHT_HOURS),
-    ]
+    distance = F.col("distance_km")
+    reach = F.log1p(clamp(distance, 0, LONGEST_RIDE_KM))
+    is_loop = (F.col(ROUTE[0]) == F.col(ROUTE[1])).eqNullSafe(True)
+    is_misplaced = (distance > LONGEST_RIDE_KM).eqNullSafe(True)
+    return [reach, reach * reach, distance.isNull(), is_loop, is_misplaced, *map(F.col, CIRCUMSTANCES)]

@@ -32,9 +32,8 @@ def as_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*(feature.cast("double") for feature in features))).alias("features")
 
 
-def fit_linear(df: DataFrame, features: Sequence[Column], target: Column, weight: Column | None = None) -> Column:
+def fit_linear(df: DataFrame, features: Sequence[Column], target: Column, weight: Column) -> Column:
     """Fit weighted least squares in one pass over the rows, and return the prediction. Needs a row."""
-    weight = F.lit(1.0) if weight is None else weight
     examples = df.select(as_vector(features), target.cast("double").alias("label"), weight.alias("weight"))
     model = LinearRegression(solver="normal", regParam=TINY_PENALTY, weightCol="weight").fit(examples)
     return _linear_term(features, model.coefficients, model.intercept)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.columns import column
 from spokehouse.functions.temporal import interval, time_slot
 from spokehouse.operators.frames import union_all
-from spokehouse.operators.skew import SALT, fits_broadcast, fits_one_task, salt_hot_keys
+from spokehouse.operators.skew import SALT, fits_broadcast, salt_hot_keys
 
 # An as-of slot spans this many tolerances, so about one event in four is copied to a second slot.
 TOLERANCES_PER_SLOT = 4
@@ -28,18 +28,14 @@ def lookup_join(
     alone does not split a skewed join whose other side is an aggregate on the same key, nor one
     whose partitioning a later step reuses.
 
-    ``profile`` is a batch frame with the same keys as ``facts``. Give it when ``facts`` is a stream,
-    or is costly to compute twice.
+    Give a ``profile`` when ``facts`` is a stream, or is costly to compute twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    profile = facts if profile is None else profile
-    if profile.isStreaming or fits_one_task(profile):
-        return facts.join(lookup, list(on), how)
-    dealt, copied = salt_hot_keys(facts, lookup, on, profile)
-    return dealt.join(copied, [*on, SALT], how).drop(SALT)
+    facts, lookup, keys = salt_hot_keys(facts, lookup, on, facts if profile is None else profile)
+    return facts.join(lookup, keys, how).drop(SALT)
 
 
 def flag_known(facts: DataFrame, parent: DataFrame, on: str, out: str, profile: DataFrame | None = None) -> DataFrame:
@@ -56,6 +52,7 @@ def asof_join(
     event_time: str,
     tolerance: timedelta,
     forward: bool = False,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the latest event of its key at most ``tolerance`` before it, bounds included.
 
@@ -78,11 +75,11 @@ def asof_join(
         .agg(F.max(F.struct(*map(column, payload))).alias("_event"))
         .withColumn("_slot", F.explode(F.sequence(time_slot(time, width), time_slot(time + reach, width))))
     )
-    slotted_rows = rows.withColumn("_time", column(row_time)).withColumn("_slot", time_slot(time, width))
-    piece = [*by, "_slot"]
-    if not fits_one_task(rows):
-        slotted_rows, slotted_events = salt_hot_keys(slotted_rows, slotted_events, piece)
-        piece.append(SALT)
+    slotting = {"_time": column(row_time), "_slot": time_slot(column(row_time), width)}
+    slotted_profile = (rows if profile is None else profile).withColumns(slotting)
+    slotted_rows, slotted_events, piece = salt_hot_keys(
+        rows.withColumns(slotting), slotted_events, [*by, "_slot"], slotted_profile
+    )
 
     so_far = (
         Window.partitionBy(*piece)

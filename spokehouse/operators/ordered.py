@@ -2,51 +2,82 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import count_by_group, union_all
+from spokehouse.operators.skew import hot_key_pieces
 
 # Medians are located in bands whose bounds differ by about one part in this many.
 BANDS_PER_LOG_UNIT = 256
 
 
-def running(
+def earlier_maximum(
     df: DataFrame,
-    aggregate: Callable[[str], Column],
     value: Column,
     out: str,
     *,
     keys: Sequence[str],
     order_by: Sequence[str],
     chunk: Column,
-    include_current: bool = True,
+    profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the running ``F.sum``, ``F.min`` or ``F.max`` of ``value`` over each key's ordered rows.
+    """Add to each row the greatest ``value`` among the rows of its key that come before it.
 
-    This equals a window partitioned by ``keys``, but each key is cut into chunks that are sorted
+    This equals a window partitioned by ``keys``, but hot keys are cut into chunks that are sorted
     apart. ``chunk`` must never decrease along ``order_by``, like the hour of a time. Each chunk starts
-    from one extra row that carries the aggregate of all chunks before it, so the only thing sorted
-    per key is one summary row per chunk.
+    from one extra row that carries the maximum of all the chunks before it.
     """
-    rows = df.withColumns({"_chunk": chunk, "_value": value, "_is_row": F.lit(True)})
-    earlier_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+
+    def maximum_before(partition: Sequence[str], order: Sequence[str]) -> Column:
+        earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("_value").over(earlier)
+
+    rows = df.withColumns({"_value": value, "_is_row": F.lit(True)})
+    pieces = hot_key_pieces(df if profile is None else profile, keys)
+    if pieces is None:
+        return rows.select(*df.columns, maximum_before(keys, order_by).alias(out))
+
+    rows = rows.withColumn("_chunk", F.when(pieces > 1, chunk))
     carried = (
-        rows.groupBy(*keys, "_chunk")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(earlier_chunks), "_is_row": F.lit(False)})
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_chunk")
-        .orderBy("_is_row", *order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
+        rows.where(pieces > 1)
+        .groupBy(*keys, "_chunk")
+        .agg(F.max("_value").alias("_value"))
+        .withColumns({"_value": maximum_before(keys, ["_chunk"]), "_is_row": F.lit(False)})
     )
-    scanned = union_all([rows, carried]).withColumn(out, aggregate("_value").over(so_far))
+    scanned = union_all([rows, carried]).withColumn(out, maximum_before([*keys, "_chunk"], ["_is_row", *order_by]))
     return scanned.where("_is_row").select(*df.columns, out)
 
 
+def balance_by_chunk(
+    df: DataFrame,
+    change: Column,
+    summaries: Sequence[Column],
+    *,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    chunk: Column,
+) -> DataFrame:
+    """Summarise each key's running sum of ``change``, in one row per key and chunk.
+
+    ``summaries`` are aggregates over a chunk's rows, which have as ``balance`` the running sum since the
+    chunk began. The result's ``opening`` is the sum of all earlier chunks, to be added to such balances.
+    Chunks are sorted apart, so all that is sorted per key is one row for each of them.
+    """
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        df.withColumn("_chunk", chunk)
+        .withColumn("balance", F.sum(change).over(within))
+        .groupBy(*keys, "_chunk")
+        .agg(F.sum(change).alias("_total"), *summaries)
+        .withColumn("opening", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+        .drop("_chunk", "_total")
+    )
+
+
 def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Return the ``row_count`` and exact ``median`` of the non-null values of each non-null key.
 

@@ -1,24 +1,32 @@
-"""Size checks, and salting for keys that hold a large share of the rows."""
+"""Size checks, and salting for keys that hold a large share of the rows.
+
+Operators that look for hot keys accept a ``profile``: a batch frame with about the same keys as their
+input, but cheaper to read. It steers only how work is spread, never a result.
+"""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import column
-from spokehouse.sources.scratch import materialize
 
 SALT = "_salt"
 
 # The session setting that gives the input size above which hot keys are looked for, and its default.
 SALT_ABOVE_SETTING = "spark.spokehouse.saltAboveBytes"
-DEFAULT_SALT_ABOVE_BYTES = 128 << 20
+DEFAULT_SALT_ABOVE_BYTES = 32 << 20
 
-# Share of the rows whose keys are counted to find the hot ones. It steers the layout, never a result.
+# Share of the rows whose keys are counted to find the hot ones.
 KEY_SAMPLE_FRACTION = 0.01
 
+# Pieces land on partitions by hash, so they are made smaller than a partition to even out collisions.
+PIECES_PER_PARTITION = 4
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """Return the optimiser's size estimate, which starts from file sizes and assumes filters keep all."""
@@ -35,35 +43,38 @@ def fits_one_task(df: DataFrame) -> bool:
     return estimated_bytes(df) <= int(df.sparkSession.conf.get(SALT_ABOVE_SETTING, str(DEFAULT_SALT_ABOVE_BYTES)))
 
 
-def salt_hot_keys(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], profile: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to both frames, so that matching on keys and salt spreads each hot key.
-
-    A key that fills ``n`` shuffle partitions has its rows of ``many`` dealt over ``n`` salts and its
-    rows of ``few`` copied to each. Other keys keep one salt. The salt is the input partition's
-    number: unlike a random one it is the same when a lost task runs again, and unlike a hash of the
-    row it also separates identical copies.
+def hot_key_pieces(profile: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Return into how many pieces a row's key should be cut, 1 for most, or ``None`` if no key is hot.
 
-    Hot keys are looked for in ``profile``, a cheaper frame with the keys of ``many``, if one is given.
+    A key is hot if its share of a sample would fill more than one shuffle partition. There are thus
+    fewer hot keys than partitions, and their hashes can be written into the expression.
     """
-    schema = many.schema
+    schema = profile.schema
     key = F.xxhash64(*(column(name).try_cast(schema[name].dataType) for name in keys))
-    hot = _hot_keys((many if profile is None else profile).select(key.alias("_key")))
-    pieces = F.coalesce("_pieces", F.lit(1))
+    counts = profile.sample(fraction=KEY_SAMPLE_FRACTION, seed=0).groupBy(key.alias("key")).count()
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    filled = counts.select("key", (share * profile.sparkSession._jconf.numShufflePartitions()).alias("partitions"))
 
-    def with_pieces(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(hot), key == F.col("_key"), "left")
+    keys_by_pieces = defaultdict(list)
+    for hot_key, partitions in filled.where(F.col("partitions") > 1).collect():
+        keys_by_pieces[2 ** math.ceil(math.log2(partitions * PIECES_PER_PARTITION))].append(hot_key)
+    if not keys_by_pieces:
+        return None
+    return F.coalesce(*(F.when(key.isin(hot), pieces) for pieces, hot in keys_by_pieces.items()), F.lit(1))
 
-    dealt = with_pieces(many).withColumn(SALT, F.spark_partition_id() % pieces)
-    copied = with_pieces(few).withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.drop("_key", "_pieces"), copied.drop("_key", "_pieces")
 
+def salt_hot_keys(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], profile: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Return both frames and the columns to match them on, which include ``SALT`` if a key is hot.
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
-    """Return the keys that fill more than one shuffle partition: fewer than there are partitions."""
-    partitions = keys.sparkSession._jconf.numShufflePartitions()
-    counts = keys.sample(fraction=KEY_SAMPLE_FRACTION, seed=0).groupBy("_key").count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    sized = counts.select("_key", F.ceil(share * partitions).cast("int").alias("_pieces"))
-    return materialize(sized.where(F.col("_pieces") > 1))
+    A hot key's rows of ``many`` are dealt over several salts, and its rows of ``few`` are copied to
+    each. Other keys keep one salt. The salt is the input partition's number: unlike a random one it
+    is the same when a lost task runs again, and unlike a hash of the row it also separates copies.
+    """
+    pieces = None if profile.isStreaming or fits_one_task(profile) else hot_key_pieces(profile, keys)
+    if pieces is None:
+        return many, few, list(keys)
+    dealt = many.withColumn(SALT, F.spark_partition_id() % pieces)
+    copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt, copied, [*keys, SALT]

@@ -33,14 +33,11 @@ def build_gold(silver: Silver, trips: DataFrame | None = None) -> DataFrame:
     Groups are by name, not id, and null is a name of its own. ``unique_users`` is exact and cannot be
     added up across rows.
     """
-    return (
-        gold_facts(silver.trips if trips is None else trips, silver)
-        .groupBy(*GOLD_KEYS)
-        .agg(*rental_measures(), F.count_distinct("user_id").alias("unique_users"))
-    )
+    facts = gold_facts(silver, silver.trips, silver.trip_profile) if trips is None else gold_facts(silver, trips)
+    return facts.groupBy(*GOLD_KEYS).agg(*rental_measures(), F.count_distinct("user_id").alias("unique_users"))
 
 
-def gold_facts(trips: DataFrame, silver: Silver, profile: DataFrame | None = None) -> DataFrame:
+def gold_facts(silver: Silver, trips: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Return the matched trips, narrowed before the joins to what Gold needs of them."""
     narrow = trips.select(
         "bike_id",
@@ -50,7 +47,7 @@ def gold_facts(trips: DataFrame, silver: Silver, profile: DataFrame | None = Non
         F.col("id").isNotNull().alias("has_id"),
         micros_between(F.col("start_time"), F.col("end_time")).alias("micros"),
     )
-    return weighted_trips(narrow, silver, GOLD_LABELS, profile)
+    return weighted_trips(silver, GOLD_LABELS, narrow, profile)
 
 
 def rental_measures() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.temporal import date_of, month_of
 from spokehouse.operators.cleaning import dedupe_by_key
 from spokehouse.plans.gold import GOLD_SCHEMA, build_gold
-from spokehouse.plans.silver import TRIP_SCHEMA, Silver, clean_rentals
+from spokehouse.plans.silver import TRIP_SCHEMA, Silver, clean_rentals, profile_rentals
 from spokehouse.sources import files
 from spokehouse.sources.deliveries import DeliveryLog
 from spokehouse.sources.versioned import VersionedTable, id_range
@@ -62,13 +62,11 @@ class CurrentRentals:
 
     def apply(self, delivery: int, rentals: DataFrame) -> None:
         """Clean and merge a numbered delivery of raw rentals, setting aside trips without an id."""
-
-        def latest_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return dedupe_by_key(stored.unionByName(new), ["id"], [F.desc_nulls_last(name) for name in VERSION_ORDER])
-
-        trips = clean_rentals(rentals)
-        self.without_id.add(delivery, trips.where(F.col("id").isNull()))
-        self.table.merge(trips.where(F.col("id").isNotNull()), latest_versions)
+        trips, has_id = clean_rentals(rentals), F.col("id").isNotNull()
+        self.without_id.add(delivery, trips.where(~has_id))
+        touched = self.table.partitions_of(profile_rentals(rentals).where(has_id))
+        versions = self.table.read(touched).unionByName(trips.where(has_id))
+        self.table.replace(touched, dedupe_by_key(versions, ["id"], list(map(F.desc_nulls_last, VERSION_ORDER))))
 
     def read(self) -> DataFrame:
         """Return one trip per rental id."""

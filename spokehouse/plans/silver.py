@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.temporal import is_valid_span
+from spokehouse.functions.temporal import is_valid_span, parse_time
 from spokehouse.operators import cleaning as ops
 from spokehouse.sources.catalog import Database
 from spokehouse.sources.raw import RawTables
@@ -28,6 +28,13 @@ UNKNOWN = "unknown"
 UNKNOWN_REGION = "Region Inconnue"
 DEFAULT_SUBSCRIPTION = "Standard"
 
+TRIP_IDS = [
+    ("rental_id", "id"),
+    "bike_id",
+    "user_id",
+    ("start_station_id", "station_start_id"),
+    ("end_station_id", "station_end_id"),
+]
 TRIP_SCHEMA = (
     "id bigint, bike_id bigint, user_id bigint, station_start_id bigint, station_end_id bigint, "
     "start_time timestamp_ntz, end_time timestamp_ntz, duration_minutes double"
@@ -94,8 +101,13 @@ def _timed_trips(rentals: DataFrame, ids: list[str | tuple[str, str]]) -> DataFr
 
 def clean_rentals(rentals: DataFrame) -> DataFrame:
     """Turn rentals with readable times and a real length into trips. Also works on a stream."""
-    stations = [("start_station_id", "station_start_id"), ("end_station_id", "station_end_id")]
-    return _timed_trips(rentals, [("rental_id", "id"), "bike_id", "user_id", *stations])
+    return _timed_trips(rentals, TRIP_IDS)
+
+
+def profile_rentals(rentals: DataFrame) -> DataFrame:
+    """Return all rentals' ids and start under Silver's names. With no filter to apply, it is cheap to sample."""
+    started = rentals.withColumn("start_time", parse_time(F.col("start_t")))
+    return ops.select_rename(started, [*TRIP_IDS, "start_time"])
 
 
 def clean_rental_archive(archive: DataFrame) -> DataFrame:
@@ -212,13 +224,19 @@ class Silver:
     campaigns = _table("marketing_campaigns")
     subscriptions = _table("subscriptions")
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], raw: Mapping[str, DataFrame] | None = None):
         self.table = cache(open_table)
+        self._raw = raw
+
+    @cached_property
+    def trip_profile(self) -> DataFrame:
+        """The cheapest frame in which to look for the trips' hot keys."""
+        return self.trips if self._raw is None else profile_rentals(self._raw["bike_rentals"])
 
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame]) -> Silver:
         """Clean the raw tables as part of each query."""
-        return cls(lambda name: clean_table(raw, name))
+        return cls(lambda name: clean_table(raw, name), raw)
 
     @classmethod
     def stored(cls, database: Database) -> Silver:

@@ -24,19 +24,22 @@ def enrich_rentals(spark: SparkSession, source: Source) -> DataFrame:
     silver = open_silver(spark, source)
     matched = silver.trips
     for key, dimension in _dimensions(silver):
-        matched = _look_up(matched, dimension, key, silver.trips)
+        matched = _look_up(matched, dimension, key, silver.trip_profile)
     return matched.select(*silver.trips.columns, *ATTRIBUTES)
 
 
 def weighted_trips(
-    trips: DataFrame, silver: Silver, attributes: Sequence[str], profile: DataFrame | None = None
+    silver: Silver, attributes: Sequence[str], trips: DataFrame | None = None, profile: DataFrame | None = None
 ) -> DataFrame:
     """Return trips with some of the ``ATTRIBUTES``, and as ``copies`` how many wide rows each stands for.
 
     Aggregates should start here rather than from :func:`enrich_rentals`. Dimension rows that agree on
-    the attributes are counted before the join, so repeats multiply a number and not the trips. If
-    ``trips`` is a stream, ``profile`` gives past trips in which to find the hot keys.
+    the attributes are counted before the join, so repeats multiply a number and not the trips.
+
+    Other ``trips`` than Silver's may be given, such as a stream, with a ``profile`` of their hot keys.
     """
+    if trips is None:
+        trips, profile = silver.trips, silver.trip_profile
     matched = trips.withColumn("copies", F.lit(1).cast("bigint"))
     for key, dimension in _dimensions(silver):
         needed = [name for name in dimension.columns if name in attributes or name in JOIN_KEYS]
@@ -62,5 +65,5 @@ def _dimensions(silver: Silver) -> Iterator[tuple[str, DataFrame]]:
     return zip(JOIN_KEYS, tables)
 
 
-def _look_up(matched: DataFrame, dimension: DataFrame, key: str, trips: DataFrame) -> DataFrame:
-    return lookup_join(matched, dimension, [key], profile=trips if key in trips.columns else None)
+def _look_up(matched: DataFrame, dimension: DataFrame, key: str, profile: DataFrame) -> DataFrame:
+    return lookup_join(matched, dimension, [key], profile=profile if key in profile.columns else None)

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.crypto import Key, hmac_sha256
-from spokehouse.functions.numeric import finite_or_null, floor_to_multiple
+from spokehouse.functions.numeric import finite_or_null
 from spokehouse.functions.text import comparable_email, comparable_phone
 from spokehouse.operators.components import clusters, links_through_shared_values
 from spokehouse.operators.frames import count_by_group, with_columns_once
 from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.silver import open_silver
-from spokehouse.privacy.protect import with_area
 from spokehouse.privacy.views import marketing_view
 from spokehouse.sources.raw import read_raw
 
@@ -32,17 +31,6 @@ def spend_by_area(spark: SparkSession, raw_dir: str, key: Key) -> DataFrame:
     )
 
 
-def reidentification_risk(spark: SparkSession, raw_dir: str, min_customers: int = 5, band_eur: int = 10) -> DataFrame:
-    """Flag the combinations of area and spending band that too few customers share to hide in."""
-    band = floor_to_multiple(finite_or_null(F.col("montant_achat")), band_eur)
-    return (
-        with_area(read_raw(spark, raw_dir, "customer_records"))
-        .groupBy("ville_generalisee", band.alias("amount_band"))
-        .agg(F.count("*").alias("purchases"), F.count_distinct("id_client").alias("customers"))
-        .withColumn("at_risk", F.col("customers") < min_customers)
-    )
-
-
 def match_customers_to_riders(spark: SparkSession, raw_dir: str, key: Key) -> DataFrame:
     """Relate purchases to riding through hashed emails.
 

@@ -16,12 +16,14 @@ QUARANTINE_TABLE = "rental_quarantine"
 
 def rental_quarantine(spark: SparkSession, raw_dir: str, database: Database | None = None) -> DataFrame:
     """Store every raw rental that never reaches Gold with its reason, and return them read back."""
-    lost = lost_rentals(read_raw(spark, raw_dir, "bike_rentals"), open_silver(spark, raw_dir))
+    rentals = read_raw(spark, raw_dir, "bike_rentals")
+    judged = with_loss_reason(rentals, open_silver(spark, raw_dir))
+    lost = judged.where(F.col("reason").isNotNull()).select(*rentals.columns, "reason")
     return (database or Database.scratch(spark)).write(QUARANTINE_TABLE, lost)
 
 
-def lost_rentals(rentals: DataFrame, silver: Silver) -> DataFrame:
-    """Return the raw rentals that yield no Gold row, unchanged, with the first ``reason`` that applies."""
+def with_loss_reason(rentals: DataFrame, silver: Silver) -> DataFrame:
+    """Add to raw rentals their parsed times and the first ``reason`` why they miss Gold, if any."""
     stations = silver.stations.select(F.col("station_id").alias("start_station_id"))
     riders = (
         flag_known(silver.users.select("user_id", "sub_id"), silver.subscriptions, "sub_id", "has_plan")
@@ -44,4 +46,4 @@ def lost_rentals(rentals: DataFrame, silver: Silver) -> DataFrame:
         .when(F.col("has_plan").isNull(), "no_user")
         .when(~F.col("has_plan"), "no_subscription")
     )
-    return checked.select(*rentals.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return checked.select(*rentals.columns, "start_time", "end_time", reason.alias("reason"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ class Database:
             requested = self._requested_location and files.absolute(self.spark, self._requested_location)
             place = " LOCATION :folder" if requested else ""
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)}{place}", args={"folder": requested})
-            actual = dict(self.spark.sql(f"DESCRIBE DATABASE {quoted(self.name)}").collect())["Location"]
+            actual = unquote(self.spark.catalog.getDatabase(quoted(self.name)).locationUri)
             if requested and files.absolute(self.spark, actual) != requested:
                 raise ValueError(f"database {self.name} lies at {actual}, not at {requested}")
             self._location = actual

@@ -32,17 +32,24 @@ def write_copies(df: DataFrame, out_dir: str, formats: Sequence[str] = ("csv", *
         path = files.child(out_dir, files.plain_name(name))
         return StoredDataset(path, csv_round_trip(df, path) if name == "csv" else parquet_export(df, path, name))
 
-    return run_concurrently(df.sparkSession, write, formats)
+    return run_concurrently(df.sparkSession, write, dict.fromkeys(formats))
 
 
-def csv_to_parquet(spark: SparkSession, csv_path: str, out_dir: str, codecs: Sequence[str] = CODECS) -> DataFrame:
-    """Convert a CSV dataset to one Parquet copy per codec and return the copies read back, by ``codec``.
+def convert_csv(
+    spark: SparkSession, csv_path: str, out_dir: str, codecs: Sequence[str] = CODECS
+) -> dict[str, StoredDataset]:
+    """Convert a CSV dataset to one Parquet copy per codec, replacing earlier copies.
 
     The CSV is read once for its types and once for the first copy, from which the others are made.
     """
     files.require_apart(spark, csv_path, out_dir)
     copies = write_copies(csv_scan(spark, csv_path), out_dir, codecs[:1])
-    copies |= write_copies(copies[codecs[0]].rows, out_dir, codecs[1:])
+    return copies | write_copies(copies[codecs[0]].rows, out_dir, [name for name in codecs if name not in copies])
+
+
+def csv_to_parquet(spark: SparkSession, csv_path: str, out_dir: str, codecs: Sequence[str] = CODECS) -> DataFrame:
+    """Run :func:`convert_csv` and return all the copies read back, each row with its ``codec``."""
+    copies = convert_csv(spark, csv_path, out_dir, codecs)
     return union_labelled({codec: copy.rows for codec, copy in copies.items()}, "codec")
 
 

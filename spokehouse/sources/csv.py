@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +12,7 @@ from spokehouse.functions.columns import column
 from spokehouse.operators.frames import union_all, union_labelled
 from spokehouse.session import run_concurrently
 from spokehouse.sources import files
-
-UTF_8 = "UTF-8"
-LATIN_1 = "ISO-8859-1"
+from spokehouse.sources.csv_files import read_by_encoding, read_utf8
 
 # Spark's defaults escape with a backslash, trim on writing and cut times to milliseconds.
 WRITE_OPTIONS = {
@@ -30,9 +25,6 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# A file whose header or row does not fit the others fails the read instead of shifting values.
-READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
-
 INTEGER_TEXT = r"\A *+[+-]?\d++ *+\z"
 FLOAT_TEXT = r"\A *+(?:[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN) *+\z"
 
@@ -40,12 +32,12 @@ FLOAT_TEXT = r"\A *+(?:[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|Infi
 INFERRED_TYPES = {"integer": "bigint", "float": "double", "text": "string"}
 
 
-def csv_export(df: DataFrame, path: str, encoding: str = UTF_8) -> None:
-    """Write ``df`` in place of any earlier export at ``path``. Null and empty text both become empty."""
+def csv_export(df: DataFrame, path: str) -> None:
+    """Write ``df`` as UTF-8 in place of any earlier export at ``path``. Null and empty text both become empty."""
     files.require_replaceable(df.sparkSession, path)
     # A lone empty field has to be quoted, or its row would be a blank line, which readers skip.
     lone_field = {"emptyValue": '""', "nullValue": '""'} if len(df.columns) == 1 else {}
-    df.write.options(**(WRITE_OPTIONS | lone_field)).csv(path, mode="overwrite", encoding=encoding)
+    df.write.options(**(WRITE_OPTIONS | lone_field)).csv(path, mode="overwrite")
 
 
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
@@ -57,14 +49,16 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read UTF-8 CSV. Without a schema, names come from the header and types from all the rows."""
     if schema is not None:
-        return _scan(spark, path, schema)
+        files.require_input(spark, path)
+        return read_utf8(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     text = csv_scan_text(spark, path)
     return with_types(text, infer_types(text))
 
 
 def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 CSV with every column as text, which keeps leading zeros."""
-    return _scan(spark, path, None)
+    files.require_input(spark, path)
+    return read_utf8(spark, path, None)
 
 
 def csv_scan_columns(spark: SparkSession, path: str, cols: Sequence[str]) -> DataFrame:
@@ -76,29 +70,13 @@ def csv_scan_columns(spark: SparkSession, path: str, cols: Sequence[str]) -> Dat
 def csv_scan_any_encoding(spark: SparkSession, path: str, encoding_column: str | None = None) -> DataFrame:
     """Read text columns from files that are each either UTF-8, with or without a mark, or Latin-1.
 
-    Spark replaces undecodable bytes without a word, so a first pass tests every line of every file.
-    Only one verdict per file comes back from it. ``encoding_column`` adds that verdict to each row.
+    A file is Latin-1 unless all of it is valid UTF-8. ``encoding_column`` adds that verdict to each row.
     """
     files.require_input(spark, path)
-    verdicts = (
-        spark.read.text(_literal_path(path))
-        .groupBy(F.col("_metadata.file_path").alias("file"))
-        .agg(
-            F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
-            F.bool_or(_opens_quote(F.col("value"))).alias("has_line_breaks"),
-        )
+    return union_all(
+        rows.withColumn(encoding_column, F.lit(encoding)) if encoding_column else rows
+        for encoding, rows in read_by_encoding(spark, path)
     )
-    groups = defaultdict(list)
-    for file, is_utf8, has_line_breaks in verdicts.collect():
-        groups[UTF_8 if is_utf8 else LATIN_1, has_line_breaks].append(unquote(file))
-    if not groups:
-        raise ValueError(f"{path} holds no CSV file with a header")
-
-    def read(encoding: str, has_line_breaks: bool) -> DataFrame:
-        rows = _read(spark, sorted(groups[encoding, has_line_breaks]), None, encoding, has_line_breaks)
-        return rows.withColumn(encoding_column, F.lit(encoding)) if encoding_column else rows
-
-    return union_all(read(*kind) for kind in sorted(groups))
 
 
 def describe_datasets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -139,38 +117,3 @@ def _type_width(value: Column) -> Column:
     """Return the position in ``INFERRED_TYPES`` of the narrowest type that holds a value."""
     is_integer = value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull()
     return F.when(is_integer, 0).when(value.rlike(FLOAT_TEXT), 1).when(value.isNotNull(), 2)
-
-
-def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
-    files.require_input(spark, path)
-    return _read(spark, [path], schema, UTF_8, not _worth_splitting(spark, path))
-
-
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Return whether the files are large enough to split between tasks, and safe to split at line ends.
-
-    A quoted line break ties a file to one task, so large files are first searched for one.
-    """
-    size, file_count = files.usage(spark, path)
-    if size <= file_count * spark._jconf.filesOpenCostInBytes():
-        return False
-    lines = spark.read.text(_literal_path(path))
-    return not lines.select(F.bool_or(_opens_quote(F.col("value")))).first()[0]
-
-
-def _opens_quote(line: Column) -> Column:
-    """Return whether a line has an odd number of quotes, so that a field runs on into the next."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
-    return quotes % 2 == 1
-
-
-def _read(
-    spark: SparkSession, paths: Sequence[str], schema: StructType | str | None, encoding: str, multiline: bool
-) -> DataFrame:
-    reader = spark.read.options(**READ_OPTIONS)
-    return reader.csv([_literal_path(path) for path in paths], schema=schema, encoding=encoding, multiLine=multiline)
-
-
-def _literal_path(path: str) -> str:
-    """Escape the characters that Spark would read as a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -49,11 +49,10 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def usage(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Return the bytes and the number of files at or below ``path``."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of the files at or below ``path``."""
     file_system, location = locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getLength(), summary.getFileCount()
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

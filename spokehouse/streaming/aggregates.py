@@ -31,7 +31,7 @@ class LiveGold(LiveTable):
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         rider_keys = [*GOLD_KEYS, "user_id"]
         changes = (
-            with_batch_time(gold_facts(clean_rentals(rentals), self.dimensions, self.past_trips))
+            with_batch_time(gold_facts(self.dimensions, clean_rentals(rentals), self.past_trips))
             .groupingSets([GOLD_KEYS, rider_keys], *rider_keys)
             .agg(*rental_measures(), is_first_sighting().alias("is_first"))
         )

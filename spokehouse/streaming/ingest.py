@@ -57,6 +57,8 @@ class LiveDistinctRentals(LiveTable):
 class LiveMarketingView(LiveTable):
     """Marketing's view of the customer rows. Neither it nor its checkpoint holds a clear value or the key."""
 
+    FEEDS = ("customer_records",)
+
     def __init__(self, spark: SparkSession, folder: str, key: Key):
         super().__init__(spark, folder)
         self._key = key_bytes(key)

@@ -19,6 +19,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,6 +46,9 @@ def is_first_sighting() -> Column:
 class LiveTable(ABC):
     """A table in ``folder`` that follows one or more feeds. Its checkpoints lie in the same folder."""
 
+    # The raw table that each feed carries, in the order in which they are given.
+    FEEDS: tuple[str, ...] = ("bike_rentals",)
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

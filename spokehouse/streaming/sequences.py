@@ -114,6 +114,8 @@ class LiveConversions(LiveTable):
     is also filed in the period before its own if it can convert a login there.
     """
 
+    FEEDS = ("user_session_logs", "bike_rentals")
+
     # A row without a device is a trip start.
     SCHEMA = "period date, user_id bigint, time timestamp_ntz, device_type string, first_trip_start timestamp_ntz"
 

@@ -5,14 +5,21 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spokehouse.operators.skew import SALT_ABOVE_SETTING
+from spokehouse.session import temporary_settings
+from spokehouse.sources import files
 from spokehouse.sources.raw import LEGACY_SUMMARY, RAW_SCHEMAS
 
 ARROW_TYPES = {
@@ -28,7 +35,7 @@ ARROW_TYPES = {
 SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 # Under these settings nothing may be broadcast or left to one task, so small tests take the large paths.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.spokehouse.saltAboveBytes": "0"}
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SALT_ABOVE_SETTING: "0"}
 
 
 def data_dir(name: str) -> str:
@@ -99,6 +106,30 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[0]
 
 
+def largest_task_share(df: DataFrame) -> float:
+    """Return the share of the rows that the busiest task of the last stage produces."""
+    with temporary_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tasks = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
+class Crash(Exception):
+    """A failure injected by a test."""
+
+
+def crash_on_publish(path_part: str = "", after: bool = False) -> AbstractContextManager:
+    """Fail just before, or just ``after``, publishing any commit file whose path holds ``path_part``."""
+    publish = files.publish_text
+
+    def failing(spark: SparkSession, path: str, text: str) -> None:
+        if after or path_part not in path:
+            publish(spark, path, text)
+        if path_part in path:
+            raise Crash(path)
+
+    return mock.patch.object(files, "publish_text", failing)
+
+
 def _equal(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
