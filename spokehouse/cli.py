@@ -6,10 +6,10 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.functions.crypto import Key, MountedKey
 from spokehouse.plans.gold import GOLD_TABLE
 from spokehouse.plans.incremental import CurrentRentals, IncrementalGold
 from spokehouse.plans.loads import refresh_warehouse
@@ -124,10 +124,10 @@ def stream(args: argparse.Namespace) -> None:
     else:
         live = kind(spark, args.folder)
     if args.every:
-        live.start(*feeds, every=args.every)
+        live.start(*feeds, every=args.every, state_partitions=args.state_partitions)
         spark.streams.awaitAnyTermination()
     else:
-        live.drain(*feeds)
+        live.drain(*feeds, state_partitions=args.state_partitions)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         return options.add_argument
 
     keyed = argparse.ArgumentParser(add_help=False)
-    keyed.add_argument("--key-file", type=Path, help=f"file that holds the secret key (default: ${KEY_VARIABLE})")
+    keyed.add_argument("--key-file", help=f"secret key file, mounted on every executor (default: ${KEY_VARIABLE})")
     located = argparse.ArgumentParser(add_help=False)
     located.add_argument("--location", help="the database's folder, if the catalog is not to choose it")
     sourced = argparse.ArgumentParser(add_help=False, parents=[located])
@@ -182,7 +182,8 @@ def _parser() -> argparse.ArgumentParser:
     argument("folder", help="folder of the live table and its checkpoints")
     argument("feeds", nargs="+", help="input folder; for conversions, the logins' and then the rentals'")
     argument("--every", help="keep running, with a batch at this interval, such as '5 minutes'")
-    argument("--files-per-batch", type=int)
+    argument("--files-per-batch", type=int, help="most files of each feed to take in one batch")
+    argument("--state-partitions", type=int, help="number of state partitions, which the first run fixes for good")
     return parser
 
 
@@ -196,9 +197,9 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return args.raw_dir or Silver.stored(Database(spark, args.database, args.location))
 
 
-def _secret_key(args: argparse.Namespace) -> bytes:
+def _secret_key(args: argparse.Namespace) -> Key:
     """Take the key from a file or the environment, since arguments show in the process list."""
-    key = args.key_file.read_bytes().rstrip(b"\r\n") if args.key_file else os.environ.get(KEY_VARIABLE, "").encode()
+    key = MountedKey(os.path.abspath(args.key_file)) if args.key_file else os.environ.get(KEY_VARIABLE)
     if not key:
         raise SystemExit(f"a secret key is required: give --key-file or set {KEY_VARIABLE}")
     return key

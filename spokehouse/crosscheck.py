@@ -10,18 +10,18 @@ import re
 from pathlib import Path
 from string import Template
 
-from spokehouse.functions.crypto import Key, padded_keys
+from spokehouse.functions.crypto import padded_keys
 from spokehouse.privacy.names import FIRST_NAMES, LAST_NAMES
 
 STATEMENTS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def crosscheck_sql(name: str, key: Key | None = None) -> str:
+def crosscheck_sql(name: str, key: str | None = None) -> str:
     """Return the named statement as one self-contained query. Keyed hashes need the ``key``."""
     return with_dependencies(STATEMENTS[name].read_text(encoding="utf-8"), key)
 
 
-def with_dependencies(statement: str, key: Key | None = None) -> str:
+def with_dependencies(statement: str, key: str | None = None) -> str:
     """Put everything that a statement uses before it, as common table expressions."""
     used: dict[str, str] = {}
 

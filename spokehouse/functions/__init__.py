@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions, so none leaves the JVM."""
+"""Column expressions, built from Spark's own functions. Only a mounted key takes rows out of the JVM."""

@@ -1,13 +1,18 @@
 """Keyed hashes and authenticated encryption.
 
-Keys enter the query plan as literals. ``session.DEFAULT_SETTINGS`` hides them from ``explain``, but
-Spark's event logs must be guarded like the keys themselves.
+A key given as text or bytes enters the query plan as a literal. ``session.DEFAULT_SETTINGS`` hides it
+from ``explain``, but it can still reach Spark's event log. Where that log is not as private as the
+key, pass a :class:`MountedKey` instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+import hmac
+from dataclasses import dataclass
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,19 +22,30 @@ AES256_KEY_BYTES = 32
 # The inner and outer pad bytes of HMAC (RFC 2104).
 INNER_PAD, OUTER_PAD = 0x36, 0x5C
 
-Key = str | bytes
 
+@dataclass(frozen=True)
+class MountedKey:
+    """A key that is the exact content of a file on every executor, such as a mounted secret.
 
-def key_bytes(key: Key) -> bytes:
-    """Return a secret key as bytes. There is no default: a made-up key would break joins across runs."""
+    Only the path enters the plan. The price is a pass through Python for each batch of rows.
+    """
+
+    path: str
+
+
+Key = str | bytes | MountedKey
+
+
+def require_key(key: Key) -> Key:
+    """Return the key, or fail without one. There is no default: a made-up key would break joins across runs."""
     if not key:
         raise ValueError("a non-empty secret key is required")
-    return key.encode("utf-8") if isinstance(key, str) else key
+    return key
 
 
-def padded_keys(key: Key) -> tuple[bytes, bytes]:
+def padded_keys(key: str | bytes) -> tuple[bytes, bytes]:
     """Return the two blocks that HMAC-SHA-256 puts before the message and before its inner digest."""
-    secret = key_bytes(key)
+    secret = key.encode("utf-8") if isinstance(key, str) else key
     if len(secret) > SHA256_BLOCK_BYTES:
         secret = hashlib.sha256(secret).digest()
     block = secret.ljust(SHA256_BLOCK_BYTES, b"\0")
@@ -38,7 +54,9 @@ def padded_keys(key: Key) -> tuple[bytes, bytes]:
 
 def hmac_sha256(value: Column, key: Key) -> Column:
     """Return the HMAC-SHA-256 of a value's text as 64 hex characters; null stays null."""
-    inner_key, outer_key = map(F.lit, padded_keys(key))
+    if isinstance(key, MountedKey):
+        return _hmac_on_executors(_utf8(value), key.path)
+    inner_key, outer_key = map(F.lit, padded_keys(require_key(key)))
     inner = F.unhex(F.sha2(F.concat(inner_key, _utf8(value)), 256))
     return F.sha2(F.concat(outer_key, inner), 256)
 
@@ -48,21 +66,45 @@ def text_seed(value: Column) -> Column:
     return F.conv(F.substring(F.sha2(_utf8(value), 256), -8, 8), 16, 10).cast("bigint")
 
 
-def encrypt_text(value: Column, key: bytes) -> Column:
+def encrypt_text(value: Column, key: bytes | MountedKey) -> Column:
     """Encrypt with AES-256-GCM, giving a fresh 12-byte nonce, the ciphertext and a 16-byte tag."""
     return F.aes_encrypt(_utf8(value), _aes_key(key), F.lit("GCM"))
 
 
-def decrypt_text(cipher: Column, key: bytes) -> Column:
+def decrypt_text(cipher: Column, key: bytes | MountedKey) -> Column:
     """Reverse :func:`encrypt_text`. A wrong key or an altered cipher fails the query."""
     return F.aes_decrypt(cipher, _aes_key(key), F.lit("GCM")).cast("string")
 
 
-def _aes_key(key: bytes) -> Column:
+def _aes_key(key: bytes | MountedKey) -> Column:
+    problem = f"an encryption key of exactly {AES256_KEY_BYTES} bytes is required"
+    if isinstance(key, MountedKey):
+        secret = _read_on_executors(key.path)
+        return F.when(F.length(secret) == AES256_KEY_BYTES, secret).otherwise(F.raise_error(problem))
     if not isinstance(key, bytes) or len(key) != AES256_KEY_BYTES:
-        raise ValueError(f"an encryption key of exactly {AES256_KEY_BYTES} bytes is required")
+        raise ValueError(problem)
     return F.lit(key)
 
 
+def _hmac_on_executors(message: Column, key_path: str) -> Column:
+    @F.arrow_udf("string")
+    def keyed_hash(messages: pa.Array) -> pa.Array:
+        secret = Path(key_path).read_bytes()
+        if not secret:
+            raise ValueError(f"the key file {key_path} is empty")
+        digests = [None if text is None else hmac.digest(secret, text, "sha256").hex() for text in messages.to_pylist()]
+        return pa.array(digests, pa.string())
+
+    return keyed_hash(message)
+
+
+def _read_on_executors(key_path: str) -> Column:
+    @F.arrow_udf("binary")
+    def mounted_key(rows: pa.Array) -> pa.Array:
+        return pa.repeat(Path(key_path).read_bytes(), len(rows))
+
+    return mounted_key(F.lit(True))
+
+
 def _utf8(value: Column) -> Column:
     return value.cast("string").cast("binary")

@@ -43,7 +43,8 @@ def rider_segments(spark: SparkSession, source: Source, segments: int = 4, min_t
         .drop("trips")
     )
     shares = [F.col(name) for name in habits]
-    return riders.withColumn("segment", _nearest_centre(shares, _centres(riders, shares, segments)))
+    distances = _distances(shares, _centres(riders, shares, segments))
+    return riders.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
 def rider_churn_risk(
@@ -97,10 +98,14 @@ def _centres(riders: DataFrame, shares: list[Column], segments: int) -> list[lis
         riders.sparkSession, lambda seed: KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3).fit(points), KMEANS_SEEDS
     )
     best = min(fits.values(), key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    centres = [centre.tolist() for centre, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size]
+    # K-means can leave a segment empty. The worst-served rider then founds it.
+    while len(centres) < segments:
+        farthest = F.max(F.struct(F.array_min(_distances(shares, centres)), F.array(*shares).alias("profile")))
+        centres.append(riders.select(farthest["profile"]).first()[0])
+    return sorted(centres)
 
 
-def _nearest_centre(shares: list[Column], centres: list[list[float]]) -> Column:
+def _distances(shares: list[Column], centres: list[list[float]]) -> Column:
     squared = [sum((share - value) ** 2 for share, value in zip(shares, centre)) for centre in centres]
-    distances = F.array(*squared).cast("array<double>")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.array(*squared).cast("array<double>")

@@ -45,11 +45,11 @@ def pseudonymize_ids(df: DataFrame, col: str, out: str, key: crypto.Key, length:
     return df.withColumn(out, F.substring(crypto.hmac_sha256(column(col), key), 1, length))
 
 
-def encrypt_columns(df: DataFrame, cols: Sequence[str], key: bytes) -> DataFrame:
+def encrypt_columns(df: DataFrame, cols: Sequence[str], key: bytes | crypto.MountedKey) -> DataFrame:
     """Replace each listed column by an encrypted ``<name>_cipher``."""
     return df.withColumns({name + CIPHER_SUFFIX: crypto.encrypt_text(column(name), key) for name in cols}).drop(*cols)
 
 
-def decrypt_columns(df: DataFrame, cols: Sequence[str], key: bytes) -> DataFrame:
+def decrypt_columns(df: DataFrame, cols: Sequence[str], key: bytes | crypto.MountedKey) -> DataFrame:
     """Add back the clear columns that :func:`encrypt_columns` replaced."""
     return df.withColumns({name: crypto.decrypt_text(column(name + CIPHER_SUFFIX), key) for name in cols})

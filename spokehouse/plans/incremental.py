@@ -36,11 +36,15 @@ class IncrementalGold:
         self.log.add(delivery, by_month.sortWithinPartitions("month", "start_time"))
         logged = self.log.read().withColumn("rental_date", date_of("start_time"))
         delivered = logged.where(F.col("delivery") == delivery)
-        days = [day for (day,) in delivered.select(F.col("rental_date").cast("string")).distinct().collect()]
-        months = sorted({day[:-2] + "01" for day in days})
+        days = sorted(day for (day,) in delivered.select(F.col("rental_date").cast("string")).distinct().collect())
+        if not days:
+            return
+        months = {day[:-2] + "01" for day in days}
         is_touched = F.col("rental_date").cast("string").isin(days)
 
-        affected = logged.where(F.col("month").cast("string").isin(months) & is_touched)
+        # The months prune the log's folders, and the first day prunes its row groups.
+        is_near = F.col("month").cast("string").isin(months) & (F.col("start_time") >= days[0])
+        affected = logged.where(is_near & is_touched)
         latest = affected.groupBy("rental_date").agg(F.max("delivery").alias("last_delivery"))
         rebuilt = build_gold(self.dimensions, affected).join(latest, "rental_date")
         self.table.replace(months, self.table.read(months).where(~is_touched).unionByName(rebuilt))

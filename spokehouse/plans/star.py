@@ -1,6 +1,6 @@
 """The star schema: trips matched to their bike, start station, city, rider and subscription.
 
-A trip with a null or unknown reference drops out. Dimension ids are not unique, so a trip that
+A trip with a null or unknown id on this path drops out. Dimension ids are not unique, so a trip that
 matches several dimension rows counts once for each combination. The end station is not looked up.
 """
 

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from spokehouse.functions.crypto import Key, key_bytes
+from spokehouse.functions.crypto import Key, require_key
 from spokehouse.operators import protection
 from spokehouse.privacy.names import FIRST_NAMES, LAST_NAMES
 
@@ -41,7 +41,7 @@ def protect_table(df: DataFrame, key: Key, drop_source: bool = False) -> DataFra
     The clear columns stay unless ``drop_source`` is set, which drops every recognised one. Personal
     data under any other name is not detected.
     """
-    steps = _steps(key_bytes(key))
+    steps = _steps(require_key(key))
     present = df.columns
     protected = df
     for step in steps:
@@ -60,7 +60,7 @@ def with_area(df: DataFrame, out: str = "ville_generalisee") -> DataFrame:
     return protection.generalize_location(df, POSTAL_CODE_COLUMNS, TOWN_COLUMNS, out)
 
 
-def _steps(key: bytes) -> list[Step]:
+def _steps(key: Key) -> list[Step]:
     return [
         Step(LAST_NAME_COLUMNS, "nom_masque", partial(protection.substitute_names, pool=LAST_NAMES)),
         Step(FIRST_NAME_COLUMNS, "prenom_masque", partial(protection.substitute_names, pool=FIRST_NAMES)),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.crypto import Key, key_bytes
+from spokehouse.functions.crypto import Key, MountedKey, require_key
 from spokehouse.operators.cleaning import empty_text_to_null
 from spokehouse.operators.frames import union_labelled
 from spokehouse.operators.protection import decrypt_columns, encrypt_columns
@@ -44,10 +44,10 @@ def release_customer_file(
     The output still holds the clear columns, for the administrators' view. Set ``drop_source`` for a
     file that leaves their hands.
     """
-    secret = key_bytes(key)
+    require_key(key)
     files.require_apart(spark, csv_path, out_path)
     customers = with_types(csv_scan_any_encoding(spark, csv_path), CUSTOMER_TYPES)
-    return csv_round_trip(protect_table(customers, secret, drop_source), out_path)
+    return csv_round_trip(protect_table(customers, key, drop_source), out_path)
 
 
 def release_role_views(spark: SparkSession, raw_dir: str, key: Key, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,9 @@ def protect_user_accounts(spark: SparkSession, source: Source, key: Key, out_dir
     return parquet_export(protect_table(accounts, key, drop_source=True), folder_or_scratch(spark, out_dir))
 
 
-def encrypt_contact_columns(spark: SparkSession, raw_dir: str, key: bytes, out_dir: str | None = None) -> DataFrame:
+def encrypt_contact_columns(
+    spark: SparkSession, raw_dir: str, key: bytes | MountedKey, out_dir: str | None = None
+) -> DataFrame:
     """Store customers' emails and phones encrypted, and return the stored table with them decrypted."""
     contacts = read_raw(spark, raw_dir, "customer_records").select("id_client", *CONTACT_COLUMNS)
     stored = parquet_export(encrypt_columns(contacts, CONTACT_COLUMNS, key), folder_or_scratch(spark, out_dir))

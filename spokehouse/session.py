@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Secret keys reach plans as long binary literals, which this hides from explain().
     "spark.sql.redaction.string.regex": "(?i)[0-9a-f]{64,}",
+    # Iterative and streaming jobs generate the same classes again and again, more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, and isolating them slows down the compilation of every plan.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

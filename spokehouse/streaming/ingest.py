@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokehouse.functions.crypto import Key, key_bytes
+from spokehouse.functions.crypto import Key, require_key
 from spokehouse.plans.silver import TRIP_SCHEMA, clean_rentals, is_trip, with_trip_times
 from spokehouse.privacy.views import marketing_view
 from spokehouse.sources.deliveries import DeliveryLog
@@ -61,7 +61,7 @@ class LiveMarketingView(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, key: Key):
         super().__init__(spark, folder)
-        self._key = key_bytes(key)
+        self._key = require_key(key)
 
     def writers(self, customers: DataFrame) -> dict[str, DataStreamWriter]:
         return {"view": self._append_files(marketing_view(customers, self._key), "view")}

@@ -61,19 +61,27 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """Return the table as of the last finished batch."""
 
-    def start(self, *feeds: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-        """Resume from the checkpoints, with a batch ``every`` interval, or else until the feeds run dry."""
+    def start(
+        self, *feeds: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> list[StreamingQuery]:
+        """Resume from the checkpoints, with a batch ``every`` interval, or else until the feeds run dry.
+
+        The first run fixes the number of ``state_partitions`` for good, by default at the session's
+        number of shuffle partitions, so choose it for the size that the state will reach.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        unset = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
-        with temporary_settings(self.spark, unset):
+        settings = {name: value for name, value in STATE_SETTINGS.items() if self.spark.conf.get(name, None) is None}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with temporary_settings(self.spark, settings):
             return [
                 writer.option("checkpointLocation", self.path("checkpoints", name)).trigger(**trigger).start()
                 for name, writer in self.writers(*feeds).items()
             ]
 
-    def drain(self, *feeds: DataFrame) -> DataFrame:
+    def drain(self, *feeds: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process everything that has arrived, stop, and return the table."""
-        queries = self.start(*feeds)
+        queries = self.start(*feeds, state_partitions=state_partitions)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.functions.crypto import padded_keys
+from spokehouse.functions.crypto import MountedKey, padded_keys
 from spokehouse.operators import protection
 from spokehouse.privacy import release, roles
 from spokehouse.privacy.names import FIRST_NAMES, LAST_NAMES
@@ -85,6 +85,20 @@ def test_the_default_settings_hide_keys_from_explain(spark, customers, capsys):
     assert not any(secret.hex()[:16] in printed for secret in (*padded_keys(KEY), CIPHER_KEY))
 
 
+def test_a_mounted_key_gives_the_same_results_and_never_enters_the_plan(spark, customers, tmp_path):
+    key_file = tmp_path / "key"
+    key_file.write_bytes(CIPHER_KEY)
+    mounted = MountedKey(str(key_file))
+    protected = protect_table(customers, mounted)
+    assert_same_rows(protected, rows_of(protect_table(customers, CIPHER_KEY)))
+
+    encrypted = protection.encrypt_columns(protected, ["email"], mounted)
+    decrypted = protection.decrypt_columns(encrypted, ["email"], CIPHER_KEY)
+    assert_same_rows(decrypted.select("email"), rows_of(customers.select("email")))
+    plan = final_plan(encrypted).lower()
+    assert not any(secret.hex()[:16] in plan for secret in (*padded_keys(CIPHER_KEY), CIPHER_KEY))
+
+
 def test_release_of_a_latin_1_file_with_accented_headers(spark, tmp_path):
     source, out = tmp_path / "clients.csv", tmp_path / "out"
     header = "id_client,nom,prénom,téléphone,code_postal,ville_résidence,montant_achat"
