@@ -68,9 +68,10 @@ def city_profitability(
 
 def _trip_counts(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Count each city's trips per rider and month, and per bike, in one scan."""
+    per_rider, per_bike = ["city_id", "month", "user_id"], ["city_id", "bike_id"]
     counts = materialize(
         trips.withColumn("month", month_of("start_time"))
-        .groupingSets([["city_id", "month", "user_id"], ["city_id", "bike_id"]], "city_id", "month", "user_id", "bike_id")
+        .groupingSets([per_rider, per_bike], *per_rider, "bike_id")
         .agg(F.count("*").alias("trips"))
     )
     return counts.where(F.col("month").isNotNull()), counts.where(F.col("bike_id").isNotNull())

@@ -9,7 +9,8 @@ FROM (
             (SELECT count(*) FROM trip_history WHERE start_time::DATE BETWEEN start_date AND end_date)
         END AS trips_during,
         CASE WHEN end_date >= start_date THEN
-            (SELECT count(*) FROM trip_history WHERE start_date - start_time::DATE BETWEEN 1 AND end_date - start_date + 1)
+            (SELECT count(*) FROM trip_history
+             WHERE start_date - start_time::DATE BETWEEN 1 AND end_date - start_date + 1)
         END AS trips_before
     FROM silver_campaigns
 )

@@ -1,7 +1,9 @@
 -- uses: silver_users, trip_history
 WITH cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
-    FROM (SELECT user_id, date_trunc('month', min(registration_date))::DATE AS cohort_month FROM silver_users GROUP BY 1)
+    FROM (
+        SELECT user_id, date_trunc('month', min(registration_date))::DATE AS cohort_month FROM silver_users GROUP BY 1
+    )
 )
 SELECT
     cohort_month, date_diff('month', cohort_month, start_time::DATE)::INT AS months_since, cohort_size,

@@ -135,7 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[argparse.Namespace], None], *shared: argparse.ArgumentParser) -> Callable:
-        options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__, parents=shared)
+        summary = command.__doc__
+        options = commands.add_parser(command.__name__, help=summary, description=summary, parents=shared)
         options.set_defaults(command=command)
         return options.add_argument
 

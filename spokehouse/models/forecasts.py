@@ -71,7 +71,9 @@ def market_growth_projection(spark: SparkSession, source: Source) -> DataFrame:
     length = F.dayofmonth(F.last_day(first_day))
     middle = F.unix_date(first_day) + (length - 1) / 2
     per_day = F.col("mean_trips") + F.col("daily_slope") * (middle - F.col("mean_day"))
-    return calendar.select(first_day.alias("projected_month"), "daily_slope", (length * per_day).alias("projected_trips"))
+    return calendar.select(
+        first_day.alias("projected_month"), "daily_slope", (length * per_day).alias("projected_trips")
+    )
 
 
 def demand_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:

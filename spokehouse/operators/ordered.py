@@ -99,7 +99,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     middle_bands = (
         tallies.groupBy(*keys, "_band")
         .agg(F.sum("_rows").alias("_rows"))
-        .withColumns({"_below": rows_before(keys, "_band"), "row_count": F.sum("_rows").over(Window.partitionBy(*keys))})
+        .withColumn("_below", rows_before(keys, "_band"))
+        .withColumn("row_count", F.sum("_rows").over(Window.partitionBy(*keys)))
         .where(holds_middle(F.col("_below")))
         .drop("_rows")
     )

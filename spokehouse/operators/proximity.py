@@ -74,7 +74,8 @@ def _links_between_cells(points: DataFrame, pairs: DataFrame) -> list[DataFrame]
         parent = F.struct(*(F.shiftright(f"cell.{axis}", 1).alias(axis) for axis in AXES))
         pairs = undecided
         for side in ("left", "right"):
-            pairs = pairs.join(parts.select(parent.alias(f"{side}_parent"), F.struct("*").alias(side)), f"{side}_parent")
+            by_parent = parts.select(parent.alias(f"{side}_parent"), F.struct("*").alias(side))
+            pairs = pairs.join(by_parent, f"{side}_parent")
 
 
 def _nearby_pairs(cells: DataFrame) -> DataFrame:

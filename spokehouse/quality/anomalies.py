@@ -26,7 +26,8 @@ def anomaly_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """
     raw = RawTables(spark, raw_dir)
     checked = {table: (raw[table], checks) for table, checks in _row_checks().items() if _is_expected(raw, table)}
-    checked["bike_stations"] = (flag_known(raw["bike_stations"], raw["cities"], "city_id", "has_city"), _station_checks())
+    stations = flag_known(raw["bike_stations"], raw["cities"], "city_id", "has_city")
+    checked["bike_stations"] = (stations, _station_checks())
     for table in ("bike_rentals", "rentals_archive_2022"):
         checked[table] = (silver.with_trip_times(raw[table]), _rental_checks())
     return union_labelled({table: run_checks(*pair) for table, pair in checked.items()}, "table_name")

@@ -22,7 +22,8 @@ WITH counts AS (
         count(latitude) - (SELECT count(latitude) FROM stations_with_parsed_coordinates) AS bad_latitude,
         count(longitude) - (SELECT count(longitude) FROM stations_with_parsed_coordinates) AS bad_longitude,
         (SELECT count(*) FROM bike_stations ANTI JOIN cities USING (city_id)) AS orphan_city,
-        count(*) - (SELECT count(*) FROM (SELECT DISTINCT station_name, city_id FROM bike_stations)) AS duplicate_station
+        count(*) - (SELECT count(*) FROM (SELECT DISTINCT station_name, city_id FROM bike_stations))
+            AS duplicate_station
     FROM bike_stations
     UNION ALL BY NAME
     SELECT

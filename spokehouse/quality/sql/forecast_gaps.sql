@@ -1,7 +1,8 @@
 -- uses: silver_weather
 SELECT *, date_diff('hour', last_before, first_after) - 1 AS missing_hours
 FROM (
-    SELECT city_id, lag(date_time) OVER (PARTITION BY city_id ORDER BY date_time) AS last_before, date_time AS first_after
+    SELECT
+        city_id, lag(date_time) OVER (PARTITION BY city_id ORDER BY date_time) AS last_before, date_time AS first_after
     FROM silver_weather
     WHERE city_id IS NOT NULL
 )

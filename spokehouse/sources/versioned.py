@@ -2,7 +2,7 @@
 
 Overwriting partitions in place deletes them before the new files are there, so a merge that stops
 midway would lose the very rows it needs to start again. Here a merge writes the partitions it
-changes to a new folder, then publishes a small numbered file that says which folder holds each
+changes to a new folder, then publishes a small numbered file that says which folders hold each
 partition. Readers see the table either before or after a merge. There must be one writer at a time.
 """
 
@@ -13,6 +13,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,14 @@ from spokehouse.sources.scratch import Scratch
 # Replaced files stay for this many further merges, for queries that are still reading them.
 RETAINED_VERSIONS = 10
 
+# Appending to a partition this many times makes it due for compaction.
+MAX_FOLDERS_PER_PARTITION = 64
+
 PARTITION_PREFIX = "partition="
 MAX_ID_PARTITIONS = 4096
 
+Reduction = Callable[[DataFrame], DataFrame]
+
 
 def id_range(identifier: Column, ids_per_partition: int) -> Column:
     """Partition by runs of consecutive ids, so that a batch of recent ids touches few partitions."""
@@ -36,7 +42,7 @@ def id_range(identifier: Column, ids_per_partition: int) -> Column:
 
 
 def calendar_period(time: Column, period: str) -> Column:
-    """Partition by ``day`` or ``month``. Days rewrite less per merge; months make fewer files."""
+    """Partition by ``day`` or ``month``. Days read and rewrite less per batch; months make fewer files."""
     if period not in ("day", "month"):
         raise ValueError(f"period must be day or month, not {period!r}")
     return date_of(time) if period == "day" else month_of(time)
@@ -44,11 +50,11 @@ def calendar_period(time: Column, period: str) -> Column:
 
 @dataclass
 class Version:
-    """A published state of the table: the folder of each partition, and the batch that led to it."""
+    """A published state of the table: the folders of each partition, and the batch that led to it."""
 
     number: int = 0
     batch: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -66,10 +72,8 @@ class VersionedTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the current rows, of all partitions or only of those given."""
         folders = self.version().folders
-        paths = [files.child(self.path, folders[name]) for name in folders if partitions is None or name in partitions]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        names = folders if partitions is None else folders.keys() & set(partitions)
+        return self._read_folders([folder for name in names for folder in folders[name]])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Return the partitions that ``rows`` fall in."""
@@ -108,11 +112,29 @@ class VersionedTable:
         strays = written.keys() - set(partitions)
         if strays:
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
-        kept = {name: folder for name, folder in current.folders.items() if name not in partitions}
-        following = Version(current.number + 1, batch, kept | written)
-        files.publish_text(self.spark, self._version_path(following.number), json.dumps(asdict(following)))
-        self._written.update(written.values())
-        self._retire(set(current.folders.values()) - set(kept.values()))
+        kept = {name: folders for name, folders in current.folders.items() if name not in partitions}
+        self._publish(current, kept | {name: [folder] for name, folder in written.items()}, batch)
+
+    def append(self, changes: DataFrame, reduce: Reduction, batch: str | None = None) -> None:
+        """Add ``changes`` beside the stored rows, for tables too large to rewrite with every batch.
+
+        ``reduce`` turns the accumulated changes of a partition into its current rows. It is applied
+        by :meth:`read_reduced`, and for good once a partition has gathered many folders.
+        """
+        current = self.version()
+        written = self._write(reduce(changes))
+        extended = {name: [*current.folders.get(name, []), folder] for name, folder in written.items()}
+        self._publish(current, current.folders | extended, batch)
+        crowded = [name for name, folders in extended.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]
+        if crowded:
+            self.replace(crowded, reduce(self.read(crowded)), batch)
+
+    def read_reduced(self, reduce: Reduction) -> DataFrame:
+        """Return the current rows of an appended table. Partitions in one folder are read as they are."""
+        partitions = self.version().folders.values()
+        settled = [folders[0] for folders in partitions if len(folders) == 1]
+        pending = [folder for folders in partitions if len(folders) > 1 for folder in folders]
+        return self._read_folders(settled).unionByName(reduce(self._read_folders(pending)))
 
     def version(self) -> Version:
         """Return the latest published version."""
@@ -124,6 +146,19 @@ class VersionedTable:
             self._latest = self._load(self._latest.number + 1)
         return self._latest
 
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, self.schema)
+        paths = [files.child(self.path, folder) for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _publish(self, current: Version, folders: dict[str, list[str]], batch: str | None) -> None:
+        following = Version(current.number + 1, batch, folders)
+        files.publish_text(self.spark, self._version_path(following.number), json.dumps(asdict(following)))
+        before, after = (set(chain.from_iterable(version.folders.values())) for version in (current, following))
+        self._written |= after - before
+        self._retire(before - after)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         labelled = rows.select(*self.schema.names, self._partition.alias("partition"))

@@ -1,8 +1,8 @@
 """Live tables about the order of a rider's events.
 
 Spark's session windows and stream-stream joins would send a whole account to one task, and the
-kiosks' shared account is very large. Here the stored table is the state instead, and each batch is
-merged into the calendar periods that it touches.
+kiosks' shared account is very large. Here the stored table is the state instead: each batch looks up
+the stored rows that lie near its own in time, and appends only what changes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.analytics.riders import LOGIN_TO_TRIP
 from spokehouse.functions.temporal import interval, time_slot
+from spokehouse.operators.cleaning import require_not_null
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import asof_join, lookup_join
 from spokehouse.plans.silver import clean_rentals, clean_sessions
@@ -29,8 +30,10 @@ JOURNEY_BREAK = timedelta(minutes=15)
 class LiveJourneys(LiveTable):
     """Each rider's back-to-back trips chained into journeys. A late trip can join two journeys into one."""
 
+    # A journey is stored with sign 1, and again with sign -1 once a longer one has absorbed it.
     SCHEMA = (
-        "user_id bigint, journey_start timestamp_ntz, journey_end timestamp_ntz, trips bigint, riding_minutes double"
+        "user_id bigint, journey_start timestamp_ntz, journey_end timestamp_ntz, trips bigint, "
+        "riding_minutes double, sign bigint"
     )
 
     def __init__(self, spark: SparkSession, folder: str, max_break: timedelta = JOURNEY_BREAK, period: str = "month"):
@@ -43,7 +46,7 @@ class LiveJourneys(LiveTable):
         return {"journeys": single_trip_journeys(clean_rentals(rentals)).writeStream.foreachBatch(self._merge)}
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read_reduced(_cancel_out).drop("sign")
 
     def _merge(self, arrived: DataFrame, batch: int) -> None:
         if self.table.holds_batch(str(batch)):
@@ -51,9 +54,9 @@ class LiveJourneys(LiveTable):
         with Scratch(self.spark) as scratch:
             new = scratch.store(chain_journeys(arrived, self.max_break))
             nearby = scratch.store(self._stored_near(new))
-            touched = self.table.partitions_of(new.union(nearby))
-            untouched = self.table.read(touched).join(nearby, ["user_id", "journey_start"], "left_anti")
-            self.table.replace(touched, untouched.union(chain_journeys(new.union(nearby), self.max_break)), str(batch))
+            merged = chain_journeys(union_all([new, nearby]), self.max_break)
+            changes = union_all([merged.withColumn("sign", F.lit(1)), nearby.withColumn("sign", F.lit(-1))])
+            self.table.append(changes, _cancel_out, str(batch))
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
         """Return the stored journeys that the same rider's new ones could extend, however long they are."""
@@ -65,10 +68,18 @@ class LiveJourneys(LiveTable):
         return (
             lookup_join(stored, new.groupBy("user_id").agg(*reach), ["user_id"])
             .where((F.col("journey_end") >= F.col("earliest")) & (F.col("journey_start") <= F.col("latest")))
-            .select(*stored.columns)
+            .transform(_cancel_out)
         )
 
 
+def _cancel_out(changes: DataFrame) -> DataFrame:
+    return (
+        changes.groupBy("user_id", "journey_start", "journey_end", "trips")
+        .agg(F.max("riding_minutes").alias("riding_minutes"), F.sum("sign").alias("sign"))
+        .where(F.col("sign") != 0)
+    )
+
+
 def single_trip_journeys(trips: DataFrame) -> DataFrame:
     """Present each trip of a known rider as a journey of its own."""
     return trips.where(F.col("user_id").isNotNull()).select(
@@ -110,47 +121,58 @@ def chain_journeys(journeys: DataFrame, max_break: timedelta = JOURNEY_BREAK) ->
 class LiveConversions(LiveTable):
     """The logins that lead to a ride, each with the first trip that starts at most ``within`` after it.
 
-    The stored table holds every distinct login and trip start, so either may arrive first. A start
-    is also filed in the period before its own if it can convert a login there.
+    The stored table holds every distinct login and trip start, so either may arrive first.
     """
 
     FEEDS = ("user_session_logs", "bike_rentals")
 
     # A row without a device is a trip start.
-    SCHEMA = "period date, user_id bigint, time timestamp_ntz, device_type string, first_trip_start timestamp_ntz"
+    SCHEMA = "user_id bigint, time timestamp_ntz, device_type string, first_trip_start timestamp_ntz"
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = LOGIN_TO_TRIP, period: str = "month"):
         super().__init__(spark, folder)
-        if within > timedelta(days=1):
-            raise ValueError("a login can convert for at most a day")
+        if not timedelta(seconds=1) <= within <= timedelta(days=1):
+            raise ValueError("a login can convert for between a second and a day")
         self.within = within
-        self.period = period
-        self.table = VersionedTable(spark, self.path("events"), self.SCHEMA, F.col("period"))
+        self.table = VersionedTable(spark, self.path("events"), self.SCHEMA, calendar_period(F.col("time"), period))
 
     def writers(self, logins: DataFrame, rentals: DataFrame) -> dict[str, DataStreamWriter]:
-        time = F.col("start_time")
-        own, earlier = (calendar_period(moment, self.period) for moment in (time, time - interval(self.within)))
-        sessions = clean_sessions(logins).select(own.alias("period"), "user_id", time.alias("time"), "device_type")
-        starts = clean_rentals(rentals).select(
-            F.explode(F.array_distinct(F.array(own, earlier))).alias("period"), "user_id", time.alias("time")
+        events = (
+            union_all([clean_sessions(logins), clean_rentals(rentals)])
+            .where(F.col("user_id").isNotNull())
+            .select("user_id", F.col("start_time").alias("time"), "device_type")
         )
-        writer = union_all([sessions, starts]).where(F.col("user_id").isNotNull()).writeStream
-        return {"events": writer.foreachBatch(lambda rows, batch: self.table.merge(rows, self._match, str(batch)))}
+        return {"events": events.writeStream.foreachBatch(self._merge)}
 
     def read(self) -> DataFrame:
-        converted = self.table.read().where(F.col("first_trip_start").isNotNull())
-        return converted.select("user_id", F.col("time").alias("login_time"), "device_type", "first_trip_start")
-
-    def _match(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        events = stored.drop("first_trip_start").unionByName(arrived).distinct()
-        starts = events.where(F.col("device_type").isNull())
-        logins = asof_join(
-            events.where(F.col("device_type").isNotNull()),
-            starts.select("period", "user_id", F.col("time").alias("first_trip_start")),
-            ["period", "user_id"],
-            "time",
-            "first_trip_start",
-            self.within,
-            forward=True,
-        )
-        return union_all([logins, starts])
+        logins = require_not_null(self.table.read_reduced(_earliest_trips), ["device_type", "first_trip_start"])
+        return logins.withColumnRenamed("time", "login_time")
+
+    def _merge(self, arrived: DataFrame, batch: int) -> None:
+        if self.table.holds_batch(str(batch)):
+            return
+        with Scratch(self.spark) as scratch:
+            new = scratch.store(arrived)
+            events = union_all([new, scratch.store(self._stored_near(new))])
+            is_login = F.col("device_type").isNotNull()
+            starts = events.where(~is_login).select("user_id", F.col("time").alias("first_trip_start"))
+            matched = asof_join(
+                events.where(is_login), starts, ["user_id"], "time", "first_trip_start", self.within, forward=True
+            )
+            changes = union_all([new, matched.where(F.col("first_trip_start").isNotNull())])
+            self.table.append(changes, _earliest_trips, str(batch))
+
+    def _stored_near(self, new: DataFrame) -> DataFrame:
+        """Return the stored events in the time slots where a new event of the same rider can find a partner."""
+        time, reach = F.col("time"), interval(self.within)
+        far_end = F.when(F.col("device_type").isNotNull(), time + reach).otherwise(time - reach)
+        ends = new.select("user_id", F.explode(F.array(time, far_end)).alias("time"))
+        slot = time_slot(time, 2 * self.within).alias("slot")
+        stored = self.table.read(self.table.partitions_of(ends)).select(*new.columns, slot)
+        wanted = ends.select("user_id", slot).distinct()
+        return lookup_join(stored, wanted, ["user_id", "slot"], "left_semi").drop("slot")
+
+
+def _earliest_trips(events: DataFrame) -> DataFrame:
+    """Keep one row per event. A login may have been matched in several batches, and the earliest trip wins."""
+    return events.groupBy("user_id", "time", "device_type").agg(F.min("first_trip_start").alias("first_trip_start"))

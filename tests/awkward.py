@@ -118,7 +118,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             ),
         ),
         "weather_forecast_hourly": (
-            200, lambda: (pick([moment()] * 9 + [None]), some_id(4), measure(-1.0, 4.9, 5.0, 22.5), measure(0.0, 0.0, 1.5)),
+            200,
+            lambda: (pick([moment()] * 9 + [None]), some_id(4), measure(-1.0, 4.9, 5.0, 22.5), measure(0.0, 0.0, 1.5)),
         ),
         "marketing_campaigns": (14, lambda: (some_id(9), pick(TEXTS), day(), day(), money())),
     }

@@ -28,7 +28,13 @@ def test_every_report_is_listed_with_a_description(capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    ["refresh raw", "release in out", "report top_cities", "report anomaly_report --database d", "stream conversions a b"],
+    [
+        "refresh raw",
+        "release in out",
+        "report top_cities",
+        "report anomaly_report --database d",
+        "stream conversions a b",
+    ],
 )
 def test_a_missing_target_key_or_source_stops_the_command(spark, monkeypatch, arguments):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)

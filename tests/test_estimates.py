@@ -37,7 +37,8 @@ def test_column_profile(spark, raw_dir):
 def test_rider_estimates_come_from_one_sketch_per_city_and_day(spark, medium_dir):
     database = Database.scratch(spark)
     found = {tuple(row[:3]): row[3:] for row in estimates.approx_unique_riders(spark, medium_dir, database).collect()}
-    trips = sql_rows(medium_dir, f"SELECT city_name, start_time::DATE, user_id FROM ({crosscheck_sql('enrich_rentals')})")
+    statement = f"SELECT city_name, start_time::DATE, user_id FROM ({crosscheck_sql('enrich_rentals')})"
+    trips = sql_rows(medium_dir, statement)
     riders = defaultdict(list)
     for city, day, user in trips:
         for group in (("month", city, day.replace(day=1)), ("city", city, None), ("total", None, None)):

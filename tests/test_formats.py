@@ -120,7 +120,8 @@ def test_each_file_is_decoded_by_its_own_content(spark, tmp_path):
     ],
 )
 def test_one_large_file_is_read_by_many_tasks_with_the_same_result(spark, tmp_path, texts, encoding, line_end):
-    rows, content = [(str(number), text, text) for number, text in enumerate(texts * (600 // len(texts)))], io.StringIO()
+    rows = [(str(number), text, text) for number, text in enumerate(texts * (600 // len(texts)))]
+    content = io.StringIO()
     csv.writer(content, lineterminator=line_end).writerows([("n", "text", "again"), *rows])
     path = csv_folder(tmp_path, big=(content.getvalue() + line_end).encode(encoding))
     assert_same_rows(spark_csv.csv_scan_any_encoding(spark, path), rows)
@@ -132,7 +133,10 @@ def test_one_large_file_is_read_by_many_tasks_with_the_same_result(spark, tmp_pa
 
 def test_large_and_small_files_mix_and_stray_quotes_join_nothing(spark, tmp_path):
     path = csv_folder(
-        tmp_path, spanning="n,text\n" + '1,"a\nb"\n' * 900, stray="n,text\n" + '2,a 26" wheel\n' * 900, small="n,text\n3,c"
+        tmp_path,
+        spanning="n,text\n" + '1,"a\nb"\n' * 900,
+        stray="n,text\n" + '2,a 26" wheel\n' * 900,
+        small="n,text\n3,c",
     )
     with temporary_settings(spark, TINY_SPLITS):
         assert_same_rows(spark_csv.csv_scan(spark, path), [(1, "a\nb"), (2, 'a 26" wheel')] * 900 + [(3, "c")])

@@ -167,8 +167,8 @@ def test_coarse_area(spark):
         ("69001", "Lyon"): "69",
         ("01000", None): "01",
         ("7500", " paris "): "REG_P",
-        ("69001\n", "\t écluzay"): "REG_É",
-        (None, "  "): "REG_INCONNU",
+        ("69001\n", "\t\u00a0écluzay"): "REG_É",
+        (None, " \u00a0"): "REG_INCONNU",
         (None, None): "REG_INCONNU",
     }
     check(spark, lambda code, town: masking.coarse_area([code], [town]), "string string", cases)

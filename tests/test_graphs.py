@@ -71,7 +71,8 @@ def test_proximity_connects_what_all_pairs_would(spark):
     rng, metre = random.Random(4), 1 / 111_195
 
     def scattered(lat, lon, lat_span, lon_span, count):
-        return [(lat + rng.random() * lat_span, (lon + rng.random() * lon_span + 180) % 360 - 180) for _ in range(count)]
+        points = [(lat + rng.random() * lat_span, lon + rng.random() * lon_span) for _ in range(count)]
+        return [(north, (east + 180) % 360 - 180) for north, east in points]
 
     def slanted_row(lon, offset):
         """Two such rows have overlapping boxes, so only their finer parts can tell how near they are."""

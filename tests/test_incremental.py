@@ -48,6 +48,20 @@ def test_replace_can_empty_a_partition_but_not_write_outside_its_own(spark, tmp_
     assert rows_of(table.read()) == [(15, "b")]
 
 
+def test_appends_rewrite_nothing_until_a_partition_is_crowded(spark, tmp_path, monkeypatch):
+    def greatest_labels(rows):
+        return rows.groupBy("id").agg(F.max("label").alias("label"))
+
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
+    table, stored_rows = open_table(spark, tmp_path), []
+    for batch, rows in enumerate([[(1, "a"), (1, "b"), (15, "z")], [(1, "d")], [(1, "c")]]):
+        table.append(frame(spark, rows, SCHEMA), greatest_labels, str(batch))
+        stored_rows.append(table.read().count())
+        assert_same_rows(table.read_reduced(greatest_labels), [(1, "d" if batch else "b"), (15, "z")])
+    assert stored_rows == [2, 3, 2]
+    assert table.holds_batch("2")
+
+
 def test_a_writer_removes_only_its_own_replaced_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "RETAINED_VERSIONS", 1)
     open_table(spark, tmp_path).replace({"0"}, frame(spark, [(1, "earlier run")], SCHEMA))
@@ -98,4 +112,5 @@ def test_incremental_gold_equals_a_full_build(spark, awkward_dir, tmp_path):
         restarted.apply(delivery, trips)
     assert_matches_sql(restarted.read().drop("last_delivery"), awkward_dir, crosscheck_sql("gold_daily_activity"))
     assert {row.rental_date for row in restarted.read().collect() if row.last_delivery != 1} == {late_day}
-    assert {month for month, folder in gold.table.version().folders.items() if folder != before[month]} == {"2024-02-01"}
+    after = gold.table.version().folders
+    assert {month for month in after if after[month] != before[month]} == {"2024-02-01"}

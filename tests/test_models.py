@@ -105,8 +105,8 @@ def test_failure_risk_ranks_breaking_bikes_first(spark, medium_dir):
 def test_segments_are_tight_and_each_rider_is_in_the_nearest(spark, medium_dir):
     riders = rider_segments(spark, medium_dir).toPandas().set_index("user_id").sort_index()
     trips = table(medium_dir, "silver_rentals").groupby("user_id").filter(lambda own: len(own) >= 10)
-    hour = trips.start_time.dt.hour
-    habits = [trips.start_time.dt.weekday >= 5, hour.isin([7, 8, 17, 18]), ~hour.between(5, 20), trips.duration_minutes >= 20]
+    weekday, hour = trips.start_time.dt.weekday, trips.start_time.dt.hour
+    habits = [weekday >= 5, hour.isin([7, 8, 17, 18]), ~hour.between(5, 20), trips.duration_minutes >= 20]
     shares = riders.drop(columns="segment").to_numpy()
     assert shares == pytest.approx(pd.concat(habits, axis=1).groupby(trips.user_id).mean().to_numpy())
 

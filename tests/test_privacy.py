@@ -47,7 +47,8 @@ def test_substitutes_spread_evenly_over_their_pool(spark, pool):
 
 
 def test_columns_are_found_by_their_first_alias(spark):
-    df = frame(spark, [(7, 8, "0123", "4567", "a@b.example")], "id int, client_id int, phone string, tel string, mail string")
+    schema = "id int, client_id int, phone string, tel string, mail string"
+    df = frame(spark, [(7, 8, "0123", "4567", "a@b.example")], schema)
     with pytest.warns(MissingPersonalColumn) as warnings:
         protected = protect_table(df, KEY)
     assert len(warnings) == 3
@@ -158,7 +159,7 @@ def test_contacts_are_stored_only_as_fresh_ciphers(spark, awkward_dir, customers
 
 
 def test_a_wrong_key_or_an_altered_cipher_fails(spark):
-    stored = protection.encrypt_columns(spark.range(1).select(F.lit("a@b.example").alias("email")), ["email"], CIPHER_KEY)
+    stored = protection.encrypt_columns(frame(spark, [("a@b.example",)], "email string"), ["email"], CIPHER_KEY)
     altered = stored.withColumn("email_cipher", F.concat("email_cipher", F.lit(b"x")))
     for table, key in ((stored, bytes(32)), (altered, CIPHER_KEY)):
         with pytest.raises(Exception, match="Tag mismatch"):

@@ -62,7 +62,7 @@ def trip(start, end, user_id=1):
         (LiveConversions, [LOGINS, RENTALS], "login_conversions"),
     ],
 )
-def test_crashes_before_and_after_publishing_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, kind, tables, statement):
+def test_crashes_around_publishing_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, kind, tables, statement):
     inboxes = [Inbox(spark, tmp_path, table) for table in tables]
     arguments = [open_silver(spark, awkward_dir)] if kind is LiveGold else []
 

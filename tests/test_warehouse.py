@@ -126,8 +126,8 @@ def test_row_policies_combine_with_or_and_default_to_nothing(spark):
         "no_policy": {GOLD_TABLE: []},
         "two_policies": {GOLD_TABLE: ["city_name = 'Lyon'", "total_rentals >= 5"]},
     }
-    seen = {role: [row.city_name for row in access.role_rows(tables, GOLD_TABLE, role, grants).collect()] for role in grants}
-    assert seen == {
+    views = {role: access.role_rows(tables, GOLD_TABLE, role, grants) for role in grants}
+    assert {role: [row.city_name for row in view.collect()] for role, view in views.items()} == {
         "marketing_user": ["Lyon", "lyon", "Évry", None],
         "manager_lyon": ["Lyon"],
         "no_policy": [],
