@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.temporal import date_of, minutes_between, time_slot
+from spokehouse.operators.cleaning import require_not_null
 from spokehouse.operators.frames import count_by_group, union_all
 from spokehouse.operators.joins import lookup_join
 from spokehouse.operators.ordered import earlier_maximum
+from spokehouse.operators.skew import shuffle_once_if_even
 from spokehouse.plans.silver import Silver, Source, open_silver
 from spokehouse.sources.scratch import materialize
 
@@ -122,7 +124,8 @@ def usage_between_repairs(spark: SparkSession, source: Source) -> DataFrame:
     faults = silver.maintenance.select("bike_id", F.col("maintenance_date").alias("day"), F.lit(1).alias("report"))
     days = (
         union_all([rides, faults])
-        .where(F.col("bike_id").isNotNull() & F.col("day").isNotNull())
+        .transform(require_not_null, ["bike_id", "day"])
+        .transform(shuffle_once_if_even, ["bike_id"], union_all([_bike_profile(silver), faults]))
         .groupBy("bike_id", "day")
         .agg(
             F.count("report").alias("reports"),
@@ -150,10 +153,13 @@ def _bike_types(silver: Silver) -> DataFrame:
     return silver.bikes.select("bike_id", "bike_type").distinct()
 
 
+def _bike_profile(silver: Silver) -> DataFrame:
+    return require_not_null(silver.trip_profile, ["bike_id"])
+
+
 def _with_earlier_maximum(silver: Silver, order: list[str], value: Column, out: str) -> DataFrame:
     """Return each bike's distinct trips with the greatest ``value`` among the trips before them."""
-    has_bike = F.col("bike_id").isNotNull()
-    trips = silver.trips.where(has_bike).select("bike_id", *order).distinct()
+    trips = require_not_null(silver.trips, ["bike_id"]).select("bike_id", *order)
     hour = time_slot(F.col("start_time"), timedelta(hours=1))
-    profile = silver.trip_profile.where(has_bike)
+    profile = _bike_profile(silver)
     return earlier_maximum(trips, value, out, keys=["bike_id"], order_by=order, chunk=hour, profile=profile)

@@ -106,6 +106,7 @@ def _assess(places: DataFrame, underuse: float) -> DataFrame:
         places.withColumn("margin_eur", F.col("revenue_eur") - F.col("maintenance_eur") - F.col("marketing_eur"))
         .withColumn("margin_per_trip_eur", F.try_divide("margin_eur", "trips"))
         .withColumn("margin_rank", F.rank().over(peers.orderBy(F.round("margin_eur", 2).desc())))
+        .withColumn("per_trip_rank", F.rank().over(peers.orderBy(F.round("margin_per_trip_eur", 4).desc())))
         .withColumn("trips_per_dock", F.try_divide("trips", "docks"))
         .withColumn("needs_advertising", (F.col("trips_per_dock") < underuse * network_use).eqNullSafe(True))
     )

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.crypto import Key, MountedKey
+from spokehouse.operators.cleaning import first_text_and_number, select_rename
 from spokehouse.plans.gold import GOLD_TABLE
 from spokehouse.plans.incremental import CurrentRentals, IncrementalGold
 from spokehouse.plans.loads import refresh_warehouse
@@ -20,7 +21,7 @@ from spokehouse.reports import GOLD_REPORTS, RAW_REPORTS, REPORTS
 from spokehouse.session import build_session
 from spokehouse.sources import files
 from spokehouse.sources.catalog import Database
-from spokehouse.sources.conversion import CODECS, StoredDataset, compare_storage, convert_csv
+from spokehouse.sources.conversion import CODECS, StoredDataset, compare_storage, convert_csv, read_seconds
 from spokehouse.sources.csv import csv_export, csv_scan_text
 from spokehouse.sources.parquet import parquet_export
 from spokehouse.sources.raw import RAW_SCHEMAS
@@ -68,11 +69,17 @@ def merge(args: argparse.Namespace) -> None:
 
 
 def convert(args: argparse.Namespace) -> None:
-    """Convert CSV to Parquet and compare the sizes."""
+    """Convert CSV to Parquet, and compare sizes and read times."""
     spark = _session()
-    copies = convert_csv(spark, args.csv_path, args.out_dir, args.codecs)
+    copies = convert_csv(spark, args.csv_path, args.out_dir, args.codecs, args.missing)
     original = StoredDataset(args.csv_path, csv_scan_text(spark, args.csv_path))
-    _show(compare_storage({"csv": original, **copies}, "csv").orderBy("reduction_pct"))
+    datasets = {"csv": original, **copies}
+    _show(compare_storage(datasets, "csv").orderBy("reduction_pct"))
+    if args.time_reads:
+        chosen = first_text_and_number(copies[args.codecs[0]].rows.schema)
+        for name, dataset in datasets.items():
+            whole, narrow = read_seconds(dataset.rows), read_seconds(select_rename(dataset.rows, chosen))
+            print(f"{name:14}all columns: {whole:.2f} s    {' and '.join(chosen)}: {narrow:.2f} s")
 
 
 def release(args: argparse.Namespace) -> None:
@@ -164,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     argument("csv_path")
     argument("out_dir")
     argument("--codecs", nargs="+", default=CODECS)
+    argument("--missing", nargs="+", default=(), metavar="TEXT", help="fields to read as null, such as NA")
+    argument("--time-reads", action="store_true", help="also time a full and a two-column read of each format")
 
     argument = add(release, keyed)
     argument("csv_path")
@@ -195,6 +204,8 @@ def _session() -> SparkSession:
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     if not args.raw_dir and not args.database:
         raise SystemExit("give --raw-dir or --database")
+    if args.database and not args.location and not spark.catalog.databaseExists(args.database):
+        raise SystemExit(f"the catalog has no database {args.database}: give its --location")
     return args.raw_dir or Silver.stored(Database(spark, args.database, args.location))
 
 

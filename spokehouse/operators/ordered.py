@@ -24,7 +24,7 @@ def earlier_maximum(
     chunk: Column,
     profile: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each row the greatest ``value`` among the rows of its key that come before it.
+    """Return the distinct rows, each with the greatest ``value`` among the earlier rows of its key.
 
     This equals a window partitioned by ``keys``, but hot keys are cut into chunks that are sorted
     apart. ``chunk`` must never decrease along ``order_by``, like the hour of a time. Each chunk starts
@@ -35,12 +35,12 @@ def earlier_maximum(
         earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.max("_value").over(earlier)
 
-    rows = df.withColumns({"_value": value, "_is_row": F.lit(True)})
     pieces = hot_key_pieces(df if profile is None else profile, keys)
     if pieces is None:
+        rows = df.repartition(*keys).distinct().withColumn("_value", value)
         return rows.select(*df.columns, maximum_before(keys, order_by).alias(out))
 
-    rows = rows.withColumn("_chunk", F.when(pieces > 1, chunk))
+    rows = df.distinct().withColumns({"_value": value, "_is_row": F.lit(True), "_chunk": F.when(pieces > 1, chunk)})
     carried = (
         rows.where(pieces > 1)
         .groupBy(*keys, "_chunk")

@@ -63,6 +63,17 @@ def hot_key_pieces(profile: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.coalesce(*(F.when(key.isin(hot), pieces) for pieces, hot in keys_by_pieces.items()), F.lit(1))
 
 
+def shuffle_once_if_even(df: DataFrame, keys: Sequence[str], profile: DataFrame | None = None) -> DataFrame:
+    """Partition a large frame by ``keys``, so that several later steps within those keys share one shuffle.
+
+    If a key is hot, ``df`` is returned as it is, and each step aggregates before its own shuffle.
+    """
+    profile = df if profile is None else profile
+    if fits_one_task(profile) or hot_key_pieces(profile, keys) is not None:
+        return df
+    return df.repartition(*map(column, keys))
+
+
 def salt_hot_keys(
     many: DataFrame, few: DataFrame, keys: Sequence[str], profile: DataFrame
 ) -> tuple[DataFrame, DataFrame, list[str]]:

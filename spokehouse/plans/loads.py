@@ -132,6 +132,11 @@ def silver_sessions(spark: SparkSession, raw_dir: str, database: Database | None
     return store_silver_table(RawTables(spark, raw_dir), "user_session_logs", database)
 
 
+def silver_daily_summary(spark: SparkSession, raw_dir: str, database: Database | None = None) -> DataFrame:
+    """Store the former system's daily totals, at sites that have them."""
+    return store_silver_table(RawTables(spark, raw_dir), LEGACY_SUMMARY, database)
+
+
 def table_census(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Register a delivery in the schemas ``crm`` and ``raw``, and list their tables with row counts."""
     schemas = {"crm": Database.scratch(spark), "raw": Database.scratch(spark)}

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import count_by_group, union_all, union_labelled
+from spokehouse.operators.skew import shuffle_once_if_even
 from spokehouse.sources.raw import RawTables
 
 # The id of each table that feeds Gold.
@@ -53,8 +54,9 @@ def duplicate_key_audit(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Return each non-null key held by several rows, with the number of rows and of distinct rows."""
+    identified = shuffle_once_if_even(df.where(F.col(key).isNotNull()), [key])
     return (
-        count_by_group(df.where(F.col(key).isNotNull()), df.columns, "copies")
+        count_by_group(identified, df.columns, "copies")
         .groupBy(F.col(key).alias("key_value"))
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
         .where(F.col("row_count") > 1)

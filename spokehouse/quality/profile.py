@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.columns import column
+from spokehouse.functions.columns import column, quoted
 from spokehouse.operators.frames import union_labelled
+from spokehouse.operators.skew import fits_one_task
 from spokehouse.sources.raw import RawTables
 
 # Texts that the source systems write in place of a missing value.
@@ -15,35 +16,76 @@ PLACEHOLDERS = ("", "null", "inconnu", "inconnue")
 # 2^14 registers keep the distinct count's standard error below 1% in 16 KB per column.
 SKETCH_LG_REGISTERS = 14
 
+# The sketches of a large table's tasks are first merged in groups of this many.
+SKETCHES_PER_MERGE = 512
+
+# What an email address and a French phone number look like inside a longer text.
+EMAIL_IN_TEXT = r"\w@[\w-]+\.\w"
+PHONE_IN_TEXT = r"(?:\+33 ?(?:\(0\))?|\b0)\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})\b"
+
 
 def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Profile every column of every raw table in the folder."""
-    return union_labelled({name: profile_columns(df) for name, df in RawTables(spark, raw_dir).items()}, "table_name")
+    """Return every raw column's nulls, placeholders, longest text and estimated distinct values.
+
+    Each table is read once, and only one fixed-size summary per task is shuffled.
+    """
+    summaries = {name: _summaries(df) for name, df in RawTables(spark, raw_dir).items()}
+    return (
+        union_labelled(summaries, "table_name")
+        .groupBy("table_name", "column_name")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("row_count", "null_count", "placeholder_count")),
+            F.max("max_length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
 
 
-def profile_columns(df: DataFrame) -> DataFrame:
-    """Return each column's nulls, placeholders, longest text and estimated distinct values.
+def personal_data_scan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count, in every raw text column, the values that contain an email or a phone number.
 
-    The table is read once, and only one fixed-size summary per task is shuffled.
+    Protection finds personal columns by their name. This shows where it would miss some.
     """
-    profiles = [_profile(name, kind == "string") for name, kind in df.dtypes]
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    counted = {}
+    for table, df in RawTables(spark, raw_dir).items():
+        findings = [_contact_counts(name) for name, kind in df.dtypes if kind == "string"]
+        if findings:
+            counted[table] = df.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return union_labelled(counted, "table_name")
+
+
+def _summaries(df: DataFrame) -> DataFrame:
+    groups = [] if fits_one_task(df) else [F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)]
+    summaries = F.array(*(_summary(quoted(name), kind == "string") for name, kind in df.dtypes))
+    return (
+        df.groupBy(*groups)
+        .agg(F.map_from_arrays(F.lit(df.columns), summaries).alias("by_column"))
+        .select(F.explode("by_column"))
+        .select(F.col("key").alias("column_name"), "value.*")
+    )
+
+
+def _summary(value: str, is_text: bool) -> Column:
+    """Summarise one column. The sketch takes few types and skips empty text, so it is given a hash."""
+    is_short = f"octet_length(trim({value})) <= {max(map(len, PLACEHOLDERS))}"
+    placeholders = f"count_if({is_short} AND lower(trim({value})) IN {PLACEHOLDERS})" if is_text else "bigint(NULL)"
+    longest = f"max(length({value}))" if is_text else "int(NULL)"
+    return F.expr(
+        f"""struct(
+            count(*) AS row_count,
+            count_if({value} IS NULL) AS null_count,
+            {placeholders} AS placeholder_count,
+            {longest} AS max_length,
+            hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_LG_REGISTERS}) AS sketch
+        )"""
+    )
 
 
-def _profile(name: str, is_text: bool) -> Column:
+def _contact_counts(name: str) -> Column:
     value = column(name)
-    placeholders, longest = F.lit(None), F.lit(None)
-    if is_text:
-        trimmed = F.trim(value)
-        is_short = F.octet_length(trimmed) <= max(map(len, PLACEHOLDERS))
-        placeholders, longest = F.count_if(is_short & F.lower(trimmed).isin(*PLACEHOLDERS)), F.max(F.length(value))
-    # The sketch takes few types and skips empty text, so it is given a hash of the value.
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_LG_REGISTERS)
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        placeholders.cast("bigint").alias("placeholder_count"),
-        longest.cast("int").alias("max_length"),
-        F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+        F.count(value).alias("filled"),
+        F.count_if(value.contains("@") & value.rlike(EMAIL_IN_TEXT)).alias("with_email"),
+        F.count_if(value.rlike(PHONE_IN_TEXT)).alias("with_phone"),
     )

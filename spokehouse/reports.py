@@ -60,6 +60,7 @@ SILVER_REPORTS = (
 RAW_REPORTS = (
     loads.table_census,
     profile.column_profile,
+    profile.personal_data_scan,
     anomalies.anomaly_report,
     keys.duplicate_key_audit,
     keys.orphan_reference_audit,

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 from collections.abc import Mapping
+from contextlib import suppress
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +36,16 @@ class Database:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
-        """Return a new database whose files last as long as the application."""
+        """Return a new database that lasts as long as the application."""
         folder = Scratch(spark)
+
+        def drop_from_catalog() -> None:
+            if spark.sparkContext._jsc is not None:
+                with suppress(Py4JError, PySparkException, ConnectionError):
+                    spark.sql(f"DROP DATABASE IF EXISTS {folder.name} CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop_from_catalog)
         return cls(spark, folder.name, folder.path)
 
     def create(self) -> str:
@@ -68,6 +80,7 @@ class Database:
         folder = self.create()
         if not self.spark.catalog.tableExists(self._qualified(table)):
             place = files.absolute(self.spark, path or files.child(folder, table))
+            files.require_input(self.spark, place)
             self.spark.catalog.createTable(self._qualified(table), path=place, source="parquet")
         return self.read(table)
 

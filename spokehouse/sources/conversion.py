@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -36,14 +37,14 @@ def write_copies(df: DataFrame, out_dir: str, formats: Sequence[str] = ("csv", *
 
 
 def convert_csv(
-    spark: SparkSession, csv_path: str, out_dir: str, codecs: Sequence[str] = CODECS
+    spark: SparkSession, csv_path: str, out_dir: str, codecs: Sequence[str] = CODECS, missing: Sequence[str] = ()
 ) -> dict[str, StoredDataset]:
     """Convert a CSV dataset to one Parquet copy per codec, replacing earlier copies.
 
     The CSV is read once for its types and once for the first copy, from which the others are made.
     """
     files.require_apart(spark, csv_path, out_dir)
-    copies = write_copies(csv_scan(spark, csv_path), out_dir, codecs[:1])
+    copies = write_copies(csv_scan(spark, csv_path, missing=missing), out_dir, codecs[:1])
     return copies | write_copies(copies[codecs[0]].rows, out_dir, [name for name in codecs if name not in copies])
 
 
@@ -71,6 +72,13 @@ def compare_storage(datasets: Mapping[str, StoredDataset], baseline: str) -> Dat
     )
 
 
+def read_seconds(df: DataFrame) -> float:
+    """Time one read of every value of ``df``. A count would let Spark skip the columns."""
+    start = time.perf_counter()
+    df.write.format("noop").mode("overwrite").save()
+    return time.perf_counter() - start
+
+
 def scan_text_and_number(spark: SparkSession, csv_path: str, parquet_paths: Mapping[str, str]) -> DataFrame:
     """Read the first text and first numeric column from each copy of a dataset, labelled by ``dataset``.
 

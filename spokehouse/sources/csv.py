@@ -46,18 +46,26 @@ def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     return csv_scan(df.sparkSession, path, df.schema)
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read UTF-8 CSV. Without a schema, names come from the header and types from all the rows."""
+def csv_scan(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, missing: Sequence[str] = ()
+) -> DataFrame:
+    """Read UTF-8 CSV. Without a schema, names come from the header and types from all the rows.
+
+    Only an empty field is null, unless ``missing`` lists other texts, such as ``NA``, to ignore when
+    inferring types and to read as null.
+    """
     if schema is not None:
-        files.require_input(spark, path)
+        if missing:
+            raise ValueError("texts for missing values can be given only when types are inferred")
         return read_utf8(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     text = csv_scan_text(spark, path)
+    if missing:
+        text = text.withColumns({name: F.when(~column(name).isin(*missing), column(name)) for name in text.columns})
     return with_types(text, infer_types(text))
 
 
 def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Read UTF-8 CSV with every column as text, which keeps leading zeros."""
-    files.require_input(spark, path)
     return read_utf8(spark, path, None)
 
 
@@ -72,7 +80,6 @@ def csv_scan_any_encoding(spark: SparkSession, path: str, encoding_column: str |
 
     A file is Latin-1 unless all of it is valid UTF-8. ``encoding_column`` adds that verdict to each row.
     """
-    files.require_input(spark, path)
     return union_all(
         rows.withColumn(encoding_column, F.lit(encoding)) if encoding_column else rows
         for encoding, rows in read_by_encoding(spark, path)

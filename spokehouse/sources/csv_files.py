@@ -1,8 +1,8 @@
 """Choosing how each CSV file is read, so that no large file is left to one task.
 
 Spark reads a file either whole, or split at line ends, which is wrong if a quoted field holds a line
-break. Ordinary files are read whole. Oversized ones are inspected first and split, and where records
-span lines those are put together again.
+break. Ordinary files are read whole. Oversized ones are inspected, and split if no record spans lines.
+The largest are split in any case, at the price of a shuffle that puts such records together again.
 """
 
 from __future__ import annotations
@@ -54,6 +54,7 @@ class Layout(NamedTuple):
 
 def read_utf8(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     """Read the UTF-8 files at ``path``, as text if there is no schema."""
+    files.require_input(spark, path)
     size, header = files.total_bytes(spark, path), _first_line(spark, [path], UTF_8)
     limit = _oversize_bytes(spark, size)
     # Left to find Windows line ends by itself, Spark would also rewrite those inside quoted fields.
@@ -71,6 +72,7 @@ def read_by_encoding(spark: SparkSession, path: str) -> list[tuple[str, DataFram
 
     Spark replaces undecodable bytes without a word, so a first pass tests every line of every file.
     """
+    files.require_input(spark, path)
     encoding = F.when(F.bool_and(F.is_valid_utf8("value")), UTF_8).otherwise(LATIN_1)
     groups = _inspect(_lines(spark, [path]), encoding, _oversize_bytes(spark, files.total_bytes(spark, path)))
     if not groups:
@@ -82,9 +84,12 @@ def read_by_encoding(spark: SparkSession, path: str) -> list[tuple[str, DataFram
 
 
 def _oversize_bytes(spark: SparkSession, total_bytes: int) -> int:
-    smallest = spark._jconf.filesOpenCostInBytes()
-    largest = MAX_SPLITS_READ_WHOLE * spark._jconf.filesMaxPartitionBytes()
-    return min(max(2 * total_bytes // spark.sparkContext.defaultParallelism, smallest), largest)
+    fair_share = total_bytes // spark.sparkContext.defaultParallelism
+    return min(max(2 * fair_share, spark._jconf.filesOpenCostInBytes()), _max_whole_bytes(spark))
+
+
+def _max_whole_bytes(spark: SparkSession) -> int:
+    return MAX_SPLITS_READ_WHOLE * spark._jconf.filesMaxPartitionBytes()
 
 
 def _inspect(lines: DataFrame, encoding: Column, limit: int) -> dict[Layout, list[str]]:
@@ -93,7 +98,7 @@ def _inspect(lines: DataFrame, encoding: Column, limit: int) -> dict[Layout, lis
     has_crlf = F.first(F.when(F.col("_metadata.file_block_start") == 0, line.endswith("\r")), ignorenulls=True)
     odd_lines = F.count_if(_has_odd_quotes(line))
     is_standard = (odd_lines % 2 == 0) & ~F.bool_or(line.contains('"') & line.rlike(STRAY_QUOTE))
-    is_worth_a_shuffle = size > lines.sparkSession._jconf.filesMaxPartitionBytes()
+    is_worth_a_shuffle = size > _max_whole_bytes(lines.sparkSession)
     method = (
         F.when(size <= limit, Method.WHOLE.value)
         .when(odd_lines == 0, Method.SPLIT.value)
@@ -152,9 +157,9 @@ def _records(lines: DataFrame, encoding: str) -> DataFrame:
     count of such lines so far tells which record a line belongs to. It is counted within each split
     and added to the total of the splits before.
     """
-    text = F.decode(F.col("value").cast("binary"), encoding)
+    text = F.col("value") if encoding == UTF_8 else F.decode(F.col("value").cast("binary"), encoding)
     numbered = lines.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         text.alias("record"),
@@ -186,7 +191,7 @@ def _records(lines: DataFrame, encoding: str) -> DataFrame:
 
 def _parse(records: DataFrame, schema: StructType, names: Sequence[str]) -> DataFrame:
     """Split records into fields, skipping blank lines and failing on a header that is not ``names``."""
-    record = F.regexp_replace("record", r"\r\z", "")
+    record = F.rtrim("record", F.lit("\r"))
 
     def fields(text: Column, columns: StructType) -> Column:
         ddl = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in columns)
@@ -206,7 +211,8 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def _has_odd_quotes(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))) % 2 == 1
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+    return line.contains('"') & (quotes % 2 == 1)
 
 
 def _without_globbing(path: str) -> str:

@@ -32,6 +32,7 @@ def test_every_report_is_listed_with_a_description(capsys):
         "refresh raw",
         "release in out",
         "report top_cities",
+        "report top_cities --database typo",
         "report anomaly_report --database d",
         "stream conversions a b",
     ],
@@ -62,8 +63,9 @@ def test_release_with_role_views_and_convert(spark, tmp_path, capsys):
     assert "REG_L" in printed and "Exemple" not in printed
     assert len(list((tmp_path / "roles").iterdir())) == 3
 
-    run("convert", source, tmp_path / "parquet", "--codecs", "zstd")
-    assert "reduction_pct" in capsys.readouterr().out
+    run("convert", source, tmp_path / "parquet", "--codecs", "zstd", "--time-reads")
+    printed = capsys.readouterr().out
+    assert "reduction_pct" in printed and printed.count("nom and id_client") == 2
     assert [folder.name for folder in (tmp_path / "parquet").iterdir()] == ["zstd"]
 
 

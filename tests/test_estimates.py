@@ -12,24 +12,29 @@ from pyspark.sql import functions as F
 from spokehouse.analytics import estimates
 from spokehouse.crosscheck import crosscheck_sql
 from spokehouse.quality.profile import PLACEHOLDERS, column_profile
+from spokehouse.session import temporary_settings
 from spokehouse.sources.catalog import Database
-from tests.support import sql_rows
+from tests.support import AS_IF_HUGE, sql_rows
 
 
 def close_to(exact):
     return pytest.approx(exact, abs=max(2, 0.05 * exact))
 
 
-@pytest.mark.parametrize("raw_dir", ["awkward", "medium"], indirect=True)
-def test_column_profile(spark, raw_dir):
-    profiles = column_profile(spark, raw_dir).collect()
+@pytest.mark.parametrize(
+    ("raw_dir", "settings"), [("awkward", {}), ("empty", {}), ("medium", AS_IF_HUGE)], indirect=["raw_dir"]
+)
+def test_column_profile(spark, raw_dir, settings):
+    with temporary_settings(spark, settings):
+        profiles = column_profile(spark, raw_dir).collect()
     assert len(profiles) == 63
     for profile in profiles:
         stored = pq.read_table(Path(raw_dir, f"{profile.table_name}.parquet"), columns=[profile.column_name])[0]
         values = stored.drop_null().to_pylist()
         text_figures = (None, None)
         if stored.type == "string":
-            text_figures = sum(value.strip(" ").lower() in PLACEHOLDERS for value in values), max(map(len, values))
+            placeholders = sum(value.strip(" ").lower() in PLACEHOLDERS for value in values)
+            text_figures = placeholders, max(map(len, values), default=None)
         assert profile[2:6] == (len(stored), stored.null_count, *text_figures)
         assert profile.approx_distinct == close_to(len(set(map(str, values))))
 

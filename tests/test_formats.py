@@ -93,6 +93,11 @@ def test_one_odd_value_anywhere_decides_a_type(spark, tmp_path):
     assert {row.id for row in spark_csv.csv_scan(spark, path).collect()} == {9007199254740993, 7, None}
 
 
+def test_listed_texts_are_read_as_missing(spark, tmp_path):
+    path = csv_folder(tmp_path, a="delay,carrier\nNA,AB\n5,n/a\n")
+    assert rows_of(spark_csv.csv_scan(spark, path, missing=["NA", "n/a"])) == [(None, "AB"), (5, None)]
+
+
 def test_each_file_is_decoded_by_its_own_content(spark, tmp_path):
     path = csv_folder(
         tmp_path,

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import hashlib
 import hmac
 import math
+import random
+import re
 import unicodedata
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -45,6 +48,23 @@ def test_parse_time_accepts_only_real_iso_times(spark):
     check(spark, temporal.parse_time, "string", readable | dict.fromkeys(unreadable))
 
 
+def test_parse_time_agrees_with_python_on_damaged_times(spark):
+    """The texts are made up: real times with characters replaced, and looser forms of the same length."""
+    rng, texts = random.Random(0), []
+    for _ in range(30_000):
+        characters = list(rng.choice(["2023-11-12 10:21:30", "2023-11-1 1:1:1+1:3", "2023-11-12 1:2:3.45"]))
+        for _ in range(rng.randrange(1, 4)):
+            characters[rng.randrange(19)] = rng.choice("0129 T:-+.Z\t")
+        texts.append("".join(characters))
+
+    def parsed(candidate):
+        with contextlib.suppress(ValueError):
+            if re.fullmatch(r" *\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d:\d\d)? *", candidate):
+                return datetime.fromisoformat(candidate.strip())
+
+    check(spark, temporal.parse_time, "string", {candidate: parsed(candidate) for candidate in texts})
+
+
 def test_parse_mixed_date(spark):
     unreadable = [None, "3/4/1990", "31/02/1990", "1985/03/04", " 1990-04-03", "1990-04-03\n", "1990-04-03 00:00:00"]
     readable = dict.fromkeys(["1990-04-03", "03/04/1990"], date(1990, 4, 3))

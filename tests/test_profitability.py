@@ -36,6 +36,8 @@ def test_payments_and_costs_are_split_by_trips(spark, tmp_path):
         "marketing_campaigns": [(1, "Hiver", date(2024, 1, 20), None, Decimal(8))] * 2,
     }
     report = city_profitability(spark, write_raw(tmp_path, tables))
+    by_trip = report.where("grain = 'city'").orderBy("per_trip_rank")
+    assert [row.city_name for row in by_trip.collect()] == ["Évry", "Lyon", "Vide"]
     columns = ["trips", "revenue_eur", "maintenance_eur", "marketing_eur", "margin_rank", "needs_advertising"]
     assert_same_rows(
         report.select("grain", "region", "city_name", *columns),
