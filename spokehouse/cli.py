@@ -103,6 +103,8 @@ def report(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.name} reads the raw tables: give --raw-dir")
     spark = _session()
     source = _source(spark, args)
+    if args.out:
+        files.require_apart(spark, args.raw_dir or Database(spark, args.database, args.location).create(), args.out)
     result = job(spark, source.table(GOLD_TABLE) if args.database and job in GOLD_REPORTS else source, **secrets)
     if args.out:
         (csv_export if args.format == "csv" else parquet_export)(result, args.out)
@@ -124,8 +126,7 @@ def stream(args: argparse.Namespace) -> None:
     spark = _session()
     feeds = [read_feed(spark, folder, table, args.files_per_batch) for folder, table in zip(args.feeds, kind.FEEDS)]
     if kind is LiveGold:
-        silver = open_silver(spark, _source(spark, args))
-        live = LiveGold(spark, args.folder, silver, silver.trip_profile)
+        live = LiveGold(spark, args.folder, open_silver(spark, _source(spark, args)))
     elif kind is LiveMarketingView:
         live = LiveMarketingView(spark, args.folder, _secret_key(args))
     else:

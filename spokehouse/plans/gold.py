@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.numeric import quotient_to_hundredths
 from spokehouse.functions.temporal import MICROS_PER_MINUTE, date_of, micros_between
 from spokehouse.plans.silver import Silver, Source, open_silver
-from spokehouse.plans.star import weighted_trips
+from spokehouse.plans.star import Dimensions, counted_dimensions, weigh
 
 GOLD_TABLE = "gold_daily_activity"
 GOLD_LABELS = ["city_name", "station_name", "bike_type", "subscription_type"]
@@ -33,11 +33,12 @@ def build_gold(silver: Silver, trips: DataFrame | None = None) -> DataFrame:
     Groups are by name, not id, and null is a name of its own. ``unique_users`` is exact and cannot be
     added up across rows.
     """
-    facts = gold_facts(silver, silver.trips, silver.trip_profile) if trips is None else gold_facts(silver, trips)
+    trips, profile = (silver.trips, silver.trip_profile) if trips is None else (trips, trips)
+    facts = gold_facts(trips, counted_dimensions(silver, GOLD_LABELS), profile)
     return facts.groupBy(*GOLD_KEYS).agg(*rental_measures(), F.count_distinct("user_id").alias("unique_users"))
 
 
-def gold_facts(silver: Silver, trips: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def gold_facts(trips: DataFrame, dimensions: Dimensions, profile: DataFrame) -> DataFrame:
     """Return the matched trips, narrowed before the joins to what Gold needs of them."""
     narrow = trips.select(
         "bike_id",
@@ -47,7 +48,7 @@ def gold_facts(silver: Silver, trips: DataFrame, profile: DataFrame | None = Non
         F.col("id").isNotNull().alias("has_id"),
         micros_between(F.col("start_time"), F.col("end_time")).alias("micros"),
     )
-    return weighted_trips(silver, GOLD_LABELS, narrow, profile)
+    return weigh(narrow, dimensions, profile)
 
 
 def rental_measures() -> list[Column]:

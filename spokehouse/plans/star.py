@@ -6,7 +6,7 @@ matches several dimension rows counts once for each combination. The end station
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,37 +16,40 @@ from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.silver import Silver, Source, open_silver
 
 ATTRIBUTES = ["bike_type", "station_name", "city_id", "city_name", "region", "birthdate", "subscription_type"]
-JOIN_KEYS = ["station_start_id", "city_id", "bike_id", "user_id", "sub_id"]
+
+# Dimension tables by the column they are joined on, in the order of the joins.
+Dimensions = Mapping[str, DataFrame]
 
 
 def enrich_rentals(spark: SparkSession, source: Source) -> DataFrame:
     """Return the wide table for analysts: one row per trip and combination of matching dimension rows."""
     silver = open_silver(spark, source)
-    matched = silver.trips
-    for key, dimension in _dimensions(silver):
-        matched = _look_up(matched, dimension, key, silver.trip_profile)
-    return matched.select(*silver.trips.columns, *ATTRIBUTES)
+    return _look_up(silver.trips, _dimensions(silver), silver.trip_profile).select(*silver.trips.columns, *ATTRIBUTES)
 
 
-def weighted_trips(
-    silver: Silver, attributes: Sequence[str], trips: DataFrame | None = None, profile: DataFrame | None = None
-) -> DataFrame:
+def weighted_trips(silver: Silver, attributes: Sequence[str]) -> DataFrame:
     """Return trips with some of the ``ATTRIBUTES``, and as ``copies`` how many wide rows each stands for.
 
     Aggregates should start here rather than from :func:`enrich_rentals`. Dimension rows that agree on
     the attributes are counted before the join, so repeats multiply a number and not the trips.
-
-    Other ``trips`` than Silver's may be given, such as a stream, with a ``profile`` of their hot keys.
     """
-    if trips is None:
-        trips, profile = silver.trips, silver.trip_profile
-    matched = trips.withColumn("copies", F.lit(1).cast("bigint"))
-    for key, dimension in _dimensions(silver):
-        needed = [name for name in dimension.columns if name in attributes or name in JOIN_KEYS]
-        counted = count_by_group(dimension, needed, "_repeats")
-        matched = _look_up(matched, counted, key, trips if profile is None else profile)
-        matched = matched.withColumn("copies", F.col("copies") * F.col("_repeats")).drop("_repeats")
-    return matched.select(*trips.columns, *attributes, "copies")
+    return weigh(silver.trips, counted_dimensions(silver, attributes), silver.trip_profile)
+
+
+def counted_dimensions(silver: Silver, attributes: Sequence[str]) -> Dimensions:
+    """Reduce each dimension to its join columns and the wanted attributes, counting the rows that agree."""
+    dimensions = _dimensions(silver)
+    wanted = {*dimensions, *attributes}
+    return {
+        key: count_by_group(table, [name for name in table.columns if name in wanted], f"{key}_rows")
+        for key, table in dimensions.items()
+    }
+
+
+def weigh(trips: DataFrame, counted: Dimensions, profile: DataFrame) -> DataFrame:
+    """Match trips, or a stream of them, to :func:`counted_dimensions`. ``profile`` shows their hot keys."""
+    counts = [f"{key}_rows" for key in counted]
+    return _look_up(trips, counted, profile).withColumn("copies", F.expr(" * ".join(counts))).drop(*counts)
 
 
 def weighted_minutes() -> Column:
@@ -54,16 +57,18 @@ def weighted_minutes() -> Column:
     return F.sum(F.col("duration_minutes") * F.col("copies"))
 
 
-def _dimensions(silver: Silver) -> Iterator[tuple[str, DataFrame]]:
-    tables = [
-        silver.stations.select(F.col("station_id").alias("station_start_id"), "station_name", "city_id"),
-        silver.cities.select("city_id", "city_name", "region"),
-        silver.bikes.select("bike_id", "bike_type"),
-        silver.users.select("user_id", "birthdate", "sub_id"),
-        silver.subscriptions.select("sub_id", F.col("sub_type").alias("subscription_type")),
-    ]
-    return zip(JOIN_KEYS, tables)
+def _dimensions(silver: Silver) -> Dimensions:
+    stations = silver.stations.withColumnRenamed("station_id", "station_start_id")
+    return {
+        "station_start_id": stations.select("station_start_id", "station_name", "city_id"),
+        "city_id": silver.cities.select("city_id", "city_name", "region"),
+        "bike_id": silver.bikes.select("bike_id", "bike_type"),
+        "user_id": silver.users.select("user_id", "birthdate", "sub_id"),
+        "sub_id": silver.subscriptions.select("sub_id", F.col("sub_type").alias("subscription_type")),
+    }
 
 
-def _look_up(matched: DataFrame, dimension: DataFrame, key: str, profile: DataFrame) -> DataFrame:
-    return lookup_join(matched, dimension, [key], profile=profile if key in profile.columns else None)
+def _look_up(trips: DataFrame, dimensions: Dimensions, profile: DataFrame) -> DataFrame:
+    for key, table in dimensions.items():
+        trips = lookup_join(trips, table, [key], profile=profile if key in profile.columns else None)
+    return trips

@@ -7,7 +7,7 @@ SELECT
         AS telephone_masque,
     CASE
         WHEN regexp_full_match(code_postal, '\p{Nd}{5}') THEN left(code_postal, 2)
-        WHEN initial <> '' THEN 'REG_' || upper(initial)
+        WHEN initial <> '' THEN 'REG_' || upper(replace(initial, 'ß', 'SS'))
         ELSE 'REG_INCONNU'
     END AS ville_generalisee
 FROM (

@@ -8,30 +8,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.functions.temporal import month_of
 from spokehouse.operators.frames import union_all
-from spokehouse.plans.gold import GOLD_KEYS, GOLD_SCHEMA, gold_facts, rental_measures
+from spokehouse.plans.gold import GOLD_KEYS, GOLD_LABELS, GOLD_SCHEMA, gold_facts, rental_measures
 from spokehouse.plans.silver import Silver, clean_rentals
+from spokehouse.plans.star import counted_dimensions
+from spokehouse.session import run_concurrently
+from spokehouse.sources.scratch import materialize
 from spokehouse.sources.versioned import VersionedTable, id_range
 from spokehouse.streaming.live import LiveTable, is_first_sighting, with_batch_time
 
 
 class LiveGold(LiveTable):
-    """Gold, exact for all rentals so far, against the dimensions as they were when the stream started.
+    """Gold, exact for all rentals so far.
 
-    One aggregate keeps both each group's totals and the riders seen in it, so a batch costs only as
-    much as its own rows, however old the days that they touch. ``past_trips`` show which riders and
-    bikes are hot, in case their tables are too large to broadcast.
+    One aggregate keeps both each group's totals and the riders seen in it, so earlier trips are never
+    read again, however old the days that a batch touches. ``silver`` supplies the dimensions, which
+    are copied at each start so that a refresh of the warehouse cannot disturb the stream. Its trips
+    only show which riders and bikes are hot.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dimensions: Silver, past_trips: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, silver: Silver):
         super().__init__(spark, folder)
-        self.dimensions = dimensions
-        self.past_trips = past_trips
+        self.silver = silver
         self.table = VersionedTable(spark, self.path("gold"), GOLD_SCHEMA, month_of("rental_date"))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
+        dimensions = counted_dimensions(self.silver, GOLD_LABELS)
+        copied = run_concurrently(self.spark, lambda key: materialize(dimensions[key]), dimensions)
         rider_keys = [*GOLD_KEYS, "user_id"]
         changes = (
-            with_batch_time(gold_facts(self.dimensions, clean_rentals(rentals), self.past_trips))
+            with_batch_time(gold_facts(clean_rentals(rentals), copied, self.silver.trip_profile))
             .groupingSets([GOLD_KEYS, rider_keys], *rider_keys)
             .agg(*rental_measures(), is_first_sighting().alias("is_first"))
         )

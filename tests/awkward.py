@@ -36,6 +36,24 @@ BAD_COORDINATES = ["45,75", "+4.8", "1e2", "1.2.3", "-", ".", " 45.1", "45.1\n",
 ODD_COORDINATES = ["45.", ".5", "-0.000000005", "45.123456785", "200"]
 TEXTS = ["Zoé", "zoé", "NA", " padded ", "", " ", None, 'say "hi", twice', "two\nlines", "back\\slash", "Łễ😀", "#x"]
 
+HIGHEST, LOWEST = 2**63 - 1, -(2**63)
+EXTREME_ROWS = {
+    "bike_rentals": [
+        (HIGHEST, 1, 1, 1, 1, "0001-01-02", "1969-12-31 23:59:59.999999"),
+        (LOWEST, HIGHEST, LOWEST, HIGHEST, LOWEST, "9999-12-31 20:00:00", "9999-12-31 22:00:00"),
+        (0, LOWEST, 1, 1, 2, "1582-10-10 00:00:00", "1582-10-20"),
+        (7, 1, 1, 1, 2, "1969-12-31 23:59:59.5", "1970-01-01 00:10:00"),
+    ],
+    "customer_records": [
+        ("1", "\0", "a\rb", "x@y\r\n", "1" * 5000, "\ufeff1", "ß", 1e300),
+        ("\ufeff2", '"', ",", "@", "", "", "ǆ", -1e-300),
+    ],
+    "weather_forecast_hourly": [(datetime(2024, 11, 30, 23), 1, 1e300, -5.0)],
+    "user_session_logs": [(1, 1, "x", datetime(100, 1, 2), 2**31 - 1), (1, 1, "x", datetime(9999, 12, 30), -(2**31))],
+    "marketing_campaigns": [(10, "Open-ended", date(2024, 12, 1), date(9999, 12, 31), Decimal("9999999999.99"))],
+    "bike_stations": [(HIGHEST, "Pôle", "90", "180", 2**31 - 1, 1), (LOWEST, "Pôle bis", "90", "-180", 2**31 - 1, 1)],
+}
+
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Return the rows of each raw table."""
@@ -126,7 +144,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     tables = {name: [make() for _ in range(count)] for name, (count, make) in makers.items()}
     for rows in tables.values():
         rows.extend(rng.sample(rows, len(rows) // 8))
-    tables["marketing_campaigns"].append((10, "Open-ended", date(2024, 12, 1), date(9999, 12, 31), Decimal("10.00")))
+    for name, rows in EXTREME_ROWS.items():
+        tables[name].extend(rows)
     tables["cities"] = [
         (1, "Lyon", "Est"), (1, "Lyon", "Est"), (2, "Lyon", None), (3, None, ""), (4, "lyon", "Est"),
         (4, "Évry", "Nord"), (6, "Vide", "Nord"), (None, "Sans id", "Sud"),

@@ -12,7 +12,7 @@ from tests.support import AS_IF_HUGE, data_dir, write_raw
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session without the library's settings, in a zone with daylight saving: no result may depend on either."""
+    """A session with Spark's own planning defaults, in a zone with daylight saving that no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.session.timeZone", "Europe/Paris")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
