@@ -14,6 +14,8 @@ AREA_PREFIX = "REG_"
 UNKNOWN_AREA = "REG_INCONNU"
 
 POSTAL_CODE = r"\A\p{Nd}{5}\z"
+DIGIT = r"\p{Nd}"
+NEXT_DIGIT = r"\P{Nd}*+\p{Nd}"
 VISIBLE_CHARACTER = r"\P{IsWhite_Space}"
 
 
@@ -28,7 +30,7 @@ def hide_digits(value: Column, keep: int = 2) -> Column:
     """Replace every digit but the last ``keep`` with ``X``, leaving the layout as it is."""
     if keep < 0:
         raise ValueError("the number of digits to keep cannot be negative")
-    return F.regexp_replace(value.cast("string"), rf"\p{{Nd}}(?=(?:\P{{Nd}}*+\p{{Nd}}){{{keep}}})", "X")
+    return F.regexp_replace(value.cast("string"), f"{DIGIT}(?={NEXT_DIGIT * keep})", "X")
 
 
 def coarse_area(postal_codes: Sequence[Column], towns: Sequence[Column]) -> Column:

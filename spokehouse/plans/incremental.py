@@ -21,6 +21,7 @@ class IncrementalGold:
     """A stored Gold table in which each delivery rebuilds only the days on which its trips start.
 
     A touched day is rebuilt from all its trips so far, because ``unique_users`` cannot be added to.
+    Gold is small and stored by month, so the other days of a touched month are copied, not computed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Silver):

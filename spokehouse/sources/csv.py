@@ -12,7 +12,7 @@ from spokehouse.functions.columns import column
 from spokehouse.operators.frames import union_all, union_labelled
 from spokehouse.session import run_concurrently
 from spokehouse.sources import files
-from spokehouse.sources.csv_files import read_by_encoding, read_utf8
+from spokehouse.sources.csv_files import read_by_encoding, read_utf8, read_whole_files
 
 # Spark's defaults escape with a backslash, trim on writing and cut times to milliseconds.
 WRITE_OPTIONS = {
@@ -41,9 +41,9 @@ def csv_export(df: DataFrame, path: str) -> None:
 
 
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
-    """Export ``df`` and return the files read back with its types."""
+    """Export ``df`` and return the files read back with its types, each by one task as it was written."""
     csv_export(df, path)
-    return csv_scan(df.sparkSession, path, df.schema)
+    return read_whole_files(df.sparkSession, path, df.schema)
 
 
 def csv_scan(

@@ -32,6 +32,8 @@ PARSE_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
 # A file is oversized above twice its fair share of the cluster, and always above this many splits.
 MAX_SPLITS_READ_WHOLE = 8
 
+BLANK_LINES = ["", "\r"]
+
 # A quote in the middle of a field, which is not standard CSV and makes quotes useless for counting.
 STRAY_QUOTE = r'[^,"\ufeff]"[^,"\r]'
 
@@ -67,6 +69,11 @@ def read_utf8(spark: SparkSession, path: str, schema: StructType | None) -> Data
     return union_all([ordinary.where(~needs_inspection), *inspected])
 
 
+def read_whole_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read UTF-8 files that are known to be of ordinary size, without inspecting them."""
+    return _spark_csv(spark, [path], schema, Layout(), check_headers=True)
+
+
 def read_by_encoding(spark: SparkSession, path: str) -> list[tuple[str, DataFrame]]:
     """Read the files at ``path`` as text, in groups that each come with their encoding.
 
@@ -122,6 +129,13 @@ def _read(
         raise ValueError(f"the header does not conform to the schema: {names} against {schema.names}")
     if layout.method is Method.SPLIT_AND_REJOINED:
         return _parse(_records(_lines(spark, paths), layout.encoding), schema, names)
+    # Spark can check each file's header against the schema only if no name had to be changed.
+    return _spark_csv(spark, paths, schema, layout, check_headers=schema.names == names)
+
+
+def _spark_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, layout: Layout, check_headers: bool
+) -> DataFrame:
     is_whole = layout.method is Method.WHOLE
     return spark.read.options(**PARSE_OPTIONS).csv(
         list(map(_without_globbing, paths)),
@@ -130,14 +144,13 @@ def _read(
         encoding=layout.encoding,
         multiLine=is_whole,
         lineSep="\r\n" if layout.has_crlf else None if is_whole else "\n",
-        # Spark can check each file's header against the schema only if no name had to be changed.
-        enforceSchema=schema.names != names,
+        enforceSchema=not check_headers,
     )
 
 
 def _first_line(spark: SparkSession, paths: Sequence[str], encoding: str) -> str:
     starts = _lines(spark, paths).where(F.col("_metadata.file_block_start") == 0)
-    first = starts.select(F.col("value").cast("binary")).first()
+    first = starts.where(~F.col("value").isin(BLANK_LINES)).select(F.col("value").cast("binary")).first()
     if first is None:
         raise ValueError(f"{paths[0]} holds no CSV file with a header")
     return first[0].decode(encoding).removeprefix("\ufeff")
@@ -199,7 +212,7 @@ def _parse(records: DataFrame, schema: StructType, names: Sequence[str]) -> Data
 
     found = fields(F.regexp_replace(record, r"\A\ufeff", ""), _text_schema(names))
     is_row = (
-        F.when(~F.col("is_header"), ~F.col("record").isin("", "\r"))
+        F.when(~F.col("is_header"), ~F.col("record").isin(BLANK_LINES))
         .when(found == F.struct(*(F.lit(name or None).cast("string") for name in names)), False)
         .otherwise(F.raise_error(F.concat(F.lit("a header does not conform to the first one: "), record)))
     )

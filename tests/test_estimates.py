@@ -39,11 +39,12 @@ def test_column_profile(spark, raw_dir, settings):
         assert profile.approx_distinct == close_to(len(set(map(str, values))))
 
 
-def test_rider_estimates_come_from_one_sketch_per_city_and_day(spark, medium_dir):
+@pytest.mark.parametrize("raw_dir", ["awkward", "medium"], indirect=True)
+def test_rider_estimates_come_from_one_sketch_per_city_and_day(spark, raw_dir):
     database = Database.scratch(spark)
-    found = {tuple(row[:3]): row[3:] for row in estimates.approx_unique_riders(spark, medium_dir, database).collect()}
+    found = {tuple(row[:3]): row[3:] for row in estimates.approx_unique_riders(spark, raw_dir, database).collect()}
     statement = f"SELECT city_name, start_time::DATE, user_id FROM ({crosscheck_sql('enrich_rentals')})"
-    trips = sql_rows(medium_dir, statement)
+    trips = sql_rows(raw_dir, statement)
     riders = defaultdict(list)
     for city, day, user in trips:
         for group in (("month", city, day.replace(day=1)), ("city", city, None), ("total", None, None)):
@@ -63,12 +64,13 @@ def test_full_sketches_stay_accurate_and_ignore_repeats_and_order(spark):
     assert total_riders(rides) == total_riders(rides.union(rides).repartition(5)) == close_to(300_000)
 
 
-def test_duration_percentiles(spark, medium_dir):
+@pytest.mark.parametrize("raw_dir", ["awkward", "medium"], indirect=True)
+def test_duration_percentiles(spark, raw_dir):
     durations = defaultdict(list)
     statement = f"SELECT city_id, start_time::DATE, duration_minutes FROM ({crosscheck_sql('city_trips')})"
-    for city, day, minutes in sql_rows(medium_dir, statement):
+    for city, day, minutes in sql_rows(raw_dir, statement):
         durations[city, day.replace(day=1)].append(minutes)
-    rows = estimates.approx_duration_percentiles(spark, medium_dir).collect()
+    rows = estimates.approx_duration_percentiles(spark, raw_dir).collect()
     assert {row[:2]: row.trips for row in rows} == {group: len(values) for group, values in durations.items()}
     for row in rows:
         for name, share in estimates.PERCENTILES.items():

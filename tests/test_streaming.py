@@ -70,7 +70,8 @@ def test_crashes_around_publishing_lose_and_repeat_nothing(spark, awkward_dir, t
         for inbox in inboxes:
             for third in thirds:
                 inbox.drop_awkward_third(third)
-        return kind(spark, str(tmp_path / "live"), *arguments).drain(*(inbox.feed() for inbox in inboxes))
+        feeds = [inbox.feed() for inbox in inboxes]
+        return kind(spark, str(tmp_path / "live"), *arguments).drain(*feeds, state_partitions=2)
 
     restart(0)
     with pytest.raises(StreamingQueryException, match="Crash"), crash_on_publish():
