@@ -33,6 +33,12 @@ def masked_phones(spark: SparkSession, raw_dir: str) -> DataFrame:
     return masked.select("id_client", "telephone_masque")
 
 
+def masked_ids(spark: SparkSession, raw_dir: str, keep: int = 4) -> DataFrame:
+    """Return each customer id with only its last digits visible, enough to confirm it with a caller."""
+    ids = _customers(spark, raw_dir).select("id_client")
+    return protection.mask_digits(ids, "id_client", "id_client_masque", keep)
+
+
 def generalized_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Return each customer's department, or a coarse area where the postal code is unusable."""
     return with_area(_customers(spark, raw_dir)).select("id_client", "ville_generalisee")
