@@ -24,6 +24,9 @@ DEFAULT_SALT_ABOVE_BYTES = 32 << 20
 # Share of the rows whose keys are counted to find the hot ones.
 KEY_SAMPLE_FRACTION = 0.01
 
+# A key that is sampled less often than this may look hot by chance, and is too small to matter.
+MIN_SAMPLED_ROWS = 10
+
 # Pieces land on partitions by hash, so they are made smaller than a partition to even out collisions.
 PIECES_PER_PARTITION = 4
 
@@ -53,7 +56,8 @@ def hot_key_pieces(profile: DataFrame, keys: Sequence[str]) -> Column | None:
     key = F.xxhash64(*(column(name).try_cast(schema[name].dataType) for name in keys))
     counts = profile.sample(fraction=KEY_SAMPLE_FRACTION, seed=0).groupBy(key.alias("key")).count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
-    filled = counts.select("key", (share * profile.sparkSession._jconf.numShufflePartitions()).alias("partitions"))
+    partitions_filled = share * profile.sparkSession._jconf.numShufflePartitions()
+    filled = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select("key", partitions_filled.alias("partitions"))
 
     keys_by_pieces = defaultdict(list)
     for hot_key, partitions in filled.where(F.col("partitions") > 1).collect():

@@ -11,7 +11,7 @@ from spokehouse.plans.gold import GOLD_SCHEMA, build_gold
 from spokehouse.plans.silver import TRIP_SCHEMA, Silver, clean_rentals, profile_rentals
 from spokehouse.sources import files
 from spokehouse.sources.deliveries import DeliveryLog
-from spokehouse.sources.versioned import VersionedTable, id_range
+from spokehouse.sources.versioned import VersionedTable, by_id_range, by_period
 
 # Among the versions of one rental the latest end wins; the other columns only make ties repeatable.
 VERSION_ORDER = ["end_time", "start_time", "bike_id", "user_id", "station_start_id", "station_end_id"]
@@ -28,7 +28,7 @@ class IncrementalGold:
         self.dimensions = dimensions
         self.log = DeliveryLog(spark, files.child(folder, "trips"), f"{TRIP_SCHEMA}, month date", ["month"])
         self.table = VersionedTable(
-            spark, files.child(folder, "gold"), f"{GOLD_SCHEMA}, last_delivery int", month_of("rental_date")
+            spark, files.child(folder, "gold"), f"{GOLD_SCHEMA}, last_delivery int", by_period("rental_date", "month")
         )
 
     def apply(self, delivery: int, trips: DataFrame) -> None:
@@ -62,7 +62,7 @@ class CurrentRentals:
         self.spark = spark
         self.without_id = DeliveryLog(spark, files.child(folder, "without_id"), TRIP_SCHEMA)
         self.table = VersionedTable(
-            spark, files.child(folder, "rentals"), TRIP_SCHEMA, id_range(F.col("id"), ids_per_partition)
+            spark, files.child(folder, "rentals"), TRIP_SCHEMA, by_id_range("id", ids_per_partition)
         )
 
     def apply(self, delivery: int, rentals: DataFrame) -> None:

@@ -14,6 +14,7 @@ from collections import deque
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,35 +37,45 @@ MAX_ID_PARTITIONS = 4096
 Reduction = Callable[[DataFrame], DataFrame]
 
 
-def id_range(identifier: Column, ids_per_partition: int) -> Column:
+class Partitioning(NamedTuple):
+    """How a table is split: a description that is stored with it, and an expression that is never null."""
+
+    label: str
+    value: Column
+
+
+def by_id_range(name: str, ids_per_partition: int) -> Partitioning:
     """Partition by runs of consecutive ids, so that a batch of recent ids touches few partitions."""
-    return F.pmod(F.call_function("div", identifier, F.lit(ids_per_partition)), F.lit(MAX_ID_PARTITIONS))
+    run = F.call_function("div", F.col(name), F.lit(ids_per_partition))
+    return Partitioning(f"{name} in runs of {ids_per_partition}", F.pmod(run, F.lit(MAX_ID_PARTITIONS)))
 
 
-def calendar_period(time: Column, period: str) -> Column:
+def by_period(name: str, period: str) -> Partitioning:
     """Partition by ``day`` or ``month``. Days read and rewrite less per batch; months make fewer files."""
     if period not in ("day", "month"):
         raise ValueError(f"period must be day or month, not {period!r}")
-    return date_of(time) if period == "day" else month_of(time)
+    return Partitioning(f"{name} by {period}", date_of(name) if period == "day" else month_of(name))
 
 
 @dataclass
 class Version:
     """A published state of the table: the folders of each partition, and the batch that led to it."""
 
+    partitioning: str
     number: int = 0
     batch: str | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A table under ``path``, split by a ``partition`` expression that is never null and has few values."""
+    """A table under ``path``. It must always be opened with the partitioning that it was created with."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
-        self._partition = partition.cast("string")
+        self._label = partitioning.label
+        self._partition = partitioning.value.cast("string")
         self._written: set[str] = set()
         self._replaced: deque[set[str]] = deque()
         self._latest: Version | None = None
@@ -141,9 +152,11 @@ class VersionedTable:
         if self._latest is None:
             names = files.entries(self.spark, files.child(self.path, "versions"))
             numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._latest = self._load(max(numbers)) if numbers else Version()
+            self._latest = self._load(max(numbers)) if numbers else Version(self._label)
         while files.exists(self.spark, self._version_path(self._latest.number + 1)):
             self._latest = self._load(self._latest.number + 1)
+        if self._latest.partitioning != self._label:
+            raise ValueError(f"{self.path} is partitioned as '{self._latest.partitioning}', not as '{self._label}'")
         return self._latest
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
@@ -153,7 +166,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def _publish(self, current: Version, folders: dict[str, list[str]], batch: str | None) -> None:
-        following = Version(current.number + 1, batch, folders)
+        following = Version(self._label, current.number + 1, batch, folders)
         files.publish_text(self.spark, self._version_path(following.number), json.dumps(asdict(following)))
         before, after = (set(chain.from_iterable(version.folders.values())) for version in (current, following))
         self._written |= after - before

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spokehouse.functions.temporal import month_of
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.gold import GOLD_KEYS, GOLD_LABELS, GOLD_SCHEMA, gold_facts, rental_measures
 from spokehouse.plans.silver import Silver, clean_rentals
 from spokehouse.plans.star import counted_dimensions
 from spokehouse.session import run_concurrently
 from spokehouse.sources.scratch import materialize
-from spokehouse.sources.versioned import VersionedTable, id_range
+from spokehouse.sources.versioned import VersionedTable, by_id_range, by_period
 from spokehouse.streaming.live import LiveTable, is_first_sighting, with_batch_time
 
 
@@ -29,7 +28,7 @@ class LiveGold(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, silver: Silver):
         super().__init__(spark, folder)
         self.silver = silver
-        self.table = VersionedTable(spark, self.path("gold"), GOLD_SCHEMA, month_of("rental_date"))
+        self.table = VersionedTable(spark, self.path("gold"), GOLD_SCHEMA, by_period("rental_date", "month"))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         dimensions = counted_dimensions(self.silver, GOLD_LABELS)
@@ -71,7 +70,7 @@ class LiveStationDepartures(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, length: str = "60 minutes", slide: str = "15 minutes"):
         super().__init__(spark, folder)
         self.window = F.window("start_time", length, slide)
-        self.table = VersionedTable(spark, self.path("departures"), self.SCHEMA, month_of("window_start"))
+        self.table = VersionedTable(spark, self.path("departures"), self.SCHEMA, by_period("window_start", "month"))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         windows = (
@@ -95,8 +94,7 @@ class LiveBikePositions(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, ids_per_partition: int = 1_000_000):
         super().__init__(spark, folder)
-        partition = id_range(F.col("bike_id"), ids_per_partition)
-        self.table = VersionedTable(spark, self.path("bikes"), self.SCHEMA, partition)
+        self.table = VersionedTable(spark, self.path("bikes"), self.SCHEMA, by_id_range("bike_id", ids_per_partition))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         last_return = F.max(F.struct("end_time", "station_end_id"))

@@ -20,7 +20,7 @@ from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import asof_join, lookup_join
 from spokehouse.plans.silver import clean_rentals, clean_sessions
 from spokehouse.sources.scratch import Scratch
-from spokehouse.sources.versioned import VersionedTable, calendar_period
+from spokehouse.sources.versioned import VersionedTable, by_period
 from spokehouse.streaming.live import LiveTable
 
 # The longest break after which a trip still continues a journey.
@@ -39,8 +39,7 @@ class LiveJourneys(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, max_break: timedelta = JOURNEY_BREAK, period: str = "month"):
         super().__init__(spark, folder)
         self.max_break = max_break
-        partition = calendar_period(F.col("journey_start"), period)
-        self.table = VersionedTable(spark, self.path("journeys"), self.SCHEMA, partition)
+        self.table = VersionedTable(spark, self.path("journeys"), self.SCHEMA, by_period("journey_start", period))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"journeys": single_trip_journeys(clean_rentals(rentals)).writeStream.foreachBatch(self._merge)}
@@ -134,7 +133,7 @@ class LiveConversions(LiveTable):
         if not timedelta(seconds=1) <= within <= timedelta(days=1):
             raise ValueError("a login can convert for between a second and a day")
         self.within = within
-        self.table = VersionedTable(spark, self.path("events"), self.SCHEMA, calendar_period(F.col("time"), period))
+        self.table = VersionedTable(spark, self.path("events"), self.SCHEMA, by_period("time", period))
 
     def writers(self, logins: DataFrame, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         events = (

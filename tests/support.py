@@ -35,7 +35,11 @@ ARROW_TYPES = {
 SPARK_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 # Under these settings nothing may be broadcast or left to one task, so small tests take the large paths.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SALT_ABOVE_SETTING: "0"}
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    SALT_ABOVE_SETTING: "0",
+}
 
 
 def data_dir(name: str) -> str:

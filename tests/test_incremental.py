@@ -13,14 +13,14 @@ from spokehouse.plans.silver import open_silver
 from spokehouse.sources import versioned
 from spokehouse.sources.deliveries import DeliveryLog
 from spokehouse.sources.raw import read_raw
-from spokehouse.sources.versioned import VersionedTable, id_range
+from spokehouse.sources.versioned import VersionedTable, by_id_range
 from tests.support import Crash, assert_matches_sql, assert_same_rows, crash_on_publish, frame, rows_of
 
 SCHEMA = "id bigint, label string"
 
 
 def open_table(spark, path):
-    return VersionedTable(spark, str(path), SCHEMA, id_range(F.col("id"), 10))
+    return VersionedTable(spark, str(path), SCHEMA, by_id_range("id", 10))
 
 
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -33,6 +33,12 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert_same_rows(open_table(spark, tmp_path).read(), [(1, "new"), (2, None), (3, "e"), (15, "c"), (-15, "d")])
 
 
+def test_a_table_cannot_be_reopened_with_another_partitioning(spark, tmp_path):
+    open_table(spark, tmp_path).replace({"1"}, frame(spark, [(15, "a")], SCHEMA))
+    with pytest.raises(ValueError, match="partitioned as 'id in runs of 10'"):
+        VersionedTable(spark, str(tmp_path), SCHEMA, by_id_range("id", 20)).read()
+
+
 def test_a_repeated_batch_is_merged_once(spark, tmp_path):
     for batch in ("0", "0", "1"):
         open_table(spark, tmp_path).merge(frame(spark, [(1, batch)], SCHEMA), lambda old, new: old.union(new), batch)
