@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,3 +14,11 @@ def quoted(name: str) -> str:
 def column(name: str) -> Column:
     """Return the column called exactly ``name``."""
     return F.col(quoted(name))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """Return a name for a working column that no column of ``df`` has."""
+    taken = {existing.lower() for existing in df.columns}
+    while name in taken:
+        name += "_"
+    return name

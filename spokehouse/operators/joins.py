@@ -8,10 +8,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.columns import column
+from spokehouse.functions.columns import column, unused_name
 from spokehouse.functions.temporal import interval, time_slot
 from spokehouse.operators.frames import union_all
-from spokehouse.operators.skew import SALT, fits_broadcast, salt_hot_keys
+from spokehouse.operators.skew import SALT, Profile, fits_broadcast, salt_hot_keys
 
 # An as-of slot spans this many tolerances, so about one event in four is copied to a second slot.
 TOLERANCES_PER_SLOT = 4
@@ -20,7 +20,7 @@ DAYS_PER_BLOCK = 64
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", profile: DataFrame | None = None
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", profile: Profile | None = None
 ) -> DataFrame:
     """Join many fact rows to a table that has few rows per key.
 
@@ -34,8 +34,9 @@ def lookup_join(
         raise ValueError(f"a lookup cannot be a {how} join")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    facts, lookup, keys = salt_hot_keys(facts, lookup, on, facts if profile is None else profile)
-    return facts.join(lookup, keys, how).drop(SALT)
+    salt = unused_name(facts, SALT)
+    facts, lookup, keys = salt_hot_keys(facts, lookup, on, facts if profile is None else profile, salt)
+    return facts.join(lookup, keys, how).drop(salt)
 
 
 def flag_known(facts: DataFrame, parent: DataFrame, on: str, out: str, profile: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,19 +53,43 @@ def hot_key_pieces(profile: DataFrame, keys: Sequence[str]) -> Column | None:
     A key is hot if its share of a sample would fill more than one shuffle partition. There are thus
     fewer hot keys than partitions, and their hashes can be written into the expression.
     """
-    schema = profile.schema
-    key = F.xxhash64(*(column(name).try_cast(schema[name].dataType) for name in keys))
-    counts = profile.sample(fraction=KEY_SAMPLE_FRACTION, seed=0).groupBy(key.alias("key")).count()
-    share = F.col("count") / counts.select(F.sum("count")).scalar()
-    partitions_filled = share * profile.sparkSession._jconf.numShufflePartitions()
-    filled = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select("key", partitions_filled.alias("partitions"))
+    return _pieces_per_key(profile, [keys])[0]
+
+
+class HotKeys:
+    """A profile that several joins share. The hot values of all its ``columns`` are found in one pass, and kept."""
+
+    def __init__(self, profile: DataFrame, columns: Sequence[str]):
+        self.profile = profile
+        self.columns = list(columns)
+
+    @cached_property
+    def pieces(self) -> dict[str, Column | None]:
+        """What :func:`hot_key_pieces` gives for each column on its own."""
+        if fits_one_task(self.profile):
+            return dict.fromkeys(self.columns)
+        return dict(zip(self.columns, _pieces_per_key(self.profile, [[name] for name in self.columns])))
 
-    keys_by_pieces = defaultdict(list)
-    for hot_key, partitions in filled.where(F.col("partitions") > 1).collect():
-        keys_by_pieces[2 ** math.ceil(math.log2(partitions * PIECES_PER_PARTITION))].append(hot_key)
-    if not keys_by_pieces:
-        return None
-    return F.coalesce(*(F.when(key.isin(hot), pieces) for pieces, hot in keys_by_pieces.items()), F.lit(1))
+
+Profile = DataFrame | HotKeys
+
+
+def _pieces_per_key(profile: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column | None]:
+    schema = profile.schema
+    hashes = [F.xxhash64(*(column(name).try_cast(schema[name].dataType) for name in keys)) for keys in key_sets]
+    sample = profile.sample(fraction=KEY_SAMPLE_FRACTION, seed=0)
+    counts = sample.select(F.posexplode(F.array(*hashes)).alias("key_set", "key")).groupBy("key_set", "key").count()
+    share = F.col("count") * len(hashes) / counts.select(F.sum("count")).scalar()
+    partitions_filled = (share * profile.sparkSession._jconf.numShufflePartitions()).alias("partitions")
+    filled = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select("key_set", "key", partitions_filled)
+
+    keys_by_pieces = [defaultdict(list) for _ in hashes]
+    for key_set, hot_key, partitions in filled.where(F.col("partitions") > 1).collect():
+        keys_by_pieces[key_set][2 ** math.ceil(math.log2(partitions * PIECES_PER_PARTITION))].append(hot_key)
+    return [
+        F.coalesce(*(F.when(key.isin(hot), pieces) for pieces, hot in found.items()), F.lit(1)) if found else None
+        for key, found in zip(hashes, keys_by_pieces)
+    ]
 
 
 def shuffle_once_if_even(df: DataFrame, keys: Sequence[str], profile: DataFrame | None = None) -> DataFrame:
@@ -79,17 +104,21 @@ def shuffle_once_if_even(df: DataFrame, keys: Sequence[str], profile: DataFrame
 
 
 def salt_hot_keys(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], profile: DataFrame
+    many: DataFrame, few: DataFrame, keys: Sequence[str], profile: Profile, salt: str = SALT
 ) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Return both frames and the columns to match them on, which include ``SALT`` if a key is hot.
+    """Return both frames and the columns to match them on, which include ``salt`` if a key is hot.
 
     A hot key's rows of ``many`` are dealt over several salts, and its rows of ``few`` are copied to
     each. Other keys keep one salt. The salt is the input partition's number: unlike a random one it
     is the same when a lost task runs again, and unlike a hash of the row it also separates copies.
     """
-    pieces = None if profile.isStreaming or fits_one_task(profile) else hot_key_pieces(profile, keys)
+    if isinstance(profile, HotKeys):
+        (key,) = keys
+        pieces = profile.pieces[key]
+    else:
+        pieces = None if profile.isStreaming or fits_one_task(profile) else hot_key_pieces(profile, keys)
     if pieces is None:
         return many, few, list(keys)
-    dealt = many.withColumn(SALT, F.spark_partition_id() % pieces)
-    copied = few.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt, copied, [*keys, SALT]
+    dealt = many.withColumn(salt, F.spark_partition_id() % pieces)
+    copied = few.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt, copied, [*keys, salt]
