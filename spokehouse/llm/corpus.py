@@ -41,14 +41,6 @@ def row_key() -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """Return a name for a working column that no column of ``df`` has."""
-    taken = {existing.lower() for existing in df.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Return whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

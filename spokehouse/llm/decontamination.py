@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.columns import column
+from spokehouse.functions.columns import column, unused_name
 from spokehouse.llm.batches import bounds_of, ranges, slices, to_lists, value_counts
 from spokehouse.llm.bloom import BloomFilter
-from spokehouse.llm.corpus import row_key, texts_of, unused_name, whole_text
+from spokehouse.llm.corpus import row_key, texts_of, whole_text
 from spokehouse.llm.expressions import let, running
 from spokehouse.llm.shipping import broadcast
 from spokehouse.llm.words import ALPHANUMERIC, Words, ngram_hashes

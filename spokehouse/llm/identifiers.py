@@ -13,7 +13,7 @@ from spokehouse.llm.expressions import all_matches, let, running
 
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 CODE_POINT_BYTES = 4
-BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 class Format(NamedTuple):
@@ -114,8 +114,9 @@ def kind_by_format(value: Column) -> Column:
 
 
 def has_a_format(value: Column) -> Column:
-    """Return whether a whole value is written like one of the formats, valid or not."""
-    return value.rlike(rf"\A(?:{'|'.join(form.pattern for form in FORMATS.values())})\z")
+    """Return whether a whole value is written like an IP address, a phone or a card number, valid or not."""
+    card_length = r"[0-9](?:[\x20-]?[0-9]){11,18}"
+    return value.rlike(rf"\A(?:{FORMATS['ip'].pattern}|{FORMATS['phone'].pattern}|{card_length})\z")
 
 
 def replace_spans(text: Column, spans: Column) -> Column:

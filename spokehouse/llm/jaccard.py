@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.columns import column
+from spokehouse.functions.columns import column, unused_name
 from spokehouse.llm.batches import from_lists
-from spokehouse.llm.corpus import row_key, unused_name
+from spokehouse.llm.corpus import row_key
 from spokehouse.llm.shingle_sets import ordered_shingle_sets
 from spokehouse.operators.components import clusters
 from spokehouse.operators.frames import empty_frame

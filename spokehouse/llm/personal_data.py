@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.columns import column
-from spokehouse.llm.corpus import row_key, texts_of, unused_name, whole_text
+from spokehouse.functions.columns import column, unused_name
+from spokehouse.llm.corpus import row_key, texts_of, whole_text
 from spokehouse.llm.expressions import all_matches, let
 from spokehouse.llm.identifiers import (
     has_a_format,

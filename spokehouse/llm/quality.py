@@ -128,7 +128,7 @@ def _has_odd_words(text: Column) -> Column:
 
 
 def _garbled(text: Column) -> Column:
-    return _characters(text, r"\x00-\x08\x0E-\x1F�") > MAX_GARBLED_SHARE * F.length(text)
+    return _characters(text, r"\x00-\x08\x0E-\x1F\ufffd") > MAX_GARBLED_SHARE * F.length(text)
 
 
 LENGTH_AND_REPETITION: Mapping[str, Rule] = {"too_short": _too_short, "repetitive": _repetitive}
