@@ -36,7 +36,10 @@ WORD_CLASSES = {
 }
 
 MOST_INSULTS = 4
-THREAT_STRENGTH = 2.0
+
+# The strength of a threat, by its form.
+ANNOUNCED, AIMED, ANNOUNCED_AND_AIMED = 0.5, 1.0, 2.0
+
 TARGET_FACTOR = 2.5
 NEGATION_FACTOR = 0.05
 REPORT_FACTOR = 0.1
@@ -62,13 +65,13 @@ def threats() -> Transducer:
     def step(state: int | str, symbol: int) -> Iterator[Arc]:
         plain = WORD if symbol in (VIOLENCE, INTENT) else symbol
         if state == "made" or (state == "needs target" and symbol == TARGET):
-            yield Arc(plain, "made", log(THREAT_STRENGTH) * (state != "made"))
+            yield Arc(plain, "made")
         elif state != "needs target":
             yield Arc(plain, REACH if symbol == INTENT else max(state - 1, 0))
             if symbol == VIOLENCE:
-                yield Arc(ATTACK, "needs target", 0.0 if state else -log(THREAT_STRENGTH))
-                if state:
-                    yield Arc(ATTACK, "made", -log(THREAT_STRENGTH))
+                yield Arc(ATTACK, "needs target", log(ANNOUNCED_AND_AIMED if state else AIMED))
+            if symbol == VIOLENCE and state:
+                yield Arc(ATTACK, "made", log(ANNOUNCED))
 
     return Transducer.explore(ALPHABET, 0, step, lambda state: None if state == "needs target" else 0.0)
 
@@ -89,7 +92,9 @@ def targets() -> Transducer:
         else:
             yield Arc(plain, "aimed", log(TARGET_FACTOR))
 
-    return Transducer.explore(ALPHABET, (False, None, 0), step, lambda state: 0.0 if state == "aimed" or state[0] else None)
+    return Transducer.explore(
+        ALPHABET, (False, None, 0), step, lambda state: 0.0 if state == "aimed" or state[0] else None
+    )
 
 
 def negations() -> Transducer:

@@ -190,7 +190,8 @@ def _verified(candidates: DataFrame, verbatim: bool) -> DataFrame:
 
     start = F.col("start")
     window = F.slice("context", (start - F.col("context_start") + 1).cast("int"), length)
-    holds = window == F.col("shingles") if verbatim else F.size(F.array_intersect(window, "shingles")) >= F.col("needed")
+    contains = F.size(F.array_intersect(window, "shingles")) >= F.col("needed")
+    holds = contains & (window == F.col("shingles")) if verbatim else contains
     span = F.struct(start, F.least(start + length + F.col("width") - 1, "n_words").alias("end"))
     windows = bounded.withColumn("start", F.explode(F.sequence(earliest, latest)))
     return windows.where(holds).select("row_key", "item_id", span.alias("span"))

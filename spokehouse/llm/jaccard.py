@@ -41,7 +41,9 @@ TILE_ROWS = 1024
 SUFFIX_PROBES = 7
 
 
-def similarity_classes(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Return ``(doc_id, n_shingles, component_id, is_first, row_key)`` for each row.
 
     Documents link if their Jaccard similarity is at least ``min_percent``. ``component_id`` is the lowest id that
@@ -56,7 +58,7 @@ def similarity_classes(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_
         firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
         leaders = materialize(lookup_join(labelled.select("digest", "label"), firsts, ["label"]).drop("label"))
     leader = F.coalesce("first", _precedence())
-    return lookup_join(rows.withColumn("digest", F.coalesce("digest", "row_key")), leaders, ["digest"], "left").select(
+    return lookup_join(rows, leaders, ["digest"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
@@ -76,13 +78,15 @@ def similar_pairs(
     rows, sets = _distinct_sets(docs, min_percent, shingle_words)
     postings = _undecided(_prefix_postings(sets, min_percent), Scratch(docs.sparkSession)).postings
     links = _verify(_pairs_across_labels(postings), sets, min_percent).where(F.col("similarity").isNotNull())
-    named = lookup_join(rows.withColumn("digest", F.coalesce("digest", "row_key")), sets.select("digest", "first"), ["digest"], "left")
+    named = lookup_join(rows, sets.select("digest", "first"), ["digest"], "left")
     members = named.select("doc_id", F.coalesce("first.doc_id", "doc_id").alias("set_id"))
     ids = F.array_sort(F.array("a_id", "b_id"))
     return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity"), members
 
 
-def drop_near_duplicates(docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, min_percent: int = MIN_PERCENT, shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Keep one row of each similarity class, the one with the lowest id, with all its columns."""
     key, place = unused_name(docs, "row_key"), unused_name(docs, "place")
     kept = similarity_classes(docs, min_percent, shingle_words).where("is_first").select(F.col("row_key").alias(key))
@@ -132,7 +136,9 @@ def _distinct_sets(docs: DataFrame, min_percent: int, shingle_words: int) -> tup
     rows = materialize(ordered_shingle_sets(docs, shingle_words, min_percent))
     content = [F.first(name).alias(name) for name in ("size", "commonness", "tokens")]
     sets = rows.dropna(subset="digest").groupBy("digest").agg(F.min(_precedence()).alias("first"), *content)
-    return rows.drop("tokens"), materialize(sets.withColumn("node", F.monotonically_increasing_id()))
+    # Most rows have no digest. They get one of their own, or a join on it would send them all to one task.
+    members = rows.drop("tokens").withColumn("digest", F.coalesce("digest", "row_key"))
+    return members, materialize(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -143,7 +149,9 @@ def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     """
     size, shared = F.col("size"), F.size("tokens")
     prefix = F.slice("tokens", 1, (shared - F.ceil(size * min_percent / 100) + 1).cast("int"))
-    spread = sets.select("node", "size", "commonness", shared.alias("shared"), F.posexplode(prefix).alias("at", "token"))
+    spread = sets.select(
+        "node", "size", "commonness", shared.alias("shared"), F.posexplode(prefix).alias("at", "token")
+    )
     remaining = (F.col("shared") - F.col("at")).cast("bigint")
     reach = F.floor(remaining * (100 + min_percent) / min_percent) - size
     return spread.select("token", "node", "size", "commonness", reach.alias("reach"), F.col("node").alias("label"))
@@ -220,7 +228,9 @@ def _as_other() -> Column:
 def _filtered_pairs(meetings: DataFrame) -> DataFrame:
     """Turn postings that met an ``other`` of their token into pairs, if they pass the length and positional filters."""
     fits = (F.col("other.size") <= F.col("reach")) & (F.col("size") <= F.col("other.reach"))
-    pair = {"a": F.least("node", "other.node"), "b": F.greatest("node", "other.node"), "other_label": F.col("other.label")}
+    pair = {
+        "a": F.least("node", "other.node"), "b": F.greatest("node", "other.node"), "other_label": F.col("other.label")
+    }
     return meetings.where(fits & (F.col("label") != F.col("other.label"))).withColumns(pair)
 
 

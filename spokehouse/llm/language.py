@@ -92,9 +92,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             if shared.value.languages:
                 has_letter = batch["has_letter"].to_numpy(zero_copy_only=False)
                 chances[has_letter, 1:] = softmax(shared.value.logits(batch["text"]))[has_letter]
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"], "lang_pred": names.take(chances.argmax(1)), "score": chances.max(1).round(6)}
-            )
+            likeliest, scores = names.take(chances.argmax(axis=1)), chances.max(axis=1).round(6)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": likeliest, "score": scores})
 
     texts = texts_of(docs).withColumn("has_letter", F.col("text").rlike(LETTER))
     return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")

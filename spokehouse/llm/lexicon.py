@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,7 +39,9 @@ def learn_insults(examples: DataFrame, seeds: Collection[str]) -> dict[str, floa
     terms = examples.select("example", "toxic", _terms(F.col("text")).alias("terms"))
     scored = _scored_terms(terms, sizes[True], sizes[False]).withColumn("is_seed", F.col("term").isin(list(seeds)))
     promising = (F.col("evidence") >= MIN_EVIDENCE) & (F.col("precision") >= MIN_PRECISION)
-    ranked = scored.where(promising | F.col("is_seed")).orderBy(F.desc("is_seed"), F.desc("evidence"), "term")
+    most_specific = F.length(F.rtrim("term", F.lit("*"))).desc()
+    ranked = scored.where(promising | F.col("is_seed"))
+    ranked = ranked.orderBy(F.desc("is_seed"), F.desc("evidence"), most_specific, "term")
     candidates = {}
     for row in ranked.take(len(seeds) + MAX_CANDIDATES):
         if not row["is_seed"]:
@@ -49,11 +51,12 @@ def learn_insults(examples: DataFrame, seeds: Collection[str]) -> dict[str, floa
 
     names = [*lexicon, *candidates]
     held = terms.where("toxic").select("example", F.explode("terms").alias("term")).where(F.col("term").isin(names))
-    counts = held.groupBy("example", "term").count().toArrow()
-    _, texts = np.unique(counts["example"].to_numpy(), return_inverse=True)
-    columns = places_in(counts["term"].combine_chunks(), np.array(names, str))
+    entries = held.groupBy("example", "term").count().toArrow()
+    texts, rows = np.unique(entries["example"].to_numpy(), return_inverse=True)
+    counts = np.zeros((len(names), len(texts)), np.int32)
+    counts[places_in(entries["term"].combine_chunks(), np.array(names, str)), rows] = entries["count"].to_numpy()
     precisions = np.array([*lexicon.values(), *candidates.values()])
-    for chosen in _cover(texts, columns, counts["count"].to_numpy(), precisions, len(lexicon)):
+    for chosen in _cover(names, counts, precisions, len(lexicon)):
         lexicon[names[chosen]] = float(precisions[chosen])
     return lexicon
 
@@ -80,16 +83,28 @@ def _scored_terms(terms: DataFrame, toxic_texts: int, clean_texts: int) -> DataF
     return counts.withColumns({"precision": toxic_rate / (toxic_rate + clean_rate), "evidence": evidence})
 
 
-def _cover(texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, precisions: np.ndarray, given: int) -> list[int]:
-    """Choose terms until none explains enough, given how often each text holds each. The first ``given`` are taken."""
-    missing = np.full(texts.max(initial=-1) + 1, INSULTS_PER_TEXT)
-    is_free = np.arange(len(precisions)) >= given
-    chosen, newest = [], ~is_free[terms]
+def _cover(names: Sequence[str], counts: np.ndarray, precisions: np.ndarray, given: int) -> list[int]:
+    """Choose terms until none explains enough, from their counts per text. The first ``given`` are taken."""
+    missing = np.full(counts.shape[1], INSULTS_PER_TEXT, counts.dtype)
+
+    def take(term: int) -> None:
+        used = counts[term].copy()
+        np.maximum(missing - used, 0, out=missing)
+        # A word that is explained cannot be explained again through one of its stems.
+        related = [at for at, name in enumerate(names) if _includes(name, names[term]) or _includes(names[term], name)]
+        counts[related] = np.maximum(counts[related] - used, 0)
+
+    for seed in range(given):
+        take(seed)
+    chosen = []
     while True:
-        np.subtract.at(missing, texts[newest], counts[newest])
-        explained = np.bincount(terms, np.clip(missing[texts], 0, counts), len(precisions)) * is_free
+        explained = np.minimum(counts, missing).sum(axis=1)
         merit = np.where(explained > INSULTS_PER_TEXT, explained * (precisions - MIN_PRECISION), -1)
         if merit.max(initial=-1) < 0:
             return chosen
         chosen.append(int(merit.argmax()))
-        is_free[chosen[-1]], newest = False, terms == chosen[-1]
+        take(chosen[-1])
+
+
+def _includes(wide: str, narrow: str) -> bool:
+    return wide == narrow or (wide.endswith("*") and narrow.startswith(wide[:-1]))

@@ -67,7 +67,9 @@ class _Chain(NamedTuple):
 class LicenseIndex:
     """The automaton of some ``(label, text)``: names, which must occur whole, and notices, which may be damaged."""
 
-    def __init__(self, names: Sequence[tuple[str, str]] = LICENSE_NAMES, notices: Sequence[tuple[str, str]] = LICENSE_NOTICES):
+    def __init__(
+        self, names: Sequence[tuple[str, str]] = LICENSE_NAMES, notices: Sequence[tuple[str, str]] = LICENSE_NOTICES
+    ):
         self.labels, texts = zip(*names, *notices)
         self.name_count = len(names)
         words = _words(pa.array(texts))
@@ -92,11 +94,13 @@ class LicenseIndex:
                     else:
                         runs[template].append(run)
             mentions[row].sort()
-            notices[row] = _best_apart([found for template in runs for found in self._notices(template, runs[template])])
+            notices[row] = _best_apart(
+                [found for template in runs for found in self._notices(template, runs[template])]
+            )
         return words.counts(), mentions, notices
 
     def _stretches(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Yield ``(row, start, end)`` of the stretches worth streaming: no match spans two words that no template pairs."""
+        """Yield ``(row, start, end)`` of the stretches worth streaming: those whose word pairs some template has."""
         joined = np.zeros(len(hashes) + 1, bool)
         joined[1:-1] = places_in(ngram_hashes(hashes, 2), self.word_pairs) >= 0
         joined[words.bounds] = False
@@ -109,7 +113,9 @@ class LicenseIndex:
         for end, (matched, state) in enumerate(self.automaton.matching_statistics(tokens), offset + 1):
             for template, template_end, length in self.automaton.occurrences(state, matched, 2):
                 if length == self.sizes[template] or (length >= LONG_MATCH_WORDS and template >= self.name_count):
-                    by_start[template, end - length, template_end - length] = _Chain(length, end - length, end, template_end)
+                    by_start[
+                        template, end - length, template_end - length
+                    ] = _Chain(length, end - length, end, template_end)
         return ((template, run) for (template, _, _), run in by_start.items())
 
     def _notices(self, template: int, runs: list[_Chain]) -> Iterator[Notice]:

@@ -27,7 +27,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     content, number = unused_name(pieces, "content"), unused_name(pieces, "number")
     with Scratch(pieces.sparkSession) as scratch:
-        stored = scratch.store(pieces.withColumn(content, F.xxhash64(F.to_json(F.struct(*map(column, pieces.columns))))))
+        stored = scratch.store(
+            pieces.withColumn(content, F.xxhash64(F.to_json(F.struct(*map(column, pieces.columns)))))
+        )
         runs = plan_bins(dict(stored.groupBy("length").count().collect()), capacity)
         numbered = number_rows(stored, [F.col("length"), F.col(content)], number)
 

@@ -1,4 +1,4 @@
-"""Finding personal identifiers by bootstrapping from the well-formed ones, after Snowball (Agichtein and Gravano, 2000).
+"""Finding personal identifiers by bootstrapping from the well-formed ones (Agichtein and Gravano, 2000).
 
 A mention is any long number, address or code. Its patterns are the words around it together with its shape, such as
 ``me at <number>``. Mentions that pass a format's test are seeds. In the graph of patterns and values, a pattern
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import column, unused_name
 from spokehouse.llm.corpus import row_key, texts_of, whole_text
-from spokehouse.llm.expressions import all_matches, let
+from spokehouse.llm.expressions import all_matches
 from spokehouse.llm.identifiers import (
     has_a_format,
     kind_by_format,
@@ -68,7 +68,9 @@ def find_personal_data(docs: DataFrame, known: DataFrame | None = None, settings
     """
     text = F.col("text")
     found = F.struct(well_formed_spans(text).alias("well_formed"), _mentions(text).alias("mentions"))
-    scanned = texts_of(docs).select("doc_id", row_key().alias("row_key"), F.when(text.rlike(ANY_HINT), found).alias("found"))
+    scanned = texts_of(docs).select(
+        "doc_id", row_key().alias("row_key"), F.when(text.rlike(ANY_HINT), found).alias("found")
+    )
     rows = materialize(scanned)
 
     mentions = rows.select("row_key", F.inline("found.mentions"))
@@ -82,7 +84,9 @@ def find_personal_data(docs: DataFrame, known: DataFrame | None = None, settings
     return joined.select("doc_id", "well_formed", spans.alias("spans"), "row_key")
 
 
-def redact_personal_data(docs: DataFrame, known: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, known: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Return all rows and columns, with each span of :func:`find_personal_data` replaced by a marker like ``[EMAIL]``.
 
     A text without spans stays as it is, null included.
@@ -95,7 +99,9 @@ def redact_personal_data(docs: DataFrame, known: DataFrame | None = None, settin
     return joined.withColumn("text", redacted).select(*map(column, docs.columns))
 
 
-def discover_values(mentions: DataFrame, known: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def discover_values(
+    mentions: DataFrame, known: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> DataFrame:
     """Return ``(value, kind, confidence)`` for the ``known`` and discovered values of ``(value, patterns)`` rows."""
     spark = mentions.sparkSession
     given = empty_frame(spark, "value string, kind string") if known is None else known.dropna(subset=["value", "kind"])
@@ -127,7 +133,8 @@ def trusted_patterns(edges: DataFrame, values: DataFrame, settings: Bootstrap =
     """Return ``(pattern, kind, confidence)`` from distinct ``(pattern, value)`` and ``(value, kind, confidence)``."""
     # Decimals add up to the same total in any order, so a pattern at the threshold is judged alike in every run.
     support = F.sum(F.col("confidence").cast("decimal(7,6)")).alias("support")
-    tallies = lookup_join(edges, values, ["value"], "left").groupBy("pattern", "kind").agg(support, F.count("*").alias("n"))
+    judged = lookup_join(edges, values, ["value"], "left")
+    tallies = judged.groupBy("pattern", "kind").agg(support, F.count("*").alias("n"))
     leading = tallies.groupBy("pattern").agg(F.max(F.struct("support", "kind")).alias("best"), F.sum("n").alias("n"))
     confidence = F.col("best.support").cast("double") / (F.col("n") + settings.doubt)
     scored = leading.select("pattern", "best.kind", confidence.alias("confidence"))

@@ -112,9 +112,8 @@ def _repeats_lines(text: Column) -> Column:
 
 
 def _shouts(text: Column) -> Column:
-    return (1 - MAX_CAPITAL_SHARE) * _characters(text, r"\p{Lu}") > MAX_CAPITAL_SHARE * _characters(
-        text, r"\p{Ll}\p{Lo}"
-    )
+    capitals, others = _characters(text, r"\p{Lu}"), _characters(text, r"\p{Ll}\p{Lo}")
+    return (1 - MAX_CAPITAL_SHARE) * capitals > MAX_CAPITAL_SHARE * others
 
 
 def _lacks_letters(text: Column) -> Column:
@@ -156,7 +155,9 @@ class RuleEstimate:
         return self.rejection_rate / max(self.nanoseconds, 1.0)
 
 
-def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[RuleEstimate]:
+def plan_cascade(
+    docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = SAMPLE_ROWS
+) -> list[RuleEstimate]:
     """Time every rule on about ``sample_rows`` documents, and return them in the order that rejects soonest.
 
     Rules that reject nothing in the sample come last, the cheapest first.
@@ -186,7 +187,9 @@ def first_broken_rule(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample
     return let(whole_text(), lambda text: F.coalesce(*(F.when(rules[name](text), name) for name in order)))
 
 
-def keep_good_documents(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
     """Return the rows that break no rule, with all their columns. Null and empty texts are too short."""
     return docs.where(first_broken_rule(docs, rules, sample_rows).isNull())
 

@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import ROW_BYTES, bounds_of, from_lists, places_in, run_starts, slices, to_lists, value_counts
+from spokehouse.llm.batches import (
+    ROW_BYTES,
+    bounds_of,
+    from_lists,
+    places_in,
+    run_starts,
+    slices,
+    to_lists,
+    value_counts,
+)
 from spokehouse.llm.corpus import row_key, texts_of
 from spokehouse.llm.words import NON_SPACE, Words, ngram_hashes
 
@@ -86,7 +95,9 @@ def _shingle_sets(block: pa.Table, width: int) -> list[np.ndarray]:
     return sets
 
 
-def _messages(blocks: np.ndarray, buckets: np.ndarray, starts: np.ndarray, counters: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _messages(
+    blocks: np.ndarray, buckets: np.ndarray, starts: np.ndarray, counters: np.ndarray, counts: np.ndarray
+) -> pa.Table:
     """Pack counts into one row for each pair of block and bucket, whose entries begin at ``starts``."""
     bounds = np.append(starts, len(counters))
     counts = np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)

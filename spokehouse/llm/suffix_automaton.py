@@ -1,4 +1,4 @@
-"""A generalised suffix automaton (Blumer et al., 1985): the smallest machine that reads every substring of some sequences."""
+"""A generalised suffix automaton (Blumer et al., 1985), which reads every substring of some sequences."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ class SuffixAutomaton:
             yield length, state
 
     def occurrences(self, state: int, length: int, shortest: int) -> Iterator[tuple[int, int, int]]:
-        """Yield ``(sequence, end, length)`` wherever the sequences have ``shortest`` or more of a match's last tokens."""
+        """Yield ``(sequence, end, length)`` wherever ``shortest`` or more of a match's last tokens occur."""
         visited = None
         while length >= shortest:
             pending = [state]

@@ -75,7 +75,9 @@ class WordEncoder(TextEncoder):
         return [data[size * (before + 1) : size * after] for before, after in pairwise([-1, *markers, len(ids)])]
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, by_word: bool = False
+) -> DataFrame:
     """Return ``(doc_id, piece, start, length, ids)``, with the ids as little-endian unsigned 32-bit numbers.
 
     A document is its text's ids followed by ``end_id``, so a null or empty text is that id alone. Only a document

@@ -82,7 +82,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 
 def abusive_clauses(docs: DataFrame, insults: Mapping[str, float]) -> DataFrame:
     """Return ``(doc_id, n_words, clauses)``, listing each matched clause as ``(start, end, strength)`` in words."""
-    readings = {word: (symbol, 0.0) for symbol, words in WORD_CLASSES.items() if symbol != INSULT for word in words.split()}
+    readings = {
+        word: (symbol, 0.0) for symbol, words in WORD_CLASSES.items() if symbol != INSULT for word in words.split()
+    }
     readings |= {term: (INSULT, math.log(weight)) for term, weight in insults.items()}
     grammar = broadcast(docs.sparkSession, abuse_grammar())
 

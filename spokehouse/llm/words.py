@@ -24,7 +24,7 @@ CHUNK_MASKS = np.array([(1 << 8 * length) - 1 for length in range(CHUNK_BYTES +
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, as byte ranges of ``data``. Text ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``."""
+    """The words of several texts, as byte ranges of ``data``. ``bounds`` says where each text's begin."""
 
     data: np.ndarray
     in_word: np.ndarray

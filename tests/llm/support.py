@@ -49,7 +49,8 @@ def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns)).to_pylist()]
+    stored = pq.read_table(Path(folder, f"{table}.parquet"), columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def ascii_lower(text: str | None) -> str:

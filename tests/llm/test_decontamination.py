@@ -36,7 +36,9 @@ def test_sample_documents_with_short_periodic_and_repeated_items(spark, small_di
     items += [(1005, "ab " * 12), (1006, prose(7, "seven")), (1007, "?!"), (1008, None), (None, "uu vv"), items[2]]
     texts = [" ".join(long[:9]), "-".join(long[3:20]).upper(), " ".join(long[:10] + ["x"] + long[10:21]), "ab " * 40]
     texts += ["ab " * 9, "xx yy", "zz zq xx\nyy.zz", "ZQé", prose(7, "seven"), prose(6, "seven"), "uu vv"]
-    rows = [*stored_rows(small_dir, "documents", "doc_id", "text"), *enumerate(texts, 5000), *odd_rows(), (5001, texts[1])]
+    rows = [
+        *stored_rows(small_dir, "documents", "doc_id", "text"), *enumerate(texts, 5000), *odd_rows(), (5001, texts[1])
+    ]
     items += stored_rows(small_dir, "benchmark", "item_id", "text")
     found = queries.benchmark_contamination(spark, write_corpus(tmp_path, documents=rows, benchmark=items))
     assert_same_rows(found, leaks(rows, items))
@@ -54,7 +56,9 @@ def test_a_benchmark_too_large_to_broadcast_or_filter_loses_nothing(spark, as_if
 def test_an_edited_item_is_contained_but_a_scattered_one_is_not(spark):
     words = prose(60).split()
     edited = words[:30] + ["inserted"] + words[30:]
-    scattered = [word for start in range(0, 60, 15) for word in words[start : start + 19] + prose(40, start + 1).split()]
+    scattered = [
+        word for start in range(0, 60, 15) for word in words[start : start + 19] + prose(40, start + 1).split()
+    ]
     docs = documents(spark, [(1, " ".join(edited)), (2, " ".join(scattered)), (3, " ".join(words[:52]))])
     found = find_leaks(docs, frame(spark, [(7, " ".join(words))], ITEM_SCHEMA), window_words=None, min_percent=80)
     assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), [(1, 61, [7]), (2, 0, []), (3, 52, [7])])

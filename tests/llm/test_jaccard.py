@@ -93,7 +93,9 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = documents(spark, [(5, text), (5, text), (7, text + " more"), (None, text), (8, None), (9, None)])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text", "row_key"), [(5, text, "extra"), (8, None, "extra"), (9, None, "extra")])
+    assert_same_rows(
+        kept.select("doc_id", "text", "row_key"), [(5, text, "extra"), (8, None, "extra"), (9, None, "extra")]
+    )
 
 
 @given(st.sets(st.integers(0, 40), min_size=1), st.sets(st.integers(0, 40), max_size=8), st.integers(1, 100))

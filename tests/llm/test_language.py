@@ -32,7 +32,9 @@ def test_held_out_documents_are_identified_without_reading_their_labels(spark, m
     accuracy = np.mean([row.lang_pred == truth[row.doc_id] for row in tested])
     assert accuracy > 0.98
     assert np.mean([row.score for row in tested]) == pytest.approx(accuracy, abs=0.02)
-    without_letters = [(doc_id, 0.0) for doc_id, text, *_ in [*rows, *odd_rows()] if not any(map(str.isalpha, text or ""))]
+    without_letters = [
+        (doc_id, 0.0) for doc_id, text, *_ in [*rows, *odd_rows()] if not any(map(str.isalpha, text or ""))
+    ]
     assert_same_rows([(row.doc_id, row.score) for row in found if row.lang_pred == "und"], without_letters)
 
 

@@ -29,7 +29,9 @@ def test_matching_statistics_and_occurrences_equal_substring_search(templates, t
 
 
 def test_every_place_that_names_a_licence_is_counted(spark, medium_dir, tmp_path):
-    texts = ["CC-BY cc by cc\nBY", "the MIT", "License apache", "licenseé MIT Licenses", *NOTICES.values(), "cc by " * 5000]
+    texts = [
+        "CC-BY cc by cc\nBY", "the MIT", "License apache", "licenseé MIT Licenses", *NOTICES.values(), "cc by " * 5000
+    ]
     rows = [*stored_rows(medium_dir, "documents", "doc_id", "text"), *enumerate(texts, 5000), *odd_rows()]
     names, expected = [(label, alphanumeric_words(name)) for label, name in LICENSE_NAMES], []
     for doc_id, text in rows:
@@ -47,8 +49,12 @@ def test_runs_are_chained_across_edits_but_not_across_distance_or_out_of_order(s
     words = alphanumeric_words(NOTICES["mit"])
     runs = [" ".join(words[start : start + 9]) for start in range(0, len(words), 10)]
     texts = [f"{prose(7)} {' changed '.join(runs)} {prose(5)}", f" {prose(20)} ".join(runs), " x ".join(runs[::-1])]
-    found = dict(scan_licenses(documents(spark, enumerate([*texts, *NOTICES.values()]))).select("doc_id", "notices").collect())
+    found = dict(
+        scan_licenses(documents(spark, enumerate([*texts, *NOTICES.values()]))).select("doc_id", "notices").collect()
+    )
     kept = len(" ".join(runs).split())
     assert [tuple(notice) for notice in found[0]] == [(7, 7 + len(words), "mit", kept, kept / len(words))]
     assert found[1] == found[2] == []
-    assert [[(own.label, own.coverage) for own in found[3 + at]] for at in range(len(NOTICES))] == [[(label, 1)] for label in NOTICES]
+    assert [
+        [(own.label, own.coverage) for own in found[3 + at]] for at in range(len(NOTICES))
+    ] == [[(label, 1)] for label in NOTICES]

@@ -96,7 +96,9 @@ def test_the_manifest_has_the_tokenizers_own_ids_in_few_sequences(spark, small_d
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         for piece, start in enumerate(range(0, len(ids), 4096)):
-            expected.append((doc_id, piece, start, len(ids[start : start + 4096]), zlib.crc32(ids[start : start + 4096])))
+            expected.append(
+                (doc_id, piece, start, len(ids[start : start + 4096]), zlib.crc32(ids[start : start + 4096]))
+            )
     found = queries.packing_manifest(spark, write_corpus(tmp_path, documents=rows)).collect()
     assert_same_rows([row[:5] for row in found], expected)
     loads = gapless_loads([(row.sequence_id, row.offset, row.length) for row in found])
@@ -115,7 +117,9 @@ def test_documents_can_be_decoded_from_the_assembled_sequences(spark):
         for offset, length, doc_id, piece in sequence.pieces:
             pieces[doc_id][piece] = ids[offset : offset + length]
     decode = Tokenizer.from_file(path).decode
-    assert {doc_id: decode([token for at in sorted(own) for token in own[at]]) for doc_id, own in pieces.items()} == texts
+    assert {
+        doc_id: decode([token for at in sorted(own) for token in own[at]]) for doc_id, own in pieces.items()
+    } == texts
 
 
 @pytest.mark.parametrize("length", [None, 0, CAPACITY + 1])

@@ -43,7 +43,9 @@ def well_formed(text):
 
 def test_well_formed_identifiers_in_samples_and_in_random_fragments(spark, small_dir, tmp_path):
     rng = random.Random(3)
-    fragments = ["a", "_", "@", ".", "-", " ", "+", "😀", "é", "1", "0", "0255", "256", "b.c", "10.0.0", "(55)", "4242", "\n"]
+    fragments = [
+        "a", "_", "@", ".", "-", " ", "+", "😀", "é", "1", "0", "0255", "256", "b.c", "10.0.0", "(55)", "4242", "\n"
+    ]
     texts = ["".join(rng.choices(fragments, k=120)) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "+4242 4242 4242", "0" * 20, "😀 a@b.example " * 3000]
     rows = [*stored_rows(small_dir, "documents", "doc_id", "text"), *enumerate(texts, 5000), *odd_rows()]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from spokehouse.llm import queries
+from spokehouse.llm.__main__ import main
 from spokehouse.llm.corpus import read_table
 from spokehouse.sources.scratch import materialize
 from tests.llm.support import odd_rows, prose, write_corpus
@@ -56,4 +57,11 @@ def test_native_operators_run_no_python_on_the_executors(spark, small_dir, query
     with mock.patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__) as writes:
         result = query(spark, small_dir)
     for df in (result, *(call.args[1] for call in writes.call_args_list)):
-        assert not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", df._jdf.queryExecution().executedPlan().toString())
+        assert not re.search(
+            "Python|InArrow|Pandas|Cartesian|NestedLoop", df._jdf.queryExecution().executedPlan().toString()
+        )
+
+
+def test_the_command_line_stores_a_report(spark, small_dir, tmp_path):
+    main(["shard_manifest", small_dir, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == read_table(spark, small_dir, "documents").count()

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, final_plan
 def statistics(text):
     words, lines = spaced_words(text), [line for line in (text or "").split("\n") if spaced_words(line)]
     counts = Counter(windows(words, 8))
-    repeated = {start + step for start, window in enumerate(windows(words, 8)) if counts[window] > 1 for step in range(8)}
+    repeated = {
+        start + step for start, window in enumerate(windows(words, 8)) if counts[window] > 1 for step in range(8)
+    }
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
@@ -68,7 +70,9 @@ def test_a_rejected_document_meets_no_later_rule_and_nothing_is_shuffled(spark,
 
     rules = {"fragile": fragile, "short": lambda text: F.length(text) < 9}
     cascade = quality.first_broken_rule(documents(spark, [(1, "tiny")]), rules)
-    docs = spark.read.parquet(write_corpus(tmp_path, documents=[(1, "poison"), (2, "long enough")]) + "/documents.parquet")
+    docs = spark.read.parquet(
+        write_corpus(tmp_path, documents=[(1, "poison"), (2, "long enough")]) + "/documents.parquet"
+    )
     kept = docs.where(cascade.isNull()).select("doc_id")
     assert_same_rows(kept, [(2,)])
     assert "Exchange" not in final_plan(kept)

@@ -34,7 +34,9 @@ def test_the_manifest_fills_forty_shards_without_gaps(spark, tmp_path):
     rows = [*((number, prose(3, number % 7)) for number in range(100)), *odd_rows()]
     found = queries.shard_manifest(spark, write_corpus(tmp_path, documents=rows)).collect()
     contents = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert_same_rows([row[:4] for row in found], [(n, len(data) + 16, zlib.crc32(data), "rows") for n, data in contents])
+    assert_same_rows(
+        [row[:4] for row in found], [(n, len(data) + 16, zlib.crc32(data), "rows") for n, data in contents]
+    )
     assert sorted(row.slot * 40 + row.shard for row in found) == list(range(len(rows)))
     with duckdb.connect() as connection:
         connection.read_parquet(str(tmp_path / "documents.parquet")).create_view("documents")
@@ -49,7 +51,8 @@ def test_places_depend_on_the_seed_but_not_on_storage_and_files_follow_them(spar
 
     expected = places(documents(spark, rows), seed=1)
     assert places(documents(spark, rows), seed=2) != expected
-    write_shards(assign_shards(documents(spark, rows[::-1]).repartition(5).withColumn("slot", F.lit(9)), 3, 1), str(tmp_path / "out"))
+    rearranged = documents(spark, rows[::-1]).repartition(5).withColumn("slot", F.lit(9))
+    write_shards(assign_shards(rearranged, 3, seed=1), str(tmp_path / "out"))
     for shard in range(3):
         (path,) = (tmp_path / "out" / f"shard={shard}").glob("*.parquet")
         assert pq.read_table(path)["text"].to_pylist() == [text for own, *_, text in sorted(expected) if own == shard]

@@ -27,7 +27,8 @@ def outputs(machine, symbols):
             for written, state, weight in paths
             for arc in machine.arcs[state][symbol]
         ]
-    return [(written, weight + machine.final_weights[state]) for written, state, weight in paths if state in machine.final_weights]
+    final = machine.final_weights
+    return [(written, weight + final[state]) for written, state, weight in paths if state in final]
 
 
 @settings(deadline=None)
@@ -35,7 +36,9 @@ def outputs(machine, symbols):
 def test_the_composition_equals_running_the_machines_in_turn(symbols):
     readings = [(symbols, 0.0)]
     for machine in MACHINES:
-        readings = [(written, so_far + weight) for read, so_far in readings for written, weight in outputs(machine, read)]
+        readings = [
+            (written, so_far + weight) for read, so_far in readings for written, weight in outputs(machine, read)
+        ]
     best = max((weight for _, weight in readings), default=-math.inf)
     assert COMPOSED.best_weight([[(symbol, 0.0)] for symbol in symbols]) == pytest.approx(best)
 
@@ -78,5 +81,8 @@ def test_a_stem_is_learned_and_catches_a_form_that_was_never_labelled(spark):
     rows = [(number, prose(40, number) + f". zyxwv{prose(1, number)}" * 3 * (number < 12)) for number in range(80)]
     labels = frame(spark, [(number, int(number < 12)) for number in range(80)], "doc_id bigint, toxic int")
     model = fit_toxicity_model(documents(spark, rows), labels)
+    assert [term for term, weight in model.insults.items() if weight < 1] == ["zyxwv*"]
     tests = [(1, f"{prose(40, 'new')}. Zyxwvqq. Zyxwvrr."), (2, prose(40, 3))]
-    assert [row.score >= 0.7 for row in sorted(score_toxicity(documents(spark, tests), model).collect())] == [True, False]
+    assert [
+        row.score >= 0.7 for row in sorted(score_toxicity(documents(spark, tests), model).collect())
+    ] == [True, False]

@@ -47,14 +47,20 @@ def test_the_index_loses_no_match_even_when_it_is_not_broadcast(spark, as_if_hug
         return "".join(rng.choices(["a", "b", "ab", "7", ".", "-", *parts], k=length))
 
     rules = [urls.pattern_rule("block", rng.choice(["", "/"]) + text("*", "B", length=4)) for _ in range(60)]
-    rules += [urls.site_rule(rng.choice(["allow", "block"]), f"{text(length=1)}/{text('/', length=2)}") for _ in range(60)]
+    rules += [
+        urls.site_rule(rng.choice(["allow", "block"]), f"{text(length=1)}/{text('/', length=2)}") for _ in range(60)
+    ]
     addresses = [f"{text(length=6)}/{text('/', 'A', length=6)}" for _ in range(1500)]
 
     def winner(address):
-        fitting = [(rule.is_site, len(rule.name), rule.verdict, rule.name) for rule in rules if re.search(rule.regex, address)]
+        fitting = [
+            (rule.is_site, len(rule.name), rule.verdict, rule.name) for rule in rules if re.search(rule.regex, address)
+        ]
         return max(fitting, default=("allow", None))[-2:]
 
-    pages = frame(spark, [(number, f"x://{address}") for number, address in enumerate(addresses)], "page_id bigint, url string")
+    pages = frame(
+        spark, [(number, f"x://{address}") for number, address in enumerate(addresses)], "page_id bigint, url string"
+    )
     judged = urls.judge_urls(pages.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit(1))), urls.rule_table(spark, rules))
     expected = [(number, *winner(address)) for number, address in enumerate(addresses)]
     assert_same_rows(judged.select("page_id", "verdict", "rule"), expected)
