@@ -14,6 +14,7 @@ from spokehouse.privacy.protect import protect_table
 from spokehouse.privacy.roles import dataset_name, export_role_views
 from spokehouse.sources import files
 from spokehouse.sources.csv import csv_round_trip, csv_scan_any_encoding, with_types
+from spokehouse.sources.csv_rejects import Load, load_with_rejects
 from spokehouse.sources.parquet import parquet_export
 from spokehouse.sources.raw import read_raw
 from spokehouse.sources.scratch import folder_or_scratch
@@ -36,23 +37,38 @@ def read_customer_files(spark: SparkSession, csv_path: str) -> DataFrame:
     return with_types(text.withColumnsRenamed(CUSTOMER_HEADERS), CUSTOMER_TYPES)
 
 
+def load_customer_files(spark: SparkSession, csv_path: str, out_dir: str) -> Load:
+    """Load imperfect customer CSV files, setting aside the records with extra fields or a bad amount."""
+    return load_with_rejects(spark, csv_path, out_dir, dict.fromkeys(CUSTOMER_TYPES, "bad_amount"))
+
+
 def release_customer_file(
-    spark: SparkSession, csv_path: str, out_path: str, key: Key, drop_source: bool = False
+    spark: SparkSession, csv_path: str, out_path: str, key: Key, drop_source: bool = False, load_dir: str | None = None
 ) -> DataFrame:
     """Protect a customer CSV of any supported layout, write it as UTF-8 CSV, and return it read back.
 
     The output still holds the clear columns, for the administrators' view. Set ``drop_source`` for a
-    file that leaves their hands.
+    file that leaves their hands. A bad record stops the job, unless there is a ``load_dir`` in which
+    :func:`load_customer_files` can set it aside. That folder holds clear data.
     """
     require_key(key)
     files.require_apart(spark, csv_path, out_path)
-    customers = with_types(csv_scan_any_encoding(spark, csv_path), CUSTOMER_TYPES)
+    if load_dir is None:
+        customers = with_types(csv_scan_any_encoding(spark, csv_path), CUSTOMER_TYPES)
+    else:
+        files.require_apart(spark, load_dir, out_path)
+        customers = load_customer_files(spark, csv_path, load_dir).accepted.drop("outcome")
     return csv_round_trip(protect_table(customers, key, drop_source), out_path)
 
 
+def protected_customer_table(spark: SparkSession, raw_dir: str, key: Key) -> DataFrame:
+    """Protect the customer table for a CSV export, in which empty text cannot be told from null."""
+    return protect_table(empty_text_to_null(read_raw(spark, raw_dir, "customer_records")), key)
+
+
 def release_role_views(spark: SparkSession, raw_dir: str, key: Key, out_dir: str | None = None) -> DataFrame:
     """Export the protected customer table once per role and return all exports, null where hidden."""
-    protected = protect_table(empty_text_to_null(read_raw(spark, raw_dir, "customer_records")), key)
+    protected = protected_customer_table(spark, raw_dir, key)
     exports = export_role_views(protected, folder_or_scratch(spark, out_dir))
     named = {role: rows.withColumn("dataset", F.lit(dataset_name(role))) for role, rows in exports.items()}
     return union_labelled(named, "role_name").select("role_name", "dataset", *protected.columns)

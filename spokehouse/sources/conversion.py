@@ -37,14 +37,20 @@ def write_copies(df: DataFrame, out_dir: str, formats: Sequence[str] = ("csv", *
 
 
 def convert_csv(
-    spark: SparkSession, csv_path: str, out_dir: str, codecs: Sequence[str] = CODECS, missing: Sequence[str] = ()
+    spark: SparkSession,
+    csv_path: str,
+    out_dir: str,
+    codecs: Sequence[str] = CODECS,
+    missing: Sequence[str] = (),
+    schema: str | None = None,
+    multiline: bool | None = None,
 ) -> dict[str, StoredDataset]:
     """Convert a CSV dataset to one Parquet copy per codec, replacing earlier copies.
 
-    The CSV is read once for its types and once for the first copy, from which the others are made.
+    The other copies are made from the first. With ``schema`` and ``multiline``, the CSV is read only once.
     """
     files.require_apart(spark, csv_path, out_dir)
-    copies = write_copies(csv_scan(spark, csv_path, missing=missing), out_dir, codecs[:1])
+    copies = write_copies(csv_scan(spark, csv_path, schema, missing, multiline), out_dir, codecs[:1])
     return copies | write_copies(copies[codecs[0]].rows, out_dir, [name for name in codecs if name not in copies])
 
 

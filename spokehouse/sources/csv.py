@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.columns import column
-from spokehouse.operators.frames import union_all, union_labelled
+from spokehouse.operators.frames import union_labelled
 from spokehouse.session import run_concurrently
 from spokehouse.sources import files
-from spokehouse.sources.csv_files import read_by_encoding, read_utf8, read_whole_files
+from spokehouse.sources.csv_files import CsvFiles, read_own_export
 
 # Spark's defaults escape with a backslash, trim on writing and cut times to milliseconds.
 WRITE_OPTIONS = {
@@ -43,35 +43,43 @@ def csv_export(df: DataFrame, path: str) -> None:
 def csv_round_trip(df: DataFrame, path: str) -> DataFrame:
     """Export ``df`` and return the files read back with its types, each by one task as it was written."""
     csv_export(df, path)
-    return read_whole_files(df.sparkSession, path, df.schema)
+    return read_own_export(df.sparkSession, path, df.schema)
 
 
 def csv_scan(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, missing: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    missing: Sequence[str] = (),
+    multiline: bool | None = None,
+    line_end: str | None = None,
 ) -> DataFrame:
     """Read UTF-8 CSV. Without a schema, names come from the header and types from all the rows.
 
     Only an empty field is null, unless ``missing`` lists other texts, such as ``NA``, to ignore when
-    inferring types and to read as null.
+    inferring types and to read as null. Giving a ``schema``, and as ``multiline`` whether quoted fields
+    hold line breaks, each saves a pass over the files. If they do, naming the records' ``line_end`` saves
+    another, and lets files of any size be streamed.
     """
+    if schema is not None and missing:
+        raise ValueError("texts for missing values can be given only when types are inferred")
+    source = CsvFiles.open(spark, path, multiline, line_end)
     if schema is not None:
-        if missing:
-            raise ValueError("texts for missing values can be given only when types are inferred")
-        return read_utf8(spark, path, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    text = csv_scan_text(spark, path)
+        return source.table(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    text = source.table()
     if missing:
         text = text.withColumns({name: F.when(~column(name).isin(*missing), column(name)) for name in text.columns})
     return with_types(text, infer_types(text))
 
 
-def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan_text(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read UTF-8 CSV with every column as text, which keeps leading zeros."""
-    return read_utf8(spark, path, None)
+    return CsvFiles.open(spark, path, multiline).table()
 
 
-def csv_scan_columns(spark: SparkSession, path: str, cols: Sequence[str]) -> DataFrame:
+def csv_scan_columns(spark: SparkSession, path: str, cols: Sequence[str], multiline: bool | None = None) -> DataFrame:
     """Read only the named columns, inferring their types. The others are skipped unparsed."""
-    text = csv_scan_text(spark, path).select(*map(column, cols))
+    text = csv_scan_text(spark, path, multiline).select(*map(column, cols))
     return with_types(text, infer_types(text))
 
 
@@ -80,10 +88,7 @@ def csv_scan_any_encoding(spark: SparkSession, path: str, encoding_column: str |
 
     A file is Latin-1 unless all of it is valid UTF-8. ``encoding_column`` adds that verdict to each row.
     """
-    return union_all(
-        rows.withColumn(encoding_column, F.lit(encoding)) if encoding_column else rows
-        for encoding, rows in read_by_encoding(spark, path)
-    )
+    return CsvFiles.open_any_encoding(spark, path).table(encoding_column=encoding_column)
 
 
 def describe_datasets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:

@@ -1,231 +1,230 @@
-"""Choosing how each CSV file is read, so that no large file is left to one task.
+"""Opening CSV files. How they are read follows from what they hold, never from their size.
 
-Spark reads a file either whole, or split at line ends, which is wrong if a quoted field holds a line
-break. Ordinary files are read whole. Oversized ones are inspected, and split if no record spans lines.
-The largest are split in any case, at the price of a shuffle that puts such records together again.
+Spark splits a file between tasks at line ends, which is wrong if a quoted field holds a line break. Only datasets
+that have such fields are read a file to a task: streamed if they keep to one line end, and else held in the task's
+memory. Either way records may end in LF, CRLF or CR in any mix, and empty lines are not records.
 """
 
 from __future__ import annotations
 
 import csv
 import re
-from collections import defaultdict
 from collections.abc import Sequence
-from enum import IntEnum
-from typing import NamedTuple
-from urllib.parse import unquote
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spokehouse.functions.columns import quoted
-from spokehouse.operators.frames import union_all
+from spokehouse.functions.columns import column
+from spokehouse.operators.frames import with_columns_once
+from spokehouse.operators.joins import lookup_join
 from spokehouse.sources import files
+from spokehouse.sources.scratch import materialize
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
-# A row with too few or too many fields fails the read instead of shifting or losing values.
-PARSE_OPTIONS = {"escape": '"', "mode": "FAILFAST"}
+# A quote has a meaning only at the start of a field, so the one in 26" is ordinary text.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}")?+[^,\r\n]*+'
+RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
+ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
 
-# A file is oversized above twice its fair share of the cluster, and always above this many splits.
-MAX_SPLITS_READ_WHOLE = 8
+# Spark's line reader would skip such a line, although it is a record.
+ONLY_WHITE_SPACE = r"\A[\x00-\x20]++\z"
 
-BLANK_LINES = ["", "\r"]
+# The byte-order mark, and what it looks like when read as Latin-1.
+MARK = r"\A(?:\ufeff|\xef\xbb\xbf)"
 
-# A quote in the middle of a field, which is not standard CSV and makes quotes useless for counting.
-STRAY_QUOTE = r'[^,"\ufeff]"[^,"\r]'
+FILE, ENCODING, RAW_RECORD = "_csv_file", "_csv_encoding", "_csv_record"
 
 
-class Method(IntEnum):
-    """How a file is divided among tasks."""
-
-    WHOLE = 0
-    SPLIT = 1
-    SPLIT_AND_REJOINED = 2
-
-
-class Layout(NamedTuple):
-    """What files must have in common to be read together."""
+@dataclass(frozen=True)
+class CsvFiles:
+    """The files at a path, which share one header. ``encodings`` has each file's, if they differ."""
 
+    spark: SparkSession
+    path: str
+    header: list[str]
+    multiline: bool
     encoding: str = UTF_8
-    has_crlf: bool = False
-    method: Method = Method.WHOLE
-
-
-def read_utf8(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    """Read the UTF-8 files at ``path``, as text if there is no schema."""
-    files.require_input(spark, path)
-    size, header = files.total_bytes(spark, path), _first_line(spark, [path], UTF_8)
-    limit = _oversize_bytes(spark, size)
-    # Left to find Windows line ends by itself, Spark would also rewrite those inside quoted fields.
-    needs_inspection = F.lit(True) if header.endswith("\r") else F.col("_metadata.file_size") > limit
-    ordinary = _read(spark, [path], header, schema, Layout())
-    if size <= limit and not header.endswith("\r"):
-        return ordinary
-    groups = _inspect(_lines(spark, [path]).where(needs_inspection), F.lit(UTF_8), limit)
-    inspected = [_read(spark, paths, header, schema, layout) for layout, paths in groups.items()]
-    return union_all([ordinary.where(~needs_inspection), *inspected])
-
-
-def read_whole_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read UTF-8 files that are known to be of ordinary size, without inspecting them."""
-    return _spark_csv(spark, [path], schema, Layout(), check_headers=True)
-
-
-def read_by_encoding(spark: SparkSession, path: str) -> list[tuple[str, DataFrame]]:
-    """Read the files at ``path`` as text, in groups that each come with their encoding.
-
-    Spark replaces undecodable bytes without a word, so a first pass tests every line of every file.
-    """
-    files.require_input(spark, path)
-    encoding = F.when(F.bool_and(F.is_valid_utf8("value")), UTF_8).otherwise(LATIN_1)
-    groups = _inspect(_lines(spark, [path]), encoding, _oversize_bytes(spark, files.total_bytes(spark, path)))
-    if not groups:
-        raise ValueError(f"{path} holds no CSV file with a header")
-    return [
-        (layout.encoding, _read(spark, paths, _first_line(spark, paths[:1], layout.encoding), None, layout))
-        for layout, paths in groups.items()
-    ]
-
-
-def _oversize_bytes(spark: SparkSession, total_bytes: int) -> int:
-    fair_share = total_bytes // spark.sparkContext.defaultParallelism
-    return min(max(2 * fair_share, spark._jconf.filesOpenCostInBytes()), _max_whole_bytes(spark))
-
-
-def _max_whole_bytes(spark: SparkSession) -> int:
-    return MAX_SPLITS_READ_WHOLE * spark._jconf.filesMaxPartitionBytes()
-
-
-def _inspect(lines: DataFrame, encoding: Column, limit: int) -> dict[Layout, list[str]]:
-    """Group files by layout. Only one verdict per file comes back from the executors."""
-    line, size = F.col("value"), F.max("_metadata.file_size")
-    has_crlf = F.first(F.when(F.col("_metadata.file_block_start") == 0, line.endswith("\r")), ignorenulls=True)
-    odd_lines = F.count_if(_has_odd_quotes(line))
-    is_standard = (odd_lines % 2 == 0) & ~F.bool_or(line.contains('"') & line.rlike(STRAY_QUOTE))
-    is_worth_a_shuffle = size > _max_whole_bytes(lines.sparkSession)
-    method = (
-        F.when(size <= limit, Method.WHOLE.value)
-        .when(odd_lines == 0, Method.SPLIT.value)
-        .when(is_standard & is_worth_a_shuffle, Method.SPLIT_AND_REJOINED.value)
-        .otherwise(Method.WHOLE.value)
-    )
-    verdicts = lines.groupBy("_metadata.file_path").agg(encoding, has_crlf, method)
-    groups = defaultdict(list)
-    for file, charset, crlf, choice in sorted(verdicts.collect()):
-        groups[Layout(charset, crlf, Method(choice))].append(unquote(file))
-    return groups
-
-
-def _read(
-    spark: SparkSession, paths: Sequence[str], header: str, schema: StructType | None, layout: Layout
-) -> DataFrame:
-    names = next(csv.reader([header]))
-    if schema is None:
-        schema = _text_schema(names)
-    elif schema.names != _text_schema(names).names:
-        raise ValueError(f"the header does not conform to the schema: {names} against {schema.names}")
-    if layout.method is Method.SPLIT_AND_REJOINED:
-        return _parse(_records(_lines(spark, paths), layout.encoding), schema, names)
-    # Spark can check each file's header against the schema only if no name had to be changed.
-    return _spark_csv(spark, paths, schema, layout, check_headers=schema.names == names)
-
-
-def _spark_csv(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, layout: Layout, check_headers: bool
-) -> DataFrame:
-    is_whole = layout.method is Method.WHOLE
-    return spark.read.options(**PARSE_OPTIONS).csv(
-        list(map(_without_globbing, paths)),
-        schema=schema,
-        header=True,
-        encoding=layout.encoding,
-        multiLine=is_whole,
-        lineSep="\r\n" if layout.has_crlf else None if is_whole else "\n",
-        enforceSchema=not check_headers,
+    encodings: DataFrame | None = None
+    line_end: str | None = None
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, path: str, multiline: bool | None = None, line_end: str | None = None
+    ) -> CsvFiles:
+        """Open UTF-8 files. Whether records span lines, and if so their ``line_end``, is found out unless given."""
+        files.require_input(spark, path)
+        if multiline is None:
+            multiline = not _lines(spark, path).where(_defeats_line_reader()).isEmpty()
+        return cls(spark, path, _first_header(spark, path), multiline, line_end=line_end)
+
+    @classmethod
+    def open_any_encoding(cls, spark: SparkSession, path: str) -> CsvFiles:
+        """Open files that are each UTF-8 if all their bytes allow it, and else Latin-1.
+
+        Spark replaces undecodable bytes without a word, so a first pass tests every line of every file.
+        """
+        opened = cls.open(spark, path, multiline=False)
+        header = F.when(_may_be_header(), F.xxhash64(F.replace(_decoded_line(), F.lit('"'))))
+        verdicts = materialize(
+            _lines(spark, path)
+            .groupBy(F.col("_metadata.file_path").alias(FILE))
+            .agg(
+                F.when(F.bool_and(F.is_valid_utf8("value")), UTF_8).otherwise(LATIN_1).alias(ENCODING),
+                F.bool_or(_defeats_line_reader()).alias("multiline"),
+                F.first(header, ignorenulls=True).alias("header"),
+            )
+        )
+        multiline, headers_differ, encoding, other_encoding = verdicts.select(
+            F.bool_or("multiline"), F.min("header") != F.max("header"), F.min(ENCODING), F.max(ENCODING)
+        ).first()
+        if headers_differ:
+            raise ValueError(f"a header does not conform to the others in {path}")
+        if encoding == other_encoding:
+            return replace(opened, multiline=multiline, encoding=encoding)
+        # Latin-1 keeps every byte, so the values from UTF-8 files can be decoded afterwards.
+        return replace(opened, multiline=multiline, encoding=LATIN_1, encodings=verdicts.select(FILE, ENCODING))
+
+    @property
+    def names(self) -> list[str]:
+        """The column names. An empty or repeated one gets its position added."""
+        folded = [name.lower() for name in self.header]
+        return [
+            name if name and folded.index(folded[i]) == i else f"{name}_{i + 1}" for i, name in enumerate(self.header)
+        ]
+
+    def table(self, schema: StructType | None = None, encoding_column: str | None = None) -> DataFrame:
+        """Return the rows, as text unless there is a schema. A record with too few or many fields fails the read."""
+        if schema is not None and schema.names != self.names:
+            raise ValueError(f"the header does not conform to the schema: {self.header} against {schema.names}")
+        schema = _text_schema(self.names) if schema is None else schema
+        if not self.multiline:
+            rows = self.parsed_by_spark(schema)
+        elif line_end := self.line_end or self._only_line_end():
+            rows = replace(self, line_end=line_end).parsed_by_spark(schema)
+        else:
+            rows = _as_columns(self._fields_of_whole_files(), schema)
+        values = [self._decoded(column(name)).alias(name) for name in schema.names]
+        labels = [F.col(ENCODING).alias(encoding_column)] if encoding_column else []
+        return self._with_encoding(rows).select(*values, *labels)
+
+    def records(self) -> DataFrame:
+        """Return each record's ``fields`` as text, however many it has. An empty field is null.
+
+        If records span lines, each file must fit in a task's memory.
+        """
+        if self.multiline:
+            rows = self._fields_of_whole_files()
+        else:
+            parsed = self.parsed_by_spark(_text_schema([*self.names, RAW_RECORD]), mode="PERMISSIVE")
+            fields = F.coalesce(_fields(F.col(RAW_RECORD)), F.array(*map(column, self.names)))
+            rows = with_columns_once(parsed, {RAW_RECORD: fields}).select(FILE, F.col(RAW_RECORD).alias("fields"))
+        return self._with_encoding(rows).select(
+            F.transform("fields", lambda field: self._decoded(field)).alias("fields")
+        )
+
+    def parsed_by_spark(self, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
+        """Return the rows that Spark's own reader finds, each with the path of its file."""
+        reader = self.spark.read.options(escape='"', mode=mode, columnNameOfCorruptRecord=RAW_RECORD)
+        rows = reader.csv(
+            _without_globbing(self.path),
+            schema=schema,
+            header=True,
+            encoding=self.encoding,
+            multiLine=self.multiline,
+            # Left to find the line end by itself, the multi-line parser would also rewrite it inside quoted fields.
+            lineSep=self.line_end if self.multiline else None,
+            # Spark can check each file's header only if it reads the names exactly as the schema has them.
+            enforceSchema=self.names != self.header or self.encodings is not None,
+        )
+        return rows.withColumn(FILE, F.col("_metadata.file_path"))
+
+    def _only_line_end(self) -> str | None:
+        """Return LF or CRLF if the files have no other line break. Spark's multi-line parser takes just one kind."""
+        lines = _lines(self.spark, self.path, "\n")
+        if lines.where(F.col("value").contains("\r")).isEmpty():
+            return "\n"
+        return "\r\n" if lines.where(~F.col("value").rlike(r"\A[^\r]*+\r\z")).isEmpty() else None
+
+    def _fields_of_whole_files(self) -> DataFrame:
+        content = F.col("value") if self.encoding == UTF_8 else F.decode(F.col("value").cast("binary"), self.encoding)
+        records = F.regexp_extract_all(F.regexp_replace(content, MARK, ""), F.lit(RECORD), 0)
+        whole = self.spark.read.text(_without_globbing(self.path), wholetext=True)
+        numbered = whole.select(
+            F.col("_metadata.file_path").alias(FILE), F.posexplode(records).alias("place", "record")
+        )
+
+        header = F.array(*(F.lit(name or None).cast("string") for name in self.header))
+        is_row = (
+            F.when(F.col("place") > 0, True)
+            .when(F.lit(self.encodings is not None) | (_fields(F.col("record")) == header), False)
+            .otherwise(F.raise_error(F.concat(F.lit("a header does not conform to the others: "), FILE)))
+        )
+        return with_columns_once(numbered.where(is_row), {"fields": _fields(F.col("record"))}).select(FILE, "fields")
+
+    def _with_encoding(self, rows: DataFrame) -> DataFrame:
+        if self.encodings is None:
+            return rows.withColumn(ENCODING, F.lit(self.encoding))
+        return lookup_join(rows, self.encodings, [FILE])
+
+    def _decoded(self, value: Column) -> Column:
+        if self.encodings is None:
+            return value
+        return F.when(F.col(ENCODING) == UTF_8, F.encode(value, LATIN_1).cast("string")).otherwise(value)
+
+
+def read_own_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files that were just written with this schema, each by one task as it was written."""
+    return CsvFiles(spark, path, schema.names, multiline=True, line_end="\n").parsed_by_spark(schema).drop(FILE)
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, rf'(?s)\A"({QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), text).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})")), unquoted)
+
+
+def _as_columns(records: DataFrame, schema: StructType) -> DataFrame:
+    problem = F.concat(F.lit("a record has too few or too many fields in "), FILE)
+    checked = records.where(F.when(F.size("fields") == len(schema), True).otherwise(F.raise_error(problem)))
+    return checked.select(
+        FILE, *(F.get("fields", i).cast(own.dataType).alias(own.name) for i, own in enumerate(schema))
     )
 
 
-def _first_line(spark: SparkSession, paths: Sequence[str], encoding: str) -> str:
-    starts = _lines(spark, paths).where(F.col("_metadata.file_block_start") == 0)
-    first = starts.where(~F.col("value").isin(BLANK_LINES)).select(F.col("value").cast("binary")).first()
+def _first_header(spark: SparkSession, path: str) -> list[str]:
+    first = _lines(spark, path).where(_may_be_header()).select(_decoded_line()).first()
     if first is None:
-        raise ValueError(f"{paths[0]} holds no CSV file with a header")
-    return first[0].decode(encoding).removeprefix("\ufeff")
-
-
-def _text_schema(names: Sequence[str]) -> StructType:
-    """Return text columns of these names. An empty or repeated name gets its position added."""
-    folded = [name.lower() for name in names]
-    unique = [name if name and folded.index(folded[i]) == i else f"{name}_{i + 1}" for i, name in enumerate(names)]
-    return StructType([StructField(name, StringType()) for name in unique])
-
-
-def _records(lines: DataFrame, encoding: str) -> DataFrame:
-    """Turn lines into whole ``record`` texts, flagging each file's header.
-
-    A record that spans lines begins and ends with a line that has an odd number of quotes, so the
-    count of such lines so far tells which record a line belongs to. It is counted within each split
-    and added to the total of the splits before.
-    """
-    text = F.col("value") if encoding == UTF_8 else F.decode(F.col("value").cast("binary"), encoding)
-    numbered = lines.select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        text.alias("record"),
-        _has_odd_quotes(F.col("value")).cast("int").alias("odd"),
-    )
+        raise ValueError(f"{path} holds no CSV file with a header")
+    return next(csv.reader([first[0]]))
 
-    def odd_lines_before(partition: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.sum("odd").over(earlier)
 
-    splits = numbered.groupBy("file", "split").agg(F.sum("odd").alias("odd"))
-    splits = splits.select("file", "split", odd_lines_before(["file"], "split").alias("before_split"))
-    placed = (
-        numbered.withColumn("in_split", odd_lines_before(["file", "split"], "line"))
-        .join(splits, ["file", "split"])
-        .withColumn("before", F.zeroifnull("before_split") + F.zeroifnull("in_split"))
-    )
-    is_fragment = (F.col("odd") == 1) | (F.col("before") % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "record")))
-    rejoined = (
-        placed.where(is_fragment)
-        .groupBy("file", F.floor(F.col("before") / 2))
-        .agg(F.array_join(in_order["record"], "\n").alias("record"))
-        .select("record", F.lit(False).alias("is_header"))
-    )
-    is_header = (F.col("split") == 0) & F.col("in_split").isNull()
-    return placed.where(~is_fragment).select("record", is_header.alias("is_header")).union(rejoined)
+def _may_be_header() -> Column:
+    return (F.col("_metadata.file_block_start") == 0) & (F.col("value") != "")
 
 
-def _parse(records: DataFrame, schema: StructType, names: Sequence[str]) -> DataFrame:
-    """Split records into fields, skipping blank lines and failing on a header that is not ``names``."""
-    record = F.rtrim("record", F.lit("\r"))
+def _decoded_line() -> Column:
+    return F.coalesce(F.try_validate_utf8("value"), F.decode(F.col("value").cast("binary"), LATIN_1))
 
-    def fields(text: Column, columns: StructType) -> Column:
-        ddl = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in columns)
-        return F.from_csv(text, ddl, PARSE_OPTIONS)
 
-    found = fields(F.regexp_replace(record, r"\A\ufeff", ""), _text_schema(names))
-    is_row = (
-        F.when(~F.col("is_header"), ~F.col("record").isin(BLANK_LINES))
-        .when(found == F.struct(*(F.lit(name or None).cast("string") for name in names)), False)
-        .otherwise(F.raise_error(F.concat(F.lit("a header does not conform to the first one: "), record)))
-    )
-    return records.where(is_row).select(F.inline(F.array(fields(record, schema))))
+def _defeats_line_reader() -> Column:
+    line = F.col("value")
+    return (line.contains('"') & line.rlike(ENDS_INSIDE_QUOTES)) | ((line < "!") & line.rlike(ONLY_WHITE_SPACE))
 
 
-def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.text(list(map(_without_globbing, paths)), lineSep="\n")
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _has_odd_quotes(line: Column) -> Column:
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
-    return line.contains('"') & (quotes % 2 == 1)
+def _lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    return spark.read.text(_without_globbing(path), lineSep=line_end)
 
 
 def _without_globbing(path: str) -> str:

@@ -13,6 +13,8 @@ import pytest
 from spokehouse.session import temporary_settings
 from spokehouse.sources import conversion, exports
 from spokehouse.sources import csv as spark_csv
+from spokehouse.sources.csv_files import CsvFiles
+from spokehouse.sources.csv_rejects import load_with_rejects
 from spokehouse.sources.parquet import parquet_export, parquet_scan, parquet_scan_columns
 from tests.support import assert_same_rows, final_plan, frame, largest_task_share, rows_of
 
@@ -116,24 +118,59 @@ def test_each_file_is_decoded_by_its_own_content(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(
-    ("texts", "encoding", "line_end"),
-    [
-        (['a "b"', "é"], "utf-8", "\n"),
-        ([*HARD_TEXTS, "\n\n", "long\n" * 400, '"\n"'], "utf-8-sig", "\r\n"),
-        (["é\nà", "x", "n,text,again"], "latin-1", "\n"),
-    ],
-)
-def test_one_large_file_is_read_by_many_tasks_with_the_same_result(spark, tmp_path, texts, encoding, line_end):
-    rows = [(str(number), text, text) for number, text in enumerate(texts * (600 // len(texts)))]
+def written_by_python(texts, line_end):
     content = io.StringIO()
+    rows = [(number, text, text) for number, text in enumerate(texts * (300 // len(texts)))]
     csv.writer(content, lineterminator=line_end).writerows([("n", "text", "again"), *rows])
-    path = csv_folder(tmp_path, big=(content.getvalue() + line_end).encode(encoding))
-    assert_same_rows(spark_csv.csv_scan_any_encoding(spark, path), rows)
+    return content.getvalue() + line_end
+
+
+ODD_FILES = {
+    "plain": (written_by_python(['a "b"', "é"], "\n"), "utf-8"),
+    "line breaks, marked, CRLF": (
+        written_by_python([*HARD_TEXTS, "\n\n", "long\n" * 400, '"\n"'], "\r\n"), "utf-8-sig"
+    ),
+    "line breaks, Latin-1": (written_by_python(["é\nà", "x", "n,text,again"], "\n"), "latin-1"),
+    "line breaks, all CRLF": (written_by_python(["a\r\nb", "x"], "\r\n"), "utf-8"),
+    "line breaks, CR": (written_by_python(HARD_TEXTS, "\r"), "utf-8"),
+    "line breaks, mixed ends": ("n,text\n" + '1,"a\r\nb"\r\n2,b\r3,"c\rd"\n' * 200, "utf-8"),
+    "values of one space": ("only\n" + " \na\n" * 500, "utf-8"),
+    "inches": ("n,text\n" + '1,wheel 26"\n' * 201, "utf-8"),
+    "blank first line": ("\nn,text\n" + "1,a\n" * 500, "utf-8"),
+    "CR": ("n,text\r" + '1,"a,b"\r' * 300, "utf-8"),
+    "mixed ends": ("n,text\n" + "1,a\r\n2,b\n3,c\r\r" * 200, "utf-8"),
+}
+
+
+@pytest.mark.parametrize("name", ODD_FILES)
+def test_a_file_reads_as_in_python_however_it_is_split(spark, tmp_path, name):
+    content, encoding = ODD_FILES[name]
+    _header, *rows = filter(None, csv.reader(io.StringIO(content, newline="")))
+    path = csv_folder(tmp_path, data=content.encode(encoding))
+    scan = spark_csv.csv_scan_any_encoding if encoding == "latin-1" else spark_csv.csv_scan_text
+    assert_same_rows(scan(spark, path), rows)
     with temporary_settings(spark, TINY_SPLITS):
-        scanned = spark_csv.csv_scan_any_encoding(spark, path)
-        assert_same_rows(scanned, rows)
-        assert largest_task_share(scanned) < 0.4
+        source = CsvFiles.open_any_encoding(spark, path)
+        assert_same_rows(source.table(), rows)
+        assert_same_rows(source.records(), [(row,) for row in rows])
+        if not name.startswith(("line breaks", "values of")):
+            assert largest_task_share(source.table()) < 0.4
+
+
+def test_a_load_pads_short_records_and_sets_bad_ones_aside(spark, tmp_path):
+    source = csv_folder(tmp_path, a='id,town,amount\r01,"Évry",1.5\n\n02\r\n03,NA,"12,50"\n04,,x,,more\n05,"",\n')
+    for _ in range(2):
+        load = load_with_rejects(spark, source, str(tmp_path / "out"), {"amount": "bad_amount"})
+    assert_same_rows(load.accepted, [("01", "Évry", 1.5, "ok"), ("02", None, None, "padded"), ("05", None, None, "ok")])
+    assert_same_rows(
+        load.rejected,
+        [
+            ("03", "NA", None, "bad_amount", "12,50", ["03", "NA", "12,50"]),
+            ("04", None, None, "extra_fields", None, ["04", None, "x", None, "more"]),
+        ],
+    )
+    counts = [("ok", True, 2), ("padded", True, 1), ("bad_amount", False, 1), ("extra_fields", False, 1)]
+    assert_same_rows(load.counts(), counts)
 
 
 def test_large_and_small_files_mix_and_stray_quotes_join_nothing(spark, tmp_path):
