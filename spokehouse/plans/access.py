@@ -17,8 +17,8 @@ from spokehouse.operators.frames import count_by_group, union_labelled
 from spokehouse.plans.gold import GOLD_TABLE, GoldSource, open_gold
 from spokehouse.session import run_concurrently
 from spokehouse.sources import files
-from spokehouse.sources.parquet import parquet_export
-from spokehouse.sources.scratch import folder_or_scratch, materialize
+from spokehouse.sources.parquet import parquet_export, parquet_scan, parquet_withdraw
+from spokehouse.sources.scratch import Scratch, folder_or_scratch, materialize
 
 # Role, then granted table, then the SQL conditions of which a visible row must meet at least one.
 Grants = Mapping[str, Mapping[str, Sequence[str]]]
@@ -50,11 +50,36 @@ def publish_role_rows(
 ) -> dict[str, DataFrame]:
     """Write each role's rows to ``out_dir/<role>/<table>`` and return them read back.
 
-    If any role is refused the table, nothing is written.
+    If any role is refused the table, nothing is written. A role that has a dataset there from an
+    earlier run, but no grant now, is first left with an empty one.
     """
     views = {role: role_rows(tables, table, role, grants) for role in grants}
-    paths = {role: files.child(out_dir, files.plain_name(role), files.plain_name(table)) for role in grants}
-    return run_concurrently(tables[table].sparkSession, lambda role: parquet_export(views[role], paths[role]), views)
+    paths = {role: _dataset_path(out_dir, role, table) for role in grants}
+    spark = tables[table].sparkSession
+    for role in _roles_with_dataset(spark, out_dir, table) - grants.keys():
+        parquet_withdraw(spark, _dataset_path(out_dir, role, table))
+    return run_concurrently(spark, lambda role: parquet_export(views[role], paths[role]), views)
+
+
+def published_rows(spark: SparkSession, out_dir: str, table: str) -> dict[str, DataFrame]:
+    """Return every role's dataset of a table below ``out_dir``, whether or not the role still has a grant."""
+    roles = _roles_with_dataset(spark, out_dir, table)
+    paths = {role: _dataset_path(out_dir, role, table) for role in roles}
+    return {role: parquet_scan(spark, path) for role, path in paths.items() if files.holds_data(spark, path)}
+
+
+def read_as_role(spark: SparkSession, out_dir: str, table: str, role: str, grants: Grants = GOLD_GRANTS) -> DataFrame:
+    """Return a role's published dataset, or raise ``PermissionError`` if it has no grant, or no longer has."""
+    row_policies(grants, role, table)
+    return parquet_scan(spark, _dataset_path(out_dir, role, table))
+
+
+def publish_gold(
+    spark: SparkSession, source: GoldSource, out_dir: str, grants: Grants = GOLD_GRANTS
+) -> dict[str, DataFrame]:
+    """Build Gold once and publish each role's rows of it."""
+    with Scratch(spark) as scratch:
+        return publish_role_rows({GOLD_TABLE: scratch.store(open_gold(spark, source))}, GOLD_TABLE, out_dir, grants)
 
 
 def gold_for_role(
@@ -68,9 +93,7 @@ def gold_role_datasets(
     spark: SparkSession, source: GoldSource, out_dir: str | None = None, grants: Grants = GOLD_GRANTS
 ) -> DataFrame:
     """Publish Gold for every role and return all the published rows with their ``role_name``."""
-    gold = materialize(open_gold(spark, source))
-    published = publish_role_rows({GOLD_TABLE: gold}, GOLD_TABLE, folder_or_scratch(spark, out_dir), grants)
-    return union_labelled(published, "role_name")
+    return union_labelled(publish_gold(spark, source, folder_or_scratch(spark, out_dir), grants), "role_name")
 
 
 def role_visibility_audit(spark: SparkSession, source: GoldSource, grants: Grants = GOLD_GRANTS) -> DataFrame:
@@ -89,3 +112,11 @@ def _confirm_refusal(grants: Grants, role: str, table: str) -> None:
     except PermissionError:
         return
     raise ValueError(f"audit failed: role {role} is granted the restricted table {table}")
+
+
+def _dataset_path(out_dir: str, role: str, table: str) -> str:
+    return files.child(out_dir, files.plain_name(role), files.plain_name(table))
+
+
+def _roles_with_dataset(spark: SparkSession, out_dir: str, table: str) -> set[str]:
+    return {role for role in files.entries(spark, out_dir) if files.exists(spark, files.child(out_dir, role, table))}

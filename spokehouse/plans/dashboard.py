@@ -1,4 +1,4 @@
-"""The marketing dashboard's charts, all read from Gold."""
+"""The marketing dashboard's charts, which all show Gold's figures."""
 
 from __future__ import annotations
 
@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.numeric import quotient_to_hundredths
+from spokehouse.functions.temporal import date_of
 from spokehouse.operators.frames import preview
 from spokehouse.plans.gold import GOLD_KEYS, GoldSource, open_gold
+from spokehouse.plans.silver import open_silver
+from spokehouse.plans.star import weighted_trips
 
 
 def rentals_per_day(spark: SparkSession, source: GoldSource) -> DataFrame:
     """Return the total rentals of each day."""
-    return open_gold(spark, source).groupBy("rental_date").agg(F.sum("total_rentals").alias("total_rentals"))
+    return _rentals_by(spark, source, "rental_date")
 
 
 def top_cities(spark: SparkSession, source: GoldSource, k: int = 3) -> DataFrame:
     """Return the ``k`` cities with the most rentals. Ties go to the lower name."""
     order = [F.desc("total_rentals"), F.asc_nulls_last("city_name")]
-    totals = open_gold(spark, source).groupBy("city_name").agg(F.sum("total_rentals").alias("total_rentals"))
+    totals = _rentals_by(spark, source, "city_name")
     return totals.orderBy(*order).limit(k).select(F.row_number().over(Window.orderBy(*order)).alias("city_rank"), "*")
 
 
@@ -40,3 +43,12 @@ def avg_duration_by_city(spark: SparkSession, source: GoldSource) -> DataFrame:
 def gold_preview(spark: SparkSession, source: GoldSource, n: int = 10) -> DataFrame:
     """Return the first ``n`` Gold rows in key order, as a repeatable check after a build."""
     return preview(open_gold(spark, source), n, GOLD_KEYS)
+
+
+def _rentals_by(spark: SparkSession, source: GoldSource, key: str) -> DataFrame:
+    """Sum Gold's rentals by one of its keys. Without a built Gold, the trips are summed straight to that key."""
+    if isinstance(source, DataFrame):
+        return source.groupBy(key).agg(F.sum("total_rentals").alias("total_rentals"))
+    trips = weighted_trips(open_silver(spark, source), [key]).withColumn("rental_date", date_of("start_time"))
+    counted = F.when(F.col("id").isNotNull(), F.col("copies")).otherwise(0)
+    return trips.groupBy(key).agg(F.sum(counted).alias("total_rentals"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokehouse.functions.numeric import quotient_to_hundredths
 from spokehouse.functions.temporal import MICROS_PER_MINUTE, date_of, micros_between
+from spokehouse.operators.skew import Profile
 from spokehouse.plans.silver import Silver, Source, open_silver
 from spokehouse.plans.star import Dimensions, counted_dimensions, weigh
 
@@ -24,7 +26,9 @@ GoldSource = Source | DataFrame
 
 def open_gold(spark: SparkSession, source: GoldSource) -> DataFrame:
     """Return the Gold table of ``source``."""
-    return source if isinstance(source, DataFrame) else build_gold(open_silver(spark, source))
+    if isinstance(source, DataFrame):
+        return source.select(*StructType.fromDDL(GOLD_SCHEMA).names)
+    return build_gold(open_silver(spark, source))
 
 
 def build_gold(silver: Silver, trips: DataFrame | None = None) -> DataFrame:
@@ -33,12 +37,16 @@ def build_gold(silver: Silver, trips: DataFrame | None = None) -> DataFrame:
     Groups are by name, not id, and null is a name of its own. ``unique_users`` is exact and cannot be
     added up across rows.
     """
-    trips, profile = (silver.trips, silver.trip_profile) if trips is None else (trips, trips)
-    facts = gold_facts(trips, counted_dimensions(silver, GOLD_LABELS), profile)
+    trips, profile = (silver.trips, silver.hot_trip_keys) if trips is None else (trips, trips)
+    return aggregate_facts(gold_facts(trips, counted_dimensions(silver, GOLD_LABELS), profile))
+
+
+def aggregate_facts(facts: DataFrame) -> DataFrame:
+    """Return the Gold rows of some :func:`gold_facts`."""
     return facts.groupBy(*GOLD_KEYS).agg(*rental_measures(), F.count_distinct("user_id").alias("unique_users"))
 
 
-def gold_facts(trips: DataFrame, dimensions: Dimensions, profile: DataFrame) -> DataFrame:
+def gold_facts(trips: DataFrame, dimensions: Dimensions, profile: Profile) -> DataFrame:
     """Return the matched trips, narrowed before the joins to what Gold needs of them."""
     narrow = trips.select(
         "bike_id",

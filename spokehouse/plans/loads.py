@@ -11,9 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.temporal import date_of
 from spokehouse.plans.access import GOLD_GRANTS, Grants, publish_role_rows, row_policies
 from spokehouse.plans.gold import GOLD_TABLE, build_gold
-from spokehouse.plans.silver import SILVER_TABLES, Silver, Source, clean_table, open_silver
+from spokehouse.plans.silver import SILVER_TABLES, TRIP_DAY, TRIPS_TABLE, Silver, Source, clean_table, open_silver
 from spokehouse.session import run_concurrently
 from spokehouse.sources import files
 from spokehouse.sources.catalog import Database, count_tables, rebuild_layer
@@ -26,37 +27,45 @@ def refresh_warehouse(
     database: Database,
     publish_dir: str | None = None,
     grants: Grants = GOLD_GRANTS,
+    by_day: bool = True,
 ) -> DataFrame:
     """Rebuild ``database`` from the raw tables and return each table's layer and row count.
 
     Inputs are checked before the target is touched. Gold is built from the stored Silver tables, and
     the role datasets are published last, by default in the database's ``published`` folder. Every
-    step replaces its output, so a run that stopped can simply be started again.
+    step replaces its output, so a run that stopped can simply be started again. ``by_day`` stores
+    the trips and Gold in a folder per day, which lets a date filter skip the others.
     """
     for role in grants:
         row_policies(grants, role, GOLD_TABLE)
     if publish_dir is not None:
         files.require_apart(spark, raw_dir, publish_dir)
-    silver = rebuild_silver(spark, raw_dir, database)
-    gold = database.write(GOLD_TABLE, build_gold(silver))
+    silver = rebuild_silver(spark, raw_dir, database, by_day)
+    gold = database.write(GOLD_TABLE, build_gold(silver), ["rental_date"] if by_day else [])
     publish_dir = publish_dir or files.child(database.create(), "published")
     publish_role_rows({GOLD_TABLE: gold}, GOLD_TABLE, publish_dir, grants)
     return _load_report(database)
 
 
-def rebuild_silver(spark: SparkSession, raw_dir: str, database: Database) -> Silver:
+def rebuild_silver(spark: SparkSession, raw_dir: str, database: Database, by_day: bool = False) -> Silver:
     """Check the raw tables, empty ``database`` and store every Silver table in it."""
     raw = RawTables(spark, raw_dir)
     tables = [table for table in SILVER_TABLES if table != LEGACY_SUMMARY or table in raw]
     raw.check(sorted({name for table in tables for name in SILVER_TABLES[table][1]}))
     files.require_apart(spark, raw_dir, database.create())
-    stored = rebuild_layer(database, {table: clean_table(raw, table) for table in tables})
-    return Silver(stored.__getitem__)
+    cleaned = {table: clean_table(raw, table) for table in tables}
+    if by_day:
+        cleaned[TRIPS_TABLE] = cleaned[TRIPS_TABLE].withColumn(TRIP_DAY, date_of("start_time"))
+    stored = rebuild_layer(database, cleaned, [TRIP_DAY])
+    return Silver(lambda table: stored[table].drop(TRIP_DAY))
 
 
 def warehouse_full_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Rehearse :func:`refresh_warehouse` in a scratch database, to vet a delivery before it goes live."""
-    return refresh_warehouse(spark, raw_dir, Database.scratch(spark))
+    """Rehearse :func:`refresh_warehouse` in a scratch database, to vet a delivery before it goes live.
+
+    Nothing will query that database by date, so its tables are not split by day.
+    """
+    return refresh_warehouse(spark, raw_dir, Database.scratch(spark), by_day=False)
 
 
 def silver_refresh(spark: SparkSession, raw_dir: str, database: Database | None = None) -> DataFrame:

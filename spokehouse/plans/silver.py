@@ -7,14 +7,15 @@ duplicates; in every other table repeated rows and ids stay.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.temporal import is_valid_span, parse_time
+from spokehouse.functions.temporal import date_of, is_valid_span, parse_time
 from spokehouse.operators import cleaning as ops
+from spokehouse.operators.skew import HotKeys
 from spokehouse.sources.catalog import Database
 from spokehouse.sources.raw import RawTables
 
@@ -28,6 +29,11 @@ UNKNOWN = "unknown"
 UNKNOWN_REGION = "Region Inconnue"
 DEFAULT_SUBSCRIPTION = "Standard"
 
+TRIPS_TABLE = "bikes_rentals"
+
+# The column by which a warehouse may split its trips into folders. Queries do not see it.
+TRIP_DAY = "start_day"
+
 TRIP_IDS = [
     ("rental_id", "id"),
     "bike_id",
@@ -233,15 +239,31 @@ class Silver:
         """The cheapest frame in which to look for the trips' hot keys."""
         return self.trips if self._raw is None else profile_rentals(self._raw["bike_rentals"])
 
+    @cached_property
+    def hot_trip_keys(self) -> HotKeys:
+        """The hot bikes, riders and start stations, found in one pass the first time that a join needs any."""
+        return HotKeys(self.trip_profile, ["bike_id", "user_id", "station_start_id"])
+
     @classmethod
     def from_raw(cls, raw: Mapping[str, DataFrame]) -> Silver:
         """Clean the raw tables as part of each query."""
         return cls(lambda name: clean_table(raw, name), raw)
 
     @classmethod
-    def stored(cls, database: Database) -> Silver:
-        """Read the tables of a built warehouse, which saves every later job the cleaning."""
-        return cls(database.attach)
+    def stored(cls, database: Database, days: tuple[date, date] | None = None) -> Silver:
+        """Read the tables of a built warehouse, which saves every later job the cleaning.
+
+        With ``days``, only the trips that start from the first to the last of them are read.
+        """
+
+        def open_table(name: str) -> DataFrame:
+            table = database.open(name)
+            if days and name == TRIPS_TABLE:
+                day = F.col(TRIP_DAY) if TRIP_DAY in table.columns else date_of("start_time")
+                table = table.where(day.between(*days))
+            return table.drop(TRIP_DAY)
+
+        return cls(open_table)
 
 
 # What an analysis reads: the folder of the raw tables, or a Silver layer that is already open.

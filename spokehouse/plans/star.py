@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import count_by_group
 from spokehouse.operators.joins import lookup_join
+from spokehouse.operators.skew import HotKeys, Profile
 from spokehouse.plans.silver import Silver, Source, open_silver
 
 ATTRIBUTES = ["bike_type", "station_name", "city_id", "city_name", "region", "birthdate", "subscription_type"]
@@ -24,7 +25,7 @@ Dimensions = Mapping[str, DataFrame]
 def enrich_rentals(spark: SparkSession, source: Source) -> DataFrame:
     """Return the wide table for analysts: one row per trip and combination of matching dimension rows."""
     silver = open_silver(spark, source)
-    return _look_up(silver.trips, _dimensions(silver), silver.trip_profile).select(*silver.trips.columns, *ATTRIBUTES)
+    return _look_up(silver.trips, _dimensions(silver), silver.hot_trip_keys).select(*silver.trips.columns, *ATTRIBUTES)
 
 
 def weighted_trips(silver: Silver, attributes: Sequence[str]) -> DataFrame:
@@ -33,7 +34,16 @@ def weighted_trips(silver: Silver, attributes: Sequence[str]) -> DataFrame:
     Aggregates should start here rather than from :func:`enrich_rentals`. Dimension rows that agree on
     the attributes are counted before the join, so repeats multiply a number and not the trips.
     """
-    return weigh(silver.trips, counted_dimensions(silver, attributes), silver.trip_profile)
+    return weigh(silver.trips, counted_dimensions(silver, attributes), silver.hot_trip_keys)
+
+
+def matched_trips(silver: Silver) -> DataFrame:
+    """Return each trip that reaches the wide table exactly once, with its number of rows there as ``copies``."""
+    counted = dict(counted_dimensions(silver, []))
+    for key, parent in (("station_start_id", "city_id"), ("user_id", "sub_id")):
+        rows = F.sum(F.col(f"{key}_rows") * F.col(f"{parent}_rows")).alias(f"{key}_rows")
+        counted[key] = lookup_join(counted[key], counted.pop(parent), [parent]).groupBy(key).agg(rows)
+    return weigh(silver.trips, counted, silver.hot_trip_keys)
 
 
 def counted_dimensions(silver: Silver, attributes: Sequence[str]) -> Dimensions:
@@ -46,7 +56,7 @@ def counted_dimensions(silver: Silver, attributes: Sequence[str]) -> Dimensions:
     }
 
 
-def weigh(trips: DataFrame, counted: Dimensions, profile: DataFrame) -> DataFrame:
+def weigh(trips: DataFrame, counted: Dimensions, profile: Profile) -> DataFrame:
     """Match trips, or a stream of them, to :func:`counted_dimensions`. ``profile`` shows their hot keys."""
     counts = [f"{key}_rows" for key in counted]
     return _look_up(trips, counted, profile).withColumn("copies", F.expr(" * ".join(counts))).drop(*counts)
@@ -68,7 +78,9 @@ def _dimensions(silver: Silver) -> Dimensions:
     }
 
 
-def _look_up(trips: DataFrame, dimensions: Dimensions, profile: DataFrame) -> DataFrame:
+def _look_up(trips: DataFrame, dimensions: Dimensions, profile: Profile) -> DataFrame:
+    if isinstance(profile, DataFrame):
+        profile = HotKeys(profile, [key for key in dimensions if key in profile.columns])
     for key, table in dimensions.items():
         trips = lookup_join(trips, table, [key], profile=profile if key in profile.columns else None)
     return trips

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators.cleaning import select_rename
-from spokehouse.operators.frames import preview
+from spokehouse.operators.frames import empty_frame, preview
 from spokehouse.privacy.protect import PHONE_COLUMNS
 from spokehouse.session import run_concurrently
 from spokehouse.sources import files
-from spokehouse.sources.csv import csv_round_trip
+from spokehouse.sources.csv import csv_export, csv_round_trip, csv_scan_text
+from spokehouse.sources.parquet import WITHDRAWN_SCHEMA
 
 ALL_COLUMNS = ("*",)
 MARKETING_ROLE = "Analyste_Marketing"
@@ -63,9 +64,36 @@ def export_role_views(
 
     An unknown role stops the job before anything is written, and a failed export fails it. ``df`` is
     not cached: each export reads only its own columns, and no clear copy is left on the executors.
+    An earlier export for a role that the policy no longer has is first emptied.
     """
     views = {role: role_columns(df, role, policy) for role in (policy if roles is None else roles)}
     paths = {role: files.child(out_dir, dataset_name(role)) for role in views}
     if len(set(paths.values())) < len(paths):
         raise ValueError("two roles would share one export folder")
-    return run_concurrently(df.sparkSession, lambda role: csv_round_trip(views[role], paths[role]), views)
+    spark = df.sparkSession
+    for name in _exported_names(spark, out_dir) - set(map(dataset_name, policy)):
+        csv_export(empty_frame(spark, WITHDRAWN_SCHEMA), files.child(out_dir, name))
+    return run_concurrently(spark, lambda role: csv_round_trip(views[role], paths[role]), views)
+
+
+def exported_views(spark: SparkSession, out_dir: str, policy: ColumnPolicy = CUSTOMER_POLICY) -> dict[str, DataFrame]:
+    """Return every export below ``out_dir`` as text. A role that the policy lacks is spelled as in its folder."""
+    roles = {dataset_name(role): role for role in policy}
+    return {
+        roles.get(name, name.removeprefix(DATASET_PREFIX)): csv_scan_text(spark, files.child(out_dir, name))
+        for name in _exported_names(spark, out_dir)
+        if files.holds_data(spark, files.child(out_dir, name))
+    }
+
+
+def read_view_as_role(
+    spark: SparkSession, out_dir: str, role: str, policy: ColumnPolicy = CUSTOMER_POLICY
+) -> DataFrame:
+    """Return a role's export as text, or raise ``PermissionError`` if the policy does not have the role."""
+    if role not in policy:
+        raise PermissionError(f"role {role} may not read the customer table")
+    return csv_scan_text(spark, files.child(out_dir, dataset_name(role)))
+
+
+def _exported_names(spark: SparkSession, out_dir: str) -> set[str]:
+    return {name for name in files.entries(spark, out_dir) if name.startswith(DATASET_PREFIX)}

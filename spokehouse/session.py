@@ -27,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A write into many folders costs per folder rather than per row, so it should use every core however small it is.
+MANY_FOLDERS_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import atexit
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from urllib.parse import unquote
 
@@ -12,18 +13,23 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.columns import quoted
+from spokehouse.functions.columns import column, quoted
 from spokehouse.operators.frames import empty_frame, union_all
-from spokehouse.session import run_concurrently
+from spokehouse.session import MANY_FOLDERS_SETTINGS, run_concurrently, temporary_settings
 from spokehouse.sources import files
+from spokehouse.sources.parquet import parquet_withdraw
 from spokehouse.sources.scratch import Scratch
 
+GENERATION_FILE = "_generation"
+STAMPS_FOLDER = "_tables"
+
 
 class Database:
     """A catalog database whose tables are Parquet folders under its location.
 
     Tables are registered as external, so a new session with an empty catalog can write over an
-    earlier run's folders or :meth:`attach` to them. Nothing is created until it is needed.
+    earlier run's folders or :meth:`open` them. The folder itself records which tables are current:
+    each finished table is stamped with the database's generation, which :meth:`clear` renews.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -68,29 +74,52 @@ class Database:
         """Return a stored table."""
         return self.spark.table(self._qualified(table))
 
-    def write(self, table: str, df: DataFrame) -> DataFrame:
+    def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` in place of the table's earlier contents and return it read back."""
-        path = files.child(self.create(), table)
+        path = files.child(self.create(), files.plain_name(table))
         files.require_replaceable(self.spark, path)
-        df.write.saveAsTable(self._qualified(table), format="parquet", mode="overwrite", path=path)
-        return self.read(table)
-
-    def attach(self, table: str, path: str | None = None) -> DataFrame:
+        files.write_text(self.spark, self._stamp(table), "unfinished")
+        writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+        with temporary_settings(self.spark, MANY_FOLDERS_SETTINGS if partition_by else {}):
+            writer.saveAsTable(self._qualified(table), format="parquet", mode="overwrite", path=path)
+        files.write_text(self.spark, self._stamp(table), self._generation())
+        return self.read(table).select(*map(column, df.columns))
+
+    def open(self, table: str) -> DataFrame:
+        """Return a table that was completely stored since the last :meth:`clear`, even by another session."""
+        stamp = self._stamp(table)
+        if not files.exists(self.spark, stamp) or files.read_text(self.spark, stamp) != self._generation():
+            raise FileNotFoundError(f"database {self.name} holds no finished table {table}")
+        return self.attach(table, files.child(self.create(), table))
+
+    def attach(self, table: str, path: str) -> DataFrame:
         """Register existing Parquet files as a table, without copying them, unless the name is taken."""
-        folder = self.create()
+        self.create()
         if not self.spark.catalog.tableExists(self._qualified(table)):
-            place = files.absolute(self.spark, path or files.child(folder, table))
+            place = files.absolute(self.spark, path)
             files.require_input(self.spark, place)
             self.spark.catalog.createTable(self._qualified(table), path=place, source="parquet")
+            if any("=" in name for name in files.entries(self.spark, place)):
+                self.spark.catalog.recoverPartitions(self._qualified(table))
         return self.read(table)
 
     def clear(self) -> None:
-        """Drop every view and table from the catalog. The database's folder is left alone."""
-        self.create()
+        """Withdraw all tables in one step, drop every view and table, and empty the tables that were written here."""
+        folder = self.create()
+        files.write_text(self.spark, files.child(folder, GENERATION_FILE), uuid.uuid4().hex)
         for view in self._names("VIEWS"):
             self.spark.sql(f"DROP VIEW IF EXISTS {self._qualified(view)}")
         for table in self.tables():
             self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+        written = files.entries(self.spark, files.child(folder, STAMPS_FOLDER))
+        run_concurrently(self.spark, lambda table: parquet_withdraw(self.spark, files.child(folder, table)), written)
+
+    def _generation(self) -> str:
+        path = files.child(self.create(), GENERATION_FILE)
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else "first"
+
+    def _stamp(self, table: str) -> str:
+        return files.child(self.create(), STAMPS_FOLDER, files.plain_name(table))
 
     def _names(self, kind: str) -> set[str]:
         listing = self.spark.sql(f"SHOW {kind} IN {quoted(self.name)}").collect()
@@ -100,10 +129,16 @@ class Database:
         return f"{quoted(self.name)}.{quoted(table)}"
 
 
-def rebuild_layer(database: Database, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Empty ``database``, store each frame under its name, and return the stored tables."""
+def rebuild_layer(
+    database: Database, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """Empty ``database`` and store each frame under its name, split by those of ``partition_by`` that it has."""
+
+    def store(name: str) -> DataFrame:
+        return database.write(name, tables[name], [key for key in partition_by if key in tables[name].columns])
+
     database.clear()
-    return run_concurrently(database.spark, lambda name: database.write(name, tables[name]), tables)
+    return run_concurrently(database.spark, store, tables)
 
 
 def count_tables(spark: SparkSession, databases: Mapping[str, Database]) -> DataFrame:

@@ -49,6 +49,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Return whether a folder has any data file, which it may not if a write to it was stopped."""
+    return any(name.startswith("part-") for name in entries(spark, folder))
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Return the size of the files at or below ``path``."""
     file_system, location = locate(spark, path)
@@ -65,16 +70,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small metadata file that appears whole or not at all, and never replaces another."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small metadata file."""
     file_system, location = locate(spark, path)
-    draft = location.suffix(".draft")
-    stream = file_system.create(draft, True)
+    stream = file_system.create(location, True)
     try:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small metadata file that appears whole or not at all, and never replaces another."""
+    write_text(spark, f"{path}.draft", text)
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(location.suffix(".draft"), location):
         raise FileExistsError(f"{path} was published by another writer")
 
 

@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.columns import column
+from spokehouse.operators.frames import empty_frame
 from spokehouse.sources import files
 
+# All that is left of a dataset that was taken back: no rows, and none of its columns.
+WITHDRAWN_SCHEMA = "withdrawn boolean"
+
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a whole Parquet dataset in any codec."""
@@ -27,3 +31,8 @@ def parquet_export(df: DataFrame, path: str, codec: str | None = None) -> DataFr
     files.require_replaceable(spark, path)
     df.write.parquet(path, mode="overwrite", compression=codec)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def parquet_withdraw(spark: SparkSession, path: str) -> None:
+    """Replace an earlier export by one without rows."""
+    parquet_export(empty_frame(spark, WITHDRAWN_SCHEMA), path)

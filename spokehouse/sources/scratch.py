@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +20,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Return a private folder for sessions that run on this machine alone. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="spokehouse-", ignore_cleanup_errors=True)
 
 
 class Scratch:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import uuid
 from datetime import date
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.analytics.fleet import most_used_bikes
 from spokehouse.crosscheck import crosscheck_sql
+from spokehouse.operators import skew
 from spokehouse.plans import access, dashboard, loads
 from spokehouse.plans.gold import GOLD_SCHEMA, GOLD_TABLE, open_gold
 from spokehouse.plans.silver import Silver
@@ -82,6 +84,50 @@ def test_full_refresh_recovers_from_a_stop_and_leaves_nothing_old(spark, awkward
     assert_matches_sql(from_storage, awkward_dir, crosscheck_sql("most_used_bikes"))
 
 
+def test_a_new_catalog_sees_nothing_from_before_a_refresh(spark, database, tmp_path, monkeypatch):
+    def reopened():
+        return Database(spark, f"warehouse_{uuid.uuid4().hex}", database.create())
+
+    for table in ("stale", GOLD_TABLE):
+        database.write(table, spark.range(7))
+    assert Silver.stored(reopened()).table("stale").count() == 7
+    monkeypatch.setattr(loads, "build_gold", lambda _: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        loads.refresh_warehouse(spark, write_raw(tmp_path / "raw", {}), reopened())
+    for table in ("stale", GOLD_TABLE):
+        assert spark.read.parquet(f"{database.create()}/{table}").count() == 0
+        for catalog in (database, reopened()):
+            with pytest.raises(FileNotFoundError):
+                Silver.stored(catalog).table(table)
+
+
+def test_date_filters_skip_the_other_days_of_trips_and_gold(spark, database, tmp_path):
+    later = (2, 1, 1, 1, None, "2024-01-02", "2024-01-03")
+    loads.refresh_warehouse(
+        spark, write_raw(tmp_path / "raw", DIMENSIONS | {"bike_rentals": [rental(), later]}), database
+    )
+    trips = Silver.stored(database, days=(GOLD_GROUP[0], GOLD_GROUP[0])).trips
+    gold = open_gold(spark, database.open(GOLD_TABLE)).where("rental_date = '2024-01-01'")
+    assert [trip.id for trip in trips.collect()] == [1]
+    assert rows_of(gold) == [(*GOLD_GROUP, 1, 2.0, 1)]
+    assert all("PartitionFilters: [isnotnull" in final_plan(table) for table in (trips, gold))
+
+
+def test_gold_looks_for_all_its_hot_keys_in_one_pass(spark, small_dir, as_if_huge):
+    with mock.patch.object(skew, "_pieces_per_key", wraps=skew._pieces_per_key) as profile:
+        open_gold(spark, small_dir)
+    passes = [call.args[1] for call in profile.call_args_list if "start_time" in call.args[0].columns]
+    assert passes == [[["bike_id"], ["user_id"], ["station_start_id"]]]
+
+
+@pytest.mark.parametrize("chart", [dashboard.top_cities, dashboard.rentals_per_day])
+def test_totals_from_raw_tables_never_shuffle_at_golds_grain(spark, small_dir, chart):
+    shuffles = [
+        line for line in final_plan(chart(spark, small_dir)).splitlines() if "Exchange hashpartitioning" in line
+    ]
+    assert shuffles and not any("bike_type" in line for line in shuffles)
+
+
 def test_full_refresh_checks_its_input_before_touching_the_target(spark, database, tmp_path):
     raw_dir = write_raw(tmp_path / "raw", {})
     pq.write_table(arrow_table([], "city_id string, city_name string"), tmp_path / "raw" / "cities.parquet")
@@ -150,3 +196,14 @@ def test_the_audit_fails_when_a_role_can_read_personal_data(spark):
     grants = {"marketing_user": {GOLD_TABLE: ["true"], "user_accounts": []}}
     with pytest.raises(ValueError, match="audit failed"):
         access.role_visibility_audit(spark, gold_of_cities(spark), grants)
+
+
+def test_a_role_that_loses_its_grant_loses_its_rows(spark, tmp_path):
+    gold = gold_of_cities(spark, ("Lyon", 9), ("Évry", 5))
+    access.publish_gold(spark, gold, str(tmp_path))
+    grants = {"marketing_user": {GOLD_TABLE: ["city_name <> 'Lyon'"]}}
+    access.publish_gold(spark, gold, str(tmp_path), grants)
+    left = {role: rows.count() for role, rows in access.published_rows(spark, str(tmp_path), GOLD_TABLE).items()}
+    assert left == {"marketing_user": 1, "manager_lyon": 0}
+    with pytest.raises(PermissionError):
+        access.read_as_role(spark, str(tmp_path), GOLD_TABLE, "manager_lyon", grants)
