@@ -21,14 +21,14 @@ class IncrementalGold:
     """A stored Gold table in which each delivery rebuilds only the days on which its trips start.
 
     A touched day is rebuilt from all its trips so far, because ``unique_users`` cannot be added to.
-    Gold is small and stored by month, so the other days of a touched month are copied, not computed.
+    Gold is stored by day, so the files of the other days stay as they are.
     """
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Silver):
         self.dimensions = dimensions
         self.log = DeliveryLog(spark, files.child(folder, "trips"), f"{TRIP_SCHEMA}, month date", ["month"])
         self.table = VersionedTable(
-            spark, files.child(folder, "gold"), f"{GOLD_SCHEMA}, last_delivery int", by_period("rental_date", "month")
+            spark, files.child(folder, "gold"), f"{GOLD_SCHEMA}, last_delivery int", by_period("rental_date", "day")
         )
 
     def apply(self, delivery: int, trips: DataFrame) -> None:
@@ -48,7 +48,7 @@ class IncrementalGold:
         affected = logged.where(is_near & is_touched)
         latest = affected.groupBy("rental_date").agg(F.max("delivery").alias("last_delivery"))
         rebuilt = build_gold(self.dimensions, affected).join(latest, "rental_date")
-        self.table.replace(months, self.table.read(months).where(~is_touched).unionByName(rebuilt))
+        self.table.replace(set(days), rebuilt)
 
     def read(self) -> DataFrame:
         """Return Gold, with the number of the last delivery that touched each day."""

@@ -19,9 +19,13 @@ class DeliveryLog:
         self.schema = f"{schema}, delivery int"
         self.partition_by = list(partition_by)
 
+    def holds(self, delivery: int) -> bool:
+        """Return whether a delivery is completely stored."""
+        return files.exists(self.spark, self._marker(delivery))
+
     def add(self, delivery: int, rows: DataFrame) -> bool:
         """Store a delivery over any unfinished attempt. Returns false, doing nothing, if it is complete."""
-        if files.exists(self.spark, self._marker(delivery)):
+        if self.holds(delivery):
             return False
         files.require_replaceable(self.spark, self._folder(delivery))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -1,44 +1,37 @@
 """A partitioned Parquet table that merges can update safely.
 
-Overwriting partitions in place deletes them before the new files are there, so a merge that stops
-midway would lose the very rows it needs to start again. Here a merge writes the partitions it
-changes to a new folder, then publishes a small numbered file that says which folders hold each
-partition. Readers see the table either before or after a merge. There must be one writer at a time.
+Overwriting a partition in place removes it before its new files are there, so a merge that stopped midway would
+lose the very rows it needs to start again. Here each partition has a few folders that are used in turn. A merge
+overwrites the next one, then publishes a small numbered file that names each partition's live folder. Readers see
+the table either before or after a merge. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokehouse.functions.temporal import date_of, month_of
 from spokehouse.operators.frames import empty_frame
+from spokehouse.session import MANY_FOLDERS_SETTINGS, temporary_settings
 from spokehouse.sources import files
 from spokehouse.sources.scratch import Scratch
 
-# Replaced files stay for this many further merges, for queries that are still reading them.
-RETAINED_VERSIONS = 10
+# The folders per partition, and so the most copies of it on disk. A query may outlast one merge fewer than this.
+SLOTS = 3
 
-# Appending to a partition this many times makes it due for compaction.
-MAX_FOLDERS_PER_PARTITION = 64
-
-PARTITION_PREFIX = "partition="
-MAX_ID_PARTITIONS = 4096
-
-Reduction = Callable[[DataFrame], DataFrame]
+# Runs of ids wrap around after this many partitions, so that scattered ids cannot make a folder each.
+MAX_ID_PARTITIONS = 1 << 20
 
 
 class Partitioning(NamedTuple):
-    """How a table is split: a description that is stored with it, and an expression that is never null."""
+    """How a table is split: a description that is stored with it, and an expression that gives plain folder names."""
 
     label: str
     value: Column
@@ -59,12 +52,12 @@ def by_period(name: str, period: str) -> Partitioning:
 
 @dataclass
 class Version:
-    """A published state of the table: the folders of each partition, and the batch that led to it."""
+    """A published state of the table: each partition's live slot, and the batch that led to it."""
 
     partitioning: str
     number: int = 0
     batch: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    slots: dict[str, int] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -76,15 +69,16 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema)
         self._label = partitioning.label
         self._partition = partitioning.value.cast("string")
-        self._written: set[str] = set()
-        self._replaced: deque[set[str]] = deque()
         self._latest: Version | None = None
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Return the current rows, of all partitions or only of those given."""
-        folders = self.version().folders
-        names = folders if partitions is None else folders.keys() & set(partitions)
-        return self._read_folders([folder for name in names for folder in folders[name]])
+        slots = self.version().slots
+        names = sorted(slots if partitions is None else slots.keys() & set(partitions))
+        if not names:
+            return empty_frame(self.spark, self.schema)
+        paths = [files.child(self.path, "data", f"partition={name}", f"slot={slots[name]}") for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Return the partitions that ``rows`` fall in."""
@@ -94,58 +88,41 @@ class VersionedTable:
         """Return whether ``batch`` was the last one merged, as when a stream repeats it after a crash."""
         return batch is not None and self.version().batch == batch
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: str | None = None
+    def upsert(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        batch: str | None = None,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda _stored, changes: changes,
     ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``."""
+        """Replace the stored rows that have the ``keys`` of a change by ``combine(those rows, changes)``.
+
+        The keys must decide the partition, and null is a key like any other.
+        """
         with Scratch(self.spark) as scratch:
             # A repeated batch is computed too: a stateful stream saves its state only when it is read.
             changes = scratch.store(changes)
-            if not self.holds_batch(batch):
-                touched = self.partitions_of(changes)
-                self.replace(touched, combine(self.read(touched), changes), batch)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-        """Insert ``rows``, replacing stored rows with equal ``keys``. The keys must decide the partition."""
-
-        def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = stored.join(new, [stored[key].eqNullSafe(new[key]) for key in keys], "left_anti")
-            return kept.unionByName(new)
-
-        self.merge(rows, overwrite, batch)
+            if self.holds_batch(batch):
+                return
+            touched = self.partitions_of(changes)
+            stored, changed = self.read(touched), changes.select(F.struct(*keys).alias("_key"))
+            kept, affected = (stored.join(changed, F.struct(*keys) == F.col("_key"), how) for how in ("anti", "semi"))
+            self.replace(touched, kept.unionByName(combine(affected, changes)), batch)
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the contents of ``partitions`` in one step, leaving the other partitions alone."""
         if not partitions:
             return
         current = self.version()
-        written = self._write(rows)
-        strays = written.keys() - set(partitions)
-        if strays:
+        following = {name: (slot + 1) % SLOTS for name, slot in current.slots.items()}
+        written = self._write(rows, following)
+        if strays := written - set(partitions):
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
-        kept = {name: folders for name, folders in current.folders.items() if name not in partitions}
-        self._publish(current, kept | {name: [folder] for name, folder in written.items()}, batch)
-
-    def append(self, changes: DataFrame, reduce: Reduction, batch: str | None = None) -> None:
-        """Add ``changes`` beside the stored rows, for tables too large to rewrite with every batch.
-
-        ``reduce`` turns the accumulated changes of a partition into its current rows. It is applied
-        by :meth:`read_reduced`, and for good once a partition has gathered many folders.
-        """
-        current = self.version()
-        written = self._write(reduce(changes))
-        extended = {name: [*current.folders.get(name, []), folder] for name, folder in written.items()}
-        self._publish(current, current.folders | extended, batch)
-        crowded = [name for name, folders in extended.items() if len(folders) > MAX_FOLDERS_PER_PARTITION]
-        if crowded:
-            self.replace(crowded, reduce(self.read(crowded)), batch)
-
-    def read_reduced(self, reduce: Reduction) -> DataFrame:
-        """Return the current rows of an appended table. Partitions in one folder are read as they are."""
-        partitions = self.version().folders.values()
-        settled = [folders[0] for folders in partitions if len(folders) == 1]
-        pending = [folder for folders in partitions if len(folders) > 1 for folder in folders]
-        return self._read_folders(settled).unionByName(reduce(self._read_folders(pending)))
+        slots = {name: slot for name, slot in current.slots.items() if name not in partitions}
+        version = Version(
+            self._label, current.number + 1, batch, slots | {name: following.get(name, 0) for name in written}
+        )
+        files.publish_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
 
     def version(self) -> Version:
         """Return the latest published version."""
@@ -159,37 +136,23 @@ class VersionedTable:
             raise ValueError(f"{self.path} is partitioned as '{self._latest.partitioning}', not as '{self._label}'")
         return self._latest
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        paths = [files.child(self.path, folder) for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-
-    def _publish(self, current: Version, folders: dict[str, list[str]], batch: str | None) -> None:
-        following = Version(self._label, current.number + 1, batch, folders)
-        files.publish_text(self.spark, self._version_path(following.number), json.dumps(asdict(following)))
-        before, after = (set(chain.from_iterable(version.folders.values())) for version in (current, following))
-        self._written |= after - before
-        self._retire(before - after)
-
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        labelled = rows.select(*self.schema.names, self._partition.alias("partition"))
-        labelled.hint("rebalance", "partition").write.parquet(files.child(self.path, folder), partitionBy="partition")
-        return {
-            name.removeprefix(PARTITION_PREFIX): files.child(folder, name)
-            for name in files.entries(self.spark, files.child(self.path, folder))
-            if name.startswith(PARTITION_PREFIX)
-        }
-
-    def _retire(self, folders: set[str]) -> None:
-        """Remove long-replaced folders, but only those that this object wrote itself."""
-        self._replaced.append(folders & self._written)
-        self._written -= folders
-        while len(self._replaced) > RETAINED_VERSIONS:
-            for folder in self._replaced.popleft():
-                file_system, location = files.locate(self.spark, files.child(self.path, folder))
-                file_system.delete(location, True)
+    def _write(self, rows: DataFrame, slots: Mapping[str, int]) -> set[str]:
+        """Overwrite the given slot of each partition that has rows, or slot 0 of a new one, and return their names."""
+        slot = F.lit(0)
+        for number in set(slots.values()) - {0}:
+            names = ", ".join(f"'{name}'" for name, own in slots.items() if own == number)
+            slot = F.when(F.expr(f"`partition` IN ({names})"), number).otherwise(slot)
+        written = Observation()
+        placed = (
+            rows.select(*self.schema.names, self._partition.alias("partition"))
+            .hint("rebalance", "partition")
+            .observe(written, F.collect_set("partition").alias("partitions"))
+            .withColumn("slot", slot)
+        )
+        with temporary_settings(rows.sparkSession, MANY_FOLDERS_SETTINGS):
+            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("partition", "slot").parquet(files.child(self.path, "data"))
+        return set(written.get["partitions"])
 
     def _load(self, number: int) -> Version:
         return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))

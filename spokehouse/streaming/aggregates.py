@@ -25,22 +25,24 @@ class LiveGold(LiveTable):
     only show which riders and bikes are hot.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, silver: Silver):
+    def __init__(self, spark: SparkSession, folder: str, silver: Silver, period: str = "day"):
         super().__init__(spark, folder)
         self.silver = silver
-        self.table = VersionedTable(spark, self.path("gold"), GOLD_SCHEMA, by_period("rental_date", "month"))
+        self.table = VersionedTable(spark, self.path("gold"), GOLD_SCHEMA, by_period("rental_date", period))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         dimensions = counted_dimensions(self.silver, GOLD_LABELS)
         copied = run_concurrently(self.spark, lambda key: materialize(dimensions[key]), dimensions)
         rider_keys = [*GOLD_KEYS, "user_id"]
         changes = (
-            with_batch_time(gold_facts(clean_rentals(rentals), copied, self.silver.trip_profile))
+            with_batch_time(gold_facts(clean_rentals(rentals), copied, self.silver.hot_trip_keys))
             .groupingSets([GOLD_KEYS, rider_keys], *rider_keys)
             .agg(*rental_measures(), is_first_sighting().alias("is_first"))
         )
-        writer = changes.writeStream.outputMode("update")
-        return {"gold": writer.foreachBatch(lambda rows, batch: self.table.merge(rows, _updated_gold, str(batch)))}
+        return {"gold": changes.writeStream.outputMode("update").foreachBatch(self._merge)}
+
+    def _merge(self, changes: DataFrame, batch: int) -> None:
+        self.table.upsert(changes, GOLD_KEYS, str(batch), _updated_gold)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -67,10 +69,12 @@ class LiveStationDepartures(LiveTable):
         "departures bigint, mean_minutes double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, length: str = "60 minutes", slide: str = "15 minutes"):
+    def __init__(
+        self, spark: SparkSession, folder: str, length: str = "1 hour", slide: str = "15 minutes", period: str = "day"
+    ):
         super().__init__(spark, folder)
         self.window = F.window("start_time", length, slide)
-        self.table = VersionedTable(spark, self.path("departures"), self.SCHEMA, by_period("window_start", "month"))
+        self.table = VersionedTable(spark, self.path("departures"), self.SCHEMA, by_period("window_start", period))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         windows = (

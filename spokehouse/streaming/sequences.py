@@ -2,11 +2,12 @@
 
 Spark's session windows and stream-stream joins would send a whole account to one task, and the
 kiosks' shared account is very large. Here the stored table is the state instead: each batch looks up
-the stored rows that lie near its own in time, and appends only what changes.
+the stored rows that lie near its own in time, and rewrites only the days that change.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,38 +15,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.analytics.riders import LOGIN_TO_TRIP
-from spokehouse.functions.temporal import interval, time_slot
+from spokehouse.functions.temporal import date_of, interval, month_of, time_slot
 from spokehouse.operators.cleaning import require_not_null
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import asof_join, lookup_join
 from spokehouse.plans.silver import clean_rentals, clean_sessions
 from spokehouse.sources.scratch import Scratch
-from spokehouse.sources.versioned import VersionedTable, by_period
+from spokehouse.sources.versioned import Partitioning, VersionedTable, by_period
 from spokehouse.streaming.live import LiveTable
 
 # The longest break after which a trip still continues a journey.
 JOURNEY_BREAK = timedelta(minutes=15)
 
+# Longer journeys are rare and stored apart, so that all others are found within this time after they start.
+LONG_JOURNEY = timedelta(days=1)
+LONG_PREFIX = "long-"
+
 
 class LiveJourneys(LiveTable):
-    """Each rider's back-to-back trips chained into journeys. A late trip can join two journeys into one."""
+    """Each rider's back-to-back trips chained into journeys. A late trip can join two journeys into one.
+
+    Journeys are stored by the day on which they end, and long ones by that month.
+    """
 
-    # A journey is stored with sign 1, and again with sign -1 once a longer one has absorbed it.
     SCHEMA = (
-        "user_id bigint, journey_start timestamp_ntz, journey_end timestamp_ntz, trips bigint, "
-        "riding_minutes double, sign bigint"
+        "user_id bigint, journey_start timestamp_ntz, journey_end timestamp_ntz, trips bigint, riding_minutes double"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, max_break: timedelta = JOURNEY_BREAK, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, max_break: timedelta = JOURNEY_BREAK, period: str = "day"):
         super().__init__(spark, folder)
         self.max_break = max_break
-        self.table = VersionedTable(spark, self.path("journeys"), self.SCHEMA, by_period("journey_start", period))
+        self._period_of = date_of if period == "day" else month_of
+        usual = by_period("journey_end", period)
+        is_long = F.col("journey_end") - F.col("journey_start") > interval(LONG_JOURNEY)
+        apart = F.concat(F.lit(LONG_PREFIX), month_of("journey_end").cast("string"))
+        name = F.when(is_long, apart).otherwise(usual.value.cast("string"))
+        self.table = VersionedTable(spark, self.path("journeys"), self.SCHEMA, Partitioning(usual.label, name))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"journeys": single_trip_journeys(clean_rentals(rentals)).writeStream.foreachBatch(self._merge)}
 
     def read(self) -> DataFrame:
-        return self.table.read_reduced(_cancel_out).drop("sign")
+        return self.table.read()
 
     def _merge(self, arrived: DataFrame, batch: int) -> None:
         if self.table.holds_batch(str(batch)):
@@ -53,30 +64,30 @@ class LiveJourneys(LiveTable):
         with Scratch(self.spark) as scratch:
             new = scratch.store(chain_journeys(arrived, self.max_break))
             nearby = scratch.store(self._stored_near(new))
-            merged = chain_journeys(union_all([new, nearby]), self.max_break)
-            changes = union_all([merged.withColumn("sign", F.lit(1)), nearby.withColumn("sign", F.lit(-1))])
-            self.table.append(changes, _cancel_out, str(batch))
+            merged = scratch.store(chain_journeys(union_all([new, nearby]), self.max_break))
+            touched = self.table.partitions_of(union_all([merged, nearby]))
+            kept = self.table.read(touched).join(nearby, ["user_id", "journey_start"], "left_anti")
+            self.table.replace(touched, union_all([kept, merged]), str(batch))
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
         """Return the stored journeys that the same rider's new ones could extend, however long they are."""
         pause = interval(self.max_break)
-        reach = [(F.min("journey_start") - pause).alias("earliest"), (F.max("journey_end") + pause).alias("latest")]
-        # As a literal, the batch's earliest time lets Parquet skip the row groups of old journeys.
-        earliest = new.select(reach[0].cast("string")).first()[0]
-        stored = self.table.read().where(F.col("journey_end") >= F.lit(earliest).cast("timestamp_ntz"))
+        earliest, latest = F.col("journey_start") - pause, F.col("journey_end") + pause
+        reach = new.groupBy("user_id").agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
         return (
-            lookup_join(stored, new.groupBy("user_id").agg(*reach), ["user_id"])
+            lookup_join(self.table.read(self._partitions_between(new, earliest, latest)), reach, ["user_id"])
             .where((F.col("journey_end") >= F.col("earliest")) & (F.col("journey_start") <= F.col("latest")))
-            .transform(_cancel_out)
+            .select(*new.columns)
         )
 
-
-def _cancel_out(changes: DataFrame) -> DataFrame:
-    return (
-        changes.groupBy("user_id", "journey_start", "journey_end", "trips")
-        .agg(F.max("riding_minutes").alias("riding_minutes"), F.sum("sign").alias("sign"))
-        .where(F.col("sign") != 0)
-    )
+    def _partitions_between(self, new: DataFrame, earliest: Column, latest: Column) -> set[str]:
+        """Return the partitions that can hold a journey which ends from ``earliest`` on and starts by ``latest``."""
+        first, last = (self._period_of(time).cast("string") for time in (earliest, latest + interval(LONG_JOURNEY)))
+        spans = new.groupBy(first).agg(F.max(last)).collect()
+        names = sorted(self.table.version().slots)
+        usual = {name for start, end in spans for name in names[bisect_left(names, start) : bisect_right(names, end)]}
+        long = names[bisect_left(names, LONG_PREFIX + min(spans)[0][:-3]) :] if spans else []
+        return usual.union(long)
 
 
 def single_trip_journeys(trips: DataFrame) -> DataFrame:
@@ -128,7 +139,7 @@ class LiveConversions(LiveTable):
     # A row without a device is a trip start.
     SCHEMA = "user_id bigint, time timestamp_ntz, device_type string, first_trip_start timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, folder: str, within: timedelta = LOGIN_TO_TRIP, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = LOGIN_TO_TRIP, period: str = "day"):
         super().__init__(spark, folder)
         if not timedelta(seconds=1) <= within <= timedelta(days=1):
             raise ValueError("a login can convert for between a second and a day")
@@ -144,7 +155,7 @@ class LiveConversions(LiveTable):
         return {"events": events.writeStream.foreachBatch(self._merge)}
 
     def read(self) -> DataFrame:
-        logins = require_not_null(self.table.read_reduced(_earliest_trips), ["device_type", "first_trip_start"])
+        logins = require_not_null(self.table.read(), ["device_type", "first_trip_start"])
         return logins.withColumnRenamed("time", "login_time")
 
     def _merge(self, arrived: DataFrame, batch: int) -> None:
@@ -159,7 +170,8 @@ class LiveConversions(LiveTable):
                 events.where(is_login), starts, ["user_id"], "time", "first_trip_start", self.within, forward=True
             )
             changes = union_all([new, matched.where(F.col("first_trip_start").isNotNull())])
-            self.table.append(changes, _earliest_trips, str(batch))
+            latest = changes.groupBy(*new.columns).agg(F.min("first_trip_start").alias("first_trip_start"))
+            self.table.upsert(latest, new.columns, str(batch))
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
         """Return the stored events in the time slots where a new event of the same rider can find a partner."""
@@ -170,8 +182,3 @@ class LiveConversions(LiveTable):
         stored = self.table.read(self.table.partitions_of(ends)).select(*new.columns, slot)
         wanted = ends.select("user_id", slot).distinct()
         return lookup_join(stored, wanted, ["user_id", "slot"], "left_semi").drop("slot")
-
-
-def _earliest_trips(events: DataFrame) -> DataFrame:
-    """Keep one row per event. A login may have been matched in several batches, and the earliest trip wins."""
-    return events.groupBy("user_id", "time", "device_type").agg(F.min("first_trip_start").alias("first_trip_start"))

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from spokehouse.crosscheck import crosscheck_sql
 from spokehouse.plans.incremental import CurrentRentals, IncrementalGold
 from spokehouse.plans.silver import open_silver
-from spokehouse.sources import versioned
 from spokehouse.sources.deliveries import DeliveryLog
 from spokehouse.sources.raw import read_raw
-from spokehouse.sources.versioned import VersionedTable, by_id_range
+from spokehouse.sources.versioned import SLOTS, VersionedTable, by_id_range
 from tests.support import Crash, assert_matches_sql, assert_same_rows, crash_on_publish, frame, rows_of
 
 SCHEMA = "id bigint, label string"
@@ -27,9 +26,9 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = open_table(spark, tmp_path)
     assert rows_of(table.read()) == []
     table.upsert(frame(spark, [(1, "a"), (2, None), (15, "c"), (-15, "d")], SCHEMA), ["id"])
-    before = table.version().folders
+    before = table.version().slots
     table.upsert(frame(spark, [(1, "new"), (3, "e")], SCHEMA), ["id"])
-    assert {name for name, folder in table.version().folders.items() if folder != before[name]} == {"0"}
+    assert {name for name, slot in table.version().slots.items() if slot != before[name]} == {"0"}
     assert_same_rows(open_table(spark, tmp_path).read(), [(1, "new"), (2, None), (3, "e"), (15, "c"), (-15, "d")])
 
 
@@ -41,7 +40,8 @@ def test_a_table_cannot_be_reopened_with_another_partitioning(spark, tmp_path):
 
 def test_a_repeated_batch_is_merged_once(spark, tmp_path):
     for batch in ("0", "0", "1"):
-        open_table(spark, tmp_path).merge(frame(spark, [(1, batch)], SCHEMA), lambda old, new: old.union(new), batch)
+        changes = frame(spark, [(1, batch)], SCHEMA)
+        open_table(spark, tmp_path).upsert(changes, ["id"], batch, lambda old, new: old.union(new))
     assert_same_rows(open_table(spark, tmp_path).read(), [(1, "0"), (1, "1")])
 
 
@@ -54,28 +54,11 @@ def test_replace_can_empty_a_partition_but_not_write_outside_its_own(spark, tmp_
     assert rows_of(table.read()) == [(15, "b")]
 
 
-def test_appends_rewrite_nothing_until_a_partition_is_crowded(spark, tmp_path, monkeypatch):
-    def greatest_labels(rows):
-        return rows.groupBy("id").agg(F.max("label").alias("label"))
-
-    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
-    table, stored_rows = open_table(spark, tmp_path), []
-    for batch, rows in enumerate([[(1, "a"), (1, "b"), (15, "z")], [(1, "d")], [(1, "c")]]):
-        table.append(frame(spark, rows, SCHEMA), greatest_labels, str(batch))
-        stored_rows.append(table.read().count())
-        assert_same_rows(table.read_reduced(greatest_labels), [(1, "d" if batch else "b"), (15, "z")])
-    assert stored_rows == [2, 3, 2]
-    assert table.holds_batch("2")
-
-
-def test_a_writer_removes_only_its_own_replaced_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "RETAINED_VERSIONS", 1)
-    open_table(spark, tmp_path).replace({"0"}, frame(spark, [(1, "earlier run")], SCHEMA))
-    table = open_table(spark, tmp_path)
-    for label in "abcd":
-        table.replace({"0"}, frame(spark, [(1, label)], SCHEMA))
-    on_disk = spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True)
-    assert {row.label for row in on_disk.collect()} == {"earlier run", "c", "d"}
+def test_thirty_runs_leave_a_bounded_number_of_copies(spark, tmp_path):
+    for run in range(30):
+        open_table(spark, tmp_path).replace({"0"}, frame(spark, [(1, str(run))], SCHEMA))
+    assert rows_of(open_table(spark, tmp_path).read()) == [(1, "29")]
+    assert spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True).count() == SLOTS
 
 
 def test_an_unfinished_delivery_is_invisible_and_can_be_retried(spark, tmp_path):
@@ -109,7 +92,7 @@ def test_incremental_gold_equals_a_full_build(spark, awkward_dir, tmp_path):
     is_late = (F.col("start_time").cast("date") == late_day) & (F.minute("start_time") % 10 == 0)
     gold = IncrementalGold(spark, str(tmp_path), silver)
     gold.apply(1, silver.trips.where(~is_late))
-    before = gold.table.version().folders
+    before = set((tmp_path / "gold").rglob("*.parquet"))
     with pytest.raises(Crash), crash_on_publish("versions"):
         gold.apply(2, silver.trips.where(is_late))
 
@@ -118,5 +101,5 @@ def test_incremental_gold_equals_a_full_build(spark, awkward_dir, tmp_path):
         restarted.apply(delivery, trips)
     assert_matches_sql(restarted.read().drop("last_delivery"), awkward_dir, crosscheck_sql("gold_daily_activity"))
     assert {row.rental_date for row in restarted.read().collect() if row.last_delivery != 1} == {late_day}
-    after = gold.table.version().folders
-    assert {month for month in after if after[month] != before[month]} == {"2024-02-01"}
+    changed = before ^ set((tmp_path / "gold").rglob("*.parquet"))
+    assert {path.parent.parent.name for path in changed} == {f"partition={late_day}"}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -126,6 +127,18 @@ def test_a_late_trip_joins_two_journeys_across_periods(spark, tmp_path, period):
     )
 
 
+def test_a_batch_of_journeys_opens_only_the_days_it_can_reach(spark, tmp_path):
+    inbox, live = Inbox(spark, tmp_path, RENTALS), LiveJourneys(spark, str(tmp_path / "live"))
+    daily = [trip(f"2024-03-{day:02d} 10:00:00", f"2024-03-{day:02d} 11:00:00") for day in range(1, 13)]
+    inbox.drop([*daily, trip("2024-01-01", "2024-01-20"), trip("2024-03-01", "2024-04-02", user_id=2)])
+    live.drain(inbox.feed())
+    inbox.drop([trip(f"2024-03-{day} 11:10:00", f"2024-03-{day} 11:30:00") for day in ("03", "12")])
+    with mock.patch.object(live.table, "read", wraps=live.table.read) as read:
+        assert live.drain(inbox.feed()).where("trips = 2").count() == 2
+    opened = set().union(*(call.args[0] for call in read.call_args_list if call.args))
+    assert opened == {"2024-03-03", "2024-03-04", "2024-03-12", "long-2024-04-01"}
+
+
 def test_a_late_earlier_trip_takes_over_a_conversion(spark, tmp_path):
     logins, rentals = Inbox(spark, tmp_path, LOGINS), Inbox(spark, tmp_path, RENTALS)
     live, login_time = LiveConversions(spark, str(tmp_path / "live"), period="day"), datetime(2024, 1, 5, 23, 55)
