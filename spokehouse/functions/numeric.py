@@ -24,11 +24,6 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Pull a value into a range. Null becomes ``low``."""
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def floor_to_multiple(value: Column, step: int) -> Column:
     """Round down to a multiple of ``step``, keeping the type: ``floor`` would clip huge doubles."""
     remainder = value % step

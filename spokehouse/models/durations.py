@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.trips import ROUTE, with_distance_km
-from spokehouse.functions.numeric import clamp
+from spokehouse.functions.numeric import finite_or_null
 from spokehouse.functions.temporal import date_of, is_weekend
-from spokehouse.models.fitting import DEFAULT_CUTOFF, fit_linear
 from spokehouse.models.behaviour import NIGHT_HOURS, RUSH_HOURS
+from spokehouse.models.fitting import DEFAULT_CUTOFF, fit_linear
 from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.silver import MIN_TRIP_LENGTH, Silver, Source, open_silver
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import Scratch, materialize
 
-# Longer rentals are forgotten bikes rather than rides. They are learnt from as if they took this long.
-LONGEST_RIDE_MINUTES = 240
+# The Huber loss grows only linearly beyond this error in the log duration, so that a forgotten bike cannot
+# drag its route's estimate along. It is minimised by reweighting the trips this many times.
+HUBER_THRESHOLD = 0.5
+REWEIGHTINGS = 2
 
-# Stations further apart than this have a wrong position, so their distance says nothing.
-LONGEST_RIDE_KM = 20
+# Distance enters through curves that level off around these lengths, so a misplaced station has no leverage.
+DISTANCE_SCALES_KM = (1, 5, 50)
 
 CIRCUMSTANCES = ["is_electric", "is_weekend", "is_rush", "is_night"]
 
@@ -36,38 +37,48 @@ ELECTRIC_LABEL = r"(?iu)[eé]lectrique|e-?bike"
 def trip_duration_model(spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Predict the duration of every trip from ``cutoff`` on, knowing only its start and its two stations.
 
-    A regression of the log duration on distance, bike and time gives a first estimate. What each route,
-    then each rider, usually adds to it is a correction that fades out where there are few trips. The
-    regression runs on one weighted row per route and circumstances, not on the trips.
+    A robust regression of the log duration on distance, bike and time gives a first estimate. What each
+    route, then each rider, usually adds to it is a correction that fades out where there are few trips.
+    The regression runs on one weighted row per route and circumstances, not on the trips.
     """
     silver = open_silver(spark, source)
     trips = _described_trips(silver)
     is_past = date_of("start_time") < F.lit(cutoff)
-    bounds = math.log(MIN_TRIP_LENGTH.total_seconds() / 60), math.log(LONGEST_RIDE_MINUTES)
-    past = trips.where(is_past).withColumns({"target": clamp(F.log("duration_minutes"), *bounds), "trips": F.lit(1)})
-    cells = materialize(
-        past.groupBy(*ROUTE, "distance_km", *CIRCUMSTANCES).agg(
-            F.avg("target").alias("target"), F.count("*").alias("trips")
-        )
-    )
-    estimate = F.lit(sum(bounds) / 2)
-    if not cells.isEmpty():
-        estimate = fit_linear(cells, _features(), F.col("target"), F.col("trips"))
+    shortest = F.lit(MIN_TRIP_LENGTH.total_seconds() / 60)
 
     def look_up(df: DataFrame, errors: DataFrame) -> DataFrame:
         return lookup_join(df, errors, errors.columns[:-1], "left", profile=silver.trip_profile)
 
-    by_route = _usual_error(cells, ROUTE, estimate, ROUTE_HALFWAY_TRIPS, "route_error")
-    estimate += F.zeroifnull("route_error")
-    by_rider = _usual_error(look_up(past, by_route), ["user_id"], estimate, RIDER_HALFWAY_TRIPS, "rider_error")
-    estimate += F.zeroifnull("rider_error")
-    return look_up(look_up(trips.where(~is_past), by_route), by_rider).select(
-        "id", "start_time", "duration_minutes", F.exp(clamp(estimate, *bounds)).alias("predicted_minutes")
+    def predicted(future: DataFrame, minutes: Column) -> DataFrame:
+        return future.select("id", "start_time", "duration_minutes", minutes.alias("predicted_minutes"))
+
+    with Scratch(spark) as scratch:
+        target = F.log("duration_minutes").alias("target")
+        past = scratch.store(trips.where(is_past).select(*ROUTE, "distance_km", *CIRCUMSTANCES, "user_id", target))
+        if past.isEmpty():
+            return predicted(trips, shortest)
+        weighted = past.withColumn("weight", F.lit(1.0))
+        for _ in range(1 + REWEIGHTINGS):
+            cells = scratch.store(_cells(weighted))
+            estimate = fit_linear(cells, _features(), F.col("target"), F.col("weight"))
+            by_route = _usual_error(cells, ROUTE, estimate, ROUTE_HALFWAY_TRIPS, "route_error")
+            estimate += F.zeroifnull("route_error")
+            huber_weight = HUBER_THRESHOLD / F.greatest(F.abs(F.col("target") - estimate), F.lit(HUBER_THRESHOLD))
+            weighted = look_up(past, by_route).withColumn("weight", huber_weight)
+        by_rider = _usual_error(weighted, ["user_id"], estimate, RIDER_HALFWAY_TRIPS, "rider_error")
+    future = look_up(look_up(trips.where(~is_past), by_route), by_rider)
+    return predicted(future, F.greatest(F.exp(estimate + F.zeroifnull("rider_error")), shortest))
+
+
+def _cells(weighted: DataFrame) -> DataFrame:
+    mean = F.sum(F.col("target") * F.col("weight")) / F.sum("weight")
+    return weighted.groupBy(*ROUTE, "distance_km", *CIRCUMSTANCES).agg(
+        mean.alias("target"), F.sum("weight").alias("weight")
     )
 
 
 def _usual_error(df: DataFrame, keys: list[str], estimate: Column, halfway_trips: int, out: str) -> DataFrame:
-    error = F.sum((F.col("target") - estimate) * F.col("trips")) / (F.sum("trips") + halfway_trips)
+    error = F.sum((F.col("target") - estimate) * F.col("weight")) / (F.sum("weight") + halfway_trips)
     return materialize(df.groupBy(*keys).agg(error.alias(out)))
 
 
@@ -87,8 +98,7 @@ def _described_trips(silver: Silver) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    distance = F.col("distance_km")
-    reach = F.log1p(clamp(distance, 0, LONGEST_RIDE_KM))
+    distance = F.zeroifnull(finite_or_null(F.col("distance_km")))
+    reaches = [distance / (distance + scale) for scale in DISTANCE_SCALES_KM]
     is_loop = (F.col(ROUTE[0]) == F.col(ROUTE[1])).eqNullSafe(True)
-    is_misplaced = (distance > LONGEST_RIDE_KM).eqNullSafe(True)
-    return [reach, reach * reach, distance.isNull(), is_loop, is_misplaced, *map(F.col, CIRCUMSTANCES)]
+    return [*reaches, F.col("distance_km").isNull(), is_loop, *map(F.col, CIRCUMSTANCES)]

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.numeric import clamp
 from spokehouse.functions.temporal import date_of
 from spokehouse.models.fitting import DEFAULT_CUTOFF, fit_probability
 from spokehouse.operators.frames import union_all
@@ -15,9 +14,6 @@ from spokehouse.operators.joins import lookup_join
 from spokehouse.plans.silver import Silver, Source, open_silver
 from spokehouse.sources.scratch import materialize
 
-# How many periods before the cutoff serve as training examples.
-TRAINING_PERIODS = 5
-
 # A type's repair rate is pulled towards one half as if it had this many more undecided examples.
 TYPE_PRIOR_EXAMPLES = 20
 
@@ -27,7 +23,7 @@ def bike_failure_risk(
 ) -> DataFrame:
     """Score the chance that each bike gets a fault report in the ``horizon_days`` from ``cutoff``.
 
-    The past is cut into periods of one horizon. A logistic regression learns each period's faults from
+    The past is cut into periods of one horizon. A logistic regression learns every period's faults from
     the bike's type, age, use and faults before it. The status is not used, as it may reflect the future.
     """
     periods = materialize(_bike_periods(open_silver(spark, source), cutoff, horizon_days))
@@ -39,34 +35,38 @@ def bike_failure_risk(
     observed = F.col("earlier_periods") + 1
     features = [
         F.col("type_rate"),
-        clamp(F.col("age_days") / 365, 0, 15),
+        F.asinh(F.zeroifnull("age_days") / 365),
         F.col("age_days").isNull(),
         (F.col("age_days") <= -horizon_days).eqNullSafe(True),
         F.log1p("last_period_trips"),
         F.log1p(F.col("earlier_trips") / observed),
         F.log1p(F.col("earlier_faults") / observed),
         F.col("earlier_trips") == 0,
+        F.col("is_oldest"),
     ]
     risk = fit_probability(periods.where(is_past), features, F.col("needs_repair"))
     return periods.where(~is_past).select("bike_id", "needs_repair", risk.alias("risk"))
 
 
 def _bike_periods(silver: Silver, cutoff: date, horizon_days: int) -> DataFrame:
-    """Return one row per bike and period, 0 being the one from the cutoff, with what came before it."""
+    """Return one row per bike and period with any record, 0 being the one from the cutoff, with what came before."""
     rides = silver.trips.select("bike_id", date_of("start_time").alias("day"), F.lit(1).alias("trip"))
     faults = silver.maintenance.select("bike_id", F.col("maintenance_date").alias("day"), F.lit(1).alias("fault"))
     events = union_all([rides, faults]).withColumn("period", F.floor(F.datediff("day", F.lit(cutoff)) / horizon_days))
     bikes = silver.bikes.groupBy("bike_id").agg(
         F.coalesce(F.min("bike_type"), F.lit("")).alias("bike_type"), F.min("commissioning_date").alias("commissioned")
     )
-    every_period = bikes.select("bike_id", F.explode(F.sequence(F.lit(-TRAINING_PERIODS), F.lit(0))).alias("period"))
+    counts = [F.count(name).alias(f"{name}s") for name in ("trip", "fault")]
+    history = materialize(events.where(F.col("period") <= 0).groupBy("bike_id", "period").agg(*counts))
+    recorded = sorted({0, *(period for (period,) in history.select("period").distinct().collect())})
+    every_period = bikes.select("bike_id", F.explode(F.lit(recorded)).alias("period"))
 
     in_order = Window.partitionBy("bike_id").orderBy("period")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        union_all([events.where(F.col("period") <= 0), every_period])
+        union_all([history, every_period])
         .groupBy("bike_id", "period")
-        .agg(F.count("trip").alias("trips"), F.count("fault").alias("faults"))
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("trips", "faults")))
         .join(bikes, "bike_id")
         .select(
             "bike_id",
@@ -78,6 +78,6 @@ def _bike_periods(silver: Silver, cutoff: date, horizon_days: int) -> DataFrame:
             F.zeroifnull(F.sum("trips").over(earlier)).alias("earlier_trips"),
             F.zeroifnull(F.sum("faults").over(earlier)).alias("earlier_faults"),
             F.count_if(F.col("trips") > 0).over(earlier).alias("earlier_periods"),
+            (F.col("period") == recorded[0]).alias("is_oldest"),
         )
-        .where(F.col("period") >= -TRAINING_PERIODS)
     )

@@ -21,8 +21,6 @@ DEFAULT_CUTOFF = date(2024, 10, 1)
 # A ridge penalty too weak to bias a fit, which keeps it solvable when a feature is constant.
 TINY_PENALTY = 1e-6
 
-MIN_ROWS_PER_FEATURE = 3
-
 # Keeps a rate finite however far a feature lies from the training rows.
 MAX_LOG_RATE = 50.0
 
@@ -44,16 +42,16 @@ def fit_rate(
 ) -> Column:
     """Fit a Poisson regression and return the expected ``events`` per unit of ``exposure``.
 
-    Rows without exposure are left out. With fewer events than it takes to learn from, the overall
-    rate is returned.
+    Rows without exposure are left out, and without any event the rate is 0. The fewer rows have
+    events, the more the penalty pulls the fit towards the overall rate.
     """
     examples = materialize(
         df.where(exposure > 0).select(as_vector(features), (events / exposure).alias("label"), exposure.alias("weight"))
     )
-    weighted = F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))
-    eventful, rate = examples.agg(F.count_if(F.col("label") > 0), F.zeroifnull(weighted)).first()
-    if eventful < MIN_ROWS_PER_FEATURE * len(features):
-        return F.lit(rate)
+    eventful = examples.where(F.col("label") > 0).count()
+    if not eventful:
+        return F.lit(0.0)
+    penalty += 1 / eventful**2
     model = GeneralizedLinearRegression(family="poisson", regParam=penalty, weightCol="weight", tol=1e-3).fit(examples)
     return F.exp(F.least(_linear_term(features, model.coefficients, model.intercept), F.lit(MAX_LOG_RATE)))
 

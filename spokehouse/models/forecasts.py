@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.demand import city_daily_demand
 from spokehouse.analytics.trips import daily_history
-from spokehouse.functions.numeric import clamp
+from spokehouse.functions.numeric import finite_or_null
 from spokehouse.functions.temporal import month_of
 from spokehouse.models.fitting import DEFAULT_CUTOFF, fit_rate
 from spokehouse.operators.joins import lookup_join
@@ -93,13 +93,16 @@ def demand_forecast(spark: SparkSession, source: Source, cutoff: date = DEFAULT_
 
 
 def _day_features(cutoff: date) -> list[Column]:
-    """Describe a day. Without a forecast, the time of year stands in for the weather."""
+    """Describe a day. Without a forecast, the time of year stands in for the weather.
+
+    Measures enter on scales that flatten out far from the usual values, so that no wild one decides the fit.
+    """
     no_forecast = F.col("mean_temperature").isNull().cast("double")
-    warmth = clamp(F.zeroifnull("mean_temperature"), -30, 50) / 10
-    rain = clamp(F.zeroifnull("mean_precipitation"), 0, 100)
+    warmth = 3 * F.asinh(F.zeroifnull(finite_or_null(F.col("mean_temperature"))) / 30)
+    rain = F.asinh(F.zeroifnull(finite_or_null(F.col("mean_precipitation"))))
     angle = 2 * math.pi * F.dayofyear("rental_date") / DAYS_PER_YEAR
     season = [F.sin(angle), F.cos(angle)]
-    years = clamp(F.datediff("rental_date", F.lit(cutoff)) / DAYS_PER_YEAR, -10, 2)
-    weather = [warmth, warmth * warmth, F.sqrt(rain), F.log1p(rain), no_forecast]
+    years = 5 * F.asinh(F.datediff("rental_date", F.lit(cutoff)) / DAYS_PER_YEAR / 5)
+    weather = [warmth, warmth * warmth, rain, F.sqrt(F.abs(rain)), no_forecast]
     calendar = [F.col("is_weekend"), F.col("in_campaign"), years, *season]
     return [*weather, *calendar, *(no_forecast * wave for wave in season)]

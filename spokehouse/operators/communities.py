@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup_join
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import Scratch, materialize
 
-MAX_SWEEPS = 20
+# Sweeping ends when no node wants to move, or when this many sweeps in a row have not raised modularity.
+IDLE_SWEEPS = 3
 
-# Sweeping stops once the nodes that still want to move hold no more than this share of the weight.
-SETTLED_SHARE = 0.01
+# A smaller rise in modularity is rounding error.
+TOLERANCE = 1e-9
 
 # One node in this many sits out each sweep. If all moved at once, neighbours could swap forever.
 REST_ONE_IN = 4
 
 
-def communities(edges: DataFrame, min_internal_share: float = 0.7) -> DataFrame:
+def communities(edges: DataFrame, min_internal_share: float = 0.7, max_sweeps: int = 500) -> DataFrame:
     """Return ``(node, community)`` for the undirected edges ``(a, b, weight)``.
 
     Nodes join the neighbouring community that raises modularity most. Communities are then merged in
     the same way, until they keep ``min_internal_share`` of the weight inside or no merge helps. The
-    result depends neither on row order nor on partitioning if the weights are whole numbers.
+    result depends neither on row order nor on partitioning if the weights are whole numbers. If
+    modularity is still rising after ``max_sweeps`` at one level, that is an error.
     """
     both_ways = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")))
     graph = _summed(edges.select(F.inline(both_ways), "weight"))
     membership = graph.select("node", F.col("node").alias("community")).distinct()
     total, internal = _total_and_internal_weight(graph)
     while total:
-        labels = _move_nodes(graph, total)
+        labels = _move_nodes(graph, total, max_sweeps)
         membership = _relabel(membership, "community", labels)
         graph = _summed(_relabel(_relabel(graph, "node", labels), "neighbour", labels, profile=graph))
         before, internal = internal, _total_and_internal_weight(graph)[1]
@@ -38,26 +42,41 @@ def communities(edges: DataFrame, min_internal_share: float = 0.7) -> DataFrame:
     return membership
 
 
-def _move_nodes(graph: DataFrame, total: float) -> DataFrame:
-    """Start each node in its own community and sweep until few want to move. Returns ``(node, label)``."""
-    labels = materialize(graph.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("label")))
+def _move_nodes(graph: DataFrame, total: float, max_sweeps: int) -> DataFrame:
+    """Start each node in its own community and sweep while modularity rises. Returns the best ``(node, label)``."""
     links = graph.where(F.col("node") != F.col("neighbour"))
-    for sweep in range(MAX_SWEEPS):
-        unsettled = Observation()
-        restless = F.sum(F.when(F.col("best") != F.col("label"), F.col("strength")).otherwise(0))
+    folders = [Scratch(graph.sparkSession)]
+    labels = folders[0].store(
+        graph.groupBy("node").agg(F.sum("weight").alias("strength"), F.col("node").alias("label"))
+    )
+    best, best_fit = labels, -math.inf
+    for sweep in range(max_sweeps):
+        before = Observation()
         rests = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(REST_ONE_IN)) == 0
-        labels = materialize(
+        folders.append(Scratch(graph.sparkSession))
+        moved = folders[-1].store(
             _best_labels(links, labels, total)
-            .observe(unsettled, restless.alias("strength"))
+            .observe(before, F.sum("fit").alias("fit"), F.count_if(F.col("best") != F.col("label")).alias("restless"))
             .select("node", "strength", F.when(rests, F.col("label")).otherwise(F.col("best")).alias("label"))
         )
-        if unsettled.get["strength"] <= SETTLED_SHARE * total:
-            break
-    return labels.select("node", "label")
+        if before.get["fit"] > best_fit + TOLERANCE * total:
+            best, best_fit = labels, before.get["fit"]
+            while len(folders) > 2:
+                folders.pop(0).discard()
+        # The first folder holds the best labels, and each further one those of a later sweep.
+        if not before.get["restless"] or len(folders) - 2 == IDLE_SWEEPS:
+            for folder in folders[1:]:
+                folder.discard()
+            return best.select("node", "label")
+        labels = moved
+    raise RuntimeError(f"the communities have not settled after {max_sweeps} sweeps")
 
 
 def _best_labels(links: DataFrame, labels: DataFrame, total: float) -> DataFrame:
-    """Return each node's ``label`` and ``strength`` with the ``best`` label for it, its own on a tie."""
+    """Return each node's ``label`` and ``strength`` with the ``best`` label for it, its own on a tie.
+
+    The nodes' ``fit`` with their present labels adds up to the modularity times ``total``, plus a constant.
+    """
     offers = lookup_join(links, labels.select(F.col("node").alias("neighbour"), "label"), ["neighbour"])
     staying = labels.select("node", "label", F.lit(0).alias("weight"))
     pulls = offers.select(*staying.columns).union(staying).groupBy("node", "label").agg(F.sum("weight").alias("pull"))
@@ -69,7 +88,7 @@ def _best_labels(links: DataFrame, labels: DataFrame, total: float) -> DataFrame
     others = F.col("size") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") * (others / total)
     return choices.groupBy("node", "strength", F.col("current").alias("label")).agg(
-        F.max_by("label", F.struct(gain, stays, "label")).alias("best")
+        F.max_by("label", F.struct(gain, stays, "label")).alias("best"), F.max(F.when(stays, gain)).alias("fit")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import lookup_join
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import Scratch, materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
 
@@ -30,12 +30,15 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         return received.groupBy("node").agg((F.sum("share") + restart).alias("score"))
 
     scores = total_per_node(_also_to_pool(nodes.withColumn("share", F.lit(1 / node_count)), damping))
+    scratch = Scratch(edges.sparkSession)
     for iteration in range(1, iterations + 1):
         senders = scores.select(_sender("node"), "score")
         received = lookup_join(transitions, senders, ["sender"])
         scores = total_per_node(received.withColumn("share", F.col("share") * F.col("score")))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+            earlier, scratch = scratch, Scratch(edges.sparkSession)
+            scores = scratch.store(scores)
+            earlier.discard()
     return scores.where(F.col("node").isNotNull())
 
 

@@ -118,6 +118,12 @@ def test_communities_merge_further_until_most_weight_is_inside(spark):
     assert found[0] != found[8]
 
 
+def test_communities_that_do_not_settle_are_an_error(spark):
+    ring = frame(spark, [(node, (node + 1) % 30, 1) for node in range(30)], "a int, b int, weight int")
+    with pytest.raises(RuntimeError, match="not settled"):
+        communities(ring, max_sweeps=2)
+
+
 def test_station_communities(spark, tmp_path):
     routes = [(1, 2), (2, 3), (3, 1), (4, 5), (5, 4)] * 10 + [(3, 4), (1, 1), (1, 99), (None, 2)]
     raw_dir = write_raw(

@@ -83,3 +83,36 @@ def test_one_time_visitors_are_riskier_than_any_regular(spark, planted_dir):
 def test_bikes_that_kept_breaking_are_the_riskiest(spark, planted_dir):
     bikes = sorted(bike_failure_risk(spark, planted_dir).collect(), key=lambda bike: -bike.risk)
     assert [bike.needs_repair for bike in bikes] == [True] * len(FRAGILE_BIKES) + [False] * 7
+
+
+def test_faults_in_the_oldest_period_are_learned_from(spark, tmp_path):
+    """Bikes 0 and 1 have no history of their own, so only what their types did two years ago can tell them apart."""
+    bikes = [(bike, "cargo" if bike % 2 else "ville", None, None, None) for bike in range(40)]
+    faults = [(1, bike, None, "2022-11-01", None) for bike in range(3, 40, 2)]
+    rentals = [(1, 99, 1, 1, 2, str(noon), str(noon + timedelta(minutes=9))) for noon in DAYS[::30]]
+    raw_dir = write_raw(tmp_path, {"bikes": bikes, "bike_maintenance_logs": faults, "bike_rentals": rentals})
+    risks = {bike.bike_id: bike.risk for bike in bike_failure_risk(spark, raw_dir).collect()}
+    assert risks[1] > 2 * risks[0]
+
+
+def test_a_six_hour_route_is_believed_but_a_few_forgotten_bikes_are_not(spark, tmp_path):
+    def rental(destination, noon, minutes):
+        return destination, 1, noon.day, 1, destination, str(noon), str(noon + timedelta(minutes=minutes))
+
+    rentals = [rental(2, noon, 10) for noon in DAYS] + [rental(3, noon, 360) for noon in DAYS]
+    rentals += [rental(2, noon, 40_000) for noon in DAYS[:40]]
+    predicted = trip_duration_model(spark, write_raw(tmp_path, {"bike_rentals": rentals})).collect()
+    assert all(trip.predicted_minutes == pytest.approx(trip.duration_minutes, rel=0.15) for trip in predicted)
+
+
+def test_four_weeks_are_enough_to_learn_busy_weekends(spark, tmp_path):
+    days = [datetime(2024, 9, 3, 12) + timedelta(days=offset) for offset in range(35)]
+    trips = [noon for noon in days for _ in range(30 if noon.weekday() >= 5 else 10)]
+    tables = {
+        "bike_rentals": [(1, 1, 1, 1, 1, str(noon), str(noon + timedelta(hours=1))) for noon in trips],
+        "cities": [(1, "Lyon", None)],
+        "bike_stations": [(1, "Gare", "45", "4", 5, 1)],
+    }
+    forecast = demand_forecast(spark, write_raw(tmp_path, tables)).collect()
+    assert len(forecast) == 7
+    assert all(day.predicted_trips == pytest.approx(day.trips, rel=0.2) for day in forecast)
