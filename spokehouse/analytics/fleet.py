@@ -91,13 +91,12 @@ def maintenance_by_bike_type(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("bike_type")
         .agg(F.count("*").alias("bikes"), F.sum("trips").alias("trips"))
     )
-    issue = F.lower(F.trim(F.substring_index("issue_description", ":", 1)))
     issues = (
-        lookup_join(silver.maintenance.select("bike_id", issue.alias("issue"), "cost_eur"), types, ["bike_id"])
+        lookup_join(_fault_reports(silver), types, ["bike_id"])
         .groupBy("bike_type", "issue")
         .agg(F.count("*").alias("reports"), F.sum("cost_eur").alias("cost"))
     )
-    ranked_issue = F.when(F.col("issue") != "", F.struct(-F.col("reports"), "issue"))
+    ranked_issue = F.when(F.col("issue").isNotNull(), F.struct(-F.col("reports"), "issue"))
     reports, trips = F.zeroifnull(F.sum("reports")), F.zeroifnull(F.sum("trips"))
     return (
         union_all([fleet, issues])
@@ -113,6 +112,34 @@ def maintenance_by_bike_type(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def faults_by_bike_status(spark: SparkSession, source: Source) -> DataFrame:
+    """Show which issues the bikes of each type and status have had, how widely and at what cost.
+
+    A bike with two statuses counts under both. A type and status without any report has one row, with no issue.
+    """
+    silver, group = open_silver(spark, source), ["bike_type", "status"]
+    per_bike = _fault_reports(silver).groupBy("bike_id", "issue").agg(
+        F.count("*").alias("n"), F.sum("cost_eur").alias("cost")
+    )
+    fleet = silver.bikes.select("bike_id", *group).distinct()
+    totals = [
+        F.count_if(F.col("n").isNull()).alias("listed"),
+        F.zeroifnull(F.sum("n")).alias("reports"),
+        F.count("n").alias("bikes_affected"),
+        F.zeroifnull(F.sum("cost")).cast("decimal(22,2)").alias("total_cost_eur"),
+    ]
+    peers = Window.partitionBy(*group)
+    return (
+        union_all([fleet.join(per_bike, "bike_id"), fleet])
+        .groupBy(*group, "issue")
+        .agg(*totals)
+        .withColumns({"bikes": F.sum("listed").over(peers), "all_reports": F.sum("reports").over(peers)})
+        .where((F.col("reports") > 0) | (F.col("all_reports") == 0))
+        .select(*group, "issue", "bikes", "reports", "bikes_affected", "total_cost_eur")
+        .withColumn("affected_share", F.col("bikes_affected") / F.col("bikes"))
+    )
+
+
 def usage_between_repairs(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each bike's riding after its previous maintenance date, up to and including each next one.
 
@@ -163,3 +190,8 @@ def _with_earlier_maximum(silver: Silver, order: list[str], value: Column, out:
     hour = time_slot(F.col("start_time"), timedelta(hours=1))
     profile = _bike_profile(silver)
     return earlier_maximum(trips, value, out, keys=["bike_id"], order_by=order, chunk=hour, profile=profile)
+
+
+def _fault_reports(silver: Silver) -> DataFrame:
+    issue = F.nullif(F.lower(F.trim(F.substring_index("issue_description", ":", 1))), F.lit(""))
+    return silver.maintenance.select("bike_id", issue.alias("issue"), "cost_eur")

@@ -32,8 +32,9 @@ def city_profitability(
     A trip counts once, in the city of its start station. A rider pays their plan's price once for
     each calendar month or year of billing in which they ride. That payment, each bike's repair costs,
     and the budgets of the campaigns that start in a month are each split between cities in proportion
-    to the trips concerned; costs without any such trip fall to no city. A place needs advertising if
-    its docks see less than ``underuse`` times the network's trips per dock.
+    to the trips concerned. Costs without any such trip, if there are some, make one more row of the grain
+    ``unallocated``. A place needs advertising if its docks see less than ``underuse`` times the network's
+    trips per dock.
     """
     silver = open_silver(spark, source)
     stations = dedupe_by_key(silver.stations.dropna(subset="station_id"), ["station_id"], ["city_id", "station_name"])
@@ -43,14 +44,15 @@ def city_profitability(
     by_month = by_rider.groupBy("city_id", "month").agg(F.sum("trips").alias("trips"))
 
     repairs = silver.maintenance.groupBy("bike_id").agg(F.sum("cost_eur").alias("amount"))
-    budgets = silver.campaigns.distinct().groupBy(month_of("start_date").alias("month"))
+    campaigns = silver.campaigns.distinct()
+    budgets = campaigns.groupBy(month_of("start_date").alias("month")).agg(F.sum("budget_eur").alias("amount"))
     ledger = union_all(
         [
             stations.select("city_id", F.greatest("capacity", F.lit(0)).alias("docks")),
             by_month.select("city_id", "trips"),
             _revenue(by_rider, silver, months_per_payment),
             _split(repairs, by_bike, "bike_id", "maintenance_eur"),
-            _split(budgets.agg(F.sum("budget_eur").alias("amount")), by_month, "month", "marketing_eur"),
+            _split(budgets, by_month, "month", "marketing_eur"),
         ]
     )
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("docks", "trips", *MONEY)]
@@ -63,7 +65,12 @@ def city_profitability(
         .groupingSets([place, ["region"]], *place)
         .agg(F.when(F.grouping("city_id") == 0, "city").otherwise("region").alias("grain"), *totals)
     )
-    return _assess(places.select("grain", *place, "docks", "trips", *MONEY), underuse)
+    stranded = [
+        repairs.join(by_bike, "bike_id", "left_anti").select(F.col("amount").alias("maintenance_eur")),
+        budgets.join(by_month, "month", "left_anti").select(F.col("amount").alias("marketing_eur")),
+    ]
+    unallocated = union_all([ledger.limit(0), *stranded]).groupBy(F.lit("unallocated").alias("grain")).agg(*totals)
+    return _assess(union_all([places, unallocated]).select("grain", *place, "docks", "trips", *MONEY), underuse)
 
 
 def _trip_counts(trips: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -40,6 +40,32 @@ def subscription_popularity(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def subscriptions_by_area(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank subscription types by their riders in each city and each region, told apart by ``grain``.
+
+    Accounts have no address, so a rider counts wherever they start a trip. A trip counts once in each group.
+    """
+    silver, area = open_silver(spark, source), ["grain", "region", "city_name"]
+    grain = F.explode(F.lit(["city", "region"])).alias("grain")
+    areas = (
+        silver.stations.join(silver.cities, "city_id")
+        .select(F.col("station_id").alias("station_start_id"), grain, "region", "city_name")
+        .withColumn("city_name", F.when(F.col("grain") == "city", F.col("city_name")))
+        .distinct()
+    )
+    plans = silver.subscriptions.select("sub_id", "sub_type").distinct()
+    held = lookup_join(silver.users, plans, ["sub_id"]).select("user_id", "sub_type").distinct()
+    visits = count_by_group(silver.trips, ["station_start_id", "user_id"], "trips").join(held, "user_id")
+    rivals = Window.partitionBy(*area)
+    return (
+        lookup_join(visits, areas, ["station_start_id"], profile=silver.trip_profile)
+        .groupBy(*area, "sub_type")
+        .agg(F.sum("trips").alias("trips"), F.count_distinct("user_id").alias("riders"))
+        .withColumn("rider_share", F.col("riders") / F.sum("riders").over(rivals))
+        .withColumn("popularity_rank", F.rank().over(rivals.orderBy(F.desc("riders"))))
+    )
+
+
 def rider_age_preferences(spark: SparkSession, source: Source) -> DataFrame:
     """Return trips by the rider's decade of age on the day, subscription and bike type.
 

@@ -8,14 +8,19 @@ key, pass a :class:`MountedKey` instead.
 from __future__ import annotations
 
 import hashlib
-import hmac
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The code that prepares a mounted key travels with the job, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SHA256_BLOCK_BYTES = 64
 AES256_KEY_BYTES = 32
 
@@ -27,7 +32,7 @@ INNER_PAD, OUTER_PAD = 0x36, 0x5C
 class MountedKey:
     """A key that is the exact content of a file on every executor, such as a mounted secret.
 
-    Only the path enters the plan. The price is a pass through Python for each batch of rows.
+    Only the path enters the plan. Python reads the file once per batch of rows, and the JVM does the hashing.
     """
 
     path: str
@@ -55,8 +60,10 @@ def padded_keys(key: str | bytes) -> tuple[bytes, bytes]:
 def hmac_sha256(value: Column, key: Key) -> Column:
     """Return the HMAC-SHA-256 of a value's text as 64 hex characters; null stays null."""
     if isinstance(key, MountedKey):
-        return _hmac_on_executors(_utf8(value), key.path)
-    inner_key, outer_key = map(F.lit, padded_keys(require_key(key)))
+        blocks = _read_on_executors(key.path, lambda secret: b"".join(padded_keys(require_key(secret))))
+        inner_key, outer_key = (F.substring(blocks, start, SHA256_BLOCK_BYTES) for start in (1, SHA256_BLOCK_BYTES + 1))
+    else:
+        inner_key, outer_key = map(F.lit, padded_keys(require_key(key)))
     inner = F.unhex(F.sha2(F.concat(inner_key, _utf8(value)), 256))
     return F.sha2(F.concat(outer_key, inner), 256)
 
@@ -86,22 +93,10 @@ def _aes_key(key: bytes | MountedKey) -> Column:
     return F.lit(key)
 
 
-def _hmac_on_executors(message: Column, key_path: str) -> Column:
-    @F.arrow_udf("string")
-    def keyed_hash(messages: pa.Array) -> pa.Array:
-        secret = Path(key_path).read_bytes()
-        if not secret:
-            raise ValueError(f"the key file {key_path} is empty")
-        digests = [None if text is None else hmac.digest(secret, text, "sha256").hex() for text in messages.to_pylist()]
-        return pa.array(digests, pa.string())
-
-    return keyed_hash(message)
-
-
-def _read_on_executors(key_path: str) -> Column:
+def _read_on_executors(key_path: str, prepare: Callable[[bytes], bytes] = bytes) -> Column:
     @F.arrow_udf("binary")
     def mounted_key(rows: pa.Array) -> pa.Array:
-        return pa.repeat(Path(key_path).read_bytes(), len(rows))
+        return pa.repeat(prepare(Path(key_path).read_bytes()), len(rows))
 
     return mounted_key(F.lit(True))
 

@@ -104,5 +104,14 @@ def is_weekend(time: Column | str) -> Column:
 
 def time_slot(time: Column, width: timedelta) -> Column:
     """Number the consecutive slots of ``width`` (whole seconds), counted from a midnight."""
-    seconds = (time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
+    seconds = (time - _first_slot_start()).cast("bigint")
     return F.floor(seconds / int(width.total_seconds()))
+
+
+def slot_start(slot: Column, width: timedelta) -> Column:
+    """Return the time at which a slot of :func:`time_slot` begins."""
+    return _first_slot_start() + slot * interval(width)
+
+
+def _first_slot_start() -> Column:
+    return F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")

@@ -36,7 +36,7 @@ def masked_phones(spark: SparkSession, raw_dir: str) -> DataFrame:
 def masked_ids(spark: SparkSession, raw_dir: str, keep: int = 4) -> DataFrame:
     """Return each customer id with only its last digits visible, enough to confirm it with a caller."""
     ids = _customers(spark, raw_dir).select("id_client")
-    return protection.mask_digits(ids, "id_client", "id_client_masque", keep)
+    return protection.mask_digits(ids, "id_client", "id_client_masque", keep).drop("id_client")
 
 
 def generalized_locations(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ SKETCHES_PER_MERGE = 512
 EMAIL_IN_TEXT = r"\w@[\w-]+\.\w"
 PHONE_IN_TEXT = r"(?:\+33 ?(?:\(0\))?|\b0)\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})\b"
 
+# The full-width forms of ASCII, and the digits of other scripts, each with the plain character it stands for.
+WIDE_FORMS = [chr(point) for point in (0xA0, 0x202F, 0x3000, *range(0xFF01, 0xFF5F))]
+PLAIN_FORMS = {
+    **{form: unicodedata.normalize("NFKC", form) for form in WIDE_FORMS},
+    **{digit: str(int(digit)) for digit in map(chr, range(0x80, 0x10000)) if digit.isdecimal()},
+}
+
 
 def column_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Return every raw column's nulls, placeholders, longest text and estimated distinct values.
@@ -82,10 +91,11 @@ def _summary(value: str, is_text: bool) -> Column:
 
 
 def _contact_counts(name: str) -> Column:
-    value = column(name)
+    folded = F.translate(column(name), "".join(PLAIN_FORMS), "".join(PLAIN_FORMS.values()))
+    value = F.when(F.octet_length(column(name)) > F.length(column(name)), folded).otherwise(column(name))
     return F.struct(
         F.lit(name).alias("column_name"),
-        F.count(value).alias("filled"),
+        F.count(column(name)).alias("filled"),
         F.count_if(value.contains("@") & value.rlike(EMAIL_IN_TEXT)).alias("with_email"),
         F.count_if(value.rlike(PHONE_IN_TEXT)).alias("with_phone"),
     )

@@ -7,20 +7,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.temporal import date_of, time_slot
-from spokehouse.operators.frames import count_by_group
+from spokehouse.analytics.trips import city_trips
+from spokehouse.functions.temporal import date_of, slot_start, time_slot
+from spokehouse.operators.frames import count_by_group, union_all
 from spokehouse.operators.joins import lookup_join
+from spokehouse.plans.loads import gold_daily_activity
 from spokehouse.plans.silver import Source, is_trip, open_silver
-from spokehouse.plans.star import weighted_trips
+from spokehouse.plans.star import matched_trips
 from spokehouse.quality.quarantine import with_loss_reason
 from spokehouse.sources.raw import read_raw
 
 
-def gold_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Account, day by day, for every rental between the raw table and Gold's ``total_rentals``.
+def gold_reconciliation(spark: SparkSession, raw_dir: str, gold: DataFrame | None = None) -> DataFrame:
+    """Tie a stored Gold table's ``total_rentals`` to the raw rentals, day by day, so that a load can be signed off.
 
-    ``raw_rows - invalid - unmatched - without_id + inflated = gold_rentals``, where ``inflated`` is the
-    extra count that repeated dimension ids cause. Rentals with an unreadable start have a null date.
+    Gold should hold ``raw_rows - invalid - unmatched - without_id + inflated``, where ``inflated`` counts the
+    extra matches of repeated dimension ids. ``unexplained`` is what it holds beyond that, and must be 0.
+    Rentals with an unreadable start have a null date. Without a ``gold``, a trial load is stored and checked.
     """
     silver = open_silver(spark, raw_dir)
     day, is_kept = date_of("start_time").alias("rental_date"), F.col("reason").isNull()
@@ -34,11 +37,18 @@ def gold_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
             F.count_if(is_kept & F.col("rental_id").isNull()).alias("without_id"),
         )
     )
-    counted = weighted_trips(silver, []).where(F.col("id").isNotNull()).groupBy(day).agg(F.sum("copies").alias("gold"))
-    gold = F.zeroifnull("gold")
-    inflated = gold - F.expr("raw_rows - invalid - unmatched - without_id")
-    return losses.join(counted, "rental_date", "left").select(
-        *losses.columns, inflated.alias("inflated"), gold.alias("gold_rentals")
+    counted = matched_trips(silver).where(F.col("id").isNotNull())
+    stored = gold_daily_activity(spark, silver) if gold is None else gold
+    ledger = union_all(
+        [
+            losses,
+            counted.select(day, (F.col("copies") - 1).alias("inflated")),
+            stored.select("rental_date", F.col("total_rentals").alias("gold_rentals")),
+        ]
+    )
+    days = ledger.groupBy("rental_date").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ledger.columns[1:]))
+    return days.withColumn(
+        "unexplained", F.expr("gold_rentals - (raw_rows - invalid - unmatched - without_id + inflated)")
     )
 
 
@@ -60,21 +70,37 @@ def station_id_aliases(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def forecast_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """List the runs of clock hours without a forecast between two of a city's forecasts.
+    """List each city's runs of clock hours without a forecast, with the trips that the weather analyses miss.
 
-    Trips in those hours are missing from the weather analyses.
+    A city is followed from the hour of its first trip to that of its last. One without any forecast is one run.
     """
-    in_order = Window.partitionBy("city_id").orderBy("hour")
+    silver, width = open_silver(spark, source), timedelta(hours=1)
+    rides = city_trips(silver).select(
+        "city_id", time_slot(F.col("start_time"), width).alias("hour"), F.lit(1).alias("trip")
+    )
+    forecasts = silver.weather.select("city_id", time_slot(F.col("date_time"), width).alias("hour"))
+    hours = (
+        union_all([rides, forecasts])
+        .groupBy("city_id", "hour")
+        .agg(F.count("trip").alias("trips"), F.bool_or(F.col("trip").isNull()).alias("is_forecast"))
+    )
+
+    # A stretch is one forecast hour and the hours up to the next, or the hours before the first forecast.
+    city = Window.partitionBy("city_id")
+    forecast_hour, trip_hour = F.when(F.col("is_forecast"), F.col("hour")), F.when(F.col("trips") > 0, F.col("hour"))
+    later = city.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.greatest(F.max(forecast_hour).over(city.orderBy("hour")) + 1, F.min(trip_hour).over(city))
+    last = F.least(F.min(forecast_hour).over(later) - 1, F.max(trip_hour).over(city))
     return (
-        open_silver(spark, source)
-        .weather.where(F.col("city_id").isNotNull())
-        .groupBy("city_id", time_slot(F.col("date_time"), timedelta(hours=1)).alias("hour"))
-        .agg(F.min("date_time").alias("first"), F.max("date_time").alias("last"))
+        hours.withColumns({"first": first, "last": last, "has_trips": F.max("trips").over(city) > 0})
+        .where(F.col("has_trips") & (F.col("first") <= F.col("last")))
+        .groupBy("city_id", "first", "last")
+        .agg(F.sum(F.when(F.col("is_forecast"), 0).otherwise(F.col("trips"))).alias("trips_missed"))
         .select(
             "city_id",
-            F.lag("last").over(in_order).alias("last_before"),
-            F.col("first").alias("first_after"),
-            (F.col("hour") - F.lag("hour").over(in_order) - 1).alias("missing_hours"),
+            slot_start(F.col("first"), width).alias("first_hour"),
+            slot_start(F.col("last"), width).alias("last_hour"),
+            (F.col("last") - F.col("first") + 1).alias("missing_hours"),
+            "trips_missed",
         )
-        .where(F.col("missing_hours") > 0)
     )

@@ -1,9 +1,18 @@
--- uses: silver_weather
-SELECT *, date_diff('hour', last_before, first_after) - 1 AS missing_hours
+-- uses: silver_weather, silver_rentals, silver_stations
+WITH trip_hours AS (
+    SELECT city_id, date_trunc('hour', start_time) AS hour, count(*) AS trips
+    FROM silver_rentals JOIN (SELECT DISTINCT station_id, city_id FROM silver_stations) ON station_id = station_start_id
+    GROUP BY ALL
+),
+missing AS (
+    SELECT city_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM trip_hours GROUP BY 1
+    EXCEPT SELECT city_id, date_trunc('hour', date_time) FROM silver_weather
+)
+SELECT
+    city_id, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS missing_hours,
+    ifnull(sum(trips), 0)::BIGINT AS trips_missed
 FROM (
-    SELECT
-        city_id, lag(date_time) OVER (PARTITION BY city_id ORDER BY date_time) AS last_before, date_time AS first_after
-    FROM silver_weather
-    WHERE city_id IS NOT NULL
+    SELECT *, hour - to_hours(row_number() OVER (PARTITION BY city_id ORDER BY hour)) AS gap
+    FROM missing LEFT JOIN trip_hours USING (city_id, hour)
 )
-WHERE missing_hours > 0
+GROUP BY city_id, gap

@@ -15,5 +15,5 @@ days AS (
 )
 SELECT
     d.*, ifnull(total_rentals, 0) - (raw_rows - invalid - unmatched - without_id) AS inflated,
-    ifnull(total_rentals, 0) AS gold_rentals
+    ifnull(total_rentals, 0) AS gold_rentals, 0::BIGINT AS unexplained
 FROM days d LEFT JOIN rentals_per_day USING (rental_date)

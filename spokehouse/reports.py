@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from spokehouse.analytics import cities, demand, estimates, fleet, network, profitability, riders, stations
+from spokehouse.analytics import (
+    availability,
+    cities,
+    demand,
+    estimates,
+    fleet,
+    network,
+    profitability,
+    riders,
+    stations,
+)
 from spokehouse.models import behaviour, durations, failures, forecasts
 from spokehouse.plans import access, dashboard, loads, star
 from spokehouse.privacy import anonymity, insights, release
@@ -24,7 +34,10 @@ SILVER_REPORTS = (
     fleet.overlapping_bike_trips,
     fleet.bike_relocations,
     fleet.maintenance_by_bike_type,
+    fleet.faults_by_bike_status,
     fleet.usage_between_repairs,
+    availability.station_bike_type_mix,
+    availability.station_bike_availability,
     stations.station_use_against_capacity,
     stations.station_flows,
     stations.station_daily_imbalance,
@@ -35,6 +48,7 @@ SILVER_REPORTS = (
     cities.regional_activity_rollup,
     profitability.city_profitability,
     riders.subscription_popularity,
+    riders.subscriptions_by_area,
     riders.rider_age_preferences,
     riders.rider_cohort_retention,
     riders.device_mix,

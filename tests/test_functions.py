@@ -138,10 +138,18 @@ def test_great_circle(spark):
     assert distances == [0, pytest.approx(6371 * math.pi / 180), pytest.approx(6371 * math.pi), None]
 
 
-def test_hmac_matches_rfc_4231(spark):
+def test_hmac_matches_rfc_4231(spark, tmp_path):
     digest = "5bdcc146bf60754e6a042426089575c75a003f089d2739839dec58b964ec3843"
     cases = {"what do ya want for nothing?": digest, None: None}
     check(spark, lambda value: crypto.hmac_sha256(value, "Jefe"), "string", cases)
+    key_file = tmp_path / "key"
+    key_file.write_text("Jefe")
+    check(spark, lambda value: crypto.hmac_sha256(value, crypto.MountedKey(str(key_file))), "string", cases)
+
+    key_file.write_bytes(b"\xaa" * 131)
+    digest = "60e431591ee0b67f0d8a26aacbf5b77f8e0bc6213728c5140546040f0ee37f54"
+    cases = {"Test Using Larger Than Block-Size Key - Hash Key First": digest}
+    check(spark, lambda value: crypto.hmac_sha256(value, crypto.MountedKey(str(key_file))), "string", cases)
 
 
 @pytest.mark.parametrize("key_length", [1, 64, 65, 131])

@@ -8,8 +8,9 @@ from tests.support import rows_of, write_raw
 
 def test_contacts_are_found_in_free_text_but_times_and_ids_are_not_taken_for_phones(spark, tmp_path):
     contacts = ["écrire à a.b@mail.example", "rappeler au 00 11 22 33 44.", "+33 (0)0-11-22-33-44", "n° 0011223344"]
+    contacts += ["tél. ００ １１ ２２ ３３ ４４"]
     without = ["2024-01-02 03:04:05", "pièce 900112233445", "3 @ 5 €", "", None]
     logs = [(1, 1, text, "2024-01-02 03:04:05", None) for text in contacts + without]
     found = rows_of(personal_data_scan(spark, write_raw(tmp_path, {"bike_maintenance_logs": logs})))
     assert len(found) == 29
-    assert [row for row in found if any(row[3:])] == [("bike_maintenance_logs", "issue_description", 8, 1, 3)]
+    assert [row for row in found if any(row[3:])] == [("bike_maintenance_logs", "issue_description", 9, 1, 4)]

@@ -33,7 +33,8 @@ def test_payments_and_costs_are_split_by_trips(spark, tmp_path):
             trip(None, LYON, 6, bike=None),
         ],
         "bike_maintenance_logs": [(1, 2, None, None, Decimal(50)), (1, 2, None, None, Decimal(-10))],
-        "marketing_campaigns": [(1, "Hiver", date(2024, 1, 20), None, Decimal(8))] * 2,
+        "marketing_campaigns": [(1, "Hiver", date(2024, 1, 20), None, Decimal(8))] * 2
+        + [(2, "Avant l'ouverture", date(2022, 1, 1), None, Decimal(30))],
     }
     report = city_profitability(spark, write_raw(tmp_path, tables))
     by_trip = report.where("grain = 'city'").orderBy("per_trip_rank")
@@ -47,5 +48,6 @@ def test_payments_and_costs_are_split_by_trips(spark, tmp_path):
             ("city", "Nord", "Vide", 0, 0.0, 0.0, 0.0, 3, True),
             ("region", "Est", None, 5, 70.0, 20.0, 6.0, 1, False),
             ("region", "Nord", None, 4, 60.0, 20.0, 2.0, 2, True),
+            ("unallocated", None, None, 0, 0.0, 0.0, 30.0, 1, False),
         ],
     )
