@@ -4,19 +4,24 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import os
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.crypto import Key, MountedKey
 from spokehouse.operators.cleaning import first_text_and_number, select_rename
+from spokehouse.plans.dimension_changes import gold_dimension_refresh
 from spokehouse.plans.gold import GOLD_TABLE
 from spokehouse.plans.incremental import CurrentRentals, IncrementalGold
 from spokehouse.plans.loads import refresh_warehouse
 from spokehouse.plans.silver import Silver, Source, clean_rentals, open_silver
-from spokehouse.privacy.release import release_customer_file
+from spokehouse.privacy.release import load_customer_files, release_customer_file
 from spokehouse.privacy.roles import CUSTOMER_POLICY, export_role_views, preview_role
+from spokehouse.privacy.withdrawal import withdraw_role_access
+from spokehouse.quality.reconciliation import gold_reconciliation
 from spokehouse.reports import GOLD_REPORTS, RAW_REPORTS, REPORTS
 from spokehouse.session import build_session
 from spokehouse.sources import files
@@ -54,7 +59,36 @@ def refresh(args: argparse.Namespace) -> None:
     """Rebuild the warehouse: Silver, Gold, then each role's dataset."""
     spark = _session()
     database = Database(spark, args.database, args.location)
-    _show(refresh_warehouse(spark, args.raw_dir, database, args.publish_dir))
+    _show(refresh_warehouse(spark, args.raw_dir, database, args.publish_dir, by_day=args.by_day))
+
+
+def reconcile(args: argparse.Namespace) -> None:
+    """Check a warehouse's Gold against the raw rentals, and fail if any day's total is unexplained."""
+    spark = _session()
+    gold = Database(spark, args.database, args.location).open(GOLD_TABLE)
+    unexplained = gold_reconciliation(spark, args.raw_dir, gold).where("unexplained != 0").orderBy("rental_date")
+    if not unexplained.isEmpty():
+        _show(unexplained)
+        raise SystemExit("Gold does not match the raw rentals")
+
+
+def changes(args: argparse.Namespace) -> None:
+    """Apply new deliveries of bike, station and account changes to a stored Gold table."""
+    spark = _session()
+    files.require_apart(spark, args.raw_dir, args.folder)
+    gold_dimension_refresh(spark, args.raw_dir, args.folder)
+
+
+def republish(args: argparse.Namespace) -> None:
+    """Bring the published role datasets in line with a new policy, emptying those of the roles that it omits."""
+    key, policy = _secret_key(args), json.loads(Path(args.policy).read_text(encoding="utf-8"))
+    folders = args.gold_dir, args.views_dir
+    _show(withdraw_role_access(_session(), args.raw_dir, key, *folders, policy["grants"], policy["columns"]))
+
+
+def load(args: argparse.Namespace) -> None:
+    """Load imperfect customer CSV files, setting bad records aside, and count both kinds."""
+    _show(load_customer_files(_session(), args.csv_path, args.out_dir).counts())
 
 
 def merge(args: argparse.Namespace) -> None:
@@ -71,8 +105,8 @@ def merge(args: argparse.Namespace) -> None:
 def convert(args: argparse.Namespace) -> None:
     """Convert CSV to Parquet, and compare sizes and read times."""
     spark = _session()
-    copies = convert_csv(spark, args.csv_path, args.out_dir, args.codecs, args.missing)
-    original = StoredDataset(args.csv_path, csv_scan_text(spark, args.csv_path))
+    copies = convert_csv(spark, args.csv_path, args.out_dir, args.codecs, args.missing, args.schema, args.multiline)
+    original = StoredDataset(args.csv_path, csv_scan_text(spark, args.csv_path, args.multiline))
     datasets = {"csv": original, **copies}
     _show(compare_storage(datasets, "csv").orderBy("reduction_pct"))
     if args.time_reads:
@@ -88,7 +122,7 @@ def release(args: argparse.Namespace) -> None:
     if args.role_views:
         for path in (args.csv_path, args.out_path):
             files.require_apart(spark, path, args.role_views)
-    protected = release_customer_file(spark, args.csv_path, args.out_path, key, args.drop_source)
+    protected = release_customer_file(spark, args.csv_path, args.out_path, key, args.drop_source, args.load_dir)
     if args.role_views:
         export_role_views(protected, args.role_views)
     for role in args.preview:
@@ -161,6 +195,25 @@ def _parser() -> argparse.ArgumentParser:
     argument("raw_dir", help="folder of the raw tables")
     argument("database", help="database to empty and rebuild")
     argument("--publish-dir", help="folder for the role datasets (default: inside the database's)")
+    argument("--by-day", action=argparse.BooleanOptionalAction, default=True, help="split trips and Gold by day")
+
+    argument = add(reconcile, located)
+    argument("raw_dir", help="folder of the raw tables")
+    argument("database", help="warehouse that was built from them")
+
+    argument = add(changes)
+    argument("raw_dir", help="folder of the raw tables and their change feeds")
+    argument("folder", help="folder of the stored table")
+
+    argument = add(republish, keyed)
+    argument("raw_dir", help="folder of the raw tables")
+    argument("policy", help='JSON file: {"grants": {role: {table: [condition]}}, "columns": {role: [column]}}')
+    argument("gold_dir", help="folder of the roles' Gold datasets")
+    argument("views_dir", help="folder of the roles' customer views")
+
+    argument = add(load)
+    argument("csv_path")
+    argument("out_dir", help="folder for the accepted and the rejected records")
 
     argument = add(merge, sourced)
     argument("table", choices=["rentals", "gold"])
@@ -173,12 +226,17 @@ def _parser() -> argparse.ArgumentParser:
     argument("out_dir")
     argument("--codecs", nargs="+", default=CODECS)
     argument("--missing", nargs="+", default=(), metavar="TEXT", help="fields to read as null, such as NA")
+    argument("--schema", help="column names and types, such as 'id bigint, name string' (default: inferred)")
+    argument(
+        "--multiline", action=argparse.BooleanOptionalAction, help="whether fields hold line breaks (default: look)"
+    )
     argument("--time-reads", action="store_true", help="also time a full and a two-column read of each format")
 
     argument = add(release, keyed)
     argument("csv_path")
     argument("out_path")
     argument("--drop-source", action="store_true", help="leave the clear columns out")
+    argument("--load-dir", metavar="FOLDER", help="set bad records aside here instead of stopping")
     argument("--role-views", metavar="FOLDER", help="also export one CSV per role here")
     argument("--preview", nargs="+", default=[], choices=list(CUSTOMER_POLICY), help="print five rows of these views")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 import uuid
 from pathlib import Path
@@ -13,7 +14,7 @@ from spokehouse.crosscheck import crosscheck_sql
 from spokehouse.plans.incremental import CurrentRentals
 from spokehouse.reports import REPORTS
 from spokehouse.streaming.aggregates import LiveBikePositions
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, write_raw
 
 
 def run(*arguments):
@@ -51,6 +52,27 @@ def test_refresh_then_report_from_the_warehouse(spark, awkward_dir, tmp_path, ca
     for name in ("top_cities", "device_mix"):
         run("report", name, "--database", database, "--out", tmp_path / name)
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), awkward_dir, crosscheck_sql(name))
+    run("reconcile", awkward_dir, database)
+
+
+def test_a_bad_amount_is_set_aside_instead_of_stopping_a_release(spark, tmp_path, monkeypatch):
+    source = tmp_path / "clients.csv"
+    source.write_text('id_client,montant_achat\n01,5\n02,"12,50"\n')
+    monkeypatch.setenv(KEY_VARIABLE, "cli-test-key")
+    run("release", source, tmp_path / "protected", "--load-dir", tmp_path / "load")
+    assert [row.id_client for row in spark.read.csv(str(tmp_path / "protected"), header=True).collect()] == ["01"]
+    assert [row.bad_value for row in spark.read.parquet(str(tmp_path / "load" / "rejected")).collect()] == ["12,50"]
+
+
+def test_republishing_takes_back_what_a_new_policy_hides(spark, tmp_path, monkeypatch, capsys):
+    raw_dir = write_raw(tmp_path / "raw", {"customer_records": [("01", "Exemple", *[None] * 4, "Lyon", 5.0)]})
+    policy = tmp_path / "policy.json"
+    monkeypatch.setenv(KEY_VARIABLE, "cli-test-key")
+    for columns in ({"support": ["nom"], "sales": ["nom", "ville"]}, {"sales": ["ville"]}):
+        policy.write_text(json.dumps({"grants": {}, "columns": columns}))
+        run("republish", raw_dir, policy, tmp_path / "gold", tmp_path / "views")
+    assert "|support|true|1|0|NULL|" in capsys.readouterr().out.replace(" ", "")
+    assert sorted(path.read_text() for path in (tmp_path / "views").rglob("*.csv")) == ["ville\nLyon\n", "withdrawn\n"]
 
 
 def test_release_with_role_views_and_convert(spark, tmp_path, capsys):
