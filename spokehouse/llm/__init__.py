@@ -1,8 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They read documents as ``(doc_id, text)``. Unless a docstring says otherwise, a null text is an empty one,
-every input row gives one result row even if its id is null or repeated, an empty table gives an empty
-result, and other columns are ignored, whatever their names.
+They read documents as ``(doc_id, text)``, with whole-number ids. Unless a docstring says otherwise, a null text
+is an empty one, a long text is processed whole, every input row gives one result row even if its id is null or
+repeated, an empty table gives an empty result, and other columns are ignored, whatever their names.
 """
 
 import sys

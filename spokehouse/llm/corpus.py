@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.columns import column
 from spokehouse.operators.joins import lookup_join
 from spokehouse.sources.raw import raw_path
 from spokehouse.sources.scratch import materialize
@@ -41,6 +42,12 @@ def row_key() -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 32))
 
 
+def row_hash(df: DataFrame) -> Column:
+    """Return a hash of all columns, to break ties alike in every run. Maps, which Spark cannot hash, count as text."""
+    values = [column(name).cast("string") if "map<" in kind else column(name) for name, kind in df.dtypes]
+    return F.xxhash64(*(F.xxhash64(value) for value in values))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Return whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

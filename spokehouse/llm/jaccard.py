@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import column, unused_name
 from spokehouse.llm.batches import from_lists
-from spokehouse.llm.corpus import row_key
+from spokehouse.llm.corpus import row_hash, row_key
 from spokehouse.llm.shingle_sets import ordered_shingle_sets
 from spokehouse.operators.components import clusters
 from spokehouse.operators.frames import empty_frame
@@ -90,8 +90,7 @@ def drop_near_duplicates(
     """Keep one row of each similarity class, the one with the lowest id, with all its columns."""
     key, place = unused_name(docs, "row_key"), unused_name(docs, "place")
     kept = similarity_classes(docs, min_percent, shingle_words).where("is_first").select(F.col("row_key").alias(key))
-    others = [column(name) for name in docs.columns if name != "text"]
-    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(F.to_json(F.struct(*others))))
+    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(row_hash(docs.drop("text"))))
     unrepeated = docs.withColumn(key, row_key()).withColumn(place, among_repeats).where(F.col(place) == 1)
     return unrepeated.join(kept.distinct(), key, "left_semi").select(*map(column, docs.columns))
 

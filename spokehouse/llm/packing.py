@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.columns import column, unused_name
 from spokehouse.llm.batches import bounds_of
 from spokehouse.llm.bin_plan import Run, plan_bins
+from spokehouse.llm.corpus import row_hash
 from spokehouse.llm.numbering import number_rows
 from spokehouse.sources.scratch import Scratch
 
@@ -27,9 +28,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces = pieces.drop("sequence_id", "offset")
     content, number = unused_name(pieces, "content"), unused_name(pieces, "number")
     with Scratch(pieces.sparkSession) as scratch:
-        stored = scratch.store(
-            pieces.withColumn(content, F.xxhash64(F.to_json(F.struct(*map(column, pieces.columns)))))
-        )
+        stored = scratch.store(pieces.withColumn(content, row_hash(pieces)))
         runs = plan_bins(dict(stored.groupBy("length").count().collect()), capacity)
         numbered = number_rows(stored, [F.col("length"), F.col(content)], number)
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.columns import column, unused_name
+from spokehouse.llm.corpus import row_hash
 from spokehouse.llm.expressions import let
 from spokehouse.llm.numbering import number_rows
 from spokehouse.sources import files
@@ -84,7 +85,7 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
         raise ValueError("there must be at least one shard")
     rows = rows.drop("shard", "slot")
     number, content = unused_name(rows, "number"), unused_name(rows, "content")
-    hashed = rows.withColumn(content, F.xxhash64(F.to_json(F.struct(*map(column, rows.columns)))))
+    hashed = rows.withColumn(content, row_hash(rows))
     numbered = number_rows(hashed, [column(key), F.col(content)], number)
     shuffled = numbered.withColumn(number, Permutation(numbered.count(), seed).forward(F.col(number)))
     slot, shard = _divide(F.col(number), shards)
