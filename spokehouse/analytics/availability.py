@@ -64,7 +64,7 @@ def station_bike_availability(spark: SparkSession, source: Source) -> DataFrame:
     standing = period_join(days, _stock_periods(_stays(bike_days), silver, final_day), "activity_date", "first", "last")
     leaving = _with_bike_types(bike_days, silver).withColumnRenamed("station_start_id", "station_id")
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("bikes_available", "departures")]
-    return union_all([standing, leaving]).groupBy("activity_date", *PLACE).agg(*totals)
+    return union_all([standing, leaving.dropna(subset="station_id")]).groupBy("activity_date", *PLACE).agg(*totals)
 
 
 def _with_bike_types(rows: DataFrame, silver: Silver, profile: DataFrame | None = None) -> DataFrame:

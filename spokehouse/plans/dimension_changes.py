@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.temporal import date_of
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import flag_known, lookup_join
 from spokehouse.plans.gold import GOLD_KEYS, GOLD_LABELS, GOLD_SCHEMA, aggregate_facts, build_gold, gold_facts
@@ -93,7 +94,8 @@ class GoldWithChanges:
             reached = [gold_facts(affected, dimensions, affected).select(key) for dimensions in (before, after)]
             groups = scratch.store(union_all(reached).distinct())
 
-            members = lookup_join(gold_facts(trips, after, trips).select("*", key), groups, ["group"], "left_semi")
+            facts = gold_facts(_same_day_and_station(trips, groups, after["station_start_id"]), after, trips)
+            members = lookup_join(facts.select("*", key), groups, ["group"], "left_semi")
             rebuilt = groups.join(aggregate_facts(members).select(key, *GOLD_MEASURES), "group", "left")
             outcomes = rebuilt.select("group.*", *GOLD_MEASURES, F.lit(delivery).alias("last_delivery"))
             self.gold.upsert(outcomes, GOLD_KEYS, str(delivery), _dated_by_last_change)
@@ -138,6 +140,13 @@ def _affected_trips(trips: DataFrame, before: Dimensions, after: Dimensions) ->
     return flagged.where(" OR ".join(f"{key}_altered" for key in keys)).select(*trips.columns)
 
 
+def _same_day_and_station(trips: DataFrame, groups: DataFrame, stations: DataFrame) -> DataFrame:
+    """Keep the trips that could belong to one of the groups, which spares the others Gold's joins."""
+    place = ["rental_date", "station_start_id"]
+    wanted = lookup_join(groups.select("group.*"), stations, ["station_name"]).select(*place).distinct()
+    return lookup_join(trips.withColumn("rental_date", date_of("start_time")), wanted, place, "left_semi")
+
+
 def _dated_by_last_change(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Drop the emptied groups, and let a group that came out as it was keep its earlier delivery number."""
     row = F.struct(*GOLD_KEYS, *GOLD_MEASURES).alias("row")

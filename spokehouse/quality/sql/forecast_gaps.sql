@@ -1,18 +1,23 @@
 -- uses: silver_weather, silver_rentals, silver_stations
-WITH trip_hours AS (
-    SELECT city_id, date_trunc('hour', start_time) AS hour, count(*) AS trips
+WITH rides AS (
+    SELECT city_id, date_trunc('hour', start_time) AS hour
     FROM silver_rentals JOIN (SELECT DISTINCT station_id, city_id FROM silver_stations) ON station_id = station_start_id
-    GROUP BY ALL
 ),
-missing AS (
-    SELECT city_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM trip_hours GROUP BY 1
-    EXCEPT SELECT city_id, date_trunc('hour', date_time) FROM silver_weather
-)
-SELECT
-    city_id, min(hour) AS first_hour, max(hour) AS last_hour, count(*) AS missing_hours,
-    ifnull(sum(trips), 0)::BIGINT AS trips_missed
-FROM (
-    SELECT *, hour - to_hours(row_number() OVER (PARTITION BY city_id ORDER BY hour)) AS gap
-    FROM missing LEFT JOIN trip_hours USING (city_id, hour)
+bounds AS (
+    SELECT city_id, min(hour) - INTERVAL 1 HOUR AS opening, max(hour) + INTERVAL 1 HOUR AS closing FROM rides GROUP BY 1
+),
+fences AS (
+    SELECT city_id, unnest([opening, closing]) AS hour FROM bounds
+    UNION SELECT city_id, date_trunc('hour', date_time)
+    FROM silver_weather JOIN bounds USING (city_id) WHERE date_time BETWEEN opening AND closing
+),
+gaps AS (
+    SELECT
+        city_id, hour + INTERVAL 1 HOUR AS first_hour,
+        lead(hour) OVER (PARTITION BY city_id ORDER BY hour) - INTERVAL 1 HOUR AS last_hour
+    FROM fences
 )
-GROUP BY city_id, gap
+SELECT g.*, date_diff('hour', first_hour, last_hour) + 1 AS missing_hours, count(r.hour) AS trips_missed
+FROM gaps g LEFT JOIN rides r ON r.city_id = g.city_id AND r.hour BETWEEN first_hour AND last_hour
+WHERE first_hour <= last_hour
+GROUP BY ALL

@@ -9,6 +9,9 @@ from spokehouse.session import temporary_settings
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_HUGE, data_dir, write_raw
 
+# Thousands of tiny queries never run long enough to repay the optimising compiler.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM_OPTIONS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
