@@ -51,7 +51,8 @@ def find_leaks(
     word. Below that, a stretch of the probe's length must hold that share of its shingles, in any order.
 
     ``spans`` are the distinct matching stretches as ``(start, end)`` in words, and ``n_hit`` counts the words in any
-    of them. An item without an id hits words, but is not listed in the sorted ``item_ids``.
+    of them. An item without an id hits words, but is not listed in the sorted ``item_ids``. A null or empty text
+    has no words, repeated rows each get their result, and an empty benchmark hits nothing.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("the containment must be from 1 to 100 percent")

@@ -31,6 +31,9 @@ FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 HASH_FACTOR = np.uint32(0x9E3779B1)
 
+# Each language adds 2 MB to the state that is broadcast during training, and half that to the model.
+MAX_LANGUAGES = 256
+
 # A slice has so few rows that a row number and a feature fit 32 bits together.
 SLICE_BYTES = 1 << 17
 BATCH_ROWS = 16
@@ -67,7 +70,9 @@ def fit_language_model(
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     with Scratch(labelled.sparkSession) as scratch:
         examples = scratch.store(_examples(sample_per_class(rows, "lang", "text", rows_per_language)))
-        languages = tuple(sorted(row["lang"] for row in examples.select("lang").distinct().collect()))
+        languages = tuple(sorted(lang for (lang,) in examples.select("lang").distinct().take(MAX_LANGUAGES + 1)))
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
         state = np.zeros((2, FEATURES, len(languages)), np.float32)
         model = LanguageModel(languages, _inverse_document_frequencies(rows), optimiser.weights(state))
         if not languages:
@@ -82,6 +87,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Return ``(doc_id, lang_pred, score)``: each whole text's likeliest language and its probability.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model knows no language.
+    A tie goes to the language that sorts first, and repeated rows each get their prediction.
     """
     shared = broadcast(docs.sparkSession, model)
 

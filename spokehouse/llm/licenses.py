@@ -140,7 +140,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex | None = None) -> DataFra
 
     Texts are lower-cased from A to Z; a word is a run of digits, a to z and characters beyond ASCII. ``mentions``
     lists every occurrence of a licence's name. Of notices that overlap, only the one with the most words is listed.
-    A null or empty text has no words and empty lists.
+    A null or empty text has no words and empty lists, and repeated rows are each scanned.
     """
     shared = broadcast(docs.sparkSession, index or LicenseIndex())
     schema = to_arrow_schema(StructType.fromDDL(SCAN_SCHEMA))

@@ -65,6 +65,8 @@ def find_personal_data(docs: DataFrame, known: DataFrame | None = None, settings
     the discovered identifiers to the ``well_formed`` ones; a discovered value is marked wherever it occurs. One that
     is written like a format but fails its test, such as a wrong card number, counts against its patterns and is
     never discovered. ``known`` may give further seeds ``(value, kind)``, such as a few staff numbers.
+
+    A null or empty text has empty lists. Repeated rows each get theirs, and lend a pattern no more support than one.
     """
     text = F.col("text")
     found = F.struct(well_formed_spans(text).alias("well_formed"), _mentions(text).alias("mentions"))

@@ -190,7 +190,10 @@ def first_broken_rule(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample
 def keep_good_documents(
     docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
-    """Return the rows that break no rule, with all their columns. Null and empty texts are too short."""
+    """Return the rows that break no rule, repeats included, with all their columns.
+
+    Under the default rules, null and empty texts are too short and no text is too long.
+    """
     return docs.where(first_broken_rule(docs, rules, sample_rows).isNull())
 
 

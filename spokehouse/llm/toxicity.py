@@ -74,7 +74,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Return ``(doc_id, n_words, clauses, score)``, with a score from 0 to 1 for each whole text.
 
-    All texts without an abusive clause, null and empty ones among them, have the same low score.
+    All texts without an abusive clause, null and empty ones among them, have the same low score. Repeated
+    rows are each scored.
     """
     log_odds = sum(weight * feature for weight, feature in zip(model.coefficients, _features()))
     return abusive_clauses(docs, model.insults).withColumn("score", F.round(1 / (1 + F.exp(-log_odds)), 9))

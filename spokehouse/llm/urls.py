@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Return ``(page_id, host, path, rule, is_site, verdict)`` for each row of ``(page_id, url)``.
 
     Among the rules that fit, a site rule beats a pattern, then the longer wins, then ``block``. A URL that no rule
-    fits is allowed. One that is null or has no ``://`` has an empty host and path.
+    fits is allowed. One that is null or has no ``://`` has an empty host and path. Repeated rows are each judged.
     """
     host, path = (F.coalesce(F.regexp_extract("url", HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     parsed = pages.select("page_id", ascii_lower(host).alias("host"), path.alias("path"))
