@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,12 +20,16 @@ from spokehouse.llm.words import NON_SPACE, Words
 ID_TYPE = np.dtype("<u4")
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# A task forgets the words it has encoded once it knows this many.
-CACHED_WORDS = 600_000
+SLICE_BYTES = 6 << 20
+TEXTS_PER_CALL = 100
 
-# New words are encoded this many to a call, with the marker between them.
-WORDS_PER_CALL = 200
-MARKER = "\x01"
+# A task forgets the words it has encoded once they take this much memory.
+CACHE_BYTES = 32 << 20
+
+# A word of Latin letters with perhaps some punctuation after it. An apostrophe could begin a contraction.
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+PUNCTUATION = '!"#$%&()*+,./:;?-'
+PLAIN_WORD = f"^[{LATIN_LETTERS}]+[{PUNCTUATION}]*$"
 
 
 class TextEncoder:
@@ -35,44 +39,67 @@ class TextEncoder:
         self.tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of all texts one after another, and the bounds of each text's."""
-        encoded = self._ids(texts.to_pylist())
-        return np.fromiter(chain.from_iterable(encoded), ID_TYPE), bounds_of(np.array([len(ids) for ids in encoded]))
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Return the ids of all texts one after another, and how many each text has."""
+        calls = (texts[start : start + TEXTS_PER_CALL].to_pylist() for start in range(0, len(texts), TEXTS_PER_CALL))
+        encode = self.tokenizer.encode_batch_fast
+        return _end_to_end(encoding.ids for call in calls for encoding in encode(call, add_special_tokens=False))
 
 
 class WordEncoder(TextEncoder):
-    """Encodes each distinct word once. That gives the same ids if the tokenizer splits at white space and drops it."""
+    """Encodes each distinct word once, whatever its case and the punctuation after it.
+
+    That gives the same ids if the tokenizer lower-cases, drops white space and parts letters from punctuation.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self.cache: dict[str, bytes] = {}
-        (self.marker_ids,) = self._ids([MARKER])
+        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(letter): split(normalize(letter))[0][0] for letter in LATIN_LETTERS}
+        self._words, self._letters, self._others = map(
+            _Cache, (self._encode_words, self._encode_letters, self._encode_others)
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
         words = Words.split(texts, NON_SPACE)
-        numbered = pc.dictionary_encode(words.strings())
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self.cache]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            some = new[start : start + WORDS_PER_CALL]
-            self.cache.update(zip(some, self._encode_each(some)))
-
-        encoded = pa.array([self.cache[word] for word in distinct], pa.large_binary()).take(numbered.indices)
+        encoded = self._words.look_up(words.strings())
         bounds = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds] // ID_TYPE.itemsize
-        return np.frombuffer(encoded.buffers()[2], ID_TYPE, bounds[-1]), bounds
+        return np.frombuffer(encoded.buffers()[2], ID_TYPE, bounds[-1]), np.diff(bounds)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, PLAIN_WORD)
+        letters = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, PUNCTUATION)), "")
+        others = pc.if_else(is_plain, pc.utf8_ltrim(words, LATIN_LETTERS), words)
+        return pc.binary_join_element_wise(self._letters.look_up(letters), self._others.look_up(others), b"")
+
+    def _encode_letters(self, runs: pa.Array) -> pa.Array:
+        """The tokenizer would neither split nor compose such a run, so it goes straight to its model."""
+        tokenize = self.tokenizer.model.tokenize
+        spelled = (run.translate(self._spelling) for run in runs.to_numpy(zero_copy_only=False))
+        return _as_binary(*_end_to_end([token.id for token in tokenize(run)] for run in spelled))
+
+    def _encode_others(self, texts: pa.Array) -> pa.Array:
+        return _as_binary(*super().encode(texts))
+
+
+class _Cache:
+    """Remembers what a function of a column of texts gave for each text."""
 
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        ids = np.array(self._ids([f" {MARKER} ".join(words)])[0], ID_TYPE)
-        markers = np.flatnonzero(ids == self.marker_ids[0]).tolist() if len(self.marker_ids) == 1 else []
-        if len(markers) != len(words) - 1:
-            return [np.array(own, ID_TYPE).tobytes() for own in self._ids(words)]
-        data, size = ids.tobytes(), ID_TYPE.itemsize
-        return [data[size * (before + 1) : size * after] for before, after in pairwise([-1, *markers, len(ids)])]
+    def __init__(self, function: Callable[[pa.Array], pa.Array]):
+        self._function = function
+        self._forget()
+
+    def look_up(self, texts: pa.Array) -> pa.Array:
+        if self._texts.nbytes + self._results.nbytes > CACHE_BYTES:
+            self._forget()
+        known = len(self._texts)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._texts, texts]))
+        self._texts = numbered.dictionary
+        if len(self._texts) > known:
+            self._results = pa.concat_arrays([self._results, self._function(self._texts[known:])])
+        return self._results.take(numbered.indices[known:])
+
+    def _forget(self) -> None:
+        self._texts, self._results = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
 def cut_into_pieces(
@@ -82,7 +109,7 @@ def cut_into_pieces(
 
     A document is its text's ids followed by ``end_id``, so a null or empty text is that id alone. Only a document
     longer than ``capacity`` is cut, into full pieces and a rest. ``tokenizer_file`` is read where the job is
-    submitted. ``by_word`` is several times faster, and exact for tokenizers that drop white space.
+    submitted. ``by_word`` is several times faster; see :class:`WordEncoder` for the tokenizers that allow it.
     """
     if capacity < 1:
         raise ValueError("a sequence must have room for a token")
@@ -91,10 +118,10 @@ def cut_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES):
             encoder = encoder or (WordEncoder if by_word else TextEncoder)(Tokenizer.from_str(definition.value))
-            ids, bounds = encoder.encode(batch["text"])
-            yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
+            ids, sizes = encoder.encode(batch["text"])
+            yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, capacity)
 
     return texts_of(docs).mapInArrow(cut, PIECES_SCHEMA)
 
@@ -104,13 +131,25 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     counts = -(-sizes // capacity)
     owners, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     lengths = np.minimum(sizes[owners] - piece * capacity, capacity)
-    offsets = pa.array(bounds_of(lengths) * ID_TYPE.itemsize, pa.int32()).buffers()[1]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids)]),
+            "ids": _as_binary(ids, lengths),
         }
     )
+
+
+def _end_to_end(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = array("I"), array("q")
+    for own in encoded:
+        ids.fromlist(own)
+        lengths.append(len(own))
+    return np.asarray(ids, ID_TYPE), np.asarray(lengths)
+
+
+def _as_binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    offsets = pa.array(bounds_of(lengths) * ID_TYPE.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids)])

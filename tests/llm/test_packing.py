@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 from spokehouse.llm import queries
 from spokehouse.llm.bin_plan import best_fit_decreasing, plan_bins, reduce_by_dominance
 from spokehouse.llm.packing import assemble_sequences, pack_pieces
-from spokehouse.llm.tokens import cut_into_pieces
+from spokehouse.llm.tokens import WordEncoder, cut_into_pieces
 from tests.llm.support import documents, odd_rows, prose, stored_rows, write_corpus
 from tests.support import assert_same_rows
 
@@ -106,6 +107,17 @@ def test_the_manifest_has_the_tokenizers_own_ids_in_few_sequences(spark, small_d
     assert len(loads) <= math.ceil(sum(loads) / 4096) + 1
 
 
+def test_encoding_by_word_changes_no_id_even_when_the_cache_overflows(monkeypatch):
+    monkeypatch.setattr("spokehouse.llm.tokens.CACHE_BYTES", 100_000)
+    tokenizer, rng = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER_FILE)), random.Random(5)
+    encoder, characters = WordEncoder(tokenizer), [*map(chr, range(256)), *"stAJ'. " * 30, *"\u0301\u030cİΣ漢😀" * 3]
+    for _ in range(20):
+        texts = ["".join(rng.choices(characters, k=rng.randrange(200))) for _ in range(100)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, sizes = encoder.encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 def test_documents_can_be_decoded_from_the_assembled_sequences(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     texts = {number: f"É  {prose(number, number)}\n" for number in range(40)}
