@@ -37,6 +37,9 @@ COMPARISONS_PER_TOKEN = 4
 # The holders of one token are compared in tiles of about this many by this many.
 TILE_ROWS = 1024
 
+# A token's pivot is a single row, so it is cheap to copy for every so many of its holders.
+ROWS_PER_PIVOT_COPY = 32
+
 # The suffix filter cuts both suffixes at this many tokens.
 SUFFIX_PROBES = 7
 
@@ -239,31 +242,31 @@ def _once(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", *labels).distinct()
 
 
+def _own_tile(count: str, rows: int) -> Column:
+    """Deal a token's postings, which a column counts, into tiles of about so many rows."""
+    return F.pmod(F.xxhash64("node"), F.ceil(F.col(count) / rows))
+
+
+def _every_tile(count: str, rows: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / rows) - 1))
+
+
 def _pairs_with_pivots(postings: DataFrame, tried: DataFrame) -> DataFrame:
     """Pair each set with one untried partner: the most typical of its tokens' most typical holders."""
-    pivots = postings.groupBy("token").agg(F.max(_as_other()).alias("other"))
-    offers = _filtered_pairs(lookup_join(postings, pivots, ["token"]))
-    untried = lookup_join(offers, tried, ["a", "b"], "left_anti")
+    pivots = postings.groupBy("token", "holders").agg(F.max(_as_other()).alias("other"))
+    copied = pivots.select("token", "other", _every_tile("holders", ROWS_PER_PIVOT_COPY).alias("tile"))
+    dealt = postings.withColumn("tile", _own_tile("holders", ROWS_PER_PIVOT_COPY))
+    untried = _filtered_pairs(dealt.join(copied, ["token", "tile"])).join(tried, ["a", "b"], "left_anti")
     best = F.max(F.struct("other", "a", "b", "label", "other_label"))
     return _once(untried.groupBy("node").agg(best.alias("best")).select("best.*"))
 
 
 def _pairs_across_labels(postings: DataFrame) -> DataFrame:
     """Return every pair of sets in different groups that shares a prefix token and passes the filters."""
-
-    def tiles(count: str) -> Column:
-        return F.ceil(F.col(count) / TILE_ROWS)
-
-    def own_tile(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), tiles(count))
-
-    def every_tile(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), tiles(count) - 1))
-
-    minors = postings.where("is_minor").select("*", own_tile("minors").alias("row"), every_tile("holders").alias("col"))
-    holders = postings.select(
-        "token", _as_other().alias("other"), every_tile("minors").alias("row"), own_tile("holders").alias("col")
-    )
+    minors = postings.where("is_minor").withColumn("row", _own_tile("minors", TILE_ROWS))
+    holders = postings.withColumn("row", _every_tile("minors", TILE_ROWS))
+    minors = minors.withColumn("col", _every_tile("holders", TILE_ROWS))
+    holders = holders.select("token", "row", _own_tile("holders", TILE_ROWS).alias("col"), _as_other().alias("other"))
     return _once(_filtered_pairs(minors.join(holders, ["token", "row", "col"])))
 
 
