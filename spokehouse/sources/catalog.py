@@ -78,7 +78,8 @@ class Database:
         """Store ``df`` in place of the table's earlier contents and return it read back."""
         path = files.child(self.create(), files.plain_name(table))
         files.require_replaceable(self.spark, path)
-        files.write_text(self.spark, self._stamp(table), "unfinished")
+        if files.exists(self.spark, self._stamp(table)):
+            files.write_text(self.spark, self._stamp(table), "unfinished")
         writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
         with temporary_settings(self.spark, MANY_FOLDERS_SETTINGS if partition_by else {}):
             writer.saveAsTable(self._qualified(table), format="parquet", mode="overwrite", path=path)

@@ -213,6 +213,23 @@ def test_a_rider_of_two_cities_counts_once_in_their_region(spark, tmp_path):
     )
 
 
+def test_a_stations_mix_of_bike_types_is_set_against_its_citys(spark, tmp_path):
+    tables = {
+        "bikes": [(1, "Ville", None, None, None), (2, None, None, None, None)] * 2,
+        "bike_stations": [STATION, (2, "Parc", *STATION[2:])],
+        "bike_rentals": [rental(), rental(bike=2, destination=2), rental(origin=2), rental(origin=2), rental(bike=9)],
+    }
+    assert_same_rows(
+        availability.station_bike_type_mix(spark, write_raw(tmp_path, NETWORK | tables)),
+        [
+            (1, "Gare", "Ville", 1, 1, 3, 0.5, 0.75),
+            (1, "Gare", None, 1, 1, 0, 0.5, 0.25),
+            (1, "Parc", "Ville", 2, 2, 0, 1.0, 0.75),
+            (1, "Parc", None, 2, 0, 1, 0.0, 0.25),
+        ],
+    )
+
+
 def test_a_bike_stands_where_it_was_left_but_nowhere_while_it_is_out(spark, tmp_path):
     rentals = [rental(destination=2), rental("2024-01-03 09:00:00", "2024-01-05", origin=2, destination=3)]
     rentals += [rental(f"2024-01-0{day}", "2024-01-09", bike=9) for day in (2, 4, 5)]

@@ -12,6 +12,7 @@ import pytest
 from spokehouse.cli import KEY_VARIABLE, main
 from spokehouse.crosscheck import crosscheck_sql
 from spokehouse.plans.incremental import CurrentRentals
+from spokehouse.privacy.roles import read_view_as_role
 from spokehouse.reports import REPORTS
 from spokehouse.streaming.aggregates import LiveBikePositions
 from tests.support import assert_matches_sql, write_raw
@@ -73,6 +74,9 @@ def test_republishing_takes_back_what_a_new_policy_hides(spark, tmp_path, monkey
         run("republish", raw_dir, policy, tmp_path / "gold", tmp_path / "views")
     assert "|support|true|1|0|NULL|" in capsys.readouterr().out.replace(" ", "")
     assert sorted(path.read_text() for path in (tmp_path / "views").rglob("*.csv")) == ["ville\nLyon\n", "withdrawn\n"]
+    assert read_view_as_role(spark, str(tmp_path / "views"), "sales", columns).columns == ["ville"]
+    with pytest.raises(PermissionError):
+        read_view_as_role(spark, str(tmp_path / "views"), "support", columns)
 
 
 def test_release_with_role_views_and_convert(spark, tmp_path, capsys):
