@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import os
 import re
+import threading
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,6 +136,32 @@ def crash_on_publish(path_part: str = "", after: bool = False) -> AbstractContex
     return mock.patch.object(files, "publish_text", failing)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Report this machine's worker as lost once during each job, so that all shuffle output must be made again."""
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
+    disturbed, finished = set(), threading.Event()
+
+    def disturb() -> None:
+        while not finished.wait(0.01):
+            if started := set(status.getActiveJobsIds()) - disturbed:
+                disturbed.update(started)
+                context.dagScheduler().workerRemoved("worker", host, "lost by a test")
+
+    thread = threading.Thread(target=disturb)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+    jobs = filter(None, map(status.getJobInfo, disturbed))
+    stages = filter(None, (status.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    if not any(stage.currentAttemptId for stage in stages):
+        pytest.skip("every loss came too late to make a stage run again")
+
+
 def _equal(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
