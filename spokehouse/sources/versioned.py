@@ -29,6 +29,9 @@ SLOTS = 3
 # Runs of ids wrap around after this many partitions, so that scattered ids cannot make a folder each.
 MAX_ID_PARTITIONS = 1 << 20
 
+# By default Spark lists each folder in a task of its own, which costs far more than the listing.
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Partitioning(NamedTuple):
     """How a table is split: a description that is stored with it, and an expression that gives plain folder names."""
@@ -78,7 +81,8 @@ class VersionedTable:
         if not names:
             return empty_frame(self.spark, self.schema)
         paths = [files.child(self.path, "data", f"partition={name}", f"slot={slots[name]}") for name in names]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        with temporary_settings(self.spark, {LISTING_TASKS_SETTING: str(self.spark.sparkContext.defaultParallelism)}):
+            return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Return the partitions that ``rows`` fall in."""

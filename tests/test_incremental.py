@@ -61,6 +61,15 @@ def test_thirty_runs_leave_a_bounded_number_of_copies(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True).count() == SLOTS
 
 
+def test_many_partitions_are_listed_by_one_task_per_core(spark, tmp_path):
+    table, status = open_table(spark, tmp_path), spark.sparkContext.statusTracker()
+    table.upsert(frame(spark, [(10 * number, "a") for number in range(100)], SCHEMA), ["id"])
+    earlier = set(status.getJobIdsForGroup())
+    assert table.read().count() == 100
+    listing = status.getJobInfo(min(set(status.getJobIdsForGroup()) - earlier))
+    assert status.getStageInfo(listing.stageIds[0]).numTasks <= spark.sparkContext.defaultParallelism
+
+
 def test_an_unfinished_delivery_is_invisible_and_can_be_retried(spark, tmp_path):
     log = DeliveryLog(spark, str(tmp_path), SCHEMA)
     with pytest.raises(Crash), crash_on_publish():
