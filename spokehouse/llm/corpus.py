@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from spokehouse.functions.columns import column
+from spokehouse.operators.frames import empty_frame
 from spokehouse.operators.joins import lookup_join
 from spokehouse.sources.raw import raw_path
 from spokehouse.sources.scratch import materialize
@@ -17,13 +20,32 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# These ids are only reported, so they may also be names such as "algebra-17".
+IDS_THAT_MAY_BE_TEXT = ("item_id", "page_id")
+
 # Rows are first thinned to this many times the wanted sample, so that chance rarely leaves too few.
 OVERSAMPLING = 2
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one corpus table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(raw_path(folder, table))
+    """Read the declared columns of one corpus table, converting them from the types that its files have.
+
+    A column that the files lack is null, and a folder without files is an empty table.
+    """
+    try:
+        stored = spark.read.parquet(raw_path(folder, table))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty_frame(spark, SCHEMAS[table])
+    types = {name.lower(): kind for name, kind in stored.dtypes}
+
+    def converted(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in types else F.lit(None)
+        is_name = field.name in IDS_THAT_MAY_BE_TEXT and types.get(field.name) == "string"
+        return (value if is_name else value.cast(field.dataType)).alias(field.name)
+
+    return stored.select(*map(converted, StructType.fromDDL(SCHEMAS[table])))
 
 
 def whole_text() -> Column:
