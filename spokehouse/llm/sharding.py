@@ -19,6 +19,7 @@ from spokehouse.llm.numbering import number_rows
 from spokehouse.sources import files
 
 FEISTEL_STEPS = 8
+ROWS_PER_FILE = 50_000
 
 
 @dataclass(frozen=True)
@@ -92,11 +93,20 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     return shuffled.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(number, content)
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder, as one Parquet file per shard in slot order."""
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write the result of :func:`assign_shards` to a new folder, as Parquet files of consecutive slots in order.
+
+    Each file has the folder ``shard=S/first_slot=N``, so a reader can compute where any slot lies, and a shard is
+    written by many tasks however large it is.
+    """
+    if rows_per_file < 1:
+        raise ValueError("a file must have room for a row")
     if files.exists(sharded.sparkSession, path):
         raise FileExistsError(f"{path} already exists")
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    first_slot = unused_name(sharded, "first_slot")
+    dealt = sharded.withColumn(first_slot, F.col("slot") - F.col("slot") % rows_per_file)
+    ordered = dealt.repartition("shard", first_slot).sortWithinPartitions("shard", first_slot, "slot")
+    ordered.write.partitionBy("shard", first_slot).parquet(path)
 
 
 def _divide(value: Column, divisor: int) -> tuple[Column, Column]:

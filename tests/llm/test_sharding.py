@@ -52,10 +52,20 @@ def test_places_depend_on_the_seed_but_not_on_storage_and_files_follow_them(spar
     expected = places(documents(spark, rows), seed=1)
     assert places(documents(spark, rows), seed=2) != expected
     rearranged = documents(spark, rows[::-1]).repartition(5).withColumn("slot", F.lit(9))
-    write_shards(assign_shards(rearranged, 3, seed=1), str(tmp_path / "out"))
+    write_shards(assign_shards(rearranged, 3, seed=1), str(tmp_path / "out"), rows_per_file=50)
     for shard in range(3):
-        (path,) = (tmp_path / "out" / f"shard={shard}").glob("*.parquet")
-        assert pq.read_table(path)["text"].to_pylist() == [text for own, *_, text in sorted(expected) if own == shard]
+        texts = [text for own, *_, text in sorted(expected) if own == shard]
+        for first in range(0, len(texts), 50):
+            (path,) = (tmp_path / "out" / f"shard={shard}" / f"first_slot={first}").glob("*.parquet")
+            assert pq.read_table(path)["text"].to_pylist() == texts[first : first + 50]
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(rows)
+
+
+def test_one_large_shard_is_written_by_many_tasks(spark, tmp_path):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        write_shards(assign_shards(spark.range(2000), 1, key="id"), str(tmp_path / "out"), rows_per_file=100)
+    tasks = [path.name.split("-")[1] for path in (tmp_path / "out").rglob("*.parquet")]
+    assert len(tasks) == 20 and len(set(tasks)) >= 4
 
 
 def test_identical_rows_are_numbered_by_many_tasks(spark):
