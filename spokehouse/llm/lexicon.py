@@ -25,7 +25,9 @@ MAX_CANDIDATES = 2000
 INSULTS_PER_TEXT = 3
 
 
-def learn_insults(examples: DataFrame, seeds: Collection[str]) -> dict[str, float]:
+def learn_insults(
+    examples: DataFrame, seeds: Collection[str], max_candidates: int = MAX_CANDIDATES
+) -> dict[str, float]:
     """Return terms with their precision, from rows ``(example, text, toxic)``. It includes the seeds that hold up.
 
     Many terms go with toxic texts merely because a few such texts resemble each other. Terms are therefore taken
@@ -43,10 +45,10 @@ def learn_insults(examples: DataFrame, seeds: Collection[str]) -> dict[str, floa
     ranked = scored.where(promising | F.col("is_seed"))
     ranked = ranked.orderBy(F.desc("is_seed"), F.desc("evidence"), most_specific, "term")
     candidates = {}
-    for row in ranked.take(len(seeds) + MAX_CANDIDATES):
-        if not row["is_seed"]:
+    for row in ranked.take(len(seeds) + max_candidates):
+        if not row["is_seed"] and len(candidates) < max_candidates:
             candidates[row["term"]] = row["precision"]
-        elif row["clean"] >= INSULTS_PER_TEXT and row["precision"] < 0.5:
+        elif row["is_seed"] and row["clean"] >= INSULTS_PER_TEXT and row["precision"] < 0.5:
             del lexicon[row["term"]]
 
     names = [*lexicon, *candidates]

@@ -21,7 +21,7 @@ from spokehouse.llm.abuse_grammar import INSULT, VIOLENCE, WORD, WORD_CLASSES, a
 from spokehouse.llm.batches import bounds_of, places_in, run_starts, slices, to_lists
 from spokehouse.llm.corpus import sample_per_class, texts_of
 from spokehouse.llm.expressions import all_matches, let
-from spokehouse.llm.lexicon import learn_insults
+from spokehouse.llm.lexicon import MAX_CANDIDATES, learn_insults
 from spokehouse.llm.shipping import broadcast
 from spokehouse.llm.transducers import Transducer
 from spokehouse.llm.words import ALPHANUMERIC, Words
@@ -52,9 +52,12 @@ class ToxicityModel:
     coefficients: tuple[float, float, float] = DEFAULT_COEFFICIENTS
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, rows_per_class: int = 4000, max_candidates: int = MAX_CANDIDATES
+) -> ToxicityModel:
     """Learn from labels ``(doc_id, toxic)``, using at most ``rows_per_class`` toxic and as many clean documents.
 
+    New insults are chosen among the ``max_candidates`` terms that most favour the toxic ones.
     Null labels and ids are ignored, and a document that is labelled both ways counts as toxic.
     """
     verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -64,7 +67,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, rows_per_class: int =
         unlike = texts.groupBy(_min_hash(F.col("text")).alias("example"), "toxic").agg(F.min("text").alias("text"))
         examples = scratch.store(unlike.repartition(docs.sparkSession.sparkContext.defaultParallelism))
 
-        insults = learn_insults(examples, _seed_insults())
+        insults = learn_insults(examples, _seed_insults(), max_candidates)
         numbered_by_label = examples.select(F.col("toxic").cast("bigint").alias("doc_id"), "text")
         rows = abusive_clauses(numbered_by_label, insults).select("doc_id", *_features()).collect()
     table = np.array(sorted(rows), float).reshape(-1, 1 + len(DEFAULT_COEFFICIENTS))

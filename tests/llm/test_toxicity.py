@@ -82,7 +82,7 @@ def test_a_stem_is_learned_and_catches_a_form_that_was_never_labelled(spark):
     labels = frame(spark, [(number, int(number < 12)) for number in range(80)], "doc_id bigint, toxic int")
     model = fit_toxicity_model(documents(spark, rows), labels)
     assert [term for term, weight in model.insults.items() if weight < 1] == ["zyxwv*"]
+    assert min(fit_toxicity_model(documents(spark, rows), labels, max_candidates=0).insults.values()) == 1
     tests = [(1, f"{prose(40, 'new')}. Zyxwvqq. Zyxwvrr."), (2, prose(40, 3))]
-    assert [
-        row.score >= 0.7 for row in sorted(score_toxicity(documents(spark, tests), model).collect())
-    ] == [True, False]
+    scored = sorted(score_toxicity(documents(spark, tests), model).collect())
+    assert [row.score >= 0.7 for row in scored] == [True, False]
