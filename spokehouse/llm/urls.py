@@ -31,12 +31,13 @@ ANY_URL = ""
 
 RULE_SCHEMA = "name string, verdict string, is_site boolean, regex string, tokens array<string>"
 
-# Host names typical of gambling, pill, adult and piracy sites, and paths of pages that hold no prose.
+# Host names typical of gambling, pill, adult, piracy, advertising and spam sites, and paths of pages that hold no prose.
 UNWANTED_HOSTS = (
     "casino", "casinos", "poker", "bets", "betting", "jackpot", "slots",
     "pills", "viagra", "cialis", "payday*loans",
     "porn", "porno", "xxx", "adult", "escorts",
     "warez", "keygen", "torrents",
+    "ads", "adserver", "adservice", "popunder", "spam", "link*farm",
 )
 UNWANTED_PATHS = ("/wp-admin/", "/wp-login.php", "/cgi-bin/", "/add-to-cart")
 

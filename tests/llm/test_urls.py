@@ -25,6 +25,8 @@ def test_site_rules_patterns_and_odd_urls(spark, medium_dir, tmp_path):
         "http://a.com:80/de/": (None, "allow"),
         "http://a.net/b.com/de/?next=http://c.com/de/": (None, "allow"),
         "http://best-casino.example.net/": (None, "block"),
+        "http://ads.example.net/": (None, "block"),
+        "http://roads.example.net/ads": (None, "allow"),
         "http://alphabets.example.net/casino": (None, "allow"),
         "http://É.example.net/blog/WP-Admin/" + "x" * 100_000: (None, "block"),
         "example.org/es/": (None, "allow"),
