@@ -4,6 +4,10 @@ Almost every shingle of a corpus occurs once, so a row per shingle would be many
 documents are dealt into small blocks. A block counts its own shingles and sends the counts, packed, to the buckets
 that own them. A bucket adds them up and answers only for the shingles that several documents hold. A shingle in
 a third of all documents thus costs one entry per block, and nothing is broadcast.
+
+With millions of blocks and buckets, a message would hold a single shingle, and a common shingle's bucket would hear
+from every block. The counts are then added up in two steps, through relays that each serve some of the blocks and
+some of the buckets. The totals are the same either way.
 """
 
 from __future__ import annotations
@@ -38,11 +42,16 @@ BUCKET_BYTES = 16 << 20
 # only look more common than they are, which can add a candidate but never lose one.
 COUNTER_BITS = 32
 
+# A block writes to at most two to this power of buckets or relays, which also bounds the blocks that a relay serves.
+FAN_OUT_BITS = 12
+
 # A token is a shingle's hash below its frequency class, so tokens sort from rare to common.
 HASH_BITS = 56
 CLASSES_PER_DOUBLING = 3
 
+# A message for one bucket leaves out the high bits of its counters, which are the bucket. One for a relay has them all.
 COUNTS_SCHEMA = "block bigint, bucket bigint, counters array<int>, counts array<int>"
+RELAYED_SCHEMA = "block bigint, bucket bigint, counters array<bigint>, counts array<int>"
 SETS_SCHEMA = "doc_id bigint, row_key binary, size bigint, digest binary, commonness double, tokens array<bigint>"
 
 
@@ -58,14 +67,12 @@ def ordered_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) -
     total_bytes = texts.select(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
     parallelism = docs.sparkSession.sparkContext.defaultParallelism
     block_count = max(total_bytes // BLOCK_BYTES + 1, parallelism)
-    shift = 64 - COUNTER_BITS - max(total_bytes // BUCKET_BYTES, parallelism - 1).bit_length()
+    bucket_bits = max(total_bytes // BUCKET_BYTES, parallelism - 1).bit_length()
+    shift, relay_bits = 64 - COUNTER_BITS - bucket_bits, max(bucket_bits - FAN_OUT_BITS, 0)
 
     def count_block(block: pa.Table) -> pa.Table:
         counters, counts = value_counts(np.concatenate(_shingle_sets(block, width)) >> shift)
-        buckets = (counters >> COUNTER_BITS).astype(np.int64)
-        starts = run_starts(buckets)
-        senders = np.full(len(starts), block["block"][0].as_py())
-        return _messages(senders, buckets[starts], starts, counters.astype(np.int32), counts)
+        return _questions(block["block"][0].as_py(), counters, counts, relay_bits)
 
     def order_block(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = _shingle_sets(block, width)
@@ -75,10 +82,41 @@ def ordered_shingle_sets(docs: DataFrame, width: int, min_shared_percent: int) -
     # The input partition takes part in the deal, so that even identical rows are spread.
     dealt = F.pmod(F.xxhash64("row_key", F.spark_partition_id()), F.lit(block_count))
     blocks = texts.withColumn("row_key", row_key()).withColumn("block", dealt).groupBy("block")
-    answers = blocks.applyInArrow(count_block, COUNTS_SCHEMA).groupBy("bucket").applyInArrow(_answer, COUNTS_SCHEMA)
+    if relay_bits:
+        answers = _ask_through_relays(blocks.applyInArrow(count_block, RELAYED_SCHEMA), relay_bits)
+    else:
+        answers = _ask_buckets(blocks.applyInArrow(count_block, COUNTS_SCHEMA))
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(order_block, SETS_SCHEMA)
 
 
+def _ask_buckets(questions: DataFrame) -> DataFrame:
+    """Let each bucket add up its counts and answer those who sent them."""
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        (counters, _), (counts, _) = from_lists(bucket["counters"]), from_lists(bucket["counts"])
+        distinct = pc.dictionary_encode(pa.array(counters)).indices.to_numpy()
+        return _answers(bucket, np.bincount(distinct, counts)[distinct])
+
+    return questions.groupBy("bucket").applyInArrow(answer, COUNTS_SCHEMA)
+
+
+def _ask_through_relays(questions: DataFrame, relay_bits: int) -> DataFrame:
+    """Let each relay merge its blocks' counts, ask the buckets as if it were one block, and hand the totals down."""
+
+    def merge(relay: pa.Table) -> pa.Table:
+        counters, distinct = np.unique(_whole_counters(relay), return_inverse=True)
+        counts, _ = from_lists(relay["counts"])
+        return _questions(relay["relay"][0].as_py(), counters, np.bincount(distinct, counts))
+
+    def hand_down(relay: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(relay, _frequencies(_whole_counters(relay), answers))
+
+    relay = F.shiftleft("bucket", relay_bits) + F.col("block") % (1 << relay_bits)
+    relays = questions.withColumn("relay", relay).groupBy("relay")
+    answers = _ask_buckets(relays.applyInArrow(merge, COUNTS_SCHEMA))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(hand_down, RELAYED_SCHEMA)
+
+
 def _shingle_sets(block: pa.Table, width: int) -> list[np.ndarray]:
     """Return the sorted, distinct shingle hashes of each text. A text of fewer words is one shingle."""
     sets = []
@@ -106,25 +144,37 @@ def _messages(
     )
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    """Add up a bucket's counts, and return to each block the totals above one."""
-    counters, bounds = from_lists(bucket["counters"])
-    counts, _ = from_lists(bucket["counts"])
-    distinct = pc.dictionary_encode(pa.array(counters)).indices.to_numpy()
-    totals = np.bincount(distinct, counts)[distinct]
+def _questions(sender: int, counters: np.ndarray, counts: np.ndarray, relay_bits: int = 0) -> pa.Table:
+    """Address sorted counters to their buckets, or to the relays of runs of ``2 ** relay_bits`` buckets."""
+    buckets = (counters >> COUNTER_BITS + relay_bits).astype(np.int64)
+    starts = run_starts(buckets)
+    listed = counters.astype(np.int64 if relay_bits else np.int32)
+    return _messages(np.full(len(starts), sender), buckets[starts], starts, listed, counts)
+
+
+def _answers(questions: pa.Table, totals: np.ndarray) -> pa.Table:
+    """Return to each sender the totals above one, given the total of every counter that was asked for."""
+    counters, bounds = from_lists(questions["counters"])
     shared = np.flatnonzero(totals > 1)
     askers = bounds.searchsorted(shared, side="right") - 1
     starts = run_starts(askers)
-    blocks, buckets = (bucket[name].to_numpy()[askers[starts]] for name in ("block", "bucket"))
+    blocks, buckets = (questions[name].to_numpy()[askers[starts]] for name in ("block", "bucket"))
     return _messages(blocks, buckets, starts, counters[shared], totals[shared])
 
 
+def _whole_counters(messages: pa.Table) -> np.ndarray:
+    """Return the counters of all messages, with their high bits."""
+    counters, bounds = from_lists(messages["counters"])
+    if counters.dtype == np.int64:
+        return counters.view(np.uint64)
+    buckets = np.repeat(messages["bucket"].to_numpy(), np.diff(bounds)).astype(np.uint64)
+    return buckets << COUNTER_BITS | counters.view(np.uint32)
+
+
 def _frequencies(wanted: np.ndarray, answers: pa.Table) -> np.ndarray:
     """Look counters up in the buckets' answers. One that has no answer occurs once."""
-    counters, bounds = from_lists(answers["counters"])
-    buckets = np.repeat(answers["bucket"].to_numpy(), np.diff(bounds)).astype(np.uint64)
     totals, _ = from_lists(answers["counts"])
-    return np.append(totals, 1)[places_in(wanted, buckets << COUNTER_BITS | counters.view(np.uint32))]
+    return np.append(totals, 1)[places_in(wanted, _whole_counters(answers))]
 
 
 def _ordered(block: pa.Table, sets: list[np.ndarray], frequencies: np.ndarray, min_shared_percent: int) -> pa.Table:

@@ -65,6 +65,18 @@ def test_groups_chains_thresholds_and_odd_rows_in_many_blocks_and_tiles(spark, m
     assert_same_rows(found, components(rows))
 
 
+@pytest.mark.parametrize("fan_out_bits", [0, 2])
+def test_relays_give_the_same_ordered_sets_as_asking_the_buckets_directly(spark, monkeypatch, fan_out_bits):
+    monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 5_000)
+    monkeypatch.setattr(shingle_sets, "BUCKET_BYTES", 20_000)
+    texts = [f"{prose(12, 'passage')} {edited(prose(90, number % 60), 1, number)}" for number in range(150)]
+    docs = documents(spark, [*enumerate(texts), *odd_rows()])
+    direct = shingle_sets.ordered_shingle_sets(docs, 5, 75).collect()
+    assert sum(bool(row.tokens) for row in direct) >= len(texts)
+    monkeypatch.setattr(shingle_sets, "FAN_OUT_BITS", fan_out_bits)
+    assert_same_rows(shingle_sets.ordered_shingle_sets(docs, 5, 75), direct)
+
+
 def test_a_large_group_of_edited_copies_needs_about_one_verification_each(spark):
     rows = [(number, edited(prose(200), 2, number)) for number in range(1200)]
     verified, verify = [], jaccard._verify
