@@ -113,9 +113,8 @@ class LicenseIndex:
         for end, (matched, state) in enumerate(self.automaton.matching_statistics(tokens), offset + 1):
             for template, template_end, length in self.automaton.occurrences(state, matched, 2):
                 if length == self.sizes[template] or (length >= LONG_MATCH_WORDS and template >= self.name_count):
-                    by_start[
-                        template, end - length, template_end - length
-                    ] = _Chain(length, end - length, end, template_end)
+                    run = _Chain(length, end - length, end, template_end)
+                    by_start[template, run.start, template_end - length] = run
         return ((template, run) for (template, _, _), run in by_start.items())
 
     def _notices(self, template: int, runs: list[_Chain]) -> Iterator[Notice]:

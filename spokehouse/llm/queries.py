@@ -85,9 +85,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     return find_personal_data(read_table(spark, folder, "documents")).select(
-        "doc_id", *map(count, FORMATS), F.sha2(
-            listed("well_formed"), 256
-        ).alias("base_sha256"), listed("spans").alias("spans")
+        "doc_id",
+        *map(count, FORMATS),
+        F.sha2(listed("well_formed"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
     )
 
 
