@@ -15,7 +15,7 @@ from spokehouse.llm.identifiers import FORMATS
 from spokehouse.llm.jaccard import similarity_classes
 from spokehouse.llm.language import fit_language_model, identify_languages
 from spokehouse.llm.licenses import scan_licenses
-from spokehouse.llm.packing import pack_pieces
+from spokehouse.llm.packing import assemble_sequences, pack_pieces
 from spokehouse.llm.personal_data import find_personal_data
 from spokehouse.llm.sharding import assign_shards
 from spokehouse.llm.tokens import cut_into_pieces
@@ -152,6 +152,15 @@ def packing_manifest(spark: SparkSession, folder: str, tokenizer_dir: str | None
 
 def manifest_of_packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents, with a checksum in place of each piece's ids. The folder defaults to ``TOKENIZER_DIR``."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, by_word=True)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def sequences_of_packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents and return the sequences with their token ids. The folder defaults to ``TOKENIZER_DIR``."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, by_word=True)
