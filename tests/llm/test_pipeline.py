@@ -13,7 +13,7 @@ from spokehouse.llm import queries
 from spokehouse.llm.__main__ import main
 from spokehouse.llm.corpus import read_table
 from spokehouse.sources.scratch import materialize
-from tests.llm.support import odd_rows, prose, write_corpus
+from tests.llm.support import CLASHING_NAMES, documents, odd_rows, prose, write_corpus
 from tests.support import assert_same_rows
 
 WITHOUT_PYTHON = [queries.personal_data_spans, queries.shard_manifest, queries.document_quality, queries.page_verdicts]
@@ -47,6 +47,14 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     assert_same_rows(packed.where("piece = 0").select("doc_id"), [(0,), (5,), (8999,), (8999,), (9005,), (None,)])
 
 
+@pytest.mark.parametrize("stage", [stage for _name, stage in corpus_pipeline.STAGES[:-1]])
+def test_a_stage_needs_only_ids_and_texts_and_passes_other_columns_on(spark, tmp_path, stage):
+    docs = documents(spark, [(1, prose(50)), *odd_rows()])
+    kept = stage(spark, docs, write_corpus(tmp_path, benchmark=[(1, prose(20, "item"))]))
+    assert kept.dtypes == docs.dtypes
+    assert (1, prose(50), *["extra"] * len(CLASHING_NAMES)) in kept.collect()
+
+
 @pytest.mark.parametrize("query", [*WITHOUT_PYTHON, *WITH_PYTHON])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
