@@ -5,12 +5,14 @@ enough of the set must hold one of its few rarest shingles, so only these are jo
 positional bounds narrow down where the stretch can lie, and containment is then verified over probe-sized windows.
 
 The benchmark stays a table and may be of any size. A Bloom filter keeps the corpus' other shingles from becoming
-rows. Texts are lower-cased from A to Z; a word is a run of digits, a to z and characters beyond ASCII.
+rows. A window that many items share, such as part of an instruction before each question, is a single probe.
+Texts are lower-cased from A to Z; a word is a run of digits, a to z and characters beyond ASCII.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,40 +56,78 @@ def find_leaks(
     of them. An item without an id hits words, but is not listed in the sorted ``item_ids``. A null or empty text
     has no words, repeated rows each get their result, and an empty benchmark hits nothing.
     """
+    search = _search(docs, benchmark, window_words, min_percent, shingle_words)
+    gathered = _sorted_set("origin").alias("origins"), _sorted_set("span").alias("spans")
+    found = materialize(search.matches.groupBy("row_key").agg(*gathered).withColumn("mix", F.xxhash64("origins")))
+    named = lookup_join(found.drop("origins"), _item_lists(found, search.members), ["mix"])
+    judged = lookup_join(search.rows, named.withColumn("n_hit", _covered(F.col("spans"))), ["row_key"], "left")
+    item_ids, spans = (F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans"))
+    return judged.select("doc_id", "n_words", F.zeroifnull("n_hit").alias("n_hit"), item_ids, spans, "row_key")
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int | None = WINDOW_WORDS,
+    min_percent: int = 100,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """Keep the rows in which :func:`find_leaks` finds nothing, with all their columns."""
+    key = unused_name(docs, "row_key")
+    matches = _search(docs, benchmark, window_words, min_percent, shingle_words).matches
+    unwanted = materialize(matches.select(F.col("row_key").alias(key)).distinct())
+    return lookup_join(docs.withColumn(key, row_key()), unwanted, [key], "left_anti").select(*map(column, docs.columns))
+
+
+class _Search(NamedTuple):
+    """All ``(doc_id, row_key, n_words)``, their matches ``(row_key, origin, span)``, and ``(origin, item_id)``.
+
+    A probe's ``origin`` is a hash of the set of items that have it.
+    """
+
+    rows: DataFrame
+    matches: DataFrame
+    members: DataFrame
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int | None, min_percent: int, shingle_words: int
+) -> _Search:
     if not 0 < min_percent <= 100:
         raise ValueError("the containment must be from 1 to 100 percent")
+    width = shingle_words if window_words is None else min(shingle_words, window_words)
+    if width < 1:
+        raise ValueError("a window and a shingle each need a word")
     texts = texts_of(docs)
-    probes = materialize(_probes(benchmark, window_words, min(shingle_words, window_words or shingle_words)))
+    windows = materialize(_windows(benchmark, window_words, width))
+    shared = windows.groupBy("width", "shingles").agg(F.bit_xor(F.xxhash64("item_id")).alias("origin"))
+    probes = materialize(shared.withColumn("probe", F.monotonically_increasing_id()))
     longest = dict(probes.groupBy("width").agg(F.max(F.size("shingles"))).collect())
     prefixes = materialize(_prefixes(probes, _corpus_counts(texts, probes, longest), min_percent))
     rows = materialize(_anchors(texts, prefixes, longest))
 
     anchors = rows.select("row_key", "n_words", F.inline("anchors"))
     matches = _verified(lookup_join(anchors, prefixes, ["shingle"]), verbatim=min_percent == 100)
-    found = matches.groupBy("row_key").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sort_array(F.collect_set("span")).alias("spans")
-    )
-    item_ids, spans = (F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans"))
-    judged = lookup_join(rows.drop("anchors"), found.withColumn("n_hit", _covered(F.col("spans"))), ["row_key"], "left")
-    return judged.select("doc_id", "n_words", F.zeroifnull("n_hit").alias("n_hit"), item_ids, spans, "row_key")
+    members = lookup_join(windows, probes, ["width", "shingles"]).select("origin", "item_id").distinct()
+    return _Search(rows.drop("anchors"), matches, members)
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, window_words: int | None = WINDOW_WORDS, min_percent: int = 100
-) -> DataFrame:
-    """Keep the rows in which :func:`find_leaks` finds nothing, with all their columns."""
-    key = unused_name(docs, "row_key")
-    leaks = find_leaks(docs, benchmark, window_words, min_percent).where(F.col("n_hit") > 0)
-    unwanted = materialize(leaks.select(F.col("row_key").alias(key)).distinct())
-    return lookup_join(docs.withColumn(key, row_key()), unwanted, [key], "left_anti").select(*map(column, docs.columns))
+def _item_lists(found: DataFrame, members: DataFrame) -> DataFrame:
+    """Return ``(mix, item_ids)``, made once for all the documents that quote the same mix of origins."""
+    wanted = materialize(found.select("mix", F.explode("origins").alias("origin")).distinct())
+    return lookup_join(wanted, members, ["origin"]).groupBy("mix").agg(_sorted_set("item_id").alias("item_ids"))
+
+
+def _sorted_set(name: str) -> Column:
+    return F.sort_array(F.collect_set(name))
 
 
 def _words(batch: pa.RecordBatch) -> Words:
     return Words.split(pc.ascii_lower(batch["text"]), ALPHANUMERIC)
 
 
-def _probes(benchmark: DataFrame, window_words: int | None, shingle_words: int) -> DataFrame:
-    """Return ``(probe, item_id, width, shingles)``. ``width`` is the words in a shingle, fewer for a short item."""
+def _windows(benchmark: DataFrame, window_words: int | None, shingle_words: int) -> DataFrame:
+    """Return distinct ``(item_id, width, shingles)``. ``width`` is the words in a shingle, fewer for a short item."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -101,12 +141,12 @@ def _probes(benchmark: DataFrame, window_words: int | None, shingle_words: int)
 
     schema = f"item_id {benchmark.schema['item_id'].dataType.simpleString()}, width int, shingles array<bigint>"
     items = benchmark.select("item_id", whole_text().alias("text")).mapInArrow(shingle, schema)
-    probes = items.where(F.size("shingles") > 0)
+    windows = items.where(F.size("shingles") > 0)
     if window_words is not None:
         length = F.least(F.size("shingles"), window_words - F.col("width") + 1)
         starts = F.explode(F.sequence(F.lit(1), F.size("shingles") - length + 1))
-        probes = probes.withColumn("start", starts).withColumn("shingles", F.slice("shingles", "start", length))
-    return probes.drop("start").distinct().withColumn("probe", F.monotonically_increasing_id())
+        windows = windows.withColumn("start", starts).withColumn("shingles", F.slice("shingles", "start", length))
+    return windows.drop("start").distinct()
 
 
 def _occurrences(
@@ -180,7 +220,7 @@ def _anchors(texts: DataFrame, prefixes: DataFrame, longest: Mapping[int, int])
 
 
 def _verified(candidates: DataFrame, verbatim: bool) -> DataFrame:
-    """Return ``(row_key, item_id, span)`` for each window around an anchor that contains the anchor's probe."""
+    """Return ``(row_key, origin, span)`` for each window around an anchor that contains the anchor's probe."""
     length, position = F.size("shingles"), F.col("position")
     available = F.col("n_words") - F.col("width") + 1
 
@@ -195,7 +235,7 @@ def _verified(candidates: DataFrame, verbatim: bool) -> DataFrame:
     holds = contains & (window == F.col("shingles")) if verbatim else contains
     span = F.struct(start, F.least(start + length + F.col("width") - 1, "n_words").alias("end"))
     windows = bounded.withColumn("start", F.explode(F.sequence(earliest, latest)))
-    return windows.where(holds).select("row_key", "item_id", span.alias("span"))
+    return windows.where(holds).select("row_key", "origin", span.alias("span"))
 
 
 def _covered(spans: Column) -> Column:

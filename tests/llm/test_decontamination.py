@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from unittest import mock
 
-from spokehouse.llm import bloom, queries
+import pytest
+
+from spokehouse.llm import bloom, decontamination, queries
 from spokehouse.llm.decontamination import drop_contaminated, find_leaks
 from tests.llm.support import alphanumeric_words, documents, odd_rows, prose, stored_rows, windows, write_corpus
 from tests.support import assert_same_rows, frame
@@ -64,6 +67,23 @@ def test_an_edited_item_is_contained_but_a_scattered_one_is_not(spark):
     assert_same_rows(found.select("doc_id", "n_hit", "item_ids"), [(1, 61, [7]), (2, 0, []), (3, 52, [7])])
 
 
+def test_an_instruction_that_all_items_share_is_verified_once_per_document(spark, as_if_huge):
+    instruction, numbers = prose(14, "instruction"), list(range(200))
+    items = frame(spark, [(number, f"{instruction} {prose(12, number)}") for number in numbers], ITEM_SCHEMA)
+    rows = [(number, f"{prose(5, -number)} {instruction}") for number in range(1, 51)]
+    docs = documents(spark, [*rows, (51, prose(10, 7)), (52, f"{prose(10, 7)} and {prose(10, 9)}")])
+    with mock.patch.object(decontamination, "_verified", wraps=decontamination._verified) as verified:
+        found = find_leaks(docs, items).select("doc_id", "n_hit", "item_ids")
+    assert_same_rows(found, [*((number, 14, numbers) for number, _ in rows), (51, 10, [7]), (52, 20, [7, 9])])
+    assert verified.call_args.args[0].count() == 5 * len(rows) + 3
+
+
+@pytest.mark.parametrize("settings", [{"min_percent": 0}, {"window_words": 0}, {"shingle_words": 0}])
+def test_impossible_settings_are_refused(spark, settings):
+    with pytest.raises(ValueError):
+        drop_contaminated(documents(spark, []), frame(spark, [], ITEM_SCHEMA), **settings)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_leaks(documents(spark, [(1, "a b")]), frame(spark, [], ITEM_SCHEMA))
     assert_same_rows(found.drop("row_key"), [(1, 2, 0, [], [])])
