@@ -31,7 +31,7 @@ ANY_URL = ""
 
 RULE_SCHEMA = "name string, verdict string, is_site boolean, regex string, tokens array<string>"
 
-# Host names typical of gambling, pill, adult, piracy, advertising and spam sites, and paths of pages that hold no prose.
+# Host names typical of gambling, pill, adult, piracy, advertising and spam sites, and paths of pages without prose.
 UNWANTED_HOSTS = (
     "casino", "casinos", "poker", "bets", "betting", "jackpot", "slots",
     "pills", "viagra", "cialis", "payday*loans",
