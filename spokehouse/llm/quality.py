@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.corpus import whole_text
 from spokehouse.llm.expressions import all_matches, let
+from spokehouse.operators.frames import with_columns_once
+from spokehouse.sources.scratch import Scratch
 
 # A rule takes a non-null text and returns whether it rejects it.
 Rule = Callable[[Column], Column]
@@ -32,6 +34,9 @@ MEAN_WORD_LENGTHS = (2, 25)
 
 SAMPLE_ROWS = 2000
 
+# An ordinary text has enough small letters within this many characters per capital, so the rest need no counting.
+CLEARING_CHARS_PER_CAPITAL = 3
+
 
 def words_of(text: Column) -> Column:
     """Return the runs of characters between ASCII white space."""
@@ -104,7 +109,11 @@ def _repetitive(text: Column) -> Column:
 
 
 def _full_of_symbols(text: Column) -> Column:
-    return let(symbol_count(text), lambda count: (count > 0) & (count > MAX_SYMBOLS_PER_WORD * F.size(words_of(text))))
+    return let(symbol_count(text), lambda symbols: _too_many_symbols(symbols, F.size(words_of(text))))
+
+
+def _too_many_symbols(symbols: Column, words: Column) -> Column:
+    return (symbols > 0) & (symbols > MAX_SYMBOLS_PER_WORD * words)
 
 
 def _repeats_lines(text: Column) -> Column:
@@ -112,8 +121,13 @@ def _repeats_lines(text: Column) -> Column:
 
 
 def _shouts(text: Column) -> Column:
-    capitals, others = _characters(text, r"\p{Lu}"), _characters(text, r"\p{Ll}\p{Lo}")
-    return (1 - MAX_CAPITAL_SHARE) * capitals > MAX_CAPITAL_SHARE * others
+    def prevail(capitals: Column) -> Column:
+        def over_small_letters(part: Column) -> Column:
+            return (1 - MAX_CAPITAL_SHARE) * capitals > MAX_CAPITAL_SHARE * _characters(part, r"\p{Ll}\p{Lo}")
+
+        return over_small_letters(F.left(text, CLEARING_CHARS_PER_CAPITAL * capitals)) & over_small_letters(text)
+
+    return let(_characters(text, r"\p{Lu}"), prevail)
 
 
 def _lacks_letters(text: Column) -> Column:
@@ -122,8 +136,11 @@ def _lacks_letters(text: Column) -> Column:
 
 
 def _has_odd_words(text: Column) -> Column:
-    mean_length = let(words_of(text), lambda words: F.try_divide(F.length(F.concat_ws("", words)), F.size(words)))
-    return ~let(mean_length, lambda mean: mean.between(*MEAN_WORD_LENGTHS))
+    return let(words_of(text), lambda words: _odd_mean_length(F.length(F.concat_ws("", words)), F.size(words)))
+
+
+def _odd_mean_length(characters: Column, words: Column) -> Column:
+    return ~let(F.try_divide(characters, words), lambda mean: mean.between(*MEAN_WORD_LENGTHS))
 
 
 def _garbled(text: Column) -> Column:
@@ -169,7 +186,7 @@ def plan_cascade(
 
         return F.struct(clock().alias("began"), rule(text).eqNullSafe(True).alias("rejects"), clock().alias("ended"))
 
-    sample = docs.sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
+    sample = _sample(docs, sample_rows)
     trials = let(whole_text(), lambda text: F.array(*(trial(rule, text) for rule in rules.values())))
     means = (
         sample.select(F.posexplode_outer(trials).alias("rule", "trial"))
@@ -197,6 +214,33 @@ def keep_good_documents(
     return docs.where(first_broken_rule(docs, rules, sample_rows).isNull())
 
 
+def assess_documents(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """Return each row's ``doc_id``, its :func:`text_statistics`, and whether it is ``kept`` by the default rules.
+
+    Rules that need only those counts read them instead of the text, and the cascade is planned at that cost.
+    A null or empty text has counts of 0 and is not kept. Repeated rows are each assessed.
+    """
+
+    def measure(rows: DataFrame) -> DataFrame:
+        return with_columns_once(rows, {"counts": let(whole_text(), text_statistics)})
+
+    texts, counts = docs.select("doc_id", "text"), F.col("counts")
+    on_counts = {
+        "too_short": lambda _text: counts["n_words"] < MIN_WORDS,
+        "repetitive": lambda _text: repeats_too_much(counts["n_repeat_words"], counts["n_words"]),
+        "symbols": lambda _text: _too_many_symbols(counts["n_symbols"], counts["n_words"]),
+        "word_length": lambda _text: _odd_mean_length(counts["word_chars"], counts["n_words"]),
+    }
+    with Scratch(docs.sparkSession) as scratch:
+        sample = scratch.store(measure(_sample(texts, sample_rows)))
+        broken = first_broken_rule(sample, {**RULES, **on_counts}, sample_rows)
+    return measure(texts).select("doc_id", "counts.*", broken.isNull().alias("kept"))
+
+
+def _sample(docs: DataFrame, rows: int) -> DataFrame:
+    return docs.sample(fraction=min(1.0, rows / max(docs.count(), 1)), seed=0)
+
+
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm import quality, urls
-from spokehouse.llm.corpus import in_fold, read_table, whole_text
+from spokehouse.llm.corpus import in_fold, read_table
 from spokehouse.llm.decontamination import find_leaks
-from spokehouse.llm.expressions import comma_list, let
+from spokehouse.llm.expressions import comma_list
 from spokehouse.llm.identifiers import FORMATS
 from spokehouse.llm.jaccard import similarity_classes
 from spokehouse.llm.language import fit_language_model, identify_languages
@@ -20,7 +20,6 @@ from spokehouse.llm.personal_data import find_personal_data
 from spokehouse.llm.sharding import assign_shards
 from spokehouse.llm.tokens import cut_into_pieces
 from spokehouse.llm.toxicity import fit_toxicity_model, score_toxicity
-from spokehouse.operators.frames import with_columns_once
 
 SITE_RULES = (
     ("allow", "org/"),
@@ -124,12 +123,10 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Report every document's counts, whether it fails on length or repetition, and whether all rules keep it."""
-    docs = read_table(spark, folder, "documents")
-    measured = with_columns_once(docs, {"counts": let(whole_text(), quality.text_statistics)})
-    words, repeated = F.col("counts.n_words"), F.col("counts.n_repeat_words")
+    assessed = quality.assess_documents(read_table(spark, folder, "documents"))
+    words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < quality.MIN_WORDS) | quality.repeats_too_much(repeated, words)
-    kept = F.when(failed, False).otherwise(quality.first_broken_rule(docs, quality.STYLE).isNull())
-    return measured.select("doc_id", "counts.*", failed.alias("base_failed"), kept.alias("kept"))
+    return assessed.select(*assessed.drop("kept").columns, failed.alias("base_failed"), "kept")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

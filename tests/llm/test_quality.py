@@ -54,6 +54,16 @@ def test_each_style_rule_rejects_its_own_kind_of_junk(spark):
     docs = documents(spark, enumerate(texts.values()))
     assert_same_rows(docs.select("doc_id", quality.first_broken_rule(docs, quality.STYLE)), enumerate(texts))
 
+    # The last of them breaks no rule of style, but repeats 30 of its 95 words.
+    assessed = quality.assess_documents(documents(spark, enumerate([*texts.values(), prose(60)])))
+    assert_same_rows(assessed.select("doc_id", "kept"), enumerate([False] * len(texts) + [True]))
+
+
+def test_capitals_are_weighed_against_the_whole_text(spark):
+    docs = documents(spark, [(1, "A " * 6 + "- " * 20 + "a" * 5), (2, "a" * 3 + "A " * 6), (3, "12")])
+    shouts = quality.STYLE["capitals"](F.col("text"))
+    assert_same_rows(docs.select("doc_id", shouts), [(1, False), (2, True), (3, False)])
+
 
 def test_rules_are_ordered_by_rejection_per_cost(spark):
     def slow(text):
