@@ -22,6 +22,10 @@ SALT = "_salt"
 SALT_ABOVE_SETTING = "spark.spokehouse.saltAboveBytes"
 DEFAULT_SALT_ABOVE_BYTES = 32 << 20
 
+# The session setting that gives how many rows a task should sort or hash at once, and its default.
+ROWS_PER_TASK_SETTING = "spark.spokehouse.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 500_000
+
 # Share of the rows whose keys are counted to find the hot ones.
 KEY_SAMPLE_FRACTION = 0.01
 
@@ -47,6 +51,23 @@ def fits_one_task(df: DataFrame) -> bool:
     return estimated_bytes(df) <= int(df.sparkSession.conf.get(SALT_ABOVE_SETTING, str(DEFAULT_SALT_ABOVE_BYTES)))
 
 
+def partitions_for(df: DataFrame) -> int:
+    """Count the rows and return how many shuffle partitions keep each one small: at least the session's number."""
+    spark = df.sparkSession
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    return max(math.ceil(df.count() / rows_per_task), spark._jconf.numShufflePartitions())
+
+
+def shuffled_unless_small(stored: DataFrame, strategy: str = "merge") -> DataFrame:
+    """Keep a stored frame from being broadcast if its rows exceed the threshold, by hinting at a join ``strategy``.
+
+    Spark goes by the size of the files, in which repeated dates and labels take up next to nothing.
+    """
+    unpacked_bytes = stored.count() * stored._jdf.schema().defaultSize()
+    is_small = unpacked_bytes <= stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored if is_small else stored.hint(strategy)
+
+
 def hot_key_pieces(profile: DataFrame, keys: Sequence[str]) -> Column | None:
     """Return into how many pieces a row's key should be cut, 1 for most, or ``None`` if no key is hot.
 

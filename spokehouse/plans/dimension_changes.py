@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from spokehouse.functions.temporal import date_of
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import flag_known, lookup_join
+from spokehouse.operators.skew import partitions_for, shuffled_unless_small
 from spokehouse.plans.gold import GOLD_KEYS, GOLD_LABELS, GOLD_SCHEMA, aggregate_facts, build_gold, gold_facts
 from spokehouse.plans.silver import TRIP_SCHEMA, Silver, clean_rentals
 from spokehouse.plans.star import Dimensions, counted_dimensions
-from spokehouse.session import run_concurrently
+from spokehouse.session import run_concurrently, temporary_settings
 from spokehouse.sources import files
 from spokehouse.sources.deliveries import DeliveryLog
 from spokehouse.sources.raw import RAW_SCHEMAS, RawTables, raw_path
@@ -29,6 +30,9 @@ CHANGE_FEEDS = {
 FIXED_TABLES = ("cities", "subscriptions")
 GOLD_MEASURES = ["total_rentals", "average_duration_minutes", "unique_users"]
 
+# The affected trips are few, so they are shuffled rather than send the driver a dimension whose files exceed this.
+SMALL_DIMENSION_BYTES = 256 << 10
+
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace the rows of each changed id by the distinct rows that its newest changes upsert, if any.
@@ -87,16 +91,19 @@ class GoldWithChanges:
         )
 
         trips = self.trips.read()
-        with Scratch(self.spark) as scratch:
+        # The groups grow with the trips and are joined by hashing, so the partitions must grow too.
+        sizing = {"spark.sql.shuffle.partitions": str(partitions_for(trips))}
+        with Scratch(self.spark) as scratch, temporary_settings(self.spark, sizing):
             before, after = (self._dimensions(number, scratch) for number in (delivery - 1, delivery))
-            affected = scratch.store(_affected_trips(trips, before, after))
-            key = F.struct(*GOLD_KEYS).alias("group")
-            reached = [gold_facts(affected, dimensions, affected).select(key) for dimensions in (before, after)]
-            groups = scratch.store(union_all(reached).distinct())
+            affected = scratch.store(_affected_trips(trips, before, after, scratch))
+            groups = _groups_of(affected, before, after, scratch)
 
+            key = F.struct(*GOLD_KEYS).alias("group")
             facts = gold_facts(_same_day_and_station(trips, groups, after["station_start_id"]), after, trips)
-            members = lookup_join(facts.select("*", key), groups, ["group"], "left_semi")
-            rebuilt = groups.join(aggregate_facts(members).select(key, *GOLD_MEASURES), "group", "left")
+            candidates = facts.select("*", key).drop(*GOLD_KEYS)
+            members = candidates.join(shuffled_unless_small(groups, "shuffle_hash"), "group", "left_semi")
+            measured = aggregate_facts(members.select("*", "group.*")).select(key, *GOLD_MEASURES)
+            rebuilt = groups.join(measured.hint("shuffle_hash"), "group", "left")
             outcomes = rebuilt.select("group.*", *GOLD_MEASURES, F.lit(delivery).alias("last_delivery"))
             self.gold.upsert(outcomes, GOLD_KEYS, str(delivery), _dated_by_last_change)
 
@@ -130,16 +137,27 @@ def gold_dimension_refresh(spark: SparkSession, raw_dir: str, folder: str | None
     return gold.read()
 
 
-def _affected_trips(trips: DataFrame, before: Dimensions, after: Dimensions) -> DataFrame:
+def _affected_trips(trips: DataFrame, before: Dimensions, after: Dimensions, scratch: Scratch) -> DataFrame:
     """Return the trips whose bike, start station or rider looks different to Gold."""
-    flagged, keys = trips, [key for key in after if key in trips.columns]
-    for key in keys:
+
+    def altered_ids(key: str) -> DataFrame:
         states = union_all([before[key], after[key]])
-        altered = states.groupBy(*states.columns).count().where(F.col("count") == 1)
+        return scratch.store(states.groupBy(*states.columns).count().where(F.col("count") == 1).select(key))
+
+    flagged, keys = trips, [key for key in after if key in trips.columns]
+    for key, altered in run_concurrently(scratch.spark, altered_ids, keys).items():
         flagged = flag_known(flagged, altered, key, f"{key}_altered", profile=trips)
     return flagged.where(" OR ".join(f"{key}_altered" for key in keys)).select(*trips.columns)
 
 
+def _groups_of(affected: DataFrame, before: Dimensions, after: Dimensions, scratch: Scratch) -> DataFrame:
+    """Store and return the key of each Gold ``group`` that holds one of the trips before or after the change."""
+    threshold = min(scratch.spark._jconf.autoBroadcastJoinThreshold(), SMALL_DIMENSION_BYTES)
+    with temporary_settings(scratch.spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        reached = union_all(gold_facts(affected, dimensions, affected) for dimensions in (before, after))
+        return scratch.store(reached.select(F.struct(*GOLD_KEYS).alias("group")).distinct())
+
+
 def _same_day_and_station(trips: DataFrame, groups: DataFrame, stations: DataFrame) -> DataFrame:
     """Keep the trips that could belong to one of the groups, which spares the others Gold's joins."""
     place = ["rental_date", "station_start_id"]
@@ -153,4 +171,4 @@ def _dated_by_last_change(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
     earlier = stored.select(row, F.struct("last_delivery").alias("earlier"))
     filled = outcomes.dropna(subset="total_rentals").select(row, F.struct("last_delivery").alias("now"))
     last_delivery = F.coalesce("earlier", "now")["last_delivery"].alias("last_delivery")
-    return filled.join(earlier, "row", "left").select("row.*", last_delivery)
+    return filled.join(earlier.hint("shuffle_hash"), "row", "left").select("row.*", last_delivery)

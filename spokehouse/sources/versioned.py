@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse.functions.temporal import date_of, month_of
 from spokehouse.operators.frames import empty_frame
+from spokehouse.operators.skew import shuffled_unless_small
 from spokehouse.session import MANY_FOLDERS_SETTINGS, temporary_settings
 from spokehouse.sources import files
 from spokehouse.sources.scratch import Scratch
@@ -109,8 +110,11 @@ class VersionedTable:
             if self.holds_batch(batch):
                 return
             touched = self.partitions_of(changes)
-            stored, changed = self.read(touched), changes.select(F.struct(*keys).alias("_key"))
-            kept, affected = (stored.join(changed, F.struct(*keys) == F.col("_key"), how) for how in ("anti", "semi"))
+            # The hash leads the join's keys, because a number sorts much faster than a struct.
+            key, hashed = F.struct(*keys), F.xxhash64(*(F.col(name).cast(self.schema[name].dataType) for name in keys))
+            changed = shuffled_unless_small(changes.select(hashed.alias("_hash"), key.alias("_key")))
+            stored, is_changed = self.read(touched), (hashed == F.col("_hash")) & (key == F.col("_key"))
+            kept, affected = (stored.join(changed, is_changed, how) for how in ("anti", "semi"))
             self.replace(touched, kept.unionByName(combine(affected, changes)), batch)
 
     def replace(self, partitions: Collection[str], rows: DataFrame, batch: str | None = None) -> None:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from spokehouse.crosscheck import crosscheck_sql
 from spokehouse.plans.dimension_changes import CHANGE_FEEDS, GoldWithChanges, gold_dimension_refresh
+from spokehouse.session import temporary_settings
 from spokehouse.sources.raw import RAW_SCHEMAS, RawTables
+from spokehouse.sources.scratch import Scratch
 from tests.support import Crash, assert_same_rows, crash_on_publish, frame, sql_rows, write_raw
 
 
@@ -61,3 +65,30 @@ def test_the_sample_feeds_give_what_rebuilding_after_each_delivery_gives(spark,
             row: dated.get(row, delivery or None) for row in sql_rows(raw_dir, crosscheck_sql("gold_daily_activity"))
         }
     assert_same_rows(gold_dimension_refresh(spark, small_dir), [(*row, delivery) for row, delivery in dated.items()])
+
+
+def test_many_affected_groups_are_not_broadcast_although_their_files_are_small(spark, tmp_path):
+    places = [(station, f"2024-01-{day:02d}") for station in range(100) for day in range(1, 31)]
+    tables = {
+        "bikes": [(1, "ville", None, None, None)],
+        "bike_stations": [(station, f"Quai {station}", "45", "4", 9, 1) for station in range(100)],
+        "cities": [(1, None, None)],
+        "user_accounts": [(1, None, None, None, "1990-01-01", None, 1)],
+        "subscriptions": [(1, None, None)],
+        "bike_rentals": [(1, 1, 1, station, None, day, f"{day} 00:10:00") for station, day in places],
+    }
+    gold = GoldWithChanges(spark, str(tmp_path / "gold"))
+    gold.load(RawTables(spark, write_raw(tmp_path / "raw", tables)))
+    schema = f"change_id bigint, operation string, {RAW_SCHEMAS['bikes']}"
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}),
+        mock.patch.object(Scratch, "store", autospec=True, side_effect=Scratch.store) as store,
+        mock.patch.object(gold.gold, "replace", wraps=gold.gold.replace) as replace,
+        mock.patch.object(Scratch, "discard"),
+    ):
+        gold.apply(1, {"bikes": frame(spark, [(1, "upsert", 1, "cargo", None, None, None)], schema)})
+        written = [call.args[1] for call in store.call_args_list + replace.call_args_list]
+        plans = "".join(df._jdf.queryExecution().executedPlan().toString() for df in written)
+    assert re.findall(r"BroadcastHashJoin .*\b(group|_key|row)#\d+]", plans) == []
+    rows = gold.read().groupBy("city_name", "bike_type", "total_rentals", "last_delivery").count()
+    assert_same_rows(rows, [(None, "Cargo", 1, 1, len(places))])
