@@ -1,17 +1,19 @@
-"""Live aggregates. Spark's state store holds the running totals, and changed rows go to a stored table."""
+"""Live aggregates in stored tables. The running totals lie in Spark's state store, or else in the table itself."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from spokehouse.functions.temporal import MICROS_PER_MINUTE
 from spokehouse.operators.frames import union_all
+from spokehouse.operators.skew import partitions_for
 from spokehouse.plans.gold import GOLD_KEYS, GOLD_LABELS, GOLD_SCHEMA, gold_facts, rental_measures
 from spokehouse.plans.silver import Silver, clean_rentals
 from spokehouse.plans.star import counted_dimensions
 from spokehouse.session import run_concurrently
-from spokehouse.sources.scratch import materialize
+from spokehouse.sources.scratch import Scratch, materialize
 from spokehouse.sources.versioned import VersionedTable, by_id_range, by_period
 from spokehouse.streaming.live import LiveTable, is_first_sighting, with_batch_time
 
@@ -62,7 +64,11 @@ def _updated_gold(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class LiveStationDepartures(LiveTable):
-    """Each station's departures in sliding windows. The state grows with stations and time, not trips."""
+    """Each station's departures in sliding windows.
+
+    No window ever closes, so a state store would be a second copy of the whole table, read and written key by
+    key. Instead each batch is added to the stored windows, once. They grow with stations and time, not trips.
+    """
 
     SCHEMA = (
         "station_start_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
@@ -73,23 +79,59 @@ class LiveStationDepartures(LiveTable):
         self, spark: SparkSession, folder: str, length: str = "1 hour", slide: str = "15 minutes", period: str = "day"
     ):
         super().__init__(spark, folder)
-        self.window = F.window("start_time", length, slide)
+        self.length, self.slide = length, slide
         self.table = VersionedTable(spark, self.path("departures"), self.SCHEMA, by_period("window_start", period))
 
     def writers(self, rentals: DataFrame) -> dict[str, DataStreamWriter]:
-        windows = (
-            clean_rentals(rentals)
-            .where(F.col("station_start_id").isNotNull())
-            .groupBy("station_start_id", self.window)
-            .agg(F.count("*").alias("departures"), F.avg("duration_minutes").alias("mean_minutes"))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
+        trips = clean_rentals(rentals).where(F.col("station_start_id").isNotNull())
+        departures = trips.select(
+            "station_start_id",
+            "start_time",
+            F.lit(1).alias("departures"),
+            F.col("duration_minutes").alias("mean_minutes"),
         )
-        return {"departures": _upsert_into(self.table, windows, ["station_start_id", "window_start"])}
+        return {"departures": departures.writeStream.foreachBatch(self._merge)}
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _merge(self, arrived: DataFrame, batch: int) -> None:
+        if self.table.holds_batch(str(batch)):
+            return
+        keys = ["station_start_id", "window_start", "window_end"]
+        with Scratch(self.spark) as scratch:
+            windows = (
+                scratch.store(self._folded(arrived))
+                .withColumn("window", F.window("start_time", self.length, self.slide))
+                .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+                .drop("window", "start_time")
+            )
+            touched = self.table.partitions_of(windows)
+            parts = self.table.read(touched).unionByName(windows)
+            totals = parts.repartition(partitions_for(parts), *keys).groupBy(*keys).agg(*_departure_totals())
+            self.table.replace(touched, totals, str(batch))
+
+    def _folded(self, departures: DataFrame) -> DataFrame:
+        """Add up a station's departures between which no window starts or ends, before they are copied to each."""
+        one_length_earlier = F.col("start_time") - F.lit(self.length).cast("interval")
+        return (
+            departures.withColumn("last_started", F.window("start_time", self.slide)["start"])
+            .withColumn("last_ended", F.window(one_length_earlier, self.slide)["start"])
+            .groupBy("station_start_id", "last_started", "last_ended")
+            .agg(F.min("start_time").alias("start_time"), *_departure_totals())
+            .drop("last_started", "last_ended")
+        )
+
+
+def _departure_totals() -> list[Column]:
+    """Return the aggregates that combine counts and their means.
+
+    Durations are summed as whole microseconds, so rounding errors do not build up from batch to batch.
+    """
+    weight = F.col("departures").cast("double") * MICROS_PER_MINUTE
+    mean = F.sum(F.rint(F.col("mean_minutes") * weight)) / F.sum(weight)
+    return [F.sum("departures").alias("departures"), mean.alias("mean_minutes")]
+
 
 class LiveBikePositions(LiveTable):
     """Where each bike was last returned, and its totals. A late older trip counts but never moves it."""

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spokehouse.crosscheck import crosscheck_sql
-from spokehouse.plans.silver import open_silver
+from spokehouse.plans.silver import clean_rentals, open_silver
 from spokehouse.sources.raw import RAW_SCHEMAS
 from spokehouse.streaming.aggregates import LiveBikePositions, LiveGold, LiveStationDepartures
 from spokehouse.streaming.ingest import LiveDistinctRentals, LiveMarketingView, LiveTrips
@@ -82,6 +83,23 @@ def test_crashes_around_publishing_lose_and_repeat_nothing(spark, awkward_dir, t
     assert_matches_sql(restart(2), awkward_dir, crosscheck_sql(statement))
 
 
+@pytest.mark.parametrize(("length", "slide"), [("1 hour", "15 minutes"), ("50 minutes", "20 minutes")])
+def test_departures_add_up_in_their_table_without_a_second_copy_in_a_state_store(spark, tmp_path, length, slide):
+    inbox, rng = Inbox(spark, tmp_path, RENTALS), random.Random(1)
+    for _ in range(2):
+        starts = [datetime(2023, 3, 25, 23) + timedelta(minutes=rng.randrange(300)) for _ in range(200)]
+        inbox.drop([trip(str(start), str(start + timedelta(minutes=rng.uniform(1, 90)))) for start in starts])
+    live = LiveStationDepartures(spark, str(tmp_path / "live"), length, slide)
+    (query,) = live.start(inbox.feed())
+    query.awaitTermination()
+
+    trips = clean_rentals(spark.read.parquet(str(inbox.folder)))
+    windows = trips.groupBy("station_start_id", F.window("start_time", length, slide))
+    totals = windows.agg(F.count("*").alias("departures"), F.avg("duration_minutes").alias("mean"))
+    assert_same_rows(live.read(), rows_of(totals.select("station_start_id", "window.*", "departures", "mean")), 1e-13)
+    assert [progress.stateOperators for progress in query.recentProgress] == [[], []]
+
+
 def test_trips_and_rejects_add_up_to_the_input(spark, awkward_dir, tmp_path):
     inbox = Inbox(spark, tmp_path, RENTALS)
     for thirds in ([], [0], [1, 2]):
