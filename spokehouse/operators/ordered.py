@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.frames import count_by_group, union_all
-from spokehouse.operators.skew import hot_key_pieces
+from spokehouse.operators.skew import hot_key_pieces, partitions_for
 
 # Medians are located in bands whose bounds differ by about one part in this many.
 BANDS_PER_LOG_UNIT = 256
@@ -29,25 +29,32 @@ def earlier_maximum(
     This equals a window partitioned by ``keys``, but hot keys are cut into chunks that are sorted
     apart. ``chunk`` must never decrease along ``order_by``, like the hour of a time. Each chunk starts
     from one extra row that carries the maximum of all the chunks before it.
+
+    The number of tasks follows the number of rows, so what one task holds does not grow with the input.
     """
 
     def maximum_before(partition: Sequence[str], order: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.max("_value").over(earlier)
 
-    pieces = hot_key_pieces(df if profile is None else profile, keys)
+    profile = df if profile is None else profile
+    partitions = partitions_for(profile)
+    pieces = hot_key_pieces(profile, keys, partitions)
     if pieces is None:
-        rows = df.repartition(*keys).distinct().withColumn("_value", value)
+        rows = df.repartition(partitions, *keys).distinct().withColumn("_value", value)
         return rows.select(*df.columns, maximum_before(keys, order_by).alias(out))
 
-    rows = df.distinct().withColumns({"_value": value, "_is_row": F.lit(True), "_chunk": F.when(pieces > 1, chunk)})
+    rows = df.withColumn("_chunk", F.when(pieces > 1, chunk))
+    # Copies of one row share a chunk, so those of a hot key are folded before they can meet in one task.
+    hot, others = rows.where(pieces > 1).distinct(), rows.where(pieces == 1)
+    rows = union_all([hot, others]).withColumns({"_value": value, "_is_row": F.lit(True)})
     carried = (
-        rows.where(pieces > 1)
-        .groupBy(*keys, "_chunk")
-        .agg(F.max("_value").alias("_value"))
+        hot.groupBy(*keys, "_chunk")
+        .agg(F.max(value).alias("_value"))
         .withColumns({"_value": maximum_before(keys, ["_chunk"]), "_is_row": F.lit(False)})
     )
-    scanned = union_all([rows, carried]).withColumn(out, maximum_before([*keys, "_chunk"], ["_is_row", *order_by]))
+    chunks = union_all([rows, carried]).repartition(partitions, *keys, "_chunk").distinct()
+    scanned = chunks.withColumn(out, maximum_before([*keys, "_chunk"], ["_is_row", *order_by]))
     return scanned.where("_is_row").select(*df.columns, out)
 
 

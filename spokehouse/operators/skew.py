@@ -68,13 +68,14 @@ def shuffled_unless_small(stored: DataFrame, strategy: str = "merge") -> DataFra
     return stored if is_small else stored.hint(strategy)
 
 
-def hot_key_pieces(profile: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_pieces(profile: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Column | None:
     """Return into how many pieces a row's key should be cut, 1 for most, or ``None`` if no key is hot.
 
     A key is hot if its share of a sample would fill more than one shuffle partition. There are thus
-    fewer hot keys than partitions, and their hashes can be written into the expression.
+    fewer hot keys than ``partitions``, by default the session's number, and their hashes can be written
+    into the expression.
     """
-    return _pieces_per_key(profile, [keys])[0]
+    return _pieces_per_key(profile, [keys], partitions)[0]
 
 
 class HotKeys:
@@ -95,13 +96,16 @@ class HotKeys:
 Profile = DataFrame | HotKeys
 
 
-def _pieces_per_key(profile: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column | None]:
+def _pieces_per_key(
+    profile: DataFrame, key_sets: Sequence[Sequence[str]], all_partitions: int | None = None
+) -> list[Column | None]:
+    all_partitions = all_partitions or profile.sparkSession._jconf.numShufflePartitions()
     schema = profile.schema
     hashes = [F.xxhash64(*(column(name).try_cast(schema[name].dataType) for name in keys)) for keys in key_sets]
     sample = profile.sample(fraction=KEY_SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.posexplode(F.array(*hashes)).alias("key_set", "key")).groupBy("key_set", "key").count()
     share = F.col("count") * len(hashes) / counts.select(F.sum("count")).scalar()
-    partitions_filled = (share * profile.sparkSession._jconf.numShufflePartitions()).alias("partitions")
+    partitions_filled = (share * all_partitions).alias("partitions")
     filled = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).select("key_set", "key", partitions_filled)
 
     keys_by_pieces = [defaultdict(list) for _ in hashes]

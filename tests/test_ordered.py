@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators.ordered import balance_by_chunk, earlier_maximum, exact_median
 from spokehouse.operators.regression import least_squares
-from tests.support import assert_same_rows, frame, largest_task_share
+from spokehouse.session import temporary_settings
+from tests.support import assert_same_rows, frame, largest_task_share, rows_of
 
 
 def keyed_values(hot_share, count=20_000):
@@ -37,6 +38,21 @@ def test_earlier_maximum(spark, hot_share):
     assert largest_task_share(result) < 0.25
 
 
+@pytest.mark.parametrize(("count", "hot_share"), [(20_000, 0), (60_000, 0), (60_000, 0.08), (60_000, 0.5)])
+def test_earlier_maximum_gives_a_task_no_more_rows_as_the_input_grows(spark, count, hot_share):
+    rows, highest, expected = keyed_values(hot_share, count), {}, []
+    for key, position, value in rows:
+        expected.append((key, position, value, highest.get(key)))
+        highest[key] = max(value, highest.get(key, value))
+    df = frame(spark, rows + rows[::10], "key int, position int, value int")
+    chunk = F.floor(F.col("position") / 100)
+    with temporary_settings(spark, {"spark.spokehouse.rowsPerTask": "1000"}):
+        result = earlier_maximum(df, F.col("value"), "highest", keys=["key"], order_by=["position"], chunk=chunk)
+        found = rows_of(result.select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert max(Counter(row[-1] for row in found).values()) < 2000
+
+
 def test_balance_by_chunk_recovers_the_extremes_of_the_whole_running_sum(spark):
     rows, changes = keyed_values(0.5, 3000), defaultdict(list)
     for key, _, value in rows:
